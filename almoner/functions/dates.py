@@ -13,7 +13,7 @@ def date_key(day: Column) -> Column:
 
 def sunday_week(day: Column) -> Column:
     """The week of the year, where week 1 holds 1 January and weeks start on Sunday. ``weekofyear`` is ISO."""
-    return F.floor((F.dayofyear(day) + F.dayofweek(F.trunc(day, "year")) - 2) / 7) + 1
+    return F.floor((F.dayofyear(day) + F.dayofweek(F.trunc(day, "year")) - 2) / 7).cast("int") + 1
 
 
 def fiscal_year(day: Column, start_month: int) -> Column:

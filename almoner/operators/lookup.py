@@ -1,10 +1,17 @@
 """Many-to-one joins that stay balanced when a few keys hold much of the table."""
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# A key is hot when it fills at least 1 in this many sampled rows, so there are never more hot keys than this.
-MAX_HOT_KEYS = 1_000
+from almoner.sources.tables import literal_table
+
+MAX_HOT_KEYS = 100_000
+
+# A key is hot once it would fill more than one such piece of an average shuffle partition.
+_PIECES_PER_PARTITION = 8
+
 _SAMPLE_SHARE = 0.01
 _MIN_SAMPLED_ROWS = 10
 
@@ -15,27 +22,37 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
 
 
-def hot_keys(rows: DataFrame, key: str) -> list:
-    """The values of ``key`` that hold a large share of a sample. They steer partitioning only, never results."""
+def hot_keys(rows: DataFrame, key: str) -> dict[object, int]:
+    """The non-null values of ``key`` that would overfill a partition, each with the number of pieces to split it into.
+
+    They are estimated from a sample, and steer only partitioning, never results. There are at most ``MAX_HOT_KEYS``.
+    """
+    pieces = _pieces(rows)
     counts = rows.select(key).sample(_SAMPLE_SHARE, seed=0).rollup(key).count()
-    busiest = counts.orderBy(F.desc("count")).limit(MAX_HOT_KEYS + 1).collect()
-    sampled = max((count for _, count in busiest), default=0)
-    least = max(sampled / MAX_HOT_KEYS, _MIN_SAMPLED_ROWS)
-    return [value for value, count in busiest if value is not None and count >= least]
+    frequent = counts.where(F.col("count") >= _MIN_SAMPLED_ROWS).orderBy(F.desc("count"))
+    busiest = frequent.limit(min(pieces, MAX_HOT_KEYS) + 1).collect()
+    # The rollup's grand total is the greatest count.
+    piece = max((count for _, count in busiest), default=0) / pieces
+    return {value: math.ceil(count / piece) for value, count in busiest if value is not None and count > piece}
 
 
-def lookup(rows: DataFrame, members: DataFrame, key: str, spread_by: str, profile: DataFrame | None = None) -> DataFrame:
+def lookup(rows: DataFrame, members: DataFrame, key: str, profile: DataFrame | None = None) -> DataFrame:
     """Left-join ``rows`` to ``members``, which holds each ``key`` at most once.
 
-    Members that are small enough are left for Spark to broadcast. Otherwise rows with a hot or null key are salted
-    over all shuffle partitions by ``spread_by``, a column with many values, and hot members are repeated once per salt.
-    Hot keys are sampled from ``profile``, which may be a cheaper table with much the same keys as ``rows``.
+    Members that are small enough are left for Spark to broadcast. Otherwise the rows of hot keys and null keys are
+    salted, and each hot member is repeated once per salt. The salt is the partition that a row comes from, which also
+    spreads identical rows and is the same when a task runs again. Hot keys are looked for in ``profile``, which may be
+    a cheaper table with much the same keys as ``rows``.
     """
     if fits_broadcast(members):
         return rows.join(members, key, "left")
-    salts = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    is_hot = F.col(key).isin(hot_keys(rows if profile is None else profile, key))
-    row_salt = F.when(is_hot | F.isnull(key), F.pmod(F.hash(spread_by), F.lit(salts))).otherwise(0)
-    member_salts = F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))
-    salted_members = members.withColumn("_salt", F.explode(member_salts))
-    return rows.withColumn("_salt", row_salt).join(salted_members, [key, "_salt"], "left").drop("_salt")
+    hot = hot_keys(rows if profile is None else profile, key)
+    salts = F.broadcast(literal_table(rows.sparkSession, hot.items(), {key: dict(rows.dtypes)[key], "_salts": "int"}))
+    salt_count = F.coalesce("_salts", F.when(F.isnull(key), _pieces(rows)), F.lit(1))
+    salted_rows = rows.join(salts, key, "left").withColumn("_salt", F.spark_partition_id() % salt_count)
+    salted_members = members.join(salts, key, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), salt_count - 1)))
+    return salted_rows.join(salted_members, [key, "_salt"], "left").drop("_salts", "_salt")
+
+
+def _pieces(rows: DataFrame) -> int:
+    return _PIECES_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

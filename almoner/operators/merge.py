@@ -118,8 +118,7 @@ def _merge(store: TableStore, table: Table, rows: DataFrame, compared: Sequence[
         if table.key:
             changes = _with_keys(changes, table, current.last_key, folder).select(*written_columns)
         if seeds_unknown:
-            unknown = one_row(store.spark, **table.unknown)
-            changes = changes.union(with_declared_columns(unknown, written_columns))
+            changes = changes.union(with_declared_columns(one_row(store.spark, **table.unknown), written_columns))
         path = store.write(table.name, changes)
 
     written = store.scan(Snapshot(table.name, written_columns, (path,)))

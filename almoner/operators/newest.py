@@ -23,15 +23,16 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column],
     return rows.withColumn("_rank", rank).where(F.col("_rank") <= count).drop("_rank")
 
 
-def newest_rows(staged: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
+def newest_rows(staged: DataFrame, keys: Sequence[str], columns: Sequence[str], can_tie: bool = True) -> DataFrame:
     """The ``keys``, ``columns`` and load time of each key's newest staged row.
 
     A tie goes to the row that sorts first by its columns in table order. Columns after the last one asked for can
-    only separate rows that agree on everything asked for, so they are neither read nor shuffled.
+    only separate rows that agree on everything asked for, so they are neither read nor shuffled. If the caller knows that rows cannot
+    tie, no other column is.
     """
     table_order = staged.columns
     deciding = table_order[: 1 + max(table_order.index(column) for column in columns)]
-    tie_break = [column for column in deciding if column not in (*keys, LOADED_AT)]
+    tie_break = [column for column in deciding if can_tie and column not in (*keys, LOADED_AT)]
     return first_per_key(staged, keys, newest_first(tie_break)).select(*dict.fromkeys([*keys, *columns, LOADED_AT]))
 
 

@@ -54,7 +54,7 @@ def gift_lineage(staged: DataFrame, log: DataFrame) -> DataFrame:
         .join(batches, "load_batch_id", "left_semi")
     )
     gifts = current_gifts(staged, "src_file_name", "load_batch_id")
-    return lookup(gifts, steps, "load_batch_id", "donation_id", profile=staged).select(
+    return lookup(gifts, steps, "load_batch_id", profile=staged).select(
         "donation_id", "src_file_name", "load_batch_id", LOADED_AT, "run_log_key", "run_status", "started_at_utc"
     )
 

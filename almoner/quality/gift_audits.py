@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from almoner.functions.numbers import TOTAL_TYPE, total
 from almoner.functions.text import loose_id
-from almoner.operators.lookup import lookup
-from almoner.operators.newest import LOADED_AT, newest_rows
+from almoner.operators.lookup import hot_keys
+from almoner.operators.newest import LOADED_AT, newest_first, newest_rows
 from almoner.operators.reshape import union_all
 from almoner.settings import OUTLIER_CAP
 from almoner.sources.store import TableStore
@@ -56,23 +56,21 @@ def orphan_donor_ids(star: Star) -> DataFrame:
 def dropped_gift_rows(staged: DataFrame) -> DataFrame:
     """Every row of a staged Parquet table that the gift fact does not keep, with the ``reason``.
 
-    A row is told from its identical copies by its place in the files, so exactly one of them counts as kept and no id's
-    rows ever have to be brought together.
+    A row is told from its identical copies by its place in the files, so exactly one of them counts as kept. Most ids
+    have a few rows, which a window compares. The rows of a hot id stay where they are, and its kept row is broadcast.
     """
     place = ["file_hash", "row_index"]
     rows = staged.selectExpr("*", "xxhash64(_metadata.file_path) AS file_hash", "_metadata.row_index")
     usable = rows.where(is_gift_row())
-    # Most ids occur once and drop nothing, so only the others are looked up.
-    repeated = usable.groupBy("donation_id").count().where(F.col("count") > 1)
-    kept = (
-        newest_rows(usable, ["donation_id"], place)
-        .join(repeated, "donation_id")
-        .select("donation_id", F.struct(*place).alias("kept_place"), F.col(LOADED_AT).alias("kept_at"))
-    )
+    this_row = F.struct(LOADED_AT, *place)
+    is_hot = F.col("donation_id").isin(list(hot_keys(staged, "donation_id")))
+    same_gift = Window.partitionBy("donation_id").orderBy(*newest_first(usable.columns))
+    ordinary = usable.where(~is_hot).withColumn("kept", F.nth_value(this_row, 1).over(same_gift))
+    hot_kept = newest_rows(usable.where(is_hot), ["donation_id"], place).select("donation_id", this_row.alias("kept"))
     outranked = (
-        lookup(usable, kept, "donation_id", "row_index", profile=staged)
-        .where(F.struct(*place) != F.col("kept_place"))
-        .withColumn("reason", F.when(F.col("kept_at") > F.col(LOADED_AT), "superseded").otherwise("duplicate"))
+        ordinary.unionByName(usable.where(is_hot).join(F.broadcast(hot_kept), "donation_id"))
+        .where(this_row != F.col("kept"))
+        .withColumn("reason", F.when(F.col("kept")[LOADED_AT] > F.col(LOADED_AT), "superseded").otherwise("duplicate"))
     )
     unusable = staged.where(~is_gift_row()).withColumn(
         "reason", F.when(F.isnull("donation_id"), "missing_id").otherwise("bad_amount")

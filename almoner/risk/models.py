@@ -26,12 +26,17 @@ MAX_ITERATIONS = 1_000
 TREES, TREE_DEPTH, LEARNING_RATE = 200, 3, 0.1
 
 # Fitting makes hundreds of passes, so a partition should hold enough rows to be worth a task, and no more than fit.
-MIN_ROWS_PER_PARTITION, MAX_ROWS_PER_PARTITION = 20_000, 2_000_000
+MIN_ROWS_PER_PARTITION, MAX_ROWS_PER_PARTITION = 4_000, 2_000_000
 
+_WEIGHT = "students"
 _ALGORITHM = "model_algorithm"
 _COMPARISON = (_ALGORITHM, "auc", "accuracy", "precision", "recall", "f1", "tn", "fp", "fn", "tp")
 
 
+class TrainingError(ValueError):
+    """The students do not allow a model to be fitted."""
+
+
 @dataclass(frozen=True)
 class RiskModel:
     """A fitted classifier together with the order and scaling of its features."""
@@ -69,13 +74,15 @@ def fit_logistic(training: DataFrame) -> RiskModel:
 
     MLlib minimises the mean loss, so the same optimum needs a penalty of one over the number of rows.
     """
-    rows, size = _spread_for_fitting(training)
-    scaling = Scaling.fit(training)
+    (rows, size), scaling = in_parallel(
+        training.sparkSession, [partial(_weighted_profiles, training), partial(Scaling.fit, training)]
+    )
     scores = ", ".join(f"{scaling.sql(name)} AS scaled_{name}" for name in FEATURES)
     scaler = SQLTransformer(statement=f"SELECT *, {scores} FROM __THIS__")
     assembler = VectorAssembler(inputCols=[f"scaled_{name}" for name in FEATURES], outputCol="features")
     classifier = LogisticRegression(
         labelCol=LABEL,
+        weightCol=_WEIGHT,
         probabilityCol="class_probabilities",
         regParam=1 / size,
         standardization=False,
@@ -88,13 +95,15 @@ def fit_logistic(training: DataFrame) -> RiskModel:
 
 def fit_boosted_trees(training: DataFrame, trees: int = TREES) -> RiskModel:
     """Gradient-boosted trees for log loss, on the unscaled features."""
-    rows, _ = _spread_for_fitting(training)
-    # With a checkpoint folder set, MLlib cuts the lineage that each further tree adds.
-    shared_folder(training.sparkSession)
+    rows, _ = _weighted_profiles(training)
     assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
-    classifier = GBTClassifier(labelCol=LABEL, maxIter=trees, maxDepth=TREE_DEPTH, stepSize=LEARNING_RATE, seed=SEED)
-    fitted = classifier.fit(assembler.transform(rows)).setProbabilityCol("class_probabilities")
-    return RiskModel(PipelineModel([assembler, fitted]))
+    classifier = GBTClassifier(
+        labelCol=LABEL, weightCol=_WEIGHT, maxIter=trees, maxDepth=TREE_DEPTH, stepSize=LEARNING_RATE, seed=SEED
+    )
+    # Every level of every tree is a job that ships the lineage, so it is cut here, and by MLlib as trees are added.
+    shared_folder(training.sparkSession)
+    fitted = classifier.fit(assembler.transform(rows).select("features", LABEL, _WEIGHT).checkpoint())
+    return RiskModel(PipelineModel([assembler, fitted.setProbabilityCol("class_probabilities")]))
 
 
 def select_model(split: DataFrame, trees: int = TREES) -> Selection:
@@ -124,11 +133,19 @@ def odds_ratios(spark: SparkSession, model: RiskModel) -> DataFrame:
     return literal_table(spark, rows, {"term": "string", "odds_ratio": "double"})
 
 
-def _spread_for_fitting(training: DataFrame) -> tuple[DataFrame, int]:
-    """The rows in even partitions and a fixed order, so that a fit is repeatable, and their number."""
-    size, dropouts = training.agg(F.count("*"), F.count_if(F.col(LABEL) == 1)).first()
+def _weighted_profiles(training: DataFrame) -> tuple[DataFrame, int]:
+    """The distinct rows of features and label, weighted by their students, and the number of students.
+
+    The features are mostly flags and small counts, so the more students there are, the more of them are alike, and the
+    weighted loss is the same. Even partitions in a fixed order make a fit repeatable.
+    """
+    profile = [*FEATURES, LABEL]
+    size, dropouts, profiles = training.agg(
+        F.count("*"), F.count_if(F.col(LABEL) == 1), F.approx_count_distinct(F.xxhash64(*profile), 0.2)
+    ).first()
     if not 0 < dropouts < size:
-        raise ValueError("A dropout model needs both dropouts and graduates to learn from")
+        raise TrainingError("A dropout model needs both dropouts and graduates to learn from")
     cores = training.sparkSession.sparkContext.defaultParallelism
-    partitions = max(min(cores, math.ceil(size / MIN_ROWS_PER_PARTITION)), math.ceil(size / MAX_ROWS_PER_PARTITION))
-    return training.repartition(partitions, "student_id").sortWithinPartitions("student_id"), size
+    fewest, most = (math.ceil(profiles / rows) for rows in (MAX_ROWS_PER_PARTITION, MIN_ROWS_PER_PARTITION))
+    weighted = training.groupBy(profile).agg(F.count("*").alias(_WEIGHT))
+    return weighted.repartition(max(fewest, min(cores, most)), *profile).sortWithinPartitions(profile), size

@@ -17,7 +17,7 @@ from almoner.warehouse.star import Star
 def with_label(star: Star, scores: DataFrame) -> DataFrame:
     """Add what each scored student really did; null unless the outcome is resolved."""
     labels = star.outcomes().where(is_resolved()).select("student_key", LABEL)
-    return lookup(scores, labels, "student_key", PROBABILITY)
+    return lookup(scores, labels, "student_key")
 
 
 def resolved_scores(star: Star, scores: DataFrame) -> DataFrame:

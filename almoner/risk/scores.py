@@ -98,8 +98,8 @@ def _new_runs(warehouse: Warehouse, output: DataFrame) -> DataFrame:
 
 
 def _keyed_runs(warehouse: Warehouse, output: DataFrame, runs: DataFrame) -> DataFrame:
-    chosen = lookup(output, runs.select(RUN_ID, F.lit(True).alias("chosen")), RUN_ID, "student_id").where("chosen")
-    return warehouse.with_key(chosen, DIM_STUDENT, PROBABILITY, profile=output)
+    chosen = lookup(output, runs.select(RUN_ID, F.lit(True).alias("chosen")), RUN_ID).where("chosen")
+    return warehouse.with_key(chosen, DIM_STUDENT, profile=output)
 
 
 def _append(warehouse: Warehouse, scores: DataFrame, rules: Sequence[Rule] = ()) -> int:

@@ -30,12 +30,12 @@ class Staging:
     version: Callable[[], str]
 
     @classmethod
-    def from_folder(cls, spark: SparkSession, folder: str) -> "Staging":
+    def from_folder(cls, spark: SparkSession, folder: str, courses: DataFrame | None = None) -> "Staging":
         """Tables kept as ``<folder>/<table>.parquet``. Each is opened when first needed."""
         return cls(
             spark,
             rows=cache(lambda feed: read_table(spark, folder, feed.table, feed.staged_columns)),
-            courses=cache(lambda: read_courses(spark, folder)),
+            courses=cache(lambda: read_courses(spark, folder) if courses is None else courses),
             version=cache(lambda: f"{folder} at {Files(spark, folder).last_modified(f'{folder}/*_raw.parquet')}"),
         )
 

@@ -60,7 +60,7 @@ def start_outlier_alerts(
     def next_state(batch: DataFrame) -> list[Snapshot]:
         gifts = batch.withColumn("amount", DONATIONS.typed("amount"))
         outliers = gifts.where(F.isnotnull("donation_id") & (F.col("amount") > OUTLIER_CAP))
-        alerts = lookup(outliers, names, "donor_id", "donation_id").select(
+        alerts = lookup(outliers, names, "donor_id").select(
             "donation_id",
             F.when(F.col("known"), F.col("donor_id")).otherwise(UNKNOWN_ID).alias("donor_id"),
             "amount",

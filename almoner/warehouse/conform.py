@@ -110,17 +110,19 @@ def current_gifts(staged: DataFrame, *details: str) -> DataFrame:
     Unusable rows go first, so an unreadable correction leaves the older gift standing.
     """
     columns = ["donor_id", "donation_date", "amount", *details]
-    return _read_keeping_source(newest_rows(staged.where(is_gift_row()), ["donation_id"], columns), DONATIONS)
+    gifts = _read_keeping_source(newest_rows(staged.where(is_gift_row()), ["donation_id"], columns), DONATIONS)
+    # The filter has already checked how the amount is spelled.
+    return gifts.withColumn("amount", F.col("source_amount").try_cast(DONATIONS.types["amount"]))
 
 
 def current_students(staged: DataFrame) -> DataFrame:
     """The traits of each student's newest row."""
-    return _with_traits(newest_rows(staged, ["student_id"], list(STUDENT_TRAITS.values())))
+    return _with_traits(newest_rows(staged, ["student_id"], list(STUDENT_TRAITS.values()), _students_can_tie(staged)))
 
 
 def current_term_results(staged: DataFrame, *details: str) -> DataFrame:
     """The ``program_code`` and both terms' measures, side by side, of each student's newest row."""
-    newest = newest_rows(staged, ["student_id"], ["course", *_BOTH_TERMS.values(), *details])
+    newest = newest_rows(staged, ["student_id"], ["course", *_BOTH_TERMS.values(), *details], _students_can_tie(staged))
     return _with_term_measures(newest).withColumnRenamed("course", "program_code")
 
 
@@ -131,7 +133,8 @@ def term_rows(results: DataFrame, *kept: str) -> DataFrame:
 
 def current_outcomes(staged: DataFrame, *details: str) -> DataFrame:
     """The ``program_code`` and outcome of each student's newest row that has a valid outcome."""
-    return _with_outcome(newest_rows(staged.where(is_outcome_row()), ["student_id"], [*_OUTCOME_SOURCE, *details]))
+    valid = staged.where(is_outcome_row())
+    return _with_outcome(newest_rows(valid, ["student_id"], [*_OUTCOME_SOURCE, *details], _students_can_tie(staged)))
 
 
 def student_records(staged: DataFrame) -> DataFrame:
@@ -140,7 +143,8 @@ def student_records(staged: DataFrame) -> DataFrame:
     ``program_code`` is the outcome's; like the outcome it is null for a student without one. Staging writes a student
     id once per batch, so a window holds no more rows than there have been batches.
     """
-    history = Window.partitionBy("student_id").orderBy(*newest_first(list(STUDENTS.types)[1:]))
+    tie_break = list(STUDENTS.types) if _students_can_tie(staged) else []
+    history = Window.partitionBy("student_id").orderBy(*newest_first(tie_break))
     outcome_row = F.first(_outcome_source(), ignorenulls=True)
     ranked = staged.withColumns(
         {
@@ -156,6 +160,16 @@ def row_records(staged: DataFrame) -> DataFrame:
     return _as_records(staged.withColumn("_outcome", _outcome_source()))
 
 
+def _students_can_tie(staged: DataFrame) -> bool:
+    """Whether two batches share a load time, which is the only way for two rows of a student to be equally new.
+
+    This small job usually saves reading and shuffling some 40 columns for the tie-break alone.
+    """
+    batch = F.xxhash64("load_batch_id")
+    loads = staged.groupBy(LOADED_AT).agg((F.min(batch) < F.max(batch)).alias("shared"))
+    return not loads.where("shared").isEmpty()
+
+
 def _outcome_source() -> Column:
     return F.when(is_outcome_row(), F.struct(*_OUTCOME_SOURCE))
 

@@ -30,7 +30,7 @@ def merge_employees(warehouse: Warehouse, staged: DataFrame) -> Merge:
     """Upsert each employee's newest row. Departments must have been merged first."""
     employees = _with_load_times(conform.current_employees(staged), staged, "employee_id")
     profile = staged.select(conform.name_or_unknown("department").alias("department_name"))
-    return upsert(warehouse.store, DIM_EMPLOYEE, warehouse.with_key(employees, DIM_DEPARTMENT, "employee_id", profile))
+    return upsert(warehouse.store, DIM_EMPLOYEE, warehouse.with_key(employees, DIM_DEPARTMENT, profile))
 
 
 def merge_programs(warehouse: Warehouse, staged: DataFrame) -> Merge:

@@ -44,7 +44,7 @@ def merge_student_outcomes(warehouse: Warehouse, staged: DataFrame) -> Merge:
 
 def merge_gifts(warehouse: Warehouse, staged: DataFrame) -> Merge:
     """Upsert each gift's newest usable row. Unmatched donors and dates go to the Unknown members; outliers stay."""
-    gifts = warehouse.with_key(dated_gifts(warehouse, staged), DIM_DONOR, "donation_id", profile=staged)
+    gifts = warehouse.with_key(dated_gifts(warehouse, staged), DIM_DONOR, profile=staged)
     return upsert(warehouse.store, FACT_DONATION, gifts)
 
 
@@ -70,7 +70,7 @@ def keyed_timesheet_rows(warehouse: Warehouse, staged: DataFrame) -> DataFrame:
     rows.
     """
     dated = _with_date_key(warehouse, staged.dropna(subset="employee_id"), "week_ending_date")
-    keyed = warehouse.with_key(dated, DIM_EMPLOYEE, "week_ending_date", profile=staged)
+    keyed = warehouse.with_key(dated, DIM_EMPLOYEE, profile=staged)
     return keyed.select(*staged.columns, *FACT_STAFF_HOURS.grain)
 
 
@@ -94,7 +94,7 @@ def validate(warehouse: Warehouse, fact: Table, merge: Merge) -> None:
 
 def _with_student_keys(warehouse: Warehouse, rows: DataFrame, staged: DataFrame) -> DataFrame:
     students = rows.join(warehouse.members(DIM_STUDENT).select("student_id", "student_key"), "student_id")
-    return warehouse.with_key(students, DIM_PROGRAM, "student_id", profile=staged.selectExpr("course AS program_code"))
+    return warehouse.with_key(students, DIM_PROGRAM, profile=staged.selectExpr("course AS program_code"))
 
 
 def _with_date_key(warehouse: Warehouse, rows: DataFrame, date_text: str) -> DataFrame:

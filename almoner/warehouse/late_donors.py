@@ -17,7 +17,7 @@ def merge_gifts_as_loaded(warehouse: Warehouse, staged: DataFrame) -> Merge:
 
     This rebuilds the fact as load-by-load merges, donors first, would have left it.
     """
-    gifts = lookup(dated_gifts(warehouse, staged), _arrivals(warehouse), "donor_id", "donation_id", profile=staged)
+    gifts = lookup(dated_gifts(warehouse, staged), _arrivals(warehouse), "donor_id", profile=staged)
     known_then = F.when(F.col("donor_loaded_at") <= F.col(UPDATED), F.col("donor_key")).otherwise(UNKNOWN_KEY)
     return upsert(warehouse.store, FACT_DONATION, gifts.withColumn("donor_key", known_then))
 
@@ -30,14 +30,14 @@ def rekey_gifts(warehouse: Warehouse, run: Run) -> DataFrame:
     arrivals = _arrivals(warehouse)
     with run.step("rekey_gifts", f"dw.{FACT_DONATION.name}") as step:
         waiting = warehouse.read(FACT_DONATION).where(F.col("donor_key") == UNKNOWN_KEY).drop("donor_key")
-        matched = lookup(waiting.withColumn("donor_id", F.col("source_donor_id")), arrivals, "donor_id", "donation_id")
+        matched = lookup(waiting.withColumn("donor_id", F.col("source_donor_id")), arrivals, "donor_id")
         merge = upsert(warehouse.store, FACT_DONATION, matched.where(F.col("donor_key").isNotNull()))
         differences = merge.written.select("amount").union(merge.replaced.select(-F.col("amount")))
         if merge.inserted or differences.agg(F.sum("amount")).first()[0]:
             raise ConstraintError("Moving gifts to their donors would change the number of gifts or their total")
         warehouse.store.publish(merge.snapshot)
         step.rows_written = merge.updated
-    return lookup(merge.written, arrivals, "donor_key", "donation_id").select(
+    return lookup(merge.written, arrivals, "donor_key").select(
         "donation_id", "donor_id", "amount", F.col(UPDATED).alias("gift_loaded_at"), "donor_loaded_at"
     )
 

@@ -45,7 +45,7 @@ def list_programs(warehouse: Warehouse) -> DataFrame:
 def gift_listing(warehouse: Warehouse) -> DataFrame:
     """The gift fact, with the id of the donor that each gift points to."""
     donors = warehouse.read(model.DIM_DONOR).select("donor_key", "donor_id")
-    return lookup(warehouse.read(model.FACT_DONATION), donors, "donor_key", "donation_id").select(
+    return lookup(warehouse.read(model.FACT_DONATION), donors, "donor_key").select(
         "donation_id", "donor_id", "date_key", "campaign", "payment_method", "is_recurring", "amount", "load_batch_id"
     )
 
@@ -54,4 +54,4 @@ def student_fact_listing(warehouse: Warehouse, fact: Table) -> DataFrame:
     """The term or outcome fact, with ``student_id`` and ``program_name`` added."""
     programs = warehouse.read(model.DIM_PROGRAM).select("program_key", "program_name")
     students = warehouse.read(model.DIM_STUDENT).select("student_key", "student_id")
-    return lookup(warehouse.read(fact), programs, "program_key", "student_key").join(students, "student_key")
+    return lookup(warehouse.read(fact), programs, "program_key").join(students, "student_key")

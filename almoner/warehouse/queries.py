@@ -38,7 +38,7 @@ def load_dim_employee(spark: SparkSession, data_dir: str) -> DataFrame:
     """The employee dimension, with the name of the department that each row points to."""
     warehouse = _load(spark, data_dir, first=[model.DIM_DEPARTMENT], in_two_runs=[model.DIM_EMPLOYEE])
     departments = warehouse.read(model.DIM_DEPARTMENT).select("department_key", "department_name")
-    return lookup(warehouse.read(model.DIM_EMPLOYEE), departments, "department_key", "employee_key").select(
+    return lookup(warehouse.read(model.DIM_EMPLOYEE), departments, "department_key").select(
         "employee_key",
         "employee_id",
         "employee_name",

@@ -111,7 +111,7 @@ class StoredStar(Star):
     def employees(self) -> DataFrame:
         departments = self._warehouse.read(model.DIM_DEPARTMENT).select("department_key", "department_name")
         employees = self._warehouse.members(model.DIM_EMPLOYEE)
-        return lookup(employees, departments, "department_key", "employee_key").select(*_EMPLOYEE)
+        return lookup(employees, departments, "department_key").select(*_EMPLOYEE)
 
     def timesheets(self) -> DataFrame:
         return self._dated(self._warehouse.read(model.FACT_STAFF_HOURS)).select(*_TIMESHEET)
@@ -136,7 +136,7 @@ class StoredStar(Star):
 
     def with_program_name(self, rows: DataFrame) -> DataFrame:
         names = self._warehouse.members(model.DIM_PROGRAM).select("program_key", "program_name")
-        return lookup(rows, names, "program_key", "student_key").fillna({"program_name": model.UNKNOWN_NAME})
+        return lookup(rows, names, "program_key").fillna({"program_name": model.UNKNOWN_NAME})
 
     def _dated(self, facts: DataFrame) -> DataFrame:
         return facts.join(F.broadcast(self.days), "date_key", "left")
@@ -202,7 +202,7 @@ class StagedStar(Star):
     def with_program_name(self, rows: DataFrame) -> DataFrame:
         names = self._staging.courses().selectExpr("course_code AS program_key", "program_name")
         name = F.coalesce("program_name", "program_key", F.lit(model.UNKNOWN_NAME))
-        return lookup(rows, names, "program_key", "student_key").withColumn("program_name", name)
+        return lookup(rows, names, "program_key").withColumn("program_name", name)
 
     @staticmethod
     def _keyed(students: DataFrame) -> DataFrame:

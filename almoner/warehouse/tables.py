@@ -8,6 +8,7 @@ from almoner.operators.merge import UNKNOWN_KEY, Table
 from almoner.ops.run_log import RunLog
 from almoner.sources.scratch import new_folder
 from almoner.sources.store import TableStore
+from almoner.sources.tables import one_row, with_declared_columns
 from almoner.warehouse.calendar import Calendar
 from almoner.warehouse.model import DIM_DATE, DIMENSIONS, FACTS
 
@@ -33,15 +34,19 @@ class Warehouse:
         self.store.create({table.name: table.columns for table in (DIM_DATE, *DIMENSIONS, *FACTS)})
 
     def read(self, table: Table) -> DataFrame:
-        return self.store.read(table.name)
+        """A table as published now. A dimension that nothing has been merged into holds only its Unknown member."""
+        snapshot = self.store.snapshot(table.name)
+        if table.unknown and not snapshot.paths:
+            return with_declared_columns(one_row(self.spark, **table.unknown), snapshot.columns)
+        return self.store.scan(snapshot)
 
     def members(self, table: Table) -> DataFrame:
         """A table without its Unknown member, if it has one."""
         rows = self.read(table)
         return rows.where(F.col(table.key or table.grain[0]) != UNKNOWN_KEY) if table.unknown else rows
 
-    def with_key(self, rows: DataFrame, dimension: Table, spread_by: str, profile: DataFrame | None = None) -> DataFrame:
+    def with_key(self, rows: DataFrame, dimension: Table, profile: DataFrame | None = None) -> DataFrame:
         """Add the surrogate key for the dimension's business key in ``rows``; -1 for a miss. See ``lookup``."""
         (business_key,) = dimension.grain
         keys = self.read(dimension).select(business_key, dimension.key)
-        return lookup(rows, keys, business_key, spread_by, profile).fillna({dimension.key: UNKNOWN_KEY})
+        return lookup(rows, keys, business_key, profile).fillna({dimension.key: UNKNOWN_KEY})

@@ -1,4 +1,4 @@
-"""Holding Spark results against DuckDB."""
+"""Reading Spark results, and holding them against DuckDB."""
 
 import math
 from pathlib import Path
@@ -8,6 +8,12 @@ import pyarrow
 from pyspark.sql import DataFrame
 
 
+def tuples(result: DataFrame, *columns: str) -> list[tuple]:
+    """The rows, or some columns of them, sorted with nulls first."""
+    chosen = result.select(*columns) if columns else result
+    return sorted(map(tuple, chosen.collect()), key=lambda row: [(value is not None, value) for value in row])
+
+
 def connect(folder: str | Path) -> duckdb.DuckDBPyConnection:
     """A DuckDB connection with each Parquet table in ``folder`` as a view."""
     connection = duckdb.connect()
