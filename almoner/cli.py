@@ -1,4 +1,4 @@
-"""Run the warehouse's jobs from a shell or a scheduler. The exit status is 1 if the data is refused or a check stops."""
+"""Run the warehouse's jobs from a shell or a scheduler. The exit status is 1 if a job refuses its data."""
 
 import argparse
 import sys

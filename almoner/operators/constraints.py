@@ -36,7 +36,7 @@ class Unique:
 
 @dataclass(frozen=True, eq=False)
 class ForeignKey:
-    """A non-null ``column`` must occur in the column of the same name in ``parent``, or be one of ``exempt``."""
+    """A non-null ``column`` must be one of ``exempt`` or occur in ``parent``, which holds each value once."""
 
     name: str
     column: str
@@ -80,9 +80,7 @@ def offenders(rows: DataFrame, rules: Sequence[Rule], key: Sequence[str], per: S
             found.append(_named(groups.count().where(F.col("count") > 1), rule.name, rule.columns, per))
         elif isinstance(rule, ForeignKey):
             checked = rows.where(F.col(rule.column).isNotNull() & ~F.col(rule.column).isin(list(rule.exempt)))
-            # Grouping first also keeps a hot parent key from filling one side of the join.
-            parents = rule.parent.select(rule.column).distinct()
-            unmatched = checked.groupBy(*per, rule.column).count().join(parents, rule.column, "left_anti")
+            unmatched = checked.groupBy(*per, rule.column).count().join(rule.parent, rule.column, "left_anti")
             found.append(_named(unmatched, rule.name, [rule.column], per))
     return union_all(found).withColumnRenamed("count", "violating_rows")
 

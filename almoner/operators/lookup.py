@@ -36,8 +36,10 @@ def hot_keys(rows: DataFrame, key: str) -> dict[object, int]:
     return {value: math.ceil(count / piece) for value, count in busiest if value is not None and count > piece}
 
 
-def lookup(rows: DataFrame, members: DataFrame, key: str, profile: DataFrame | None = None) -> DataFrame:
-    """Left-join ``rows`` to ``members``, which holds each ``key`` at most once.
+def lookup(
+    rows: DataFrame, members: DataFrame, key: str, profile: DataFrame | None = None, how: str = "left"
+) -> DataFrame:
+    """Join ``rows`` to ``members``, which holds each ``key`` at most once. ``how`` is ``left`` or ``inner``.
 
     Members that are small enough are left for Spark to broadcast. Otherwise the rows of hot keys and null keys are
     salted, and each hot member is repeated once per salt. The salt is the partition that a row comes from, which also
@@ -45,13 +47,14 @@ def lookup(rows: DataFrame, members: DataFrame, key: str, profile: DataFrame | N
     a cheaper table with much the same keys as ``rows``.
     """
     if fits_broadcast(members):
-        return rows.join(members, key, "left")
+        return rows.join(members, key, how)
     hot = hot_keys(rows if profile is None else profile, key)
     salts = F.broadcast(literal_table(rows.sparkSession, hot.items(), {key: dict(rows.dtypes)[key], "_salts": "int"}))
     salt_count = F.coalesce("_salts", F.when(F.isnull(key), _pieces(rows)), F.lit(1))
     salted_rows = rows.join(salts, key, "left").withColumn("_salt", F.spark_partition_id() % salt_count)
-    salted_members = members.join(salts, key, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), salt_count - 1)))
-    return salted_rows.join(salted_members, [key, "_salt"], "left").drop("_salts", "_salt")
+    every_salt = F.explode(F.sequence(F.lit(0), salt_count - 1))
+    salted_members = members.join(salts, key, "left").withColumn("_salt", every_salt)
+    return salted_rows.join(salted_members, [key, "_salt"], how).drop("_salts", "_salt")
 
 
 def _pieces(rows: DataFrame) -> int:

@@ -1,20 +1,22 @@
 """Upserts into stored Parquet tables, with surrogate keys that never change.
 
 A merge writes the new and changed rows, rewrites only the stored files that held a changed row, and keeps all other
-files as they are. It deletes no row and publishes nothing: the caller validates the result and publishes it, alone or
-together with other tables.
+files as they are. It deletes no row and publishes nothing: the caller publishes the result, alone or together with
+other tables.
 """
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from enum import Enum, auto
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from almoner.operators.constraints import Rule, require
 from almoner.operators.lookup import fits_broadcast
-from almoner.operators.numbering import POSITION, number_rows
-from almoner.sources.scratch import temporary_folder
+from almoner.operators.numbering import partition_of, without_gaps
+from almoner.session import in_parallel
 from almoner.sources.store import Snapshot, TableStore
 from almoner.sources.tables import Columns, one_row, with_declared_columns
 
@@ -33,7 +35,7 @@ class Numbering(Enum):
 
     # Unique but with gaps, given while the rows are written, at no extra cost.
     SPARSE = auto()
-    # Without gaps, in no particular order. The new rows are written twice.
+    # Without gaps, in no particular order. New rows that fill several partitions are written twice.
     DENSE = auto()
     # Without gaps, by creation time and then by grain. The new rows are also sorted.
     ORDERED = auto()
@@ -73,15 +75,16 @@ class Merge:
         return self.inserted + self.updated
 
 
-def upsert(store: TableStore, table: Table, rows: DataFrame) -> Merge:
+def upsert(store: TableStore, table: Table, rows: DataFrame, rules: Sequence[Rule] = ()) -> Merge:
     """Insert new rows, and overwrite matched ones, nulls included, unless the stored row is newer.
 
     ``rows`` holds one row per grain, with its load time as ``UPDATED``. A matched row keeps its surrogate key and
     ``CREATED``. Merging the same rows again changes nothing, and the order of merges does not affect the values.
+    Raises ``ConstraintError`` if a new or changed row breaks one of the ``rules``.
     """
     new, old = (_precedence(table, prefix) for prefix in ("", "_old."))
     wins = (new < old) | ((new == old) & _differs(table.resolved))
-    return _merge(store, table, rows, (UPDATED, *table.tie_break, *table.resolved), wins)
+    return _merge(store, table, rows, (UPDATED, *table.tie_break, *table.resolved), wins, rules)
 
 
 def insert_missing(store: TableStore, table: Table, rows: DataFrame) -> Merge:
@@ -106,45 +109,30 @@ def _differs(columns: Sequence[str]) -> Column:
     return F.expr(" OR ".join(f"{column} IS DISTINCT FROM _old.{column}" for column in columns) or "false")
 
 
-def _merge(store: TableStore, table: Table, rows: DataFrame, compared: Sequence[str], wins: Column) -> Merge:
+def _merge(
+    store: TableStore, table: Table, rows: DataFrame, compared: Sequence[str], wins: Column, rules: Sequence[Rule] = ()
+) -> Merge:
     current = store.snapshot(table.name)
-    written_columns = {**current.columns, _OLD_FILE: "string"}
-    changes = with_declared_columns(rows, written_columns)
+    columns = {**current.columns, _OLD_FILE: "string"}
+    changes = with_declared_columns(rows, columns)
     if current.paths:
         changes = _new_or_winning(changes, store.scan(current), table, compared, wins)
-    seeds_unknown = bool(table.unknown) and not current.paths
-
-    with temporary_folder(store.spark, "keys") as folder:
-        if table.key:
-            changes = _with_keys(changes, table, current.last_key, folder).select(*written_columns)
-        if seeds_unknown:
-            changes = changes.union(with_declared_columns(one_row(store.spark, **table.unknown), written_columns))
-        path = store.write(table.name, changes)
-
-    written = store.scan(Snapshot(table.name, written_columns, (path,)))
-    # One row for each stored file that holds an overwritten row, and one for the inserted rows.
-    per_old_file = written.groupBy(_OLD_FILE).agg(F.count("*"), F.max(table.key or F.lit(0))).collect()
-    counts = {file_name: count for file_name, count, _ in per_old_file}
-    inserted = counts.pop(None, 0) - seeds_unknown
-    updated = sum(counts.values())
-    last_key = max([current.last_key, *(greatest for _, _, greatest in per_old_file)])
-
-    paths, replaced = current.paths, written.drop(_OLD_FILE).limit(0)
-    if updated:
-        touched, untouched = store.split(current, counts)
-        identity = [table.key] if table.key else list(table.grain)
-        overwritten = written.where(F.col(_OLD_FILE).isNotNull()).select(identity)
-        if table.key and updated <= MAX_BROADCAST_KEYS:
-            overwritten = F.broadcast(overwritten)
-        old_rows = store.scan(touched)
-        replaced = old_rows.join(overwritten, identity, "left_semi")
-        paths = (*untouched.paths, store.write(table.name, old_rows.join(overwritten, identity, "left_anti")))
-    if per_old_file:
-        paths = (*paths, path)
-    return Merge(replace(current, paths=paths, last_key=last_key), inserted, updated, written.drop(_OLD_FILE), replaced)
-
-
-def _new_or_winning(rows: DataFrame, stored: DataFrame, table: Table, compared: Sequence[str], wins: Column) -> DataFrame:
+    if table.key:
+        changes = _with_keys(changes, table, current.last_key)
+    if table.unknown and not current.paths:
+        changes = changes.union(with_declared_columns(one_row(store.spark, **table.unknown), columns))
+    written = Snapshot(table.name, columns, (store.write(table.name, changes),))
+
+    actions = [partial(_combine, store, table, current, written)]
+    if rules:
+        # The stored rows met the rules before, and any of them that shares a written row's grain is being replaced.
+        actions.append(partial(require, table.name, store.scan(written), rules, table.grain))
+    return in_parallel(store.spark, actions)[0]
+
+
+def _new_or_winning(
+    rows: DataFrame, stored: DataFrame, table: Table, compared: Sequence[str], wins: Column
+) -> DataFrame:
     """The rows that change the table. Matched ones take the stored row's lasting columns and note its file."""
     grain = list(table.grain)
     lasting = [column for column in (table.key, CREATED) if column in stored.columns]
@@ -157,12 +145,57 @@ def _new_or_winning(rows: DataFrame, stored: DataFrame, table: Table, compared:
     return rows.join(old, grain, "left").where(F.isnull("_old") | wins).withColumns(kept).select(rows.columns)
 
 
-def _with_keys(changes: DataFrame, table: Table, last_key: int, folder: str) -> DataFrame:
-    if table.numbering is Numbering.SPARSE:
-        # Evaluated by the task that writes the file, with no shuffle after it, so a retry cannot repeat a key.
-        position = F.monotonically_increasing_id() + 1
-    else:
-        sort = changes.orderBy if table.numbering is Numbering.ORDERED else changes.sortWithinPartitions
-        changes = number_rows(sort(F.col(table.key).isNotNull(), CREATED, *table.grain), folder)
-        position = F.col(POSITION)
-    return changes.withColumn(table.key, F.coalesce(table.key, position + last_key))
+def _with_keys(changes: DataFrame, table: Table, last_key: int) -> DataFrame:
+    """Give new rows keys as they are written. No shuffle follows, so a task that runs again cannot repeat one."""
+    new_first = [F.isnotnull(table.key), CREATED, *table.grain]
+    if table.numbering is Numbering.ORDERED:
+        changes = changes.orderBy(new_first)
+    elif table.numbering is Numbering.DENSE:
+        changes = changes.sortWithinPartitions(new_first)
+    return changes.withColumn(table.key, F.coalesce(table.key, F.monotonically_increasing_id() + last_key + 1))
+
+
+def _combine(store: TableStore, table: Table, current: Snapshot, written: Snapshot) -> Merge:
+    """Put the written rows together with the stored rows that they do not replace."""
+    key = F.col(table.key) if table.key else F.lit(0)
+    is_new = F.isnull(_OLD_FILE) & (key > current.last_key)
+    row_id = key - current.last_key - 1
+    # One row for each stored file that holds an overwritten row, and one for each task that gave keys.
+    groups = (
+        store.scan(written)
+        .groupBy(F.col(_OLD_FILE).alias("file"), F.when(is_new, partition_of(row_id)).alias("part"))
+        .agg(F.count("*").alias("size"), F.max(key).alias("greatest_key"))
+        .collect()
+    )
+    overwritten = {group.file: group.size for group in groups if group.file}
+    keyed = {group.part: group.size for group in groups if group.part is not None}
+    inserted = sum(group.size for group in groups if not group.file) - bool(table.unknown and not current.paths)
+    last_key = max([current.last_key, *(group.greatest_key for group in groups)])
+
+    if table.numbering is not Numbering.SPARSE and last_key > current.last_key + inserted:
+        gapless = F.when(is_new, without_gaps(row_id, keyed) + current.last_key + 1).otherwise(key)
+        renumbered = store.write(table.name, store.scan(written).withColumn(table.key, gapless))
+        store.discard(*written.paths)
+        written = replace(written, paths=(renumbered,))
+        last_key = current.last_key + inserted
+
+    written_rows = store.scan(written)
+    paths, replaced = current.paths, written_rows.drop(_OLD_FILE).limit(0)
+    if overwritten:
+        paths, replaced = _without_overwritten(store, table, current, written_rows, overwritten)
+    snapshot = replace(current, paths=(*paths, *written.paths) if groups else paths, last_key=last_key)
+    return Merge(snapshot, inserted, sum(overwritten.values()), written_rows.drop(_OLD_FILE), replaced)
+
+
+def _without_overwritten(
+    store: TableStore, table: Table, current: Snapshot, written: DataFrame, rows_per_file: Mapping[str, int]
+) -> tuple[tuple[str, ...], DataFrame]:
+    """Rewrite the files that hold overwritten rows. Returns the paths of all remaining rows, and the rows left out."""
+    touched, untouched = store.split(current, rows_per_file)
+    identity = [table.key] if table.key else list(table.grain)
+    overwritten = written.where(F.isnotnull(_OLD_FILE)).select(identity)
+    if table.key and sum(rows_per_file.values()) <= MAX_BROADCAST_KEYS:
+        overwritten = F.broadcast(overwritten)
+    old_rows = store.scan(touched)
+    remaining = store.write(table.name, old_rows.join(overwritten, identity, "left_anti"))
+    return (*untouched.paths, remaining), old_rows.join(overwritten, identity, "left_semi")

@@ -27,8 +27,8 @@ def newest_rows(staged: DataFrame, keys: Sequence[str], columns: Sequence[str],
     """The ``keys``, ``columns`` and load time of each key's newest staged row.
 
     A tie goes to the row that sorts first by its columns in table order. Columns after the last one asked for can
-    only separate rows that agree on everything asked for, so they are neither read nor shuffled. If the caller knows that rows cannot
-    tie, no other column is.
+    only separate rows that agree on everything asked for, so they are neither read nor shuffled. If the caller knows
+    that rows cannot tie, nothing is read for the tie-break at all.
     """
     table_order = staged.columns
     deciding = table_order[: 1 + max(table_order.index(column) for column in columns)]
@@ -39,7 +39,10 @@ def newest_rows(staged: DataFrame, keys: Sequence[str], columns: Sequence[str],
 def latest_batch(rows: DataFrame, batch_id: str, time: str) -> DataFrame:
     """All rows of the batch that owns the greatest ``time``, which is added as ``batch_time``.
 
-    A tie goes to the greatest batch id.
+    A tie goes to the greatest batch id. The id is a scalar subquery, which Spark pushes into the Parquet scan, so the
+    files of other batches are skipped by their statistics.
     """
-    latest = rows.orderBy(F.desc(time), F.desc(batch_id)).limit(1).select(batch_id, F.col(time).alias("batch_time"))
-    return rows.join(F.broadcast(latest), batch_id)
+    batches = rows.groupBy(batch_id).agg(F.max(time).alias(time))
+    latest = batches.agg(F.max(F.struct(time, batch_id)).alias("latest"))
+    latest_id, latest_time = (latest.select(F.col("latest")[column]).scalar() for column in (batch_id, time))
+    return rows.where(F.col(batch_id) == latest_id).withColumn("batch_time", latest_time)

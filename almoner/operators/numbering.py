@@ -1,7 +1,7 @@
 """Gapless row numbers without sending the table, or any group of it, through one task."""
 
 import json
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
@@ -12,21 +12,32 @@ from almoner.sources.scratch import materialize
 POSITION = "position"
 PART = "_part"
 
+# ``monotonically_increasing_id`` holds a row's index in its partition in this many bits, and the partition above them.
+_INDEX_BITS = 33
+
+
+def partition_of(row_id: Column) -> Column:
+    """The partition in which a ``monotonically_increasing_id`` was given."""
+    return F.shiftright(row_id, _INDEX_BITS).cast("int")
+
+
+def without_gaps(row_id: Column, sizes: Mapping[int, int]) -> Column:
+    """A stored ``monotonically_increasing_id`` as a count from 0, given the number of ids in each partition."""
+    offsets = accumulate((sizes.get(part, 0) for part in range(max(sizes, default=0))), initial=0)
+    rows_before = F.get(F.from_json(F.lit(json.dumps(list(offsets))), "array<bigint>"), partition_of(row_id))
+    return rows_before + row_id % 2**_INDEX_BITS
+
 
 def number_rows(rows: DataFrame, folder: str | None = None) -> DataFrame:
     """Add ``POSITION``, counting from 1 in the rows' present order, and ``PART``, the partition that held the row.
 
-    Sort first to number in a given order. The rows are written once, one file per partition. A position is then the
-    row's index in its file plus the rows of earlier files, so it cannot change when a task runs again. Only one count
-    per partition is collected.
+    Sort first to number in a given order. The rows are written once with their place in their partition, so positions
+    cannot change when a task runs again. Only one count per partition is collected.
     """
-    written = materialize(rows.withColumn(PART, F.spark_partition_id()), folder)
-    position = F.col("_metadata.row_index") + 1
-    if len(written.inputFiles()) > 1:
-        sizes = dict(written.groupBy(PART).count().collect())
-        offsets = accumulate((sizes.get(part, 0) for part in range(max(sizes, default=0))), initial=0)
-        position += F.get(F.from_json(F.lit(json.dumps(list(offsets))), "array<bigint>"), F.col(PART))
-    return written.withColumn(POSITION, position)
+    row_id = F.col(POSITION)
+    written = materialize(rows.withColumn(POSITION, F.monotonically_increasing_id()), folder)
+    placed = written.withColumn(PART, partition_of(row_id))
+    return placed.withColumn(POSITION, without_gaps(row_id, dict(placed.groupBy(PART).count().collect())) + 1)
 
 
 def rank_within(rows: DataFrame, group: str, order: Sequence[Column]) -> DataFrame:

@@ -38,7 +38,8 @@ UNION ALL SELECT 'duplicate_donation_id', count(*) - count(DISTINCT donation_id)
 """
 
 _FACT_TOTALS = (
-    f"SELECT '{name}', count(*), {money(f'sum({measure})')}, 0 FROM ({rows})" for name, (rows, measure) in _FACTS.items()
+    f"SELECT '{name}', count(*), {money(f'sum({measure})')}, 0 FROM ({rows})"
+    for name, (rows, measure) in _FACTS.items()
 )
 
 RESUME_WAREHOUSE_LOAD_SQL = f"""

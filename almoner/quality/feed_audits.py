@@ -106,6 +106,8 @@ def _offenders(staging: Staging, rules: dict[Feed, tuple[str, Sequence[Rule]]])
 def _staging_rules(staging: Staging) -> dict[Feed, tuple[str, Sequence[Rule]]]:
     """For each feed, the column that names an offending row, and the rules. Keys need only be unique within a load."""
     load = [LOADED_AT]
+    donor_ids = staging.rows(DONORS).select("donor_id").distinct()
+    employee_ids = staging.rows(EMPLOYEES).select("employee_id").distinct()
     donor_rules = [
         not_null("donor_id"),
         max_length("donor_name", DONOR_LENGTHS["donor_name"]),
@@ -116,12 +118,12 @@ def _staging_rules(staging: Staging) -> dict[Feed, tuple[str, Sequence[Rule]]]:
         RowRule("amount_not_null", DONATIONS.typed("amount").isNull()),
         max_length("campaign", 100),
         Unique("donation_id_unique", ["donation_id"], load),
-        ForeignKey("donation_donor_fk", "donor_id", staging.rows(DONORS), exempt=[UNKNOWN_ID]),
+        ForeignKey("donation_donor_fk", "donor_id", donor_ids, exempt=[UNKNOWN_ID]),
     ]
     employee_rules = [max_length("job_title", 100), Unique("employee_id_unique", ["employee_id"], load)]
     timesheet_rules = [
         Unique("staff_hours_grain_unique", ["employee_id", "week_ending_date"], load),
-        ForeignKey("staff_hours_employee_fk", "employee_id", staging.rows(EMPLOYEES), exempt=[UNKNOWN_ID]),
+        ForeignKey("staff_hours_employee_fk", "employee_id", employee_ids, exempt=[UNKNOWN_ID]),
     ]
     student_rules = [
         max_length("attendance_type", 20),

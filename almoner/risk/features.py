@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from almoner.functions.numbers import indicator, percentage
+from almoner.settings import DAYTIME, MALE
 from almoner.warehouse.model import RESOLVED_OUTCOMES
 
 LABEL = "is_dropout"
@@ -35,7 +36,7 @@ FEATURES = {
 DEFAULTS = {"age_at_enrollment": 20, "tuition_fees_up_to_date": 1}
 
 
-def feature_columns(male: str = "Male", daytime: str = "Daytime") -> list[Column]:
+def feature_columns(male: str = MALE, daytime: str = DAYTIME) -> list[Column]:
     """The features of a row of ``Star.students``. A feed that codes gender or attendance can name its own values."""
     matches = {
         "is_male": indicator(F.col("gender") == male),

@@ -17,7 +17,7 @@ MEDIUM_RISK_FROM, HIGH_RISK_FROM = 0.30, 0.60
 LOW, MEDIUM, HIGH = "Low", "Medium", "High"
 
 # Ranges of probability, from narrow to wide, within which pairs of rows are counted. The last holds everything.
-_RANGES_PER_UNIT = (100_000, 0)
+_RANGES_PER_UNIT = (10_000, 0)
 
 # Quantiles that stand for a class in the estimated AUC, and the inverse of their rank error.
 _QUANTILES, _QUANTILE_ACCURACY = 1_000, 5_000

@@ -31,7 +31,8 @@ def student_risk_latest(star: Star, scores: DataFrame) -> DataFrame:
     Students whom that run did not score are absent; older runs never fill the gap.
     """
     students = star.students().select("student_key", "student_id", "program_key", "outcome_status", LABEL)
-    return star.with_program_name(_latest_run(scores).join(students, "student_key")).select(
+    scored = lookup(_latest_run(scores), students, "student_key", profile=scores, how="inner")
+    return star.with_program_name(scored).select(
         "student_id",
         F.when(F.isnotnull("outcome_status"), F.col("program_name")).alias("program_name"),
         F.col("predicted_probability").alias("dropout_probability"),
@@ -48,8 +49,8 @@ def at_risk_outreach_list(star: Star, scores: DataFrame) -> DataFrame:
     """All enrolled students whom the most recent run rates high risk, ranked within their program."""
     enrolled = star.outcomes().where(F.col("outcome_status") == ENROLLED).select("student_key", "program_key")
     at_risk = _latest_run(scores).where(F.col("risk_tier") == HIGH).select("student_key", PROBABILITY)
-    listed = star.with_student_id(star.with_program_name(at_risk.join(enrolled, "student_key")))
-    listed = listed.select("student_id", "program_name", PROBABILITY)
+    listed = lookup(at_risk, enrolled, "student_key", profile=scores, how="inner")
+    listed = star.with_student_id(star.with_program_name(listed)).select("student_id", "program_name", PROBABILITY)
     return rank_within(listed, "program_name", [F.desc(PROBABILITY), F.asc("student_id")])
 
 

@@ -98,7 +98,7 @@ def _new_runs(warehouse: Warehouse, output: DataFrame) -> DataFrame:
 
 
 def _keyed_runs(warehouse: Warehouse, output: DataFrame, runs: DataFrame) -> DataFrame:
-    chosen = lookup(output, runs.select(RUN_ID, F.lit(True).alias("chosen")), RUN_ID).where("chosen")
+    chosen = lookup(output, runs.select(RUN_ID), RUN_ID, how="inner")
     return warehouse.with_key(chosen, DIM_STUDENT, profile=output)
 
 

@@ -9,6 +9,10 @@ OUTLIER_CAP = 100_000
 AGE_RANGE = (15, 80)
 WEEKLY_HOURS_RANGE = (0, 80)
 
+# How the student feed spells these two values. A feed that codes them as numbers needs its codes here.
+MALE = "Male"
+DAYTIME = "Daytime"
+
 # A staged feed is stale once its newest load is more than this many days old.
 FRESH_DAYS = 7
 

@@ -4,9 +4,9 @@ import posixpath
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from almoner.sources.files import Files
+from almoner.sources.tables import ddl, with_declared_columns
 
 # RFC 4180 quoting. Spark's defaults escape with a backslash and trim outer spaces.
 _DIALECT = {
@@ -33,7 +33,7 @@ def export_csv(rows: DataFrame, folder: str) -> str:
     name = uuid4().hex
     # With a single column, an unquoted empty cell would be an empty line, which readers skip.
     empty_cell = '""' if len(rows.columns) == 1 else ""
-    text = rows.select(*(F.coalesce(rows[f"`{column}`"].cast("string"), F.lit("")).alias(column) for column in rows.columns))
+    text = with_declared_columns(rows, dict.fromkeys(rows.columns, "string")).fillna("")
     text.write.options(**_DIALECT, emptyValue=empty_cell, maxRecordsPerFile=ROWS_PER_FILE).csv(f"{folder}/{name}")
     earlier = files.matching(f"{folder}/exports/*.txt")
     number = int(posixpath.basename(earlier[-1]).removesuffix(".txt")) + 1 if earlier else 1
@@ -51,5 +51,5 @@ def current_export(spark: SparkSession, folder: str) -> str:
 
 def read_export(spark: SparkSession, folder: str, columns: list[str]) -> DataFrame:
     """The current export as text. Only an empty cell is null; words such as ``NA`` stay."""
-    schema = ", ".join(f"`{column}` string" for column in columns)
+    schema = ddl(dict.fromkeys(columns, "string"))
     return spark.read.schema(schema).options(**_DIALECT, multiLine=True).csv(current_export(spark, folder))

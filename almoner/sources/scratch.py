@@ -42,8 +42,8 @@ def temporary_folder(spark: SparkSession, label: str) -> Iterator[str]:
 
 
 def materialize(rows: DataFrame, folder: str | None = None) -> DataFrame:
-    """Write ``rows`` once, one file per partition, and return them as read back, with their lineage cut."""
+    """Write ``rows`` once and return them as read back, with their lineage cut."""
     spark = rows.sparkSession
     folder = folder or new_folder(spark, "rows")
-    rows.write.option("maxRecordsPerFile", 0).parquet(folder)
+    rows.write.parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)

@@ -51,6 +51,7 @@ class TableStore:
         self._lock = RLock()
         self._version = 0
         self._snapshots: dict[str, Snapshot] = {}
+        self._unpublished: set[str] = set()
         if catalogs := self._files.matching(f"{self.folder}/catalog/*.json"):
             self._load(int(posixpath.basename(catalogs[-1]).removesuffix(".json")))
 
@@ -86,8 +87,14 @@ class TableStore:
         """Write ``rows`` to a new folder that no reader sees yet, and return its relative path."""
         path = f"{table}/{uuid4().hex}"
         rows.write.parquet(f"{self.folder}/{path}")
+        self._unpublished.add(path)
         return path
 
+    def discard(self, path: str) -> None:
+        """Remove a folder that ``write`` has just made. Anything published, or written by another run, is refused."""
+        self._unpublished.remove(path)
+        self._files.remove_folder(f"{self.folder}/{path}")
+
     def appending(self, table: str, rows: DataFrame, **state: object) -> Snapshot:
         """An unpublished snapshot of the table with ``rows`` added. ``state`` sets other fields of the snapshot."""
         current = self.snapshot(table)
@@ -106,6 +113,7 @@ class TableStore:
                 if catalog.get(snapshot.table, snapshot).revision != snapshot.revision:
                     raise ConcurrentWriteError(f"{snapshot.table} changed while it was being written")
                 catalog[snapshot.table] = replace(snapshot, revision=snapshot.revision + 1)
+                self._unpublished.difference_update(snapshot.paths)
             text = json.dumps([asdict(snapshot) for snapshot in catalog.values()])
             self._files.create_text(self._catalog_path(self._version + 1), text)
             self._version, self._snapshots = self._version + 1, catalog

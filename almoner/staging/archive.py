@@ -19,19 +19,21 @@ ARCHIVE_COLUMNS = {
 # Restored lines end in CRLF. Read with that separator, a lone CR or LF inside a cell stays part of its line.
 LINE_SEPARATOR = "\r\n"
 
-LINES_PER_PIECE = 250_000
+MIN_LINES_PER_PIECE, MAX_LINES_PER_PIECE = 10_000, 2_000_000
 
 
 def read_archive(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "feed_lines", ARCHIVE_COLUMNS)
 
 
-def restore_deliveries(lines: DataFrame, folder: str, lines_per_piece: int = LINES_PER_PIECE) -> dict[date, str]:
+def restore_deliveries(lines: DataFrame, folder: str) -> dict[date, str]:
     """Write the archived files under the new ``folder`` and return each delivery's folder, in date order.
 
     One task can only write one file, so a long file is restored as pieces that each begin with its header. The CSV
     reader treats the pieces as the one file they came from.
     """
+    even_share = lines.count() // (4 * lines.sparkSession.sparkContext.defaultParallelism)
+    lines_per_piece = min(max(even_share, MIN_LINES_PER_PIECE), MAX_LINES_PER_PIECE)
     file = ["delivery_date", "feed", "file"]
     piece = [*file, "piece"]
     placed = lines.selectExpr(

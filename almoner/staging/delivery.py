@@ -4,19 +4,23 @@ A delivery is a folder. A feed's files are ``<file stem>*.csv`` in it, such as `
 subfolder ``<feed>`` or ``feed=<feed>``.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from contextlib import AbstractContextManager
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from almoner.operators.newest import LOADED_AT
 from almoner.operators.reshape import union_all
-from almoner.ops.run_log import Run
+from almoner.ops.run_log import Run, Step
+from almoner.session import in_parallel
 from almoner.sources.csv_files import CsvFiles, read_lines, scan_csv
 from almoner.sources.files import Files
 from almoner.sources.scratch import temporary_folder
-from almoner.sources.store import TableStore
+from almoner.sources.store import Snapshot, TableStore
 from almoner.staging.feeds import FEEDS, Feed
+from almoner.staging.schema import prepare_staging_tables
 
 
 class DeliveryError(ValueError):
@@ -39,27 +43,42 @@ def stage_delivery(
     """Stage the feeds in ``folder`` and return the number of records in each.
 
     The staging tables are replaced together, or appended to together with ``keep_history``. Each feed is a logged
-    step. The first one that is missing or malformed raises ``DeliveryError``, and then no table changes.
+    step. The first one that is missing or malformed raises ``DeliveryError``, and then no table changes. All files
+    are checked in one pass before any is converted, so a refused delivery costs little.
     """
-    store.create({feed.table: feed.staged_columns for feed in feeds})
+    prepare_staging_tables(store, *feeds)
     next_snapshot = store.appending if keep_history else store.replacing
-    snapshots = []
+
+    def stage(feed: Feed, files: CsvFiles) -> Snapshot:
+        with _step(run, feed) as step:
+            snapshot = next_snapshot(feed.table, _staged_rows(files, feed, run), source=run.batch_id)
+            step.rows_read = step.rows_written = files.record_count
+            step.rows_rejected = 0
+        return snapshot
+
     with temporary_folder(store.spark, "lines") as lines_folder:
         delivered = _scan(store.spark, folder, feeds, line_separator, lines_folder)
-        for feed in feeds:
-            with run.step(f"load_{staging_target(feed)}", staging_target(feed)) as step:
-                if feed.name not in delivered:
-                    raise DeliveryError(f"No {feed.name} file in {folder}")
-                files = delivered[feed.name]
-                if faults := files.faults():
-                    raise DeliveryError(f"Malformed {feed.name} records in {folder}: {'; '.join(faults)}")
-                snapshots.append(next_snapshot(feed.table, _staged_rows(files, feed, run), source=run.batch_id))
-                step.rows_read = step.rows_written = files.record_count
-                step.rows_rejected = 0
-    store.publish(*snapshots)
+        _refuse_if_faulty(run, folder, feeds, delivered)
+        store.publish(*in_parallel(store.spark, (partial(stage, feed, delivered[feed.name]) for feed in feeds)))
     return {feed.name: delivered[feed.name].record_count for feed in feeds}
 
 
+def _step(run: Run, feed: Feed) -> AbstractContextManager[Step]:
+    return run.step(f"load_{staging_target(feed)}", staging_target(feed))
+
+
+def _refuse_if_faulty(run: Run, folder: str, feeds: Sequence[Feed], delivered: Mapping[str, CsvFiles]) -> None:
+    """Fail the first faulty feed's step, after logging the sound feeds before it as read but not written."""
+    for position, feed in enumerate(feeds):
+        faults = delivered[feed.name].faults() if feed.name in delivered else [f"No {feed.name} file"]
+        if faults:
+            for sound in feeds[:position]:
+                with _step(run, sound) as step:
+                    step.rows_read, step.rows_written = delivered[sound.name].record_count, 0
+            with _step(run, feed):
+                raise DeliveryError(f"{folder}: {'; '.join(faults)}")
+
+
 def _scan(
     spark: SparkSession, folder: str, feeds: Sequence[Feed], line_separator: str | None, lines_folder: str
 ) -> dict[str, CsvFiles]:

@@ -16,6 +16,7 @@ from almoner.sources.tables import literal_table
 from almoner.staging.archive import LINE_SEPARATOR, read_archive, restore_deliveries
 from almoner.staging.delivery import DeliveryError, stage_delivery, staging_target
 from almoner.staging.feeds import DONORS, FEEDS, STUDENTS, Feed
+from almoner.staging.schema import prepare_staging_tables
 from almoner.staging.tables import Staging
 
 
@@ -76,7 +77,7 @@ def _stage_feed(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
     store, _, batches = _stage_archive(lines, [feed], keep_history=True)
     deliveries = literal_table(spark, batches.items(), {"load_batch_id": "string", "delivery_date": "date"})
     staged = store.read(feed.table).drop(LOADED_AT)
-    return staged.join(deliveries, "load_batch_id").select("delivery_date", *staged.columns)
+    return staged.join(F.broadcast(deliveries), "load_batch_id").select("delivery_date", *staged.columns)
 
 
 def _stage_archive(
@@ -85,7 +86,7 @@ def _stage_archive(
     """Stage each delivery into a new store. Also returns the log, and the delivery date of each batch id."""
     spark = lines.sparkSession
     store = TableStore(spark, new_folder(spark, "staging"))
-    store.create({feed.table: feed.staged_columns for feed in feeds})
+    prepare_staging_tables(store, *feeds)
     log = RunLog(spark, f"{store.folder}/etl_run_log")
     batches = {}
     with temporary_folder(spark, "deliveries") as restored:

@@ -21,7 +21,9 @@ def cells(feed: Feed) -> str:
 
 
 _CELL = '"(?:[^"]|"")*"|[^",]*'
-_FEED_ROWS = (f"({number}, '{feed.name}', [{', '.join(map(_quoted, feed.headers))}])" for number, feed in enumerate(FEEDS))
+_FEED_ROWS = (
+    f"({number}, '{feed.name}', [{', '.join(map(_quoted, feed.headers))}])" for number, feed in enumerate(FEEDS)
+)
 
 RECORDS = f"""feeds(feed_number, feed, names) AS (VALUES {", ".join(_FEED_ROWS)}),
 lines AS (

@@ -43,10 +43,17 @@ class Staging:
     def from_store(cls, store: TableStore, courses: DataFrame | None = None) -> "Staging":
         """The tables that ``stage_delivery`` has published, as they are now."""
         snapshots = store.snapshots()
+
+        def staged_rows(feed: Feed) -> DataFrame:
+            if feed.table not in snapshots:
+                raise LookupError(f"No {feed.name} have been staged in {store.folder}")
+            # Ties are broken in the declared column order, which an added column must not disturb.
+            return store.scan(replace(snapshots[feed.table], columns=feed.staged_columns))
+
         paths = [snapshots[feed.table].paths for feed in FEEDS if feed.table in snapshots]
         return cls(
             store.spark,
-            rows=cache(lambda feed: store.scan(snapshots[feed.table])),
+            rows=cache(staged_rows),
             courses=lambda: default_courses(store.spark) if courses is None else courses,
             version=lambda: hashlib.sha256(repr(paths).encode()).hexdigest(),
         )

@@ -36,7 +36,7 @@ def start_publishing(
 
     def publish(batch: DataFrame, batch_number: int) -> None:
         query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        source = f"stream {query_id}, batch {batch_number}"
+        source = f"batch {batch_number} of query {query_id} at {checkpoint}"
         if all(snapshot.source != source for snapshot in store.snapshots().values()):
             store.publish(*(replace(snapshot, source=source) for snapshot in next_state(batch)))
 

@@ -8,9 +8,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from almoner.sources.store import Snapshot
 from almoner.streaming.batches import start_publishing
-from almoner.warehouse import facts
 from almoner.warehouse.dimensions import merge_donors
-from almoner.warehouse.model import FACT_DONATION
+from almoner.warehouse.facts import merge_gifts
 from almoner.warehouse.tables import Warehouse
 
 
@@ -32,8 +31,6 @@ def start_gift_merge(
     """Merge a stream of staged gift rows into the gift fact, against the donors and calendar stored at the time."""
 
     def next_state(batch: DataFrame) -> list[Snapshot]:
-        merge = facts.merge_gifts(warehouse, batch)
-        facts.validate(warehouse, FACT_DONATION, merge)
-        return [merge.snapshot]
+        return [merge_gifts(warehouse, batch).snapshot]
 
     return start_publishing(stream, warehouse.store, next_state, checkpoint, every)

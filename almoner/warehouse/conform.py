@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from almoner.functions.numbers import rounded_ratio
 from almoner.functions.text import is_blank
 from almoner.operators.merge import CREATED
-from almoner.operators.newest import LOADED_AT, newest_first, newest_rows
+from almoner.operators.newest import LOADED_AT, first_per_key, newest_first, newest_rows
 from almoner.operators.reshape import unpivot_periods
 from almoner.staging.feeds import DONATIONS, DONORS, EMPLOYEES, STUDENTS, TERM_PREFIXES, Feed
 from almoner.warehouse.model import DROPOUT, OUTCOMES, UNKNOWN_ID, UNKNOWN_NAME
@@ -55,6 +55,8 @@ ECONOMIC_INDICATORS = ("unemployment_rate", "inflation_rate", "gdp")
 OUTCOME_MEASURES = ("outcome_status", "is_dropout", *ECONOMIC_INDICATORS)
 _OUTCOME_SOURCE = ("course", *ECONOMIC_INDICATORS, "target")
 
+_MAX_PLAIN_BATCHES = 10_000
+
 
 def is_member_id(column: str) -> Column:
     """Whether an id can name a real donor or employee. Never null."""
@@ -85,11 +87,6 @@ def first_seen(staged: DataFrame, key: str) -> DataFrame:
     return staged.groupBy(key).agg(F.min(LOADED_AT).alias(CREATED))
 
 
-def member_ids(staged: DataFrame, column: str) -> DataFrame:
-    """The ids of the real donors or employees, once each."""
-    return staged.where(is_member_id(column)).select(column).distinct()
-
-
 def current_donors(staged: DataFrame) -> DataFrame:
     """Each donor's newest row. The email address stays in staging."""
     columns = ["donor_name", "donor_since", "donor_type", "region"]
@@ -117,12 +114,12 @@ def current_gifts(staged: DataFrame, *details: str) -> DataFrame:
 
 def current_students(staged: DataFrame) -> DataFrame:
     """The traits of each student's newest row."""
-    return _with_traits(newest_rows(staged, ["student_id"], list(STUDENT_TRAITS.values()), _students_can_tie(staged)))
+    return _with_traits(_newest_student_rows(staged, STUDENT_TRAITS.values()))
 
 
 def current_term_results(staged: DataFrame, *details: str) -> DataFrame:
     """The ``program_code`` and both terms' measures, side by side, of each student's newest row."""
-    newest = newest_rows(staged, ["student_id"], ["course", *_BOTH_TERMS.values(), *details], _students_can_tie(staged))
+    newest = _newest_student_rows(staged, ["course", *_BOTH_TERMS.values(), *details])
     return _with_term_measures(newest).withColumnRenamed("course", "program_code")
 
 
@@ -133,18 +130,19 @@ def term_rows(results: DataFrame, *kept: str) -> DataFrame:
 
 def current_outcomes(staged: DataFrame, *details: str) -> DataFrame:
     """The ``program_code`` and outcome of each student's newest row that has a valid outcome."""
-    valid = staged.where(is_outcome_row())
-    return _with_outcome(newest_rows(valid, ["student_id"], [*_OUTCOME_SOURCE, *details], _students_can_tie(staged)))
+    return _with_outcome(_newest_student_rows(staged.where(is_outcome_row()), [*_OUTCOME_SOURCE, *details]))
 
 
 def student_records(staged: DataFrame) -> DataFrame:
-    """``current_students``, ``current_term_results`` and ``current_outcomes`` side by side, with one shuffle.
+    """``current_students``, ``current_term_results`` and ``current_outcomes`` side by side, usually in one shuffle.
 
-    ``program_code`` is the outcome's; like the outcome it is null for a student without one. Staging writes a student
-    id once per batch, so a window holds no more rows than there have been batches.
+    ``program_code`` is the outcome's; like the outcome it is null for a student without one.
     """
-    tie_break = list(STUDENTS.types) if _students_can_tie(staged) else []
-    history = Window.partitionBy("student_id").orderBy(*newest_first(tie_break))
+    order = newest_first([])
+    if not _has_plain_histories(staged):
+        order = newest_first(list(STUDENTS.types))
+        staged = first_per_key(staged.withColumn("_valid", is_outcome_row()), ["student_id", "_valid"], order)
+    history = Window.partitionBy("student_id").orderBy(*order)
     outcome_row = F.first(_outcome_source(), ignorenulls=True)
     ranked = staged.withColumns(
         {
@@ -160,14 +158,18 @@ def row_records(staged: DataFrame) -> DataFrame:
     return _as_records(staged.withColumn("_outcome", _outcome_source()))
 
 
-def _students_can_tie(staged: DataFrame) -> bool:
-    """Whether two batches share a load time, which is the only way for two rows of a student to be equally new.
+def _newest_student_rows(staged: DataFrame, columns: Iterable[str]) -> DataFrame:
+    return newest_rows(staged, ["student_id"], list(columns), can_tie=not _has_plain_histories(staged))
+
+
+def _has_plain_histories(staged: DataFrame) -> bool:
+    """Whether there are at most ``_MAX_PLAIN_BATCHES`` batches of students, each with a load time of its own.
 
-    This small job usually saves reading and shuffling some 40 columns for the tie-break alone.
+    Staging writes a student id once per batch, so no student then has many rows, or two that are equally new. This
+    small job usually saves reading and shuffling some 40 columns for the tie-break alone.
     """
-    batch = F.xxhash64("load_batch_id")
-    loads = staged.groupBy(LOADED_AT).agg((F.min(batch) < F.max(batch)).alias("shared"))
-    return not loads.where("shared").isEmpty()
+    batches = staged.select(F.unix_micros(LOADED_AT), "load_batch_id").distinct().take(_MAX_PLAIN_BATCHES + 1)
+    return len({time for time, _ in batches}) == len(batches) <= _MAX_PLAIN_BATCHES
 
 
 def _outcome_source() -> Column:
@@ -195,12 +197,12 @@ def _with_traits(rows: DataFrame) -> DataFrame:
 
 def _with_term_measures(rows: DataFrame) -> DataFrame:
     results = rows.withColumns({result: STUDENTS.typed(staged) for result, staged in _BOTH_TERMS.items()})
-    return results.withColumns(
-        {
-            f"{term}approval_rate": rounded_ratio(F.col(f"{term}units_approved"), F.col(f"{term}units_enrolled"), 15, 10)
-            for term in TERM_PREFIXES.values()
-        }
-    )
+    return results.withColumns({f"{prefix}approval_rate": _approval_rate(prefix) for prefix in TERM_PREFIXES.values()})
+
+
+def _approval_rate(prefix: str) -> Column:
+    """Units approved over units enrolled, not capped at 1; null unless the student enrolled in some."""
+    return rounded_ratio(F.col(f"{prefix}units_approved"), F.col(f"{prefix}units_enrolled"), 15, 10)
 
 
 def _with_outcome(rows: DataFrame) -> DataFrame:

@@ -22,8 +22,8 @@ def merge_donors(warehouse: Warehouse, staged: DataFrame) -> Merge:
 
 def merge_departments(warehouse: Warehouse, staged: DataFrame) -> Merge:
     """Insert the new departments named by any staged employee row, superseded ones included."""
-    departments = conform.first_seen(staged.where(conform.is_member_name("department")), "department")
-    return insert_missing(warehouse.store, DIM_DEPARTMENT, departments.withColumnRenamed("department", "department_name"))
+    names = conform.first_seen(staged.where(conform.is_member_name("department")), "department")
+    return insert_missing(warehouse.store, DIM_DEPARTMENT, names.withColumnRenamed("department", "department_name"))
 
 
 def merge_employees(warehouse: Warehouse, staged: DataFrame) -> Merge:

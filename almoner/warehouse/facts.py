@@ -1,9 +1,9 @@
-"""Merges of staged rows into the facts, whose dimensions must be loaded first. Each returns an unpublished ``Merge``."""
+"""Merges of staged rows into the facts, after their dimensions. Each returns an unpublished ``Merge``."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from almoner.operators.constraints import ForeignKey, Rule, Unique, not_null, one_of, require
+from almoner.operators.constraints import ForeignKey, Rule, Unique, not_null, one_of
 from almoner.operators.merge import CREATED, UNKNOWN_KEY, UPDATED, Merge, Table, upsert
 from almoner.operators.newest import LOADED_AT, newest_rows
 from almoner.staging.feeds import STAFF_HOURS, TERM_PREFIXES
@@ -33,19 +33,19 @@ def merge_student_terms(warehouse: Warehouse, staged: DataFrame) -> Merge:
     """Upsert two term rows for each student's newest row, even when a term is all null."""
     results = _with_student_keys(warehouse, conform.current_term_results(staged, "load_batch_id"), staged)
     terms = conform.term_rows(results, "student_key", "program_key", "load_batch_id", LOADED_AT)
-    return upsert(warehouse.store, FACT_STUDENT_TERM, _stamped(terms))
+    return merge_fact(warehouse, FACT_STUDENT_TERM, _stamped(terms))
 
 
 def merge_student_outcomes(warehouse: Warehouse, staged: DataFrame) -> Merge:
     """Upsert each student's newest valid outcome. A later row with another target leaves it standing."""
     outcomes = _with_student_keys(warehouse, conform.current_outcomes(staged, "load_batch_id"), staged)
-    return upsert(warehouse.store, FACT_STUDENT_OUTCOME, _stamped(outcomes))
+    return merge_fact(warehouse, FACT_STUDENT_OUTCOME, _stamped(outcomes))
 
 
 def merge_gifts(warehouse: Warehouse, staged: DataFrame) -> Merge:
     """Upsert each gift's newest usable row. Unmatched donors and dates go to the Unknown members; outliers stay."""
     gifts = warehouse.with_key(dated_gifts(warehouse, staged), DIM_DONOR, profile=staged)
-    return upsert(warehouse.store, FACT_DONATION, gifts)
+    return merge_fact(warehouse, FACT_DONATION, gifts)
 
 
 def dated_gifts(warehouse: Warehouse, staged: DataFrame) -> DataFrame:
@@ -60,7 +60,7 @@ def merge_staff_hours(warehouse: Warehouse, staged: DataFrame) -> Merge:
     keyed = keyed_timesheet_rows(warehouse, staged)
     newest = newest_rows(keyed, FACT_STAFF_HOURS.grain, ["hours_logged", "program_area", "load_batch_id"])
     timesheets = newest.withColumn("hours_logged", STAFF_HOURS.typed("hours_logged"))
-    return upsert(warehouse.store, FACT_STAFF_HOURS, _stamped(timesheets))
+    return merge_fact(warehouse, FACT_STAFF_HOURS, _stamped(timesheets))
 
 
 def keyed_timesheet_rows(warehouse: Warehouse, staged: DataFrame) -> DataFrame:
@@ -74,13 +74,8 @@ def keyed_timesheet_rows(warehouse: Warehouse, staged: DataFrame) -> DataFrame:
     return keyed.select(*staged.columns, *FACT_STAFF_HOURS.grain)
 
 
-def validate(warehouse: Warehouse, fact: Table, merge: Merge) -> None:
-    """Raise ``ConstraintError`` if a merge breaks the fact's grain, required values, domains or foreign keys.
-
-    Only the written rows are read: the others were valid before, and the merge replaces any that share their grain.
-    """
-    if not merge.changed:
-        return
+def merge_fact(warehouse: Warehouse, fact: Table, rows: DataFrame) -> Merge:
+    """Upsert rows into a fact, or raise ``ConstraintError`` if they break its grain, required values or keys."""
     foreign_keys = [column for column in fact.columns if column in DIMENSION_OF]
     required = [column for column in fact.columns if column in (*fact.grain, *foreign_keys, *_REQUIRED)]
     rules: list[Rule] = [
@@ -89,7 +84,7 @@ def validate(warehouse: Warehouse, fact: Table, merge: Merge) -> None:
         *(one_of(column, values) for column, values in _DOMAINS.items() if column in fact.columns),
         *(ForeignKey(f"{column}_fk", column, warehouse.read(DIMENSION_OF[column])) for column in foreign_keys),
     ]
-    require(fact.name, merge.written, rules, fact.grain)
+    return upsert(warehouse.store, fact, rows, rules)
 
 
 def _with_student_keys(warehouse: Warehouse, rows: DataFrame, staged: DataFrame) -> DataFrame:

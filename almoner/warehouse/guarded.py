@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from almoner.functions.numbers import indicator
 from almoner.operators.constraints import RowRule, Unique, describe, offenders
+from almoner.operators.lookup import lookup
 from almoner.operators.newest import LOADED_AT
 from almoner.ops.run_log import Run
 from almoner.sources.scratch import materialize, temporary_folder
@@ -43,7 +44,7 @@ def merge_donors_strictly(warehouse: Warehouse, staged: DataFrame, run: Run) ->
             .withColumn("accepted", F.isnull("message"))
         )
 
-    accepted = staged.join(verdicts.where("accepted"), LOADED_AT, "left_semi").select(staged.columns)
+    accepted = lookup(staged, verdicts.where("accepted"), LOADED_AT, how="inner").select(staged.columns)
     warehouse.store.publish(merge_donors(warehouse, accepted).snapshot)
     steps = verdicts.select(
         F.concat(F.lit("merge_donors "), F.col(LOADED_AT).cast("string")).alias("step_name"),

@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from almoner.operators.constraints import ConstraintError
 from almoner.operators.lookup import lookup
-from almoner.operators.merge import CREATED, UNKNOWN_KEY, UPDATED, Merge, upsert
+from almoner.operators.merge import CREATED, UNKNOWN_KEY, UPDATED, Merge
 from almoner.ops.run_log import Run
-from almoner.warehouse.facts import dated_gifts
+from almoner.warehouse.facts import dated_gifts, merge_fact
 from almoner.warehouse.model import DIM_DONOR, FACT_DONATION
 from almoner.warehouse.tables import Warehouse
 
@@ -19,7 +19,7 @@ def merge_gifts_as_loaded(warehouse: Warehouse, staged: DataFrame) -> Merge:
     """
     gifts = lookup(dated_gifts(warehouse, staged), _arrivals(warehouse), "donor_id", profile=staged)
     known_then = F.when(F.col("donor_loaded_at") <= F.col(UPDATED), F.col("donor_key")).otherwise(UNKNOWN_KEY)
-    return upsert(warehouse.store, FACT_DONATION, gifts.withColumn("donor_key", known_then))
+    return merge_fact(warehouse, FACT_DONATION, gifts.withColumn("donor_key", known_then))
 
 
 def rekey_gifts(warehouse: Warehouse, run: Run) -> DataFrame:
@@ -30,8 +30,8 @@ def rekey_gifts(warehouse: Warehouse, run: Run) -> DataFrame:
     arrivals = _arrivals(warehouse)
     with run.step("rekey_gifts", f"dw.{FACT_DONATION.name}") as step:
         waiting = warehouse.read(FACT_DONATION).where(F.col("donor_key") == UNKNOWN_KEY).drop("donor_key")
-        matched = lookup(waiting.withColumn("donor_id", F.col("source_donor_id")), arrivals, "donor_id")
-        merge = upsert(warehouse.store, FACT_DONATION, matched.where(F.col("donor_key").isNotNull()))
+        matched = lookup(waiting.withColumn("donor_id", F.col("source_donor_id")), arrivals, "donor_id", how="inner")
+        merge = merge_fact(warehouse, FACT_DONATION, matched)
         differences = merge.written.select("amount").union(merge.replaced.select(-F.col("amount")))
         if merge.inserted or differences.agg(F.sum("amount")).first()[0]:
             raise ConstraintError("Moving gifts to their donors would change the number of gifts or their total")

@@ -112,12 +112,6 @@ def load_tables(
 
 
 def _run_step(step: _Step, warehouse: Warehouse, staging: Staging, run: Run, completes_table: bool) -> None:
-    def merge_and_validate() -> Merge:
-        result = step.merge(warehouse, rows)
-        if step.table in model.FACTS:
-            facts.validate(warehouse, step.table, result)
-        return result
-
     def count_rows() -> tuple[int, int]:
         return tuple(rows.agg(F.count("*"), F.count_if(~step.usable())).first())
 
@@ -129,7 +123,8 @@ def _run_step(step: _Step, warehouse: Warehouse, staging: Staging, run: Run, com
 
     with run.step(step.merge.__name__, f"dw.{step.table.name}") as logged:
         rows = step.source(warehouse, staging)
-        merge, counts, repeats = in_parallel(warehouse.spark, [merge_and_validate, count_rows, report_repeats])
+        actions = [partial(step.merge, warehouse, rows), count_rows, report_repeats]
+        merge, counts, repeats = in_parallel(warehouse.spark, actions)
         warehouse.store.publish(replace(merge.snapshot, source=staging.version() if completes_table else None))
         logged.rows_read, logged.rows_rejected = counts
         logged.rows_written = merge.changed

@@ -127,7 +127,9 @@ def rekey_late_donors(spark: SparkSession, data_dir: str) -> DataFrame:
         return rekey_gifts(warehouse, run)
 
 
-def _load(spark: SparkSession, data_dir: str, first: Sequence[Table] = (), in_two_runs: Sequence[Table] = ()) -> Warehouse:
+def _load(
+    spark: SparkSession, data_dir: str, first: Sequence[Table] = (), in_two_runs: Sequence[Table] = ()
+) -> Warehouse:
     """A new warehouse with the ``first`` tables loaded whole, and the others as backfill and then later loads."""
     warehouse, staging = Warehouse.scratch(spark), Staging.from_folder(spark, data_dir)
     backfill, later = staging.split_at(BACKFILL_END)

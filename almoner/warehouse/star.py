@@ -88,7 +88,7 @@ class Star(ABC):
 
     @abstractmethod
     def with_program_name(self, rows: DataFrame) -> DataFrame:
-        """Add the ``program_name`` to rows that have a ``program_key`` and a ``student_key``."""
+        """Add the ``program_name`` to rows that have a ``program_key``."""
 
 
 class StoredStar(Star):
@@ -132,7 +132,7 @@ class StoredStar(Star):
         )
 
     def with_student_id(self, rows: DataFrame) -> DataFrame:
-        return rows.join(self._warehouse.read(model.DIM_STUDENT).select("student_key", "student_id"), "student_key")
+        return lookup(rows, self._warehouse.read(model.DIM_STUDENT).select("student_key", "student_id"), "student_key")
 
     def with_program_name(self, rows: DataFrame) -> DataFrame:
         names = self._warehouse.members(model.DIM_PROGRAM).select("program_key", "program_name")
@@ -174,7 +174,8 @@ class StagedStar(Star):
         return donors.withColumn("donor_key", F.col("donor_id")).select(*_DONOR)
 
     def donor_keys(self) -> DataFrame:
-        return conform.member_ids(self._staging.rows(DONORS), "donor_id").selectExpr("donor_id AS donor_key", "donor_id")
+        ids = self._staging.rows(DONORS).where(conform.is_member_id("donor_id")).select("donor_id").distinct()
+        return ids.selectExpr("donor_id AS donor_key", "donor_id")
 
     def employees(self) -> DataFrame:
         employees = conform.current_employees(self._staging.rows(EMPLOYEES))

@@ -17,8 +17,15 @@ pytest.register_assert_rewrite("tests.compare")
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
     """A local session that, like a cluster, runs a failed task again."""
-    builder = session_builder("almoner-tests").master("local[*,2]").config("spark.driver.memory", "4g")
-    session = builder.config("spark.sql.shuffle.partitions", "8").getOrCreate()
+    session = (
+        session_builder("almoner-tests")
+        .master("local[*,2]")
+        .config("spark.sql.shuffle.partitions", "8")
+        .config("spark.driver.memory", "4g")
+        # On tables this small, the JVM's optimising compiler costs more time than it saves.
+        .config("spark.driver.extraJavaOptions", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=256m")
+        .getOrCreate()
+    )
     session.sparkContext.setLogLevel("OFF")
     return session
 

@@ -167,11 +167,12 @@ def _archive(chance: random.Random) -> list[dict]:
         for feed in FEEDS:
             for name in ("_b %20+é.csv.gz", "a/1:*.csv"):
                 header = chance.sample(list(feed.headers), len(feed.headers) - (name[0] == "a"))
-                records = [[row[feed.headers[cell]] for cell in header] for _ in range(12) for row in _near_copies(feed, chance)]
+                rows = [row for _ in range(12) for row in _near_copies(feed, chance)]
+                records = [[row[feed.headers[cell]] for cell in header] for row in rows]
                 texts = [_csv_line(cells, chance) for cells in (header, *records, header, records[0][:2])]
                 texts[3:3] = ["", " ", *(damage.get(feed.name, []) if month == 2 else [])]
                 file = {"delivery_date": date(2026, month, 1), "feed": feed.name, "file_name": name}
-                lines += [{**file, "line_no": 5 + 20_000 * at, "line_text": text} for at, text in enumerate(texts)]
+                lines += [{**file, "line_no": 5 + 500 * at, "line_text": text} for at, text in enumerate(texts)]
     chance.shuffle(lines)
     return lines
 

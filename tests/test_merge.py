@@ -72,7 +72,8 @@ def test_a_small_batch_is_merged_into_a_large_table(store, configure):
 def test_values_do_not_depend_on_the_order_of_merges_and_keys_never_move(store, like_a_cluster, numbering):
     chance, seen, keys = random.Random(numbering.value), [], {}
     for _ in range(4):
-        batch = [(name, chance.choice(["x", "y", None]), chance.randint(1, 2)) for name in chance.sample("abcdefghij", 6)]
+        names = chance.sample("abcdefghij", 6)
+        batch = [(name, chance.choice(["x", "y", None]), chance.randint(1, 2)) for name in names]
         merged(store, batch, replace(THINGS, numbering=numbering))
         seen += batch
         keys_now = dict(tuples(store.read("things"), "id", "key"))

@@ -92,7 +92,8 @@ def test_constraints_name_their_offenders(spark):
     columns = {"id": "string", "parent": "string"}
     rows = literal_table(spark, [("a", "p"), ("a", "lost"), (None, None), (None, "free"), ("long", "p")], columns)
     parents = literal_table(spark, [("p",), ("p",)], {"parent": "string"})
-    rules = [not_null("id"), max_length("id", 3), Unique("unique", ["id"]), ForeignKey("fk", "parent", parents, ["free"])]
+    foreign_key = ForeignKey("fk", "parent", parents, exempt=["free"])
+    rules = [not_null("id"), max_length("id", 3), Unique("unique", ["id"]), foreign_key]
     assert tuples(offenders(rows, rules, ["id"])) == [
         ("fk", "lost", 1),
         ("id_length", "long", 1),

@@ -120,7 +120,8 @@ def test_trees_are_selected_when_only_they_can_see_the_pattern(spark, tables, tm
         ("logistic_regression", False, 32, 28),
     ]
     selection.model.save(str(tmp_path / "model"))
-    assert tuples(models.RiskModel.load(str(tmp_path / "model")).predict(split)) == tuples(selection.model.predict(split))
+    saved = models.RiskModel.load(str(tmp_path / "model"))
+    assert tuples(saved.predict(split)) == tuples(selection.model.predict(split))
 
 
 def test_the_scoring_job_appends_one_score_per_student_and_logs_its_steps(spark, warehouse, medium_dir):

@@ -4,8 +4,11 @@ import gzip
 
 import pytest
 
+from almoner.sources.tables import one_row
 from almoner.staging.delivery import DeliveryError, stage_delivery
 from almoner.staging.feeds import DONORS, FEEDS, STUDENTS
+from almoner.staging.schema import prepare_staging_tables
+from almoner.staging.tables import Staging
 from tests.compare import tuples
 from tests.made_up import write_delivery
 
@@ -20,10 +23,22 @@ def test_a_delivery_replaces_all_feeds_under_one_batch_id(warehouse, tmp_path):
     stage(warehouse, folder)
     counts = stage(warehouse, folder)
     assert counts == {"students": 24, "donors": 1, "donations": 2, "employees": 1, "staff_hours": 1}
-    lineage = [row for feed in FEEDS for row in tuples(warehouse.store.read(feed.table), "load_batch_id", "loaded_at_utc")]
+    tables = [warehouse.store.read(feed.table) for feed in FEEDS]
+    lineage = [row for table in tables for row in tuples(table, "load_batch_id", "loaded_at_utc")]
     assert len(lineage) == sum(counts.values()) and len(set(lineage)) == 1
 
 
+def test_a_staging_table_from_before_a_column_existed_is_widened_once(spark, warehouse, tmp_path):
+    store = warehouse.store
+    store.create({"donor_raw": {name: kind for name, kind in DONORS.staged_columns.items() if name != "donor_name"}})
+    store.publish(store.appending("donor_raw", one_row(spark, donor_id="old")))
+    assert [prepare_staging_tables(store, DONORS) for _ in range(2)] == [["donor_raw.donor_name"], []]
+    stage(warehouse, write_delivery(tmp_path / "delivery"), feeds=[DONORS], keep_history=True)
+    donors = Staging.from_store(store).rows(DONORS)
+    assert donors.columns == list(DONORS.staged_columns)
+    assert tuples(donors, "donor_id", "donor_name") == [("A", "First Donor"), ("old", None)]
+
+
 def test_a_failed_delivery_changes_no_table_and_is_logged(warehouse, tmp_path):
     stage(warehouse, write_delivery(tmp_path / "good"))
     before = warehouse.store.snapshots()

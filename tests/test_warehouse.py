@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from almoner.operators.constraints import ConstraintError
 from almoner.settings import BACKFILL_END
-from almoner.staging.feeds import DONATIONS, DONORS
+from almoner.staging.feeds import DONORS
 from almoner.staging.tables import Staging
 from almoner.warehouse import facts, model
 from almoner.warehouse.calendar import Calendar
