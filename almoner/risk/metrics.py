@@ -53,6 +53,19 @@ def classification_metrics(scored: DataFrame, group: str) -> DataFrame:
     )
 
 
+def calibration(scored: DataFrame, group: str) -> DataFrame:
+    """For each tenth of the probability scale, the mean probability beside the share who really dropped out.
+
+    The tiers' fixed thresholds only mean what they say while the two agree. ``band`` 0 is below 0.1 and 9 from 0.9.
+    """
+    band = F.least(F.greatest(F.floor(F.col(PROBABILITY) * 10), F.lit(0)), F.lit(9)).cast("int")
+    return scored.groupBy(group, band.alias("band")).agg(
+        F.count("*").alias("students"),
+        (F.sum(PROBABILITY).cast("double") / F.count("*")).alias("mean_probability"),
+        F.avg(LABEL).alias("dropout_share"),
+    )
+
+
 def roc_auc(scored: DataFrame, group: str) -> DataFrame:
     """The numbers of ``dropouts`` and ``graduates``, and the exact ``auc``; null if either class is empty.
 

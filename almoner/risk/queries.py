@@ -118,6 +118,16 @@ def classification_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.classification_metrics(_resolved_scores(spark, data_dir), RUN_ID)
 
 
+def risk_metrics_by_group(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the most recent run serves students of each gender, origin, need and funding equally well."""
+    return reports.risk_metrics_by_group(StagedStar.from_folder(spark, data_dir), _past_scores(spark, data_dir))
+
+
+def risk_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each past run's probabilities match the share of students who really dropped out."""
+    return metrics.calibration(_resolved_scores(spark, data_dir), RUN_ID)
+
+
 def roc_auc_by_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each past run's exact area under the ROC curve."""
     return metrics.roc_auc(_resolved_scores(spark, data_dir), RUN_ID)

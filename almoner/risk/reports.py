@@ -1,5 +1,7 @@
 """Reports on scoring runs. ``scores`` are classified scores whose ``student_key`` belongs to the given star."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -8,11 +10,13 @@ from almoner.operators.lookup import lookup
 from almoner.operators.newest import latest_batch
 from almoner.operators.numbering import rank_within
 from almoner.risk.features import LABEL, is_resolved
-from almoner.risk.metrics import HIGH, PROBABILITY, risk_tier
+from almoner.risk.metrics import HIGH, PROBABILITY, classification_metrics, risk_tier
 from almoner.risk.scores import RUN_ID
-from almoner.warehouse.model import ENROLLED
+from almoner.warehouse.model import ENROLLED, UNKNOWN_NAME
 from almoner.warehouse.star import Star
 
+AUDITED_TRAITS = ("gender", "is_international", "is_displaced", "has_special_needs", "is_scholarship_holder")
+
 
 def with_label(star: Star, scores: DataFrame) -> DataFrame:
     """Add what each scored student really did; null unless the outcome is resolved."""
@@ -65,6 +69,19 @@ def risk_tier_distribution(star: Star, scores: DataFrame) -> DataFrame:
     )
 
 
+def risk_metrics_by_group(star: Star, scores: DataFrame, traits: Sequence[str] = AUDITED_TRAITS) -> DataFrame:
+    """The most recent run's classification metrics for each value of each trait, null being ``Unknown``.
+
+    A group with a lower recall is one whose dropouts the advisers hear of less often.
+    """
+    students = star.students().where(is_resolved()).select("student_key", LABEL, *traits)
+    scored = lookup(_latest_run(scores), students, "student_key", profile=scores, how="inner")
+    values = {trait: F.coalesce(F.col(trait).cast("string"), F.lit(UNKNOWN_NAME)) for trait in traits}
+    groups = (F.struct(F.lit(trait).alias("trait"), value.alias("trait_value")) for trait, value in values.items())
+    measured = classification_metrics(scored.withColumn("group", F.explode(F.array(*groups))), "group")
+    return measured.select("group.*", *measured.columns[1:])
+
+
 def compare_scoring_runs(scores: DataFrame) -> DataFrame:
     """How students moved between tiers from the previous run to the latest. One whom a run lacks is ``Unscored``."""
     newest_first = [F.desc("finished_at"), F.desc(RUN_ID)]

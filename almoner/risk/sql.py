@@ -101,15 +101,38 @@ SELECT model_run_id, {tier("probability")} AS risk_tier, count(*) AS students, c
 FROM labelled GROUP BY 1, 2
 """
 
-CLASSIFICATION_METRICS_SQL = f"""
-WITH {_LABELLED}
-SELECT model_run_id, count(*) FILTER (is_dropout = 0 AND probability < 0.5) AS tn,
+_METRICS = """
+       count(*) FILTER (is_dropout = 0 AND probability < 0.5) AS tn,
        count(*) FILTER (is_dropout = 0 AND probability >= 0.5) AS fp,
        count(*) FILTER (is_dropout = 1 AND probability < 0.5) AS fn,
        count(*) FILTER (is_dropout = 1 AND probability >= 0.5) AS tp, (tp + tn) / count(*) AS accuracy,
        if(tp = 0, 0, tp / (tp + fp)) AS precision, if(tp = 0, 0, tp / (tp + fn)) AS recall,
        if(tp = 0, 0, 2 * tp / (2 * tp + fp + fn)) AS f1
-FROM labelled WHERE is_dropout IS NOT NULL GROUP BY model_run_id
+"""
+
+CLASSIFICATION_METRICS_SQL = f"""
+WITH {_LABELLED} SELECT model_run_id, {_METRICS} FROM labelled WHERE is_dropout IS NOT NULL GROUP BY model_run_id
+"""
+
+RISK_METRICS_BY_GROUP_SQL = f"""
+WITH {_RUNS}, {STUDENTS}, {OUTCOMES},
+memberships AS (
+    SELECT probability, is_dropout,
+           unnest(['gender', 'is_international', 'is_displaced', 'has_special_needs',
+                   'is_scholarship_holder']) AS trait,
+           unnest([gender, international::VARCHAR, displaced::VARCHAR, educational_special_needs::VARCHAR,
+                   scholarship_holder::VARCHAR]) AS text
+    FROM scores JOIN students USING (student_id) JOIN outcomes USING (student_id)
+    WHERE recency = 1 AND outcome_status <> 'Enrolled'
+)
+SELECT trait, coalesce(text, 'Unknown') AS trait_value, {_METRICS} FROM memberships GROUP BY 1, 2
+"""
+
+RISK_CALIBRATION_SQL = f"""
+WITH {_LABELLED}
+SELECT model_run_id, len([edge FOR edge IN range(1, 10) IF edge <= probability * 10])::INTEGER AS band,
+       count(*) AS students, avg(probability)::DOUBLE AS mean_probability, avg(is_dropout) AS dropout_share
+FROM labelled WHERE is_dropout IS NOT NULL GROUP BY 1, 2
 """
 
 # The rank-sum form of the area.

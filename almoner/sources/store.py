@@ -14,7 +14,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 
 from almoner.sources.files import Files
-from almoner.sources.tables import Columns, ddl, one_row, with_declared_columns
+from almoner.sources.tables import Columns, ddl, empty_table, with_declared_columns
 
 
 class ConcurrentWriteError(RuntimeError):
@@ -79,7 +79,7 @@ class TableStore:
     def scan(self, snapshot: Snapshot) -> DataFrame:
         """The rows of a snapshot, published or not."""
         if not snapshot.paths:
-            return with_declared_columns(one_row(self.spark), snapshot.columns).limit(0)
+            return empty_table(self.spark, snapshot.columns)
         paths = (f"{self.folder}/{path}" for path in snapshot.paths)
         return self.spark.read.schema(ddl(snapshot.columns)).parquet(*paths)
 

@@ -33,6 +33,11 @@ def one_row(spark: SparkSession, **values: object) -> DataFrame:
     return spark.range(0, 1, 1, 1).select(*(F.lit(value).alias(name) for name, value in values.items()))
 
 
+def empty_table(spark: SparkSession, columns: Columns) -> DataFrame:
+    """No rows, in a form that Spark removes from a plan."""
+    return with_declared_columns(one_row(spark), columns).limit(0)
+
+
 def literal_table(spark: SparkSession, rows: Iterable[Sequence], columns: Columns) -> DataFrame:
     """A small table of Python values. Going through Arrow keeps Python workers out of the plans that use it."""
     schema = StructType.fromDDL(ddl(columns))

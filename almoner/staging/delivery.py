@@ -17,11 +17,14 @@ from almoner.ops.run_log import Run, Step
 from almoner.session import in_parallel
 from almoner.sources.csv_files import CsvFiles, read_lines, scan_csv
 from almoner.sources.files import Files
-from almoner.sources.scratch import temporary_folder
+from almoner.sources.scratch import new_folder, temporary_folder
 from almoner.sources.store import Snapshot, TableStore
+from almoner.sources.tables import empty_table
 from almoner.staging.feeds import FEEDS, Feed
 from almoner.staging.schema import prepare_staging_tables
 
+MALFORMED_COLUMNS = {"feed": "string", "src_file_name": "string", "line_text": "string"}
+
 
 class DeliveryError(ValueError):
     """A feed has no file, or has a malformed record."""
@@ -63,6 +66,13 @@ def stage_delivery(
     return {feed.name: delivered[feed.name].record_count for feed in feeds}
 
 
+def malformed_records(spark: SparkSession, folder: str, line_separator: str | None = None) -> DataFrame:
+    """Every malformed record of a delivery with its feed and file, so that the sender can mend them all at once."""
+    delivered = _scan(spark, folder, FEEDS, line_separator, new_folder(spark, "lines"))
+    found = [files.malformed().withColumn("feed", F.lit(feed)) for feed, files in delivered.items() if files.faults()]
+    return union_all([empty_table(spark, MALFORMED_COLUMNS), *found]).select(*MALFORMED_COLUMNS)
+
+
 def _step(run: Run, feed: Feed) -> AbstractContextManager[Step]:
     return run.step(f"load_{staging_target(feed)}", staging_target(feed))
 

@@ -17,14 +17,16 @@ LINEAGE_COLUMNS = {"src_file_name": "string", "load_batch_id": "string", LOADED_
 class Feed:
     """A feed and its staging table, which holds every column as text.
 
-    ``types`` lists the columns in table order with the type each is read as later. ``file_stem`` is how the feed's file
-    names begin. ``renamed`` maps header names to columns where they differ; columns without a header stay null.
-    ``generated_id`` is the column and format of an id to number the records with, for files that carry none.
+    ``file_stem`` is how the feed's file names begin, and ``key`` is what should tell its rows apart. ``types`` lists
+    the columns in table order with the type each is read as later. ``renamed`` maps header names to columns where they
+    differ; columns without a header stay null. ``generated_id`` is the column and format of an id to number the records
+    with, for files that carry none.
     """
 
     name: str
     table: str
     file_stem: str
+    key: tuple[str, ...]
     types: Columns
     renamed: Mapping[str, str] | None = None
     generated_id: tuple[str, str] | None = None
@@ -51,6 +53,7 @@ DONORS = Feed(
     name="donors",
     table="donor_raw",
     file_stem="donor",
+    key=("donor_id",),
     types={
         "donor_id": "string",
         "donor_name": "string",
@@ -65,6 +68,7 @@ DONATIONS = Feed(
     name="donations",
     table="donation_raw",
     file_stem="donation",
+    key=("donation_id",),
     types={
         "donation_id": "string",
         "donor_id": "string",
@@ -80,6 +84,7 @@ EMPLOYEES = Feed(
     name="employees",
     table="employee_raw",
     file_stem="employee",
+    key=("employee_id",),
     types={
         "employee_id": "string",
         "employee_name": "string",
@@ -96,6 +101,7 @@ STAFF_HOURS = Feed(
     name="staff_hours",
     table="staff_hours_raw",
     file_stem="staff_hours",
+    key=("employee_id", "week_ending_date"),
     types={
         "employee_id": "string",
         "week_ending_date": "date",
@@ -119,6 +125,7 @@ STUDENTS = Feed(
     name="students",
     table="student_raw",
     file_stem="student",
+    key=("student_id",),
     types={
         "student_id": "string",
         "marital_status": "string",

@@ -3,18 +3,21 @@
 from collections.abc import Sequence
 from contextlib import suppress
 from datetime import date
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from almoner.operators.newest import LOADED_AT
-from almoner.ops.run_log import SUCCEEDED, RunLog
+from almoner.operators.reshape import union_all
+from almoner.ops.run_log import JOB_FINISHED, SUCCEEDED, RunLog
 from almoner.sources.csv_export import export_csv, read_export
 from almoner.sources.scratch import new_folder, temporary_folder
 from almoner.sources.store import TableStore
-from almoner.sources.tables import literal_table
+from almoner.sources.tables import empty_table, literal_table
 from almoner.staging.archive import LINE_SEPARATOR, read_archive, restore_deliveries
-from almoner.staging.delivery import DeliveryError, stage_delivery, staging_target
+from almoner.staging.changes import compare_exports
+from almoner.staging.delivery import MALFORMED_COLUMNS, DeliveryError, malformed_records, stage_delivery, staging_target
 from almoner.staging.feeds import DONORS, FEEDS, STUDENTS, Feed
 from almoner.staging.schema import prepare_staging_tables
 from almoner.staging.tables import Staging
@@ -64,6 +67,28 @@ def stage_donor_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return _stage_feed(spark, data_dir, DONORS)
 
 
+def malformed_feed_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The records for which archived deliveries are refused, in all their feeds rather than only the first bad one."""
+    found = [empty_table(spark, {"delivery_date": "date", **MALFORMED_COLUMNS})]
+    with temporary_folder(spark, "deliveries") as restored:
+        for day, folder in restore_deliveries(read_archive(spark, data_dir), restored).items():
+            found.append(malformed_records(spark, folder, LINE_SEPARATOR).withColumn("delivery_date", F.lit(day)))
+    return union_all(found)
+
+
+def compare_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per feed, the keys that each published delivery added, dropped and changed against the one before it."""
+    store, log, batches = _stage_archive(read_archive(spark, data_dir), FEEDS, keep_history=True)
+    finished = {row.load_batch_id for row in log.read().where(F.col("step_name") == JOB_FINISHED).collect()}
+    counts = dict.fromkeys(["added", "vanished", "changed", "unchanged"], "bigint")
+    compared = [empty_table(spark, {"delivery_date": "date", "feed": "string", **counts})]
+    for pair in pairwise(batch_id for batch_id in batches if batch_id in finished):
+        for feed in FEEDS:
+            exports = (store.read(feed.table).where(F.col("load_batch_id") == batch_id) for batch_id in pair)
+            compared.append(compare_exports(feed, *exports).withColumn("delivery_date", F.lit(batches[pair[1]])))
+    return union_all(compared)
+
+
 def export_donors_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the staged donor feed as CSV files and return what the files hold."""
     columns = list(DONORS.types)

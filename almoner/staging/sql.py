@@ -39,7 +39,7 @@ headed_lines AS (
     WINDOW file AS (PARTITION BY delivery_date, feed, file_name ORDER BY line_no)
 ),
 records AS (
-    SELECT delivery_date, feed, file_name, line_no, header,
+    SELECT delivery_date, feed, file_name, line_no, line_text, header,
            [CASE WHEN cell NOT IN ({", ".join(map(_quoted, NULL_TOKENS))}) THEN cell END FOR cell IN texts] AS cells,
            NOT coalesce(len(texts) <= len(header) AND list_has_all(names, header)
                         AND list_unique(header) = len(header), false) AS malformed
@@ -70,11 +70,13 @@ SELECT delivery_date, feed,
 FROM deliveries
 """
 
+_STUDENT_ID = """
+printf('STU%05d', row_number() OVER (PARTITION BY delivery_date ORDER BY file_name, line_no)) AS student_id
+"""
+
 STAGED_STUDENTS_SQL = f"""
 WITH {RECORDS}
-SELECT delivery_date,
-       printf('STU%05d', row_number() OVER (PARTITION BY delivery_date ORDER BY file_name, line_no)) AS student_id,
-       {cells(STUDENTS)}, file_name AS src_file_name
+SELECT delivery_date, {_STUDENT_ID}, {cells(STUDENTS)}, file_name AS src_file_name
 FROM records WHERE feed = 'students' QUALIFY NOT bool_or(malformed) OVER (PARTITION BY delivery_date)
 """
 
@@ -84,6 +86,35 @@ SELECT delivery_date, {cells(DONORS)}, file_name AS src_file_name
 FROM records WHERE feed = 'donors' QUALIFY NOT bool_or(malformed) OVER (PARTITION BY delivery_date)
 """
 
+MALFORMED_FEED_RECORDS_SQL = f"""
+WITH {RECORDS} SELECT delivery_date, feed, file_name AS src_file_name, line_text FROM records WHERE malformed
+"""
+
+_KEYED_ROWS = (
+    f"""SELECT delivery_date, feed, [{", ".join(feed.key)}] AS row_key, min([{", ".join(feed.types)}]) AS kept
+    FROM (SELECT delivery_date, feed, {_STUDENT_ID}, {cells(feed)} FROM records WHERE feed = '{feed.name}')
+    WHERE list_count(row_key) = len(row_key) GROUP BY ALL"""
+    for feed in FEEDS
+)
+
+COMPARE_DELIVERIES_SQL = f"""
+WITH {DELIVERIES},
+keyed AS ({" UNION ALL ".join(_KEYED_ROWS)}),
+pairs AS (
+    SELECT delivery_date, feed, lag(delivery_date) OVER (PARTITION BY feed ORDER BY delivery_date) AS previous_date
+    FROM deliveries WHERE first_bad IS NULL QUALIFY previous_date IS NOT NULL
+),
+versions AS (
+    SELECT p.delivery_date, p.feed, min(kept) FILTER (k.delivery_date = previous_date) AS was,
+           min(kept) FILTER (k.delivery_date = p.delivery_date) AS became
+    FROM pairs p LEFT JOIN keyed k ON k.feed = p.feed GROUP BY p.delivery_date, p.feed, row_key
+)
+SELECT delivery_date, feed, count(became) FILTER (was IS NULL) AS added, count(was) FILTER (became IS NULL) AS vanished,
+       count(was) FILTER (became IS NOT NULL AND was IS DISTINCT FROM became) AS changed,
+       count(was) FILTER (was IS NOT DISTINCT FROM became) AS unchanged
+FROM versions GROUP BY delivery_date, feed
+"""
+
 EXPORT_DONORS_CSV_SQL = f"""
 SELECT {", ".join(f"nullif({column}, '') AS {column}" for column in DONORS.types)} FROM donor_raw
 """

@@ -21,6 +21,7 @@ from almoner.warehouse.model import (
     FACT_STUDENT_OUTCOME,
     FACT_STUDENT_TERM,
     OUTCOMES,
+    UNKNOWN_ID,
 )
 from almoner.warehouse.tables import Warehouse
 
@@ -57,21 +58,16 @@ def dated_gifts(warehouse: Warehouse, staged: DataFrame) -> DataFrame:
 
 def merge_staff_hours(warehouse: Warehouse, staged: DataFrame) -> Merge:
     """Upsert the newest timesheet per employee and date. Hours are never added up; unreadable hours stay as null."""
-    keyed = keyed_timesheet_rows(warehouse, staged)
+    keyed = _keyed_timesheet_rows(warehouse, staged)
     newest = newest_rows(keyed, FACT_STAFF_HOURS.grain, ["hours_logged", "program_area", "load_batch_id"])
     timesheets = newest.withColumn("hours_logged", STAFF_HOURS.typed("hours_logged"))
     return merge_fact(warehouse, FACT_STAFF_HOURS, _stamped(timesheets))
 
 
-def keyed_timesheet_rows(warehouse: Warehouse, staged: DataFrame) -> DataFrame:
-    """The staged rows that have an employee id, with the keys of the fact's grain.
-
-    Keys are resolved before the newest row is chosen, because all unknown employees share one key, as do all undated
-    rows.
-    """
-    dated = _with_date_key(warehouse, staged.dropna(subset="employee_id"), "week_ending_date")
-    keyed = warehouse.with_key(dated, DIM_EMPLOYEE, profile=staged)
-    return keyed.select(*staged.columns, *FACT_STAFF_HOURS.grain)
+def timesheet_keys(warehouse: Warehouse, staged: DataFrame) -> DataFrame:
+    """Each staged row's load time and place in the fact's grain, with the employee spelled out."""
+    employee = F.when(F.col("employee_key") == UNKNOWN_KEY, UNKNOWN_ID).otherwise(F.col("employee_id"))
+    return _keyed_timesheet_rows(warehouse, staged).select(LOADED_AT, employee.alias("employee_id"), "date_key")
 
 
 def merge_fact(warehouse: Warehouse, fact: Table, rows: DataFrame) -> Merge:
@@ -87,6 +83,17 @@ def merge_fact(warehouse: Warehouse, fact: Table, rows: DataFrame) -> Merge:
     return upsert(warehouse.store, fact, rows, rules)
 
 
+def _keyed_timesheet_rows(warehouse: Warehouse, staged: DataFrame) -> DataFrame:
+    """The staged rows that have an employee id, with the keys of the fact's grain.
+
+    Keys are resolved before the newest row is chosen, because all unknown employees share one key, as do all undated
+    rows.
+    """
+    dated = _with_date_key(warehouse, staged.dropna(subset="employee_id"), "week_ending_date")
+    keyed = warehouse.with_key(dated, DIM_EMPLOYEE, profile=staged)
+    return keyed.select(*staged.columns, *FACT_STAFF_HOURS.grain)
+
+
 def _with_student_keys(warehouse: Warehouse, rows: DataFrame, staged: DataFrame) -> DataFrame:
     students = rows.join(warehouse.members(DIM_STUDENT).select("student_id", "student_key"), "student_id")
     return warehouse.with_key(students, DIM_PROGRAM, profile=staged.selectExpr("course AS program_code"))

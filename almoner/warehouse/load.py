@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from almoner.operators.merge import Merge, Table
+from almoner.operators.newest import LOADED_AT
 from almoner.ops.run_log import WARNING, Run
 from almoner.session import in_parallel
 from almoner.staging.feeds import DONATIONS, DONORS, EMPLOYEES, STAFF_HOURS, STUDENTS, Feed
@@ -27,23 +28,23 @@ ALL_TABLES = (*ALL_DIMENSIONS, *model.FACTS)
 class _Step:
     """One merge of a load.
 
-    Rows that fail ``usable`` are logged as rejected. ``with_grain`` gives the usable rows the table's grain columns,
-    for tables whose keys should not repeat within a load; repeats are then recorded.
+    Rows that fail ``usable`` are logged as rejected. ``keys`` reduces the usable rows to their load time and
+    business key, for tables whose keys should not repeat within a load; repeats are then recorded.
     """
 
     table: Table
     merge: Callable[[Warehouse, DataFrame], Merge]
     source: Callable[[Warehouse, Staging], DataFrame]
     usable: Callable[[], Column] = partial(F.lit, True)
-    with_grain: Callable[[Warehouse, DataFrame], DataFrame] | None = None
+    keys: Callable[[Warehouse, DataFrame], DataFrame] | None = None
 
 
 def _staged(feed: Feed) -> Callable[[Warehouse, Staging], DataFrame]:
     return lambda _, staging: staging.rows(feed)
 
 
-def _as_staged(_: Warehouse, rows: DataFrame) -> DataFrame:
-    return rows
+def _staged_keys(feed: Feed) -> Callable[[Warehouse, DataFrame], DataFrame]:
+    return lambda _, rows: rows.select(LOADED_AT, *feed.key)
 
 
 # The steps of a chain run in order; the chains of a phase run side by side.
@@ -56,7 +57,7 @@ _DIMENSION_CHAINS = (
             dimensions.merge_employees,
             _staged(EMPLOYEES),
             usable=partial(conform.is_member_id, "employee_id"),
-            with_grain=_as_staged,
+            keys=_staged_keys(EMPLOYEES),
         ),
     ],
     [
@@ -65,7 +66,7 @@ _DIMENSION_CHAINS = (
             dimensions.merge_donors,
             _staged(DONORS),
             usable=partial(conform.is_member_id, "donor_id"),
-            with_grain=_as_staged,
+            keys=_staged_keys(DONORS),
         )
     ],
     [
@@ -84,7 +85,7 @@ _FACT_CHAINS = (
             facts.merge_staff_hours,
             _staged(STAFF_HOURS),
             usable=partial(F.isnotnull, "employee_id"),
-            with_grain=facts.keyed_timesheet_rows,
+            keys=facts.timesheet_keys,
         )
     ],
 )
@@ -116,10 +117,10 @@ def _run_step(step: _Step, warehouse: Warehouse, staging: Staging, run: Run, com
         return tuple(rows.agg(F.count("*"), F.count_if(~step.usable())).first())
 
     def report_repeats() -> int:
-        if not step.with_grain:
+        if not step.keys:
             return 0
-        keyed = step.with_grain(warehouse, rows.where(step.usable()))
-        return record_repeats(warehouse.store, repeats_within_load(keyed, step.table.name, step.table.grain))
+        keys = step.keys(warehouse, rows.where(step.usable()))
+        return record_repeats(warehouse.store, repeats_within_load(keys, step.table.name))
 
     with run.step(step.merge.__name__, f"dw.{step.table.name}") as logged:
         rows = step.source(warehouse, staging)

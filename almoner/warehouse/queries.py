@@ -20,6 +20,7 @@ from almoner.warehouse.guarded import merge_donors_strictly
 from almoner.warehouse.late_donors import merge_gifts_as_loaded, rekey_gifts
 from almoner.warehouse.listings import gift_listing, list_programs, student_fact_listing
 from almoner.warehouse.load import load_tables
+from almoner.warehouse.repeats import REPEATED_KEYS
 from almoner.warehouse.tables import Warehouse
 
 
@@ -97,6 +98,12 @@ def load_fact_staff_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     return timesheets.select("employee_id", "date_key", "program_area", "hours_logged")
 
 
+def repeated_load_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The donors, employees and timesheets that a load held more than once, so that the merge had to pick one row."""
+    tables = [model.DIM_DATE, model.DIM_DONOR, model.DIM_EMPLOYEE, model.FACT_STAFF_HOURS]
+    return _load(spark, data_dir, first=tables).store.read(REPEATED_KEYS)
+
+
 def assign_surrogate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """A gapless number for every gift id, by first load and then by id. Later loads never change a given number."""
     keys, store = model.DONATION_KEYS, Warehouse.scratch(spark).store

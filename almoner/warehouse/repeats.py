@@ -1,6 +1,5 @@
 """Keys that repeat within one load. The merges keep one row of each; this is the record of the others."""
 
-from collections.abc import Sequence
 from dataclasses import replace
 from threading import Lock
 
@@ -24,9 +23,10 @@ REPEATED_KEYS_COLUMNS = {
 _publishing = Lock()
 
 
-def repeats_within_load(staged: DataFrame, table_name: str, key: Sequence[str]) -> DataFrame:
-    """One row for each ``key`` that occurs more than once in a load, with its number of rows."""
-    found = offenders(staged, [Unique(table_name, key)], key, per=[LOADED_AT])
+def repeats_within_load(keys: DataFrame, table_name: str) -> DataFrame:
+    """One row for each key that occurs more than once in a load. ``keys`` holds only the load time and the key."""
+    key = [column for column in keys.columns if column != LOADED_AT]
+    found = offenders(keys, [Unique(table_name, key)], key, per=[LOADED_AT])
     return with_declared_columns(found.withColumn("table_name", F.lit(table_name)), REPEATED_KEYS_COLUMNS)
 
 

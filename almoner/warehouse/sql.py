@@ -8,6 +8,7 @@ from almoner.sql_terms import (
     STUDENTS,
     TERMS,
     TIMESHEETS,
+    calendar_day,
     date_key,
     name_or_unknown,
 )
@@ -76,6 +77,19 @@ WITH {TIMESHEETS}
 SELECT employee AS employee_id, {date_key("week")} AS date_key, program_area, hours AS hours_logged FROM timesheets
 """
 
+REPEATED_LOAD_KEYS_SQL = f"""
+SELECT *, count(*) AS violating_rows
+FROM (
+    SELECT 'dim_donor' AS table_name, loaded_at_utc, donor_id AS offending_key FROM donor_raw
+    UNION ALL SELECT 'dim_employee', loaded_at_utc, employee_id FROM employee_raw
+    UNION ALL SELECT 'fact_staff_hours', loaded_at_utc,
+        if(employee_id IN (SELECT employee_id FROM employee_raw), employee_id, 'UNKNOWN')
+        || ' / ' || {date_key(calendar_day("week_ending_date"))}
+    FROM staff_hours_raw WHERE employee_id IS NOT NULL
+)
+WHERE offending_key <> 'UNKNOWN' GROUP BY ALL HAVING count(*) > 1
+"""
+
 ASSIGN_SURROGATE_KEYS_SQL = """
 SELECT donation_id, row_number() OVER (ORDER BY min(loaded_at_utc), donation_id) AS donation_key,
        min(loaded_at_utc) AS first_loaded_at

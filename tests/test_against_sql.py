@@ -65,16 +65,21 @@ REPORTS = {
     risk.risk_tier_distribution: risk_sql.RISK_TIER_DISTRIBUTION_SQL,
     risk.compare_scoring_runs: risk_sql.COMPARE_SCORING_RUNS_SQL,
     risk.classification_metrics: risk_sql.CLASSIFICATION_METRICS_SQL,
+    risk.risk_metrics_by_group: risk_sql.RISK_METRICS_BY_GROUP_SQL,
+    risk.risk_calibration: risk_sql.RISK_CALIBRATION_SQL,
     risk.roc_auc_by_run: risk_sql.ROC_AUC_BY_RUN_SQL,
     staging.export_donors_csv: staging_sql.EXPORT_DONORS_CSV_SQL,
 }
 
 JOBS = {
     staging.stage_deliveries: staging_sql.STAGE_DELIVERIES_SQL,
+    staging.malformed_feed_records: staging_sql.MALFORMED_FEED_RECORDS_SQL,
+    staging.compare_deliveries: staging_sql.COMPARE_DELIVERIES_SQL,
     loads.load_fact_student_term: loads_sql.LOAD_FACT_STUDENT_TERM_SQL,
     loads.load_fact_student_outcome: loads_sql.LOAD_FACT_STUDENT_OUTCOME_SQL,
     loads.load_fact_donation: loads_sql.LOAD_FACT_DONATION_SQL,
     loads.load_fact_staff_hours: loads_sql.LOAD_FACT_STAFF_HOURS_SQL,
+    loads.repeated_load_keys: loads_sql.REPEATED_LOAD_KEYS_SQL,
     loads.assign_surrogate_keys: loads_sql.ASSIGN_SURROGATE_KEYS_SQL,
     loads.guarded_donor_merge: loads_sql.GUARDED_DONOR_MERGE_SQL,
     loads.rekey_late_donors: loads_sql.REKEY_LATE_DONORS_SQL,

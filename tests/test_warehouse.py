@@ -59,7 +59,7 @@ def test_repeats_within_a_load_are_listed_and_logged_with_the_counts(warehouse,
     log = run_load(warehouse, staging, [model.DIM_DATE, model.DIM_DONOR, model.FACT_STAFF_HOURS])
     assert tuples(warehouse.store.read(REPEATED_KEYS), "table_name", "offending_key", "violating_rows") == [
         ("dim_donor", "A", 2),
-        ("fact_staff_hours", "-1 / 20250307", 2),
+        ("fact_staff_hours", "UNKNOWN / 20250307", 2),
     ]
     assert tuples(log.where("run_status = 'Warning'"), "step_name", "rows_read", "rows_rejected", "rows_written") == [
         ("merge_donors", 6, 2, 2),
