@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from almoner.operators.lookup import unmatched
 from almoner.operators.newest import first_per_key
 from almoner.operators.reshape import union_all
 
@@ -80,8 +81,8 @@ def offenders(rows: DataFrame, rules: Sequence[Rule], key: Sequence[str], per: S
             found.append(_named(groups.count().where(F.col("count") > 1), rule.name, rule.columns, per))
         elif isinstance(rule, ForeignKey):
             checked = rows.where(F.col(rule.column).isNotNull() & ~F.col(rule.column).isin(list(rule.exempt)))
-            unmatched = checked.groupBy(*per, rule.column).count().join(rule.parent, rule.column, "left_anti")
-            found.append(_named(unmatched, rule.name, [rule.column], per))
+            orphans = unmatched(checked.groupBy(*per, rule.column).count(), rule.parent, rule.column)
+            found.append(_named(orphans, rule.name, [rule.column], per))
     return union_all(found).withColumnRenamed("count", "violating_rows")
 
 

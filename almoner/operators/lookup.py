@@ -16,24 +16,30 @@ _SAMPLE_SHARE = 0.01
 _MIN_SAMPLED_ROWS = 10
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether Spark's size estimate for ``rows`` is within ``spark.sql.autoBroadcastJoinThreshold``."""
+def fits_broadcast(rows: DataFrame, ignoring_lookups: bool = False) -> bool:
+    """Whether all the input that ``rows`` are made from is within ``spark.sql.autoBroadcastJoinThreshold``.
+
+    Spark's own estimate shrinks with the share of columns read, and can be far too low for the id of a wide table.
+    ``ignoring_lookups`` counts only the first input, for rows that have been joined to the others many-to-one.
+    """
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+    inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
+    counted = range(1 if ignoring_lookups else inputs.size())
+    return sum(int(str(inputs.apply(index).stats().sizeInBytes())) for index in counted) <= limit
 
 
 def hot_keys(rows: DataFrame, key: str) -> dict[object, int]:
-    """The non-null values of ``key`` that would overfill a partition, each with the number of pieces to split it into.
+    """The values of ``key``, null included, that would overfill a partition, each with how many pieces it needs.
 
     They are estimated from a sample, and steer only partitioning, never results. There are at most ``MAX_HOT_KEYS``.
     """
-    pieces = _pieces(rows)
-    counts = rows.select(key).sample(_SAMPLE_SHARE, seed=0).rollup(key).count()
-    frequent = counts.where(F.col("count") >= _MIN_SAMPLED_ROWS).orderBy(F.desc("count"))
-    busiest = frequent.limit(min(pieces, MAX_HOT_KEYS) + 1).collect()
-    # The rollup's grand total is the greatest count.
-    piece = max((count for _, count in busiest), default=0) / pieces
-    return {value: math.ceil(count / piece) for value, count in busiest if value is not None and count > piece}
+    pieces = _PIECES_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sample = rows.select(key).sample(_SAMPLE_SHARE, seed=0)
+    counts = sample.rollup(key).agg(F.grouping(key).alias("is_total"), F.count("*").alias("size"))
+    frequent = counts.where(F.col("size") >= _MIN_SAMPLED_ROWS).orderBy(F.desc("is_total"), F.desc("size"))
+    busiest = frequent.take(1 + min(pieces, MAX_HOT_KEYS))
+    needed = {row[key]: math.ceil(pieces * row.size / busiest[0].size) for row in busiest[1:]}
+    return {value: count for value, count in needed.items() if count > 1}
 
 
 def lookup(
@@ -41,21 +47,29 @@ def lookup(
 ) -> DataFrame:
     """Join ``rows`` to ``members``, which holds each ``key`` at most once. ``how`` is ``left`` or ``inner``.
 
-    Members that are small enough are left for Spark to broadcast. Otherwise the rows of hot keys and null keys are
-    salted, and each hot member is repeated once per salt. The salt is the partition that a row comes from, which also
-    spreads identical rows and is the same when a task runs again. Hot keys are looked for in ``profile``, which may be
-    a cheaper table with much the same keys as ``rows``.
+    Members that are small enough are broadcast. Otherwise the rows of hot keys are salted, and each hot member is
+    repeated once per salt. The salt comes from the partition that a row is in, which also spreads identical rows and is
+    the same when a task runs again. Hot keys are looked for in ``profile``, which may be a cheaper table with much the
+    same keys as ``rows``.
     """
     if fits_broadcast(members):
-        return rows.join(members, key, how)
+        return rows.join(F.broadcast(members), key, how)
     hot = hot_keys(rows if profile is None else profile, key)
+    if not hot:
+        return rows.join(members, key, how)
     salts = F.broadcast(literal_table(rows.sparkSession, hot.items(), {key: dict(rows.dtypes)[key], "_salts": "int"}))
-    salt_count = F.coalesce("_salts", F.when(F.isnull(key), _pieces(rows)), F.lit(1))
+    salt_count = F.when(F.isnull(key), hot.get(None, 1)).otherwise(F.coalesce("_salts", F.lit(1)))
     salted_rows = rows.join(salts, key, "left").withColumn("_salt", F.spark_partition_id() % salt_count)
     every_salt = F.explode(F.sequence(F.lit(0), salt_count - 1))
     salted_members = members.join(salts, key, "left").withColumn("_salt", every_salt)
     return salted_rows.join(salted_members, [key, "_salt"], how).drop("_salts", "_salt")
 
 
-def _pieces(rows: DataFrame) -> int:
-    return _PIECES_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+def unmatched(totals: DataFrame, members: DataFrame, key: str) -> DataFrame:
+    """The rows of an aggregate whose ``key`` is null or not among ``members``, which holds each key at most once.
+
+    This is not written as an anti join, because Spark may move that below the aggregate, and then shuffle all the rows
+    of a hot key to one task.
+    """
+    known = members.select(key, F.lit(True).alias("_known"))
+    return totals.join(known, key, "left").where(F.isnull("_known")).drop("_known")

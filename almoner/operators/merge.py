@@ -121,13 +121,18 @@ def _merge(
         changes = _with_keys(changes, table, current.last_key)
     if table.unknown and not current.paths:
         changes = changes.union(with_declared_columns(one_row(store.spark, **table.unknown), columns))
-    written = Snapshot(table.name, columns, (store.write(table.name, changes),))
+    path = store.write(table.name, changes)
+    written = Snapshot(table.name, columns, (path,))
 
     actions = [partial(_combine, store, table, current, written)]
     if rules:
         # The stored rows met the rules before, and any of them that shares a written row's grain is being replaced.
         actions.append(partial(require, table.name, store.scan(written), rules, table.grain))
-    return in_parallel(store.spark, actions)[0]
+    merge = in_parallel(store.spark, actions)[0]
+    if merge.changed and path not in merge.snapshot.paths:
+        # The rows have been written again with gapless keys.
+        store.discard(path)
+    return merge
 
 
 def _new_or_winning(
@@ -138,9 +143,9 @@ def _new_or_winning(
     lasting = [column for column in (table.key, CREATED) if column in stored.columns]
     old_values = F.struct(*lasting, *compared, F.col("_metadata.file_name").alias(_OLD_FILE))
     old = stored.select(*grain, old_values.alias("_old"))
-    if not fits_broadcast(old) and fits_broadcast(incoming := rows.select(grain)):
+    if not fits_broadcast(old) and fits_broadcast(rows, ignoring_lookups=True):
         # A small batch narrows a large table during the scan, so that the table is not shuffled for it.
-        old = old.join(incoming, grain, "left_semi")
+        old = old.join(F.broadcast(rows.select(grain)), grain, "left_semi")
     kept = {column: F.coalesce(f"_old.{column}", column) for column in (*lasting, _OLD_FILE)}
     return rows.join(old, grain, "left").where(F.isnull("_old") | wins).withColumns(kept).select(rows.columns)
 
@@ -175,7 +180,6 @@ def _combine(store: TableStore, table: Table, current: Snapshot, written: Snapsh
     if table.numbering is not Numbering.SPARSE and last_key > current.last_key + inserted:
         gapless = F.when(is_new, without_gaps(row_id, keyed) + current.last_key + 1).otherwise(key)
         renumbered = store.write(table.name, store.scan(written).withColumn(table.key, gapless))
-        store.discard(*written.paths)
         written = replace(written, paths=(renumbered,))
         last_key = current.last_key + inserted
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from almoner.functions.casts import read_as
 from almoner.operators.constraints import ForeignKey, RowRule, Rule, Unique, max_length, not_null, offenders
+from almoner.operators.lookup import unmatched
 from almoner.operators.newest import LOADED_AT
 from almoner.operators.reshape import side_by_side, union_all
 from almoner.quality.checks import is_fresh
@@ -36,7 +37,7 @@ def staging_freshness(staging: Staging, now: datetime) -> DataFrame:
 def raw_defect_profile(staging: Staging) -> DataFrame:
     """The number of staged rows with each of five well-known defects."""
     gifts, donors = staging.rows(DONATIONS), staging.rows(DONORS)
-    orphans = gifts.groupBy("donor_id").count().join(donors.select("donor_id").distinct(), "donor_id", "left_anti")
+    orphans = unmatched(gifts.groupBy("donor_id").count(), donors.select("donor_id").distinct(), "donor_id")
     counts = side_by_side(
         orphans.agg(F.sum("count").alias("orphaned_donor_id")),
         gifts.groupBy("donation_id").count().agg(F.sum(F.col("count") - 1).alias("duplicate_donation_id")),

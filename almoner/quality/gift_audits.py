@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from almoner.functions.numbers import TOTAL_TYPE, total
 from almoner.functions.text import loose_id
-from almoner.operators.lookup import hot_keys
+from almoner.operators.lookup import hot_keys, unmatched
 from almoner.operators.newest import LOADED_AT, newest_first, newest_rows
 from almoner.operators.reshape import union_all
 from almoner.settings import OUTLIER_CAP
@@ -41,16 +41,15 @@ def duplicate_gift_report(staged: DataFrame) -> DataFrame:
 def orphan_donor_ids(star: Star) -> DataFrame:
     """The donor ids of gifts on the Unknown donor, each with the donor it matches but for case and trailing spaces."""
     known = star.donor_keys().select("donor_id")
-    orphans = (
+    giving = (
         star.gifts()
         .groupBy(F.col("source_donor_id").alias("donor_id"))
         .agg(F.count("*").alias("gift_count"), total("amount").alias("total_amount"))
         .where(F.isnotnull("donor_id"))
-        .join(known, "donor_id", "left_anti")
     )
     spelling = loose_id(F.col("donor_id")).alias("spelling")
     likely = known.groupBy(spelling).agg(F.min("donor_id").alias("likely_donor_id"))
-    return orphans.select("*", spelling).join(likely, "spelling", "left").drop("spelling")
+    return unmatched(giving, known, "donor_id").select("*", spelling).join(likely, "spelling", "left").drop("spelling")
 
 
 def dropped_gift_rows(staged: DataFrame) -> DataFrame:
@@ -63,9 +62,10 @@ def dropped_gift_rows(staged: DataFrame) -> DataFrame:
     rows = staged.selectExpr("*", "xxhash64(_metadata.file_path) AS file_hash", "_metadata.row_index")
     usable = rows.where(is_gift_row())
     this_row = F.struct(LOADED_AT, *place)
-    is_hot = F.col("donation_id").isin(list(hot_keys(staged, "donation_id")))
+    is_hot = F.col("donation_id").isin(list(hot_keys(staged.dropna(subset="donation_id"), "donation_id")))
     same_gift = Window.partitionBy("donation_id").orderBy(*newest_first(usable.columns))
-    ordinary = usable.where(~is_hot).withColumn("kept", F.nth_value(this_row, 1).over(same_gift))
+    first_row = F.nth_value(this_row, 1).over(same_gift.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    ordinary = usable.where(~is_hot).withColumn("kept", first_row)
     hot_kept = newest_rows(usable.where(is_hot), ["donation_id"], place).select("donation_id", this_row.alias("kept"))
     outranked = (
         ordinary.unionByName(usable.where(is_hot).join(F.broadcast(hot_kept), "donation_id"))

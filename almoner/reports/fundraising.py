@@ -133,7 +133,7 @@ def donor_retention(star: Star) -> DataFrame:
         _dated(star.gifts())
         .groupBy("donor_key")
         .agg(F.collect_set("fiscal_year").alias("years"))
-        .join(star.donor_keys(), "donor_key", "left_semi")
+        .join(star.donor_keys(), "donor_key")
     )
     years_concerned = F.array_union("years", F.transform("years", lambda year: year + 1))
     year = F.col("fiscal_year")

@@ -45,7 +45,7 @@ def giving_and_hours_by_quarter(star: Star) -> DataFrame:
         .where(F.isnotnull("full_date"))
         .groupBy("employee_key", *quarter)
         .agg(F.sum("hours_logged").alias("hours"))
-        .join(star.employees(), "employee_key", "left_semi")
+        .join(star.employees(), "employee_key")
         .groupBy(quarter)
         .agg(F.count("*").alias("employees"), total("hours").alias("total_hours"))
     )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from almoner.functions.dates import utc_date
-from almoner.operators.lookup import lookup
+from almoner.operators.lookup import lookup, unmatched
 from almoner.operators.newest import LOADED_AT
 from almoner.settings import OUTLIER_CAP
 from almoner.sources.store import Snapshot, TableStore
@@ -94,12 +94,8 @@ def start_quality_monitor(
         )
         # Every row was counted as surplus above, so each id's first row of the day is taken off again.
         first_rows = store.scan(seen_ids.last_added()).select("load_date", F.lit(-1).alias("surplus_rows"))
-        orphans = (
-            rows.groupBy("load_date", "donor_id")
-            .agg(F.count("*").alias("orphans"))
-            .join(donors, "donor_id", "left_anti")
-            .drop("donor_id")
-        )
+        per_donor = rows.groupBy("load_date", "donor_id").agg(F.count("*").alias("orphans"))
+        orphans = unmatched(per_donor, donors, "donor_id").drop("donor_id")
         return [seen_ids, add_to_totals(store, DAILY_QUALITY, ["load_date"], counts, first_rows, orphans)]
 
     return start_publishing(stream, store, next_state, checkpoint, every)

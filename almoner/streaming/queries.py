@@ -64,7 +64,7 @@ def stream_distinct_gifts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The gift stream without its exact copies."""
     store = _new_store(spark)
     replay(Staging.from_folder(spark, data_dir).rows(DONATIONS), partial(monitors.start_distinct_gifts, store))
-    return store.read_or_empty(monitors.DISTINCT_GIFTS, monitors.DISTINCT_GIFT_COLUMNS)
+    return store.read(monitors.DISTINCT_GIFTS)
 
 
 def stream_fiscal_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,7 +91,7 @@ def stream_quality_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     with temporary_folder(spark, "donors") as folder:
         donors = materialize(star.donor_keys(), folder)
         replay(staging.rows(DONATIONS), partial(monitors.start_quality_monitor, store, star.days, donors))
-    return store.read_or_empty(monitors.DAILY_QUALITY, monitors.DAILY_QUALITY_COLUMNS)
+    return store.read(monitors.DAILY_QUALITY)
 
 
 def stream_outlier_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,7 +100,7 @@ def stream_outlier_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     with temporary_folder(spark, "donors") as folder:
         donors = materialize(StagedStar(staging).donors().select("donor_id", "donor_name"), folder)
         replay(staging.rows(DONATIONS), partial(monitors.start_outlier_alerts, store, donors))
-    return store.read_or_empty(monitors.OUTLIER_ALERTS, monitors.OUTLIER_ALERT_COLUMNS)
+    return store.read(monitors.OUTLIER_ALERTS)
 
 
 def stream_score_students(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,9 +1,9 @@
-"""Replay a stored table as a stream, to backfill a streaming job with the history from before it was started."""
+"""Replay a stored table as a stream, to try a streaming job on real history before it is given live input."""
 
+import math
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from almoner.sources.files import Files
@@ -11,20 +11,25 @@ from almoner.sources.scratch import temporary_folder
 
 ARRIVALS = 3
 
+_MIN_ROWS_PER_TASK = 25_000
+
 
 def replay(rows: DataFrame, start_job: Callable[[DataFrame, str], StreamingQuery], arrivals: int = ARRIVALS) -> None:
-    """Land ``rows`` as files in several arrivals, and after each let ``start_job(stream, checkpoint)`` catch up.
+    """Land all ``rows`` as files in several arrivals, and after each let ``start_job(stream, checkpoint)`` catch up.
 
-    The job stops between arrivals and resumes from its checkpoint. Rows are dealt out by a hash, which keeps arrivals
-    even in size; the jobs do not depend on the order in which rows come.
+    The job stops between arrivals and resumes from its checkpoint. Rows come in table order, which need not be the
+    order of their loads.
     """
     spark = rows.sparkSession
+    per_arrival = math.ceil(rows.count() / arrivals)
+    tasks_per_arrival = min(spark.sparkContext.defaultParallelism, max(per_arrival // _MIN_ROWS_PER_TASK, 1))
     with temporary_folder(spark, "replay") as folder:
         files = Files(spark, folder)
-        arrival = F.pmod(F.xxhash64(*rows.columns), F.lit(arrivals))
-        rows.withColumn("arrival", arrival).write.partitionBy("arrival").parquet(f"{folder}/waiting")
+        rows.write.option("maxRecordsPerFile", math.ceil(per_arrival / tasks_per_arrival)).parquet(f"{folder}/waiting")
+        waiting = files.matching(f"{folder}/waiting/part-*")
         files.make_folder(f"{folder}/landing")
-        stream = spark.readStream.schema(rows.schema).parquet(f"{folder}/landing", recursiveFileLookup=True)
-        for number, waiting in enumerate(files.matching(f"{folder}/waiting/arrival=*")):
-            files.move(waiting, f"{folder}/landing/{number}")
+        stream = spark.readStream.schema(rows.schema).parquet(f"{folder}/landing")
+        for arrival in range(arrivals):
+            for number in range(len(waiting) * arrival // arrivals, len(waiting) * (arrival + 1) // arrivals):
+                files.move(waiting[number], f"{folder}/landing/{number}.parquet")
             start_job(stream, f"{folder}/checkpoint").awaitTermination()

@@ -87,7 +87,7 @@ def start_fiscal_totals(
 
 def fiscal_totals(store: TableStore) -> DataFrame:
     """The current totals of the fiscal years that have a gift."""
-    return store.read_or_empty(FISCAL_TOTALS, _FISCAL_TOTAL_COLUMNS).where("gift_count + excluded_count > 0")
+    return store.read(FISCAL_TOTALS).where("gift_count + excluded_count > 0")
 
 
 def start_weekly_hours(
@@ -125,7 +125,7 @@ def start_weekly_hours(
 
 def weekly_hours(store: TableStore) -> DataFrame:
     """The current hours per department and week; null where no timesheet has readable hours."""
-    totals = store.read_or_empty(WEEKLY_HOURS, _WEEKLY_HOURS_COLUMNS).where(F.col("employees") > 0)
+    totals = store.read(WEEKLY_HOURS).where(F.col("employees") > 0)
     return totals.withColumn("total_hours", F.when(F.col("readable") > 0, F.col("total_hours"))).drop("readable")
 
 

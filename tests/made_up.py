@@ -133,6 +133,8 @@ def awkward_tables(folder: Path, seed: int = 0) -> str:
         for number in range(80)
         for lineage in chance.sample(loads, chance.randint(1, 4))
     ]
+    for rows in tables.values():
+        chance.shuffle(rows)
     courses = [("1", "Shared Name", "Care"), ("2", "Shared Name", None), ("3", "Unknown", "Land"), ("9", "Idle", "Art")]
     return write_tables(
         folder,

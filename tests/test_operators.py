@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from almoner.operators.constraints import ConstraintError, ForeignKey, Unique, max_length, not_null, offenders, require
-from almoner.operators.lookup import hot_keys, lookup
+from almoner.operators.lookup import hot_keys, lookup, unmatched
 from almoner.operators.newest import latest_batch, newest_rows
 from almoner.operators.numbering import PART, number_rows, rank_within
 from almoner.operators.reshape import pivot_periods, unpivot_periods
@@ -45,13 +45,21 @@ def test_the_latest_batch_is_taken_whole_and_a_tie_goes_to_the_greater_id(spark)
 def test_lookup_spreads_hot_and_null_keys_and_loses_no_row(spark, configure, skewed):
     configure({"spark.sql.shuffle.partitions": "16"})
     members = spark.range(0, ROWS, 7).selectExpr("id AS key", "id * 2 AS value")
-    assert list(hot_keys(skewed, "key")) == [7]
+    assert set(hot_keys(skewed, "key")) == {7, None}
     found = lookup(skewed, members, "key")
     assert largest_share(found, F.spark_partition_id()) < 0.2
     right = F.col("value").eqNullSafe(F.when(F.col("key") % 7 == 0, F.col("key") * 2))
     assert tuples(found.agg(F.count("*"), F.count_distinct("id"), F.count_if(right))) == [(ROWS, ROWS, ROWS)]
 
 
+def test_unmatched_keys_are_found_after_counting_not_before(spark, skewed):
+    members = spark.range(7, ROWS).selectExpr("id AS key").distinct()
+    orphans = unmatched(skewed.groupBy("key").count(), members, "key")
+    assert tuples(orphans) == [(None, ROWS // 3), (1, 1), (4, 1)]
+    plan = orphans._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Join") < plan.index("count(1)")
+
+
 @pytest.mark.usefixtures("like_a_cluster")
 def test_numbering_is_gapless_in_order_and_balanced(configure, skewed):
     configure({"spark.sql.shuffle.partitions": "16", "spark.sql.files.maxRecordsPerFile": "1000"})
