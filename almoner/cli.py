@@ -5,10 +5,10 @@ import sys
 from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from almoner.operators.constraints import ConstraintError
-from almoner.ops.reports import unfinished_runs
 from almoner.plans.dropout_risk import train_and_score
 from almoner.plans.load import check_warehouse, load_warehouse, refresh_warehouse
 from almoner.plans.views import publish_views
@@ -17,7 +17,8 @@ from almoner.quality.history import data_quality_latest, quality_scorecard
 from almoner.risk.models import TREES, TrainingError
 from almoner.session import session_builder
 from almoner.sources.csv_export import export_csv
-from almoner.staging.delivery import DeliveryError, stage_delivery
+from almoner.sources.store import ConcurrentWriteError, MissingTableError
+from almoner.staging.delivery import DeliveryError, malformed_records, stage_delivery
 from almoner.staging.tables import Staging
 from almoner.warehouse.late_donors import rekey_gifts
 from almoner.warehouse.listings import calendar_coverage, row_counts, unknown_member_counts
@@ -26,6 +27,17 @@ from almoner.warehouse.tables import Warehouse
 
 Command = Callable[[Warehouse, argparse.Namespace], None]
 
+# Errors whose message says all there is to know, so they are shown without a traceback.
+_EXPECTED_ERRORS = (
+    AnalysisException,
+    ConcurrentWriteError,
+    ConstraintError,
+    DeliveryError,
+    MissingTableError,
+    QualityError,
+    TrainingError,
+)
+
 
 def stage(warehouse: Warehouse, options: argparse.Namespace) -> None:
     """Replace the staging tables with one delivery's CSV files."""
@@ -34,6 +46,11 @@ def stage(warehouse: Warehouse, options: argparse.Namespace) -> None:
     print(f"Staged batch {run.batch_id}: {', '.join(f'{count} {feed}' for feed, count in counts.items())}")
 
 
+def malformed(warehouse: Warehouse, options: argparse.Namespace) -> None:
+    """Show the records for which a delivery is refused."""
+    _show(malformed_records(warehouse.spark, options.delivery))
+
+
 def load(warehouse: Warehouse, options: argparse.Namespace) -> None:
     """Merge staging into the dimensions and facts."""
     with warehouse.log.run("load_warehouse") as run:
@@ -86,7 +103,7 @@ def status(warehouse: Warehouse, _: argparse.Namespace) -> None:
     _show(row_counts(warehouse, ALL_TABLES))
     _show(unknown_member_counts(warehouse))
     _show(calendar_coverage(warehouse))
-    _show(unfinished_runs(warehouse.log.read()).orderBy("started_at_utc", ascending=False))
+    _show(warehouse.log.incomplete_runs().orderBy("started_at_utc", ascending=False))
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
@@ -94,7 +111,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     spark = SparkSession.getActiveSession() or session_builder().getOrCreate()
     try:
         options.command(Warehouse(spark, options.warehouse), options)
-    except (DeliveryError, ConstraintError, QualityError, TrainingError) as error:
+    except _EXPECTED_ERRORS as error:
         print(f"Failed: {error}", file=sys.stderr)
         return 1
     return 0
@@ -118,6 +135,7 @@ def _parser() -> argparse.ArgumentParser:
     stage_options = add(stage)
     stage_options.add_argument("delivery", help="the delivery's folder")
     stage_options.add_argument("--keep-history", action="store_true", help="append to staging instead of replacing it")
+    add(malformed).add_argument("delivery", help="the delivery's folder")
     add(load, staged).add_argument("--resume", action="store_true", help="skip the tables a stopped load had finished")
     add(check, staged).add_argument("--fail-on-error", action="store_true", help="fail if an Error check does")
     add(refresh, courses).add_argument("deliveries", nargs="+", help="the deliveries' folders, oldest first")

@@ -112,6 +112,19 @@ class RunLog:
         duration = boundaries_between("second", F.col("started_at_utc"), F.col("ended_at_utc"))
         return steps.withColumn("duration_seconds", duration)
 
+    def incomplete_runs(self) -> DataFrame:
+        """The runs that failed, were killed or are still going, each with its first step that did not end well.
+
+        A run that was killed between two steps has no such step, and shows its last one.
+        """
+        in_trouble = F.col("run_status").isin(FAILED, STARTED)
+        finished = F.col("step_name") == JOB_FINISHED
+        order = [finished.desc(), F.when(in_trouble, F.col("run_log_key")).asc_nulls_last(), F.desc("run_log_key")]
+        telling_steps = first_per_key(self.read(), ["load_batch_id"], order).where(~finished)
+        return telling_steps.select(
+            "load_batch_id", "job_name", "step_name", "run_status", "started_at_utc", "error_message"
+        )
+
 
 class Run:
     """One run of a job. Its id and start time are stamped on the rows it writes."""

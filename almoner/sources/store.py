@@ -17,6 +17,10 @@ from almoner.sources.files import Files
 from almoner.sources.tables import Columns, ddl, empty_table, with_declared_columns
 
 
+class MissingTableError(LookupError):
+    """The job that creates a table has not been run yet."""
+
+
 class ConcurrentWriteError(RuntimeError):
     """Another job published a table after this one had read it."""
 
@@ -66,7 +70,7 @@ class TableStore:
         try:
             return self.snapshots()[table]
         except KeyError:
-            raise LookupError(f"No table {table} in {self.folder}") from None
+            raise MissingTableError(f"No table {table} in {self.folder}") from None
 
     def read(self, table: str) -> DataFrame:
         """The table as published now. Later changes do not affect the result."""

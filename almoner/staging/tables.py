@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from almoner.operators.newest import LOADED_AT
 from almoner.sources.files import Files
-from almoner.sources.store import TableStore
+from almoner.sources.store import MissingTableError, TableStore
 from almoner.sources.tables import read_table
 from almoner.staging.courses import default_courses, read_courses
 from almoner.staging.feeds import FEEDS, Feed
@@ -46,7 +46,7 @@ class Staging:
 
         def staged_rows(feed: Feed) -> DataFrame:
             if feed.table not in snapshots:
-                raise LookupError(f"No {feed.name} have been staged in {store.folder}")
+                raise MissingTableError(f"No {feed.name} have been staged in {store.folder}")
             # Ties are broken in the declared column order, which an added column must not disturb.
             return store.scan(replace(snapshots[feed.table], columns=feed.staged_columns))
 

@@ -21,6 +21,7 @@ def spark() -> SparkSession:
         session_builder("almoner-tests")
         .master("local[*,2]")
         .config("spark.sql.shuffle.partitions", "8")
+        .config("spark.stage.maxConsecutiveAttempts", "20")
         .config("spark.driver.memory", "4g")
         # On tables this small, the JVM's optimising compiler costs more time than it saves.
         .config("spark.driver.extraJavaOptions", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=256m")

@@ -28,3 +28,15 @@ def test_a_refused_delivery_is_reported_by_the_exit_status(spark, tmp_path, caps
     assert main([str(tmp_path / "warehouse"), "stage", delivery]) == 1
     assert "No students file" in capsys.readouterr().err
     assert main([str(tmp_path / "warehouse"), "refresh", delivery]) == 1
+
+
+def test_the_records_behind_a_refusal_can_be_shown(spark, tmp_path, capsys):
+    # A file damaged on purpose.
+    delivery = write_delivery(tmp_path / "delivery", {"donors.csv": 'donor_id\nA\n"cut off\n'})
+    assert main([str(tmp_path / "warehouse"), "malformed", delivery]) == 0
+    assert '|donors|donors.csv   |"cut off |' in capsys.readouterr().out
+
+
+def test_a_job_that_is_run_too_early_says_what_is_missing(spark, tmp_path, capsys):
+    assert main([str(tmp_path), "status"]) == main([str(tmp_path), "load"]) == 1
+    assert "have been staged" in capsys.readouterr().err

@@ -5,7 +5,7 @@ from pathlib import Path
 import pytest
 
 from almoner.ops.reports import unfinished_runs
-from almoner.ops.run_log import RunLog
+from almoner.ops.run_log import Run, RunLog
 from almoner.session import in_parallel
 from almoner.sources.csv_export import export_csv, read_export
 from almoner.sources.scratch import materialize, shared_folder, temporary_folder
@@ -97,3 +97,6 @@ def test_the_log_shows_a_step_while_it_runs_and_keeps_its_failure(spark, tmp_pat
     with log.run("job"):
         pass
     assert tuples(unfinished_runs(log.read()), "load_batch_id", "steps_done") == [(run.batch_id, 1)]
+    with Run(log, "killed between steps", "batch").step("done"):
+        pass
+    assert tuples(log.incomplete_runs(), "job_name", "step_name") == [("job", "bad"), ("killed between steps", "done")]
