@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from almoner.operators.constraints import ConstraintError
 from almoner.plans.dropout_risk import train_and_score
 from almoner.plans.load import check_warehouse, load_warehouse, refresh_warehouse
-from almoner.plans.views import publish_views
+from almoner.plans.views import publish_tables, publish_views
 from almoner.quality.checks import QualityError
 from almoner.quality.history import data_quality_latest, quality_scorecard
 from almoner.risk.models import TREES, TrainingError
@@ -89,7 +89,8 @@ def train(warehouse: Warehouse, options: argparse.Namespace) -> None:
 
 
 def sql(warehouse: Warehouse, options: argparse.Namespace) -> None:
-    """Query the reporting views, and show the result or export it as CSV."""
+    """Query the tables and reporting views, and show the result or export it as CSV."""
+    publish_tables(warehouse)
     publish_views(warehouse, options.as_of)
     result = warehouse.spark.sql(options.statement)
     if options.export:
@@ -106,6 +107,11 @@ def status(warehouse: Warehouse, _: argparse.Namespace) -> None:
     _show(warehouse.log.incomplete_runs().orderBy("started_at_utc", ascending=False))
 
 
+def compact(warehouse: Warehouse, options: argparse.Namespace) -> None:
+    """Rewrite a table that has gathered many small files."""
+    warehouse.store.compact(options.table)
+
+
 def main(arguments: Sequence[str] | None = None) -> int:
     options = _parser().parse_args(arguments)
     spark = SparkSession.getActiveSession() or session_builder().getOrCreate()
@@ -148,6 +154,7 @@ def _parser() -> argparse.ArgumentParser:
     sql_options.add_argument("--as-of", type=date.fromisoformat, default=datetime.now(UTC).date())
     sql_options.add_argument("--export", metavar="FOLDER", help="write the whole result there instead of showing some")
     add(status)
+    add(compact).add_argument("table")
     return parser
 
 

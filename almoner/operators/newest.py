@@ -42,7 +42,5 @@ def latest_batch(rows: DataFrame, batch_id: str, time: str) -> DataFrame:
     A tie goes to the greatest batch id. The id is a scalar subquery, which Spark pushes into the Parquet scan, so the
     files of other batches are skipped by their statistics.
     """
-    batches = rows.groupBy(batch_id).agg(F.max(time).alias(time))
-    latest = batches.agg(F.max(F.struct(time, batch_id)).alias("latest"))
-    latest_id, latest_time = (latest.select(F.col("latest")[column]).scalar() for column in (batch_id, time))
-    return rows.where(F.col(batch_id) == latest_id).withColumn("batch_time", latest_time)
+    latest_id = rows.orderBy(F.desc(time), F.desc(batch_id)).limit(1).select(batch_id).scalar()
+    return rows.where(F.col(batch_id) == latest_id).withColumn("batch_time", rows.agg(F.max(time)).scalar())

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from almoner.ops.run_log import Run
 from almoner.risk.features import LABEL, feature_columns, is_resolved
 from almoner.risk.holdout import stratified_split
-from almoner.risk.metrics import PROBABILITY
+from almoner.risk.metrics import PROBABILITY, risk_tier
 from almoner.risk.models import TREES, Selection, select_model
 from almoner.risk.scores import RUN_ID, SCORE_HISTORY, append_scores
 from almoner.sources.scratch import materialize, temporary_folder
@@ -41,6 +41,8 @@ def train_and_score(warehouse: Warehouse, run: Run, trees: int = TREES) -> Selec
             predicted = selection.model.predict(scorable).select("student_key", PROBABILITY)
             scores = materialize(predicted, f"{folder}/scores")
             step.rows_read = step.rows_written = student_count
+            tiers = scores.groupBy(risk_tier()).count().collect()
+            step.error_message = ", ".join(sorted(f"{tier} risk: {count}" for tier, count in tiers))
 
         with run.step("write_scores", f"dw.{SCORE_HISTORY}") as step:
             stamps = {

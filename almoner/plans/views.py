@@ -45,6 +45,15 @@ def publish_views(warehouse: Warehouse, as_of: date) -> list[str]:
     return [*views, "vw_student_risk_training"]
 
 
+def publish_tables(warehouse: Warehouse) -> list[str]:
+    """Make every stored table, and the run log as ``etl_run_log``, a view of the session too. Returns their names."""
+    tables = {name: warehouse.store.scan(snapshot) for name, snapshot in warehouse.store.snapshots().items()}
+    tables["etl_run_log"] = warehouse.log.read()
+    for name, rows in tables.items():
+        rows.createOrReplaceTempView(name)
+    return list(tables)
+
+
 def preview(spark: SparkSession, view: str, rows: int = 3) -> DataFrame:
     """A few rows of a published view."""
     return spark.table(view).limit(rows)

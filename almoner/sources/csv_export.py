@@ -1,6 +1,5 @@
 """CSV exports that read back without loss."""
 
-import posixpath
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -35,21 +34,23 @@ def export_csv(rows: DataFrame, folder: str) -> str:
     empty_cell = '""' if len(rows.columns) == 1 else ""
     text = with_declared_columns(rows, dict.fromkeys(rows.columns, "string")).fillna("")
     text.write.options(**_DIALECT, emptyValue=empty_cell, maxRecordsPerFile=ROWS_PER_FILE).csv(f"{folder}/{name}")
-    earlier = files.matching(f"{folder}/exports/*.txt")
-    number = int(posixpath.basename(earlier[-1]).removesuffix(".txt")) + 1 if earlier else 1
-    files.create_text(f"{folder}/exports/{number:012d}.txt", name)
+    files.create_text(_pointer(folder, files.greatest_number(f"{folder}/exports", ".txt") + 1), name)
     return f"{folder}/{name}"
 
 
 def current_export(spark: SparkSession, folder: str) -> str:
     """Where the files of the latest finished export to ``folder`` are."""
     files = Files(spark, folder)
-    if not (exports := files.matching(f"{folder}/exports/*.txt")):
+    if not (number := files.greatest_number(f"{folder}/exports", ".txt")):
         raise FileNotFoundError(f"Nothing has been exported to {folder}")
-    return f"{folder}/{files.read_text(exports[-1])}"
+    return f"{folder}/{files.read_text(_pointer(folder, number))}"
 
 
 def read_export(spark: SparkSession, folder: str, columns: list[str]) -> DataFrame:
     """The current export as text. Only an empty cell is null; words such as ``NA`` stay."""
     schema = ddl(dict.fromkeys(columns, "string"))
     return spark.read.schema(schema).options(**_DIALECT, multiLine=True).csv(current_export(spark, folder))
+
+
+def _pointer(folder: str, number: int) -> str:
+    return f"{folder}/exports/{number:012d}.txt"

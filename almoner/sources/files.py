@@ -1,6 +1,7 @@
 """Small-file operations through Hadoop's file system API, so that any path Spark can read will do."""
 
 import posixpath
+from collections.abc import Sequence
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -18,13 +19,19 @@ class Files:
 
     def matching(self, pattern: str) -> list[str]:
         """The paths that match a glob pattern, sorted."""
-        return sorted(status.getPath().toString() for status in self._statuses(pattern))
+        return [status.getPath().toString() for status in self._statuses(pattern)]
+
+    def greatest_number(self, folder: str, suffix: str) -> int:
+        """The greatest number among a folder's files named ``<zero-padded number><suffix>``; 0 if there are none."""
+        statuses = self._statuses(f"{folder}/[0-9]*{suffix}")
+        return int(statuses[len(statuses) - 1].getPath().getName().removesuffix(suffix)) if statuses else 0
 
     def last_modified(self, pattern: str) -> int:
         """The latest modification time, in milliseconds, among the paths that match a glob pattern."""
         return max((status.getModificationTime() for status in self._statuses(pattern)), default=0)
 
-    def _statuses(self, pattern: str):
+    def _statuses(self, pattern: str) -> Sequence:
+        """Hadoop's file statuses for a glob pattern, which it sorts by path."""
         return self._system.globStatus(self._path(pattern)) or ()
 
     def make_folder(self, path: str) -> None:

@@ -56,8 +56,8 @@ class TableStore:
         self._version = 0
         self._snapshots: dict[str, Snapshot] = {}
         self._unpublished: set[str] = set()
-        if catalogs := self._files.matching(f"{self.folder}/catalog/*.json"):
-            self._load(int(posixpath.basename(catalogs[-1]).removesuffix(".json")))
+        if version := self._files.greatest_number(f"{self.folder}/catalog", ".json"):
+            self._load(version)
 
     def snapshots(self) -> dict[str, Snapshot]:
         """The published state of every table."""
@@ -139,6 +139,12 @@ class TableStore:
         self.publish(replace(current, columns={**current.columns, column: type_name}))
         return True
 
+    def compact(self, table: str) -> None:
+        """Rewrite a table as files of even size, for when many small batches have been added to it."""
+        current = self.snapshot(table)
+        if current.paths:
+            self.publish(replace(current, paths=(self.write(table, self.scan(current).hint("rebalance")),)))
+
     def split(self, snapshot: Snapshot, file_names: Collection[str]) -> tuple[Snapshot, Snapshot]:
         """Divide a snapshot into the named data files and all the rest."""
         files = {"/".join(uri.split("/")[-3:]) for uri in self.scan(snapshot).inputFiles()}

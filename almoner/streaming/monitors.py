@@ -111,6 +111,8 @@ def _appending_unseen(
     """
     stored = store.read(table)
     if time and store.snapshot(table).paths:
-        stored = stored.where(F.col(time).between(*rows.agg(F.min(time), F.max(time)).first()))
+        # Arrow keeps the time zone, where a collected row would hold a local time that may be ambiguous.
+        (span,) = rows.agg(F.min(time), F.max(time)).toArrow().to_pylist()
+        stored = stored.where(F.col(time).between(*span.values()))
     same = F.expr(" AND ".join(f"arrived.{column} <=> stored.{column}" for column in identity))
     return store.appending(table, rows.distinct().alias("arrived").join(stored.alias("stored"), same, "left_anti"))

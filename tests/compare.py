@@ -28,10 +28,11 @@ def sql_rows(folder: str | Path, sql: str) -> list[dict]:
         return connection.sql(sql).to_arrow_table().to_pylist()
 
 
-def assert_matches_sql(result: DataFrame, folder: str | Path, sql: str) -> None:
+def assert_matches_sql(result: DataFrame | pyarrow.Table, folder: str | Path, sql: str) -> None:
     """The result has the same columns, types and rows as the SQL, in any row order."""
+    actual = result.toArrow() if isinstance(result, DataFrame) else result
     with connect(folder) as connection:
-        assert_same_table(result.toArrow(), connection.sql(sql).to_arrow_table())
+        assert_same_table(actual, connection.sql(sql).to_arrow_table())
 
 
 def assert_same_table(actual: pyarrow.Table, expected: pyarrow.Table) -> None:

@@ -1,5 +1,6 @@
 import os
 from collections.abc import Callable, Iterator
+from contextlib import ExitStack
 from pathlib import Path
 
 import pytest
@@ -10,6 +11,7 @@ from almoner.sources.store import TableStore
 from almoner.staging.tables import Staging
 from almoner.warehouse.tables import Warehouse
 from tests.made_up import awkward_tables, write_tables
+from tests.settings import LIKE_A_CLUSTER, configured
 
 pytest.register_assert_rewrite("tests.compare")
 
@@ -34,29 +36,13 @@ def spark() -> SparkSession:
 @pytest.fixture
 def configure(spark) -> Iterator[Callable[[dict[str, str]], None]]:
     """Changes session settings for the length of one test."""
-    before = {}
-
-    def change(settings: dict[str, str]) -> None:
-        for name, value in settings.items():
-            before.setdefault(name, spark.conf.get(name))
-            spark.conf.set(name, value)
-
-    yield change
-    for name, value in before.items():
-        spark.conf.set(name, value)
+    with ExitStack() as stack:
+        yield lambda settings: stack.enter_context(configured(spark, settings))
 
 
 @pytest.fixture
 def like_a_cluster(configure) -> None:
-    """Makes small tables take the paths of large ones, with no broadcasts and several partitions, away from UTC."""
-    configure(
-        {
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-            "spark.sql.adaptive.coalescePartitions.enabled": "false",
-            "spark.sql.shuffle.partitions": "3",
-            "spark.sql.session.timeZone": "America/St_Johns",
-        }
-    )
+    configure(LIKE_A_CLUSTER)
 
 
 @pytest.fixture(scope="session")

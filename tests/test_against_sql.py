@@ -1,5 +1,10 @@
 """Every ready-made query with a fixed result, held against its SQL statement."""
 
+import re
+from collections.abc import Callable
+from concurrent.futures import Future, ThreadPoolExecutor
+
+import pyarrow
 import pytest
 
 from almoner.ops import queries as ops
@@ -19,7 +24,8 @@ from almoner.streaming import queries as streaming
 from almoner.streaming import sql as streaming_sql
 from almoner.warehouse import queries as loads
 from almoner.warehouse import sql as loads_sql
-from tests.compare import assert_matches_sql, tuples
+from tests.compare import assert_matches_sql
+from tests.settings import LIKE_A_CLUSTER, configured
 
 REPORTS = {
     reports.donations_by_fiscal_year: reports_sql.DONATIONS_BY_FISCAL_YEAR_SQL,
@@ -117,44 +123,79 @@ def each(queries):
     return pytest.mark.parametrize("query", list(queries), ids=lambda query: query.__name__)
 
 
-@each(REPORTS)
-def test_report_on_sample_tables(spark, small_dir, query):
-    result = query(spark, small_dir)
-    assert_matches_sql(result, small_dir, REPORTS[query])
-    plan = result._jdf.queryExecution().executedPlan().toString()
-    assert not [slow for slow in ("CartesianProduct", "NestedLoopJoin", "EvalPython", "InPandas") if slow in plan]
+def run_selected(request, spark, data_dir: str) -> dict[Callable, Future]:
+    """Run the queries of a class's selected tests, several at a time, since one alone leaves most cores idle."""
+    selected = dict.fromkeys(item.callspec.params["query"] for item in request.session.items if item.cls is request.cls)
+    with ThreadPoolExecutor(4) as pool:
+        return {query: pool.submit(lambda run: run(spark, data_dir).toArrow(), query) for query in selected}
+
+
+def assert_dimension(dimension: pyarrow.Table, data_dir: str, sql: str) -> None:
+    """The dimension has the members that the SQL gives, under gapless keys, and one Unknown member."""
+    key, business_key = dimension.column_names[:2]
+    assert_matches_sql(dimension.drop_columns(key), data_dir, sql)
+    in_key_order = dimension.sort_by(key).to_pydict()
+    assert in_key_order[key] == [-1, *range(1, dimension.num_rows)]
+    assert in_key_order[business_key][0] in ("UNKNOWN", "Unknown")
+
+
+@pytest.fixture(scope="class")
+def on_samples(request, spark, small_dir):
+    return run_selected(request, spark, small_dir)
+
+
+@pytest.fixture(scope="class")
+def on_empty(request, spark, empty_dir):
+    return run_selected(request, spark, empty_dir)
+
+
+@pytest.fixture(scope="class")
+def on_awkward(request, spark, awkward_dir):
+    with configured(spark, LIKE_A_CLUSTER):
+        return run_selected(request, spark, awkward_dir)
+
+
+class TestSampleTables:
+    @each(REPORTS)
+    def test_report(self, on_samples, small_dir, query):
+        assert_matches_sql(on_samples[query].result(), small_dir, REPORTS[query])
+
+
+class TestEmptyTables:
+    @each(REPORTS)
+    def test_report(self, on_empty, empty_dir, query):
+        assert_matches_sql(on_empty[query].result(), empty_dir, REPORTS[query])
 
+    @each(DIMENSIONS)
+    def test_dimension(self, on_empty, empty_dir, query):
+        assert_dimension(on_empty[query].result(), empty_dir, DIMENSIONS[query])
 
-@each(REPORTS)
-def test_report_on_empty_tables(spark, empty_dir, query):
-    assert_matches_sql(query(spark, empty_dir), empty_dir, REPORTS[query])
 
+class TestAwkwardTables:
+    @each(JOBS | REPORTS)
+    def test_query(self, on_awkward, awkward_dir, query):
+        assert_matches_sql(on_awkward[query].result(), awkward_dir, (JOBS | REPORTS)[query])
 
-@each(REPORTS | JOBS)
-@pytest.mark.usefixtures("like_a_cluster")
-def test_query_on_awkward_tables(spark, awkward_dir, query):
-    assert_matches_sql(query(spark, awkward_dir), awkward_dir, (REPORTS | JOBS)[query])
+    @each(DIMENSIONS)
+    def test_dimension(self, on_awkward, awkward_dir, query):
+        assert_dimension(on_awkward[query].result(), awkward_dir, DIMENSIONS[query])
 
+    @each(STAGED_FEEDS)
+    def test_staged_feed_has_one_batch_per_delivery(self, on_awkward, awkward_dir, query):
+        rows = on_awkward[query].result()
+        assert_matches_sql(rows.drop_columns("load_batch_id"), awkward_dir, STAGED_FEEDS[query])
+        deliveries, batches = (rows[column].to_pylist() for column in ("delivery_date", "load_batch_id"))
+        assert len(set(deliveries)) == len(set(batches)) == len(set(zip(deliveries, batches))) > 1
 
-@each(DIMENSIONS)
-@pytest.mark.parametrize("folder", ["awkward_dir", "empty_dir"])
-@pytest.mark.usefixtures("like_a_cluster")
-def test_dimension_has_its_members_under_gapless_keys(spark, request, folder, query):
-    data_dir = request.getfixturevalue(folder)
-    dimension = query(spark, data_dir)
-    key, business_key = dimension.columns[:2]
-    assert_matches_sql(dimension.drop(key), data_dir, DIMENSIONS[query])
-    unknown, *members = tuples(dimension, key, business_key)
-    assert unknown in ((-1, "UNKNOWN"), (-1, "Unknown"))
-    assert [member[0] for member in members] == list(range(1, len(members) + 1))
 
+def test_no_report_pairs_all_rows_or_runs_python(spark, small_dir):
+    def plan(query) -> str:
+        return query(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
 
-@each(STAGED_FEEDS)
-def test_staged_feed_has_one_batch_per_delivery(spark, awkward_dir, query):
-    rows = query(spark, awkward_dir)
-    assert_matches_sql(rows.drop("load_batch_id"), awkward_dir, STAGED_FEEDS[query])
-    deliveries, batches = zip(*set(tuples(rows, "delivery_date", "load_batch_id")))
-    assert len(set(deliveries)) == len(set(batches)) == len(batches) > 1
+    with ThreadPoolExecutor(4) as pool:
+        plans_by_name = {query.__name__: text for query, text in zip(REPORTS, pool.map(plan, REPORTS))}
+    slow = re.compile("CartesianProduct|NestedLoopJoin|EvalPython|InPandas|InArrow")
+    assert not [name for name, text in plans_by_name.items() if slow.search(text)]
 
 
 def test_programs_are_listed_by_name(spark, awkward_dir):

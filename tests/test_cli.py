@@ -14,13 +14,16 @@ def test_the_jobs_run_one_after_another(spark, tmp_path, capsys):
         ["load"],
         ["check", "--fail-on-error"],
         ["rekey"],
+        ["compact", "dim_student"],
+        ["sql", "SELECT step_name FROM etl_run_log JOIN fact_donation USING (load_batch_id)"],
         ["train", "--trees", "2"],
         ["sql", statement, "--export", export],
         ["status"],
     ):
         assert main([warehouse, *command]) == 0
     assert tuples(read_export(spark, export, ["program_name", "scored"])) == [("STEM Preparation", "24")]
-    assert "24 students, 1 donors, 2 donations" in capsys.readouterr().out
+    shown = capsys.readouterr().out
+    assert "24 students, 1 donors, 2 donations" in shown and "load_stg.donation_raw" in shown
 
 
 def test_a_refused_delivery_is_reported_by_the_exit_status(spark, tmp_path, capsys):

@@ -41,6 +41,17 @@ def test_a_write_based_on_an_outdated_table_is_refused(spark, store):
         store.publish(outdated)
 
 
+def test_compacting_keeps_the_rows_and_the_state_and_deletes_nothing(spark, store):
+    store.create({"a": {"n": "int"}})
+    for number in range(3):
+        store.publish(store.appending("a", one_row(spark, n=number), source=f"batch {number}"))
+    store.compact("a")
+    assert tuples(store.read("a")) == [(0,), (1,), (2,)] and store.snapshot("a").source == "batch 2"
+    assert (len(store.read("a").inputFiles()), len(store.unused_paths())) == (1, 3)
+    with pytest.raises(KeyError):
+        store.discard(*store.snapshot("a").paths)
+
+
 def test_an_added_column_is_null_in_older_rows(spark, store):
     store.create({"a": {"n": "int"}})
     store.publish(store.appending("a", one_row(spark, n=1, grade="dropped")))
