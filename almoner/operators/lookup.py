@@ -16,16 +16,14 @@ _SAMPLE_SHARE = 0.01
 _MIN_SAMPLED_ROWS = 10
 
 
-def fits_broadcast(rows: DataFrame, ignoring_lookups: bool = False) -> bool:
+def fits_broadcast(rows: DataFrame) -> bool:
     """Whether all the input that ``rows`` are made from is within ``spark.sql.autoBroadcastJoinThreshold``.
 
     Spark's own estimate shrinks with the share of columns read, and can be far too low for the id of a wide table.
-    ``ignoring_lookups`` counts only the first input, for rows that have been joined to the others many-to-one.
     """
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
-    counted = range(1 if ignoring_lookups else inputs.size())
-    return sum(int(str(inputs.apply(index).stats().sizeInBytes())) for index in counted) <= limit
+    return sum(int(str(inputs.apply(index).stats().sizeInBytes())) for index in range(inputs.size())) <= limit
 
 
 def hot_keys(rows: DataFrame, key: str) -> dict[object, int]:

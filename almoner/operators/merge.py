@@ -5,7 +5,7 @@ files as they are. It deletes no row and publishes nothing: the caller publishes
 other tables.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from enum import Enum, auto
 from functools import partial
@@ -15,9 +15,11 @@ from pyspark.sql import functions as F
 
 from almoner.operators.constraints import Rule, require
 from almoner.operators.lookup import fits_broadcast
+from almoner.operators.newest import LOADED_AT
 from almoner.operators.numbering import partition_of, without_gaps
+from almoner.operators.reshape import union_all
 from almoner.session import in_parallel
-from almoner.sources.store import Snapshot, TableStore
+from almoner.sources.store import Snapshot, TableStore, file_id
 from almoner.sources.tables import Columns, one_row, with_declared_columns
 
 CREATED = "dw_created_at_utc"
@@ -75,26 +77,56 @@ class Merge:
         return self.inserted + self.updated
 
 
-def upsert(store: TableStore, table: Table, rows: DataFrame, rules: Sequence[Rule] = ()) -> Merge:
+def upsert(
+    store: TableStore, table: Table, rows: DataFrame, staged: DataFrame | None = None, rules: Sequence[Rule] = ()
+) -> Merge:
     """Insert new rows, and overwrite matched ones, nulls included, unless the stored row is newer.
 
     ``rows`` holds one row per grain, with its load time as ``UPDATED``. A matched row keeps its surrogate key and
     ``CREATED``. Merging the same rows again changes nothing, and the order of merges does not affect the values.
     Raises ``ConstraintError`` if a new or changed row breaks one of the ``rules``.
+
+    ``staged`` may be the batch that ``rows`` were made from. Its size and load times limit how much of a large table
+    has to be read and shuffled.
     """
-    new, old = (_precedence(table, prefix) for prefix in ("", "_old."))
-    wins = (new < old) | ((new == old) & _differs(table.resolved))
-    return _merge(store, table, rows, (UPDATED, *table.tie_break, *table.resolved), wins, rules)
+    compared = (UPDATED, *table.tie_break, *table.resolved)
+
+    def contenders(stored: DataFrame) -> DataFrame:
+        old = _old_rows(stored, table, compared)
+        if staged is None or fits_broadcast(stored):
+            return old
+        if table.tie_break:
+            # Rows from before the batch, which usually is all of them, lose on age, so their tie-break is not read.
+            may_tie = F.col(UPDATED) >= staged.agg(F.min(LOADED_AT)).scalar()
+            older = _old_rows(stored.where(~may_tie), table, [UPDATED])
+            old = union_all([_old_rows(stored.where(may_tie), table, compared), older])
+        if fits_broadcast(staged):
+            old = old.join(F.broadcast(rows.select(*table.grain)), list(table.grain), "left_semi")
+        return old
+
+    incoming, standing = (_precedence(table, prefix) for prefix in ("", "_old."))
+    wins = (incoming < standing) | ((incoming == standing) & _differs(table.resolved))
+    return _merge(store, table, rows, contenders, wins, rules)
 
 
 def insert_missing(store: TableStore, table: Table, rows: DataFrame) -> Merge:
     """Insert the rows whose grain the table lacks, and leave stored rows alone."""
-    return _merge(store, table, rows, (), F.lit(False))
+    return overwrite_changed(store, table, rows, columns=())
 
 
 def overwrite_changed(store: TableStore, table: Table, rows: DataFrame, columns: Sequence[str]) -> Merge:
     """Insert new rows, and overwrite the matched ones that differ in ``columns``, whatever their age."""
-    return _merge(store, table, rows, columns, _differs(columns))
+    return _merge(store, table, rows, lambda stored: _old_rows(stored, table, columns), _differs(columns))
+
+
+def _old_rows(stored: DataFrame, table: Table, compared: Sequence[str]) -> DataFrame:
+    """Each stored row's grain, and as ``_old`` its file, its lasting columns and the ``compared`` ones."""
+    values = F.struct(file_id().alias(_OLD_FILE), *_lasting_columns(table), *compared)
+    return stored.select(*table.grain, values.alias("_old"))
+
+
+def _lasting_columns(table: Table) -> list[str]:
+    return [column for column in (table.key, CREATED) if column in table.columns]
 
 
 def _precedence(table: Table, prefix: str) -> Column:
@@ -110,13 +142,21 @@ def _differs(columns: Sequence[str]) -> Column:
 
 
 def _merge(
-    store: TableStore, table: Table, rows: DataFrame, compared: Sequence[str], wins: Column, rules: Sequence[Rule] = ()
+    store: TableStore,
+    table: Table,
+    rows: DataFrame,
+    contenders: Callable[[DataFrame], DataFrame],
+    wins: Column,
+    rules: Sequence[Rule] = (),
 ) -> Merge:
+    """Write the rows that are new, or that win against their match among the stored table's ``contenders``."""
     current = store.snapshot(table.name)
-    columns = {**current.columns, _OLD_FILE: "string"}
+    columns = {**current.columns, _OLD_FILE: "bigint"}
     changes = with_declared_columns(rows, columns)
     if current.paths:
-        changes = _new_or_winning(changes, store.scan(current), table, compared, wins)
+        kept = {column: F.coalesce(f"_old.{column}", column) for column in (_OLD_FILE, *_lasting_columns(table))}
+        paired = changes.join(contenders(store.scan(current)), list(table.grain), "left")
+        changes = paired.where(F.isnull("_old") | wins).withColumns(kept).select(*columns)
     if table.key:
         changes = _with_keys(changes, table, current.last_key)
     if table.unknown and not current.paths:
@@ -135,21 +175,6 @@ def _merge(
     return merge
 
 
-def _new_or_winning(
-    rows: DataFrame, stored: DataFrame, table: Table, compared: Sequence[str], wins: Column
-) -> DataFrame:
-    """The rows that change the table. Matched ones take the stored row's lasting columns and note its file."""
-    grain = list(table.grain)
-    lasting = [column for column in (table.key, CREATED) if column in stored.columns]
-    old_values = F.struct(*lasting, *compared, F.col("_metadata.file_name").alias(_OLD_FILE))
-    old = stored.select(*grain, old_values.alias("_old"))
-    if not fits_broadcast(old) and fits_broadcast(rows, ignoring_lookups=True):
-        # A small batch narrows a large table during the scan, so that the table is not shuffled for it.
-        old = old.join(F.broadcast(rows.select(grain)), grain, "left_semi")
-    kept = {column: F.coalesce(f"_old.{column}", column) for column in (*lasting, _OLD_FILE)}
-    return rows.join(old, grain, "left").where(F.isnull("_old") | wins).withColumns(kept).select(rows.columns)
-
-
 def _with_keys(changes: DataFrame, table: Table, last_key: int) -> DataFrame:
     """Give new rows keys as they are written. No shuffle follows, so a task that runs again cannot repeat one."""
     new_first = [F.isnotnull(table.key), CREATED, *table.grain]
@@ -172,9 +197,10 @@ def _combine(store: TableStore, table: Table, current: Snapshot, written: Snapsh
         .agg(F.count("*").alias("size"), F.max(key).alias("greatest_key"))
         .collect()
     )
-    overwritten = {group.file: group.size for group in groups if group.file}
+    overwritten = {group.file: group.size for group in groups if group.file is not None}
     keyed = {group.part: group.size for group in groups if group.part is not None}
-    inserted = sum(group.size for group in groups if not group.file) - bool(table.unknown and not current.paths)
+    unknown_members = 1 if table.unknown and not current.paths else 0
+    inserted = sum(group.size for group in groups if group.file is None) - unknown_members
     last_key = max([current.last_key, *(group.greatest_key for group in groups)])
 
     if table.numbering is not Numbering.SPARSE and last_key > current.last_key + inserted:
@@ -192,7 +218,7 @@ def _combine(store: TableStore, table: Table, current: Snapshot, written: Snapsh
 
 
 def _without_overwritten(
-    store: TableStore, table: Table, current: Snapshot, written: DataFrame, rows_per_file: Mapping[str, int]
+    store: TableStore, table: Table, current: Snapshot, written: DataFrame, rows_per_file: Mapping[int, int]
 ) -> tuple[tuple[str, ...], DataFrame]:
     """Rewrite the files that hold overwritten rows. Returns the paths of all remaining rows, and the rows left out."""
     touched, untouched = store.split(current, rows_per_file)

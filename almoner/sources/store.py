@@ -6,12 +6,14 @@ next catalog file publishes any number of tables together, and a job that fails
 
 import json
 import posixpath
+import zlib
 from collections.abc import Collection, Mapping
 from dataclasses import asdict, dataclass, replace
 from threading import RLock
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from almoner.sources.files import Files
 from almoner.sources.tables import Columns, ddl, empty_table, with_declared_columns
@@ -145,10 +147,10 @@ class TableStore:
         if current.paths:
             self.publish(replace(current, paths=(self.write(table, self.scan(current).hint("rebalance")),)))
 
-    def split(self, snapshot: Snapshot, file_names: Collection[str]) -> tuple[Snapshot, Snapshot]:
-        """Divide a snapshot into the named data files and all the rest."""
+    def split(self, snapshot: Snapshot, file_ids: Collection[int]) -> tuple[Snapshot, Snapshot]:
+        """Divide a snapshot into the data files with these values of ``file_id``, and all the rest."""
         files = {"/".join(uri.split("/")[-3:]) for uri in self.scan(snapshot).inputFiles()}
-        named = {file for file in files if posixpath.basename(file) in file_names}
+        named = {file for file in files if zlib.crc32(posixpath.basename(file).encode()) in file_ids}
         divided = {_written_folder(file) for file in named}
         rest = [path for path in snapshot.paths if _written_folder(path) not in divided]
         rest += sorted(file for file in files - named if _written_folder(file) in divided)
@@ -174,5 +176,10 @@ class TableStore:
         self._version = version
 
 
+def file_id() -> Column:
+    """A number for the file that a stored row lies in, cheaper to shuffle than its name. Two files may share one."""
+    return F.crc32(F.col("_metadata.file_name").cast("binary"))
+
+
 def _written_folder(path: str) -> str:
     return "/".join(path.split("/")[:2])

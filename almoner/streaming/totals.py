@@ -70,7 +70,7 @@ def start_fiscal_totals(
     store.create({FISCAL_TOTALS: _FISCAL_TOTAL_COLUMNS, _COUNTED_GIFTS.name: _COUNTED_GIFTS.columns})
 
     def next_state(batch: DataFrame) -> list[Snapshot]:
-        merge = upsert(store, _COUNTED_GIFTS, _newest(batch.where(is_gift_row()), _COUNTED_GIFTS))
+        merge = upsert(store, _COUNTED_GIFTS, _newest(batch.where(is_gift_row()), _COUNTED_GIFTS), batch)
         entries = with_calendar(_signed(merge), "donation_date", days).withColumn("amount", DONATIONS.typed("amount"))
         amount, clean = F.col("amount"), F.col("amount") <= OUTLIER_CAP
         changes = entries.where(F.isnotnull("fiscal_year")).select(
@@ -107,7 +107,8 @@ def start_weekly_hours(
 
     def next_state(batch: DataFrame) -> list[Snapshot]:
         dated = with_calendar(batch, "week_ending_date", days).where(F.isnotnull("full_date"))
-        merge = upsert(store, _COUNTED_TIMESHEETS, _newest(dated, _COUNTED_TIMESHEETS).join(departments, "employee_id"))
+        timesheets = _newest(dated, _COUNTED_TIMESHEETS).join(departments, "employee_id")
+        merge = upsert(store, _COUNTED_TIMESHEETS, timesheets, batch)
         hours = F.col("hours_logged")
         entries = _signed(merge).withColumn("hours_logged", STAFF_HOURS.typed("hours_logged"))
         changes = entries.select(

@@ -17,7 +17,8 @@ def fill_calendar(warehouse: Warehouse, days: DataFrame) -> Merge:
 
 def merge_donors(warehouse: Warehouse, staged: DataFrame) -> Merge:
     """Upsert each donor's newest row."""
-    return upsert(warehouse.store, DIM_DONOR, _with_load_times(conform.current_donors(staged), staged, "donor_id"))
+    donors = _with_load_times(conform.current_donors(staged), staged, "donor_id")
+    return upsert(warehouse.store, DIM_DONOR, donors, staged)
 
 
 def merge_departments(warehouse: Warehouse, staged: DataFrame) -> Merge:
@@ -30,7 +31,7 @@ def merge_employees(warehouse: Warehouse, staged: DataFrame) -> Merge:
     """Upsert each employee's newest row. Departments must have been merged first."""
     employees = _with_load_times(conform.current_employees(staged), staged, "employee_id")
     profile = staged.select(conform.name_or_unknown("department").alias("department_name"))
-    return upsert(warehouse.store, DIM_EMPLOYEE, warehouse.with_key(employees, DIM_DEPARTMENT, profile))
+    return upsert(warehouse.store, DIM_EMPLOYEE, warehouse.with_key(employees, DIM_DEPARTMENT, profile), staged)
 
 
 def merge_programs(warehouse: Warehouse, staged: DataFrame) -> Merge:
@@ -51,7 +52,7 @@ def relabel_programs(warehouse: Warehouse, courses: DataFrame) -> Merge:
 def merge_students(warehouse: Warehouse, staged: DataFrame) -> Merge:
     """Upsert the traits of each student's newest row."""
     students = _with_load_times(conform.current_students(staged), staged, "student_id")
-    return upsert(warehouse.store, DIM_STUDENT, students)
+    return upsert(warehouse.store, DIM_STUDENT, students, staged)
 
 
 def _with_load_times(current: DataFrame, staged: DataFrame, key: str) -> DataFrame:

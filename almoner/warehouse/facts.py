@@ -34,19 +34,19 @@ def merge_student_terms(warehouse: Warehouse, staged: DataFrame) -> Merge:
     """Upsert two term rows for each student's newest row, even when a term is all null."""
     results = _with_student_keys(warehouse, conform.current_term_results(staged, "load_batch_id"), staged)
     terms = conform.term_rows(results, "student_key", "program_key", "load_batch_id", LOADED_AT)
-    return merge_fact(warehouse, FACT_STUDENT_TERM, _stamped(terms))
+    return merge_fact(warehouse, FACT_STUDENT_TERM, _stamped(terms), staged)
 
 
 def merge_student_outcomes(warehouse: Warehouse, staged: DataFrame) -> Merge:
     """Upsert each student's newest valid outcome. A later row with another target leaves it standing."""
     outcomes = _with_student_keys(warehouse, conform.current_outcomes(staged, "load_batch_id"), staged)
-    return merge_fact(warehouse, FACT_STUDENT_OUTCOME, _stamped(outcomes))
+    return merge_fact(warehouse, FACT_STUDENT_OUTCOME, _stamped(outcomes), staged)
 
 
 def merge_gifts(warehouse: Warehouse, staged: DataFrame) -> Merge:
     """Upsert each gift's newest usable row. Unmatched donors and dates go to the Unknown members; outliers stay."""
     gifts = warehouse.with_key(dated_gifts(warehouse, staged), DIM_DONOR, profile=staged)
-    return merge_fact(warehouse, FACT_DONATION, gifts)
+    return merge_fact(warehouse, FACT_DONATION, gifts, staged)
 
 
 def dated_gifts(warehouse: Warehouse, staged: DataFrame) -> DataFrame:
@@ -61,7 +61,7 @@ def merge_staff_hours(warehouse: Warehouse, staged: DataFrame) -> Merge:
     keyed = _keyed_timesheet_rows(warehouse, staged)
     newest = newest_rows(keyed, FACT_STAFF_HOURS.grain, ["hours_logged", "program_area", "load_batch_id"])
     timesheets = newest.withColumn("hours_logged", STAFF_HOURS.typed("hours_logged"))
-    return merge_fact(warehouse, FACT_STAFF_HOURS, _stamped(timesheets))
+    return merge_fact(warehouse, FACT_STAFF_HOURS, _stamped(timesheets), staged)
 
 
 def timesheet_keys(warehouse: Warehouse, staged: DataFrame) -> DataFrame:
@@ -70,7 +70,7 @@ def timesheet_keys(warehouse: Warehouse, staged: DataFrame) -> DataFrame:
     return _keyed_timesheet_rows(warehouse, staged).select(LOADED_AT, employee.alias("employee_id"), "date_key")
 
 
-def merge_fact(warehouse: Warehouse, fact: Table, rows: DataFrame) -> Merge:
+def merge_fact(warehouse: Warehouse, fact: Table, rows: DataFrame, staged: DataFrame | None = None) -> Merge:
     """Upsert rows into a fact, or raise ``ConstraintError`` if they break its grain, required values or keys."""
     foreign_keys = [column for column in fact.columns if column in DIMENSION_OF]
     required = [column for column in fact.columns if column in (*fact.grain, *foreign_keys, *_REQUIRED)]
@@ -80,7 +80,7 @@ def merge_fact(warehouse: Warehouse, fact: Table, rows: DataFrame) -> Merge:
         *(one_of(column, values) for column, values in _DOMAINS.items() if column in fact.columns),
         *(ForeignKey(f"{column}_fk", column, warehouse.read(DIMENSION_OF[column])) for column in foreign_keys),
     ]
-    return upsert(warehouse.store, fact, rows, rules)
+    return upsert(warehouse.store, fact, rows, staged, rules)
 
 
 def _keyed_timesheet_rows(warehouse: Warehouse, staged: DataFrame) -> DataFrame:

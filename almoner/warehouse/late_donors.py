@@ -19,7 +19,7 @@ def merge_gifts_as_loaded(warehouse: Warehouse, staged: DataFrame) -> Merge:
     """
     gifts = lookup(dated_gifts(warehouse, staged), _arrivals(warehouse), "donor_id", profile=staged)
     known_then = F.when(F.col("donor_loaded_at") <= F.col(UPDATED), F.col("donor_key")).otherwise(UNKNOWN_KEY)
-    return merge_fact(warehouse, FACT_DONATION, gifts.withColumn("donor_key", known_then))
+    return merge_fact(warehouse, FACT_DONATION, gifts.withColumn("donor_key", known_then), staged)
 
 
 def rekey_gifts(warehouse: Warehouse, run: Run) -> DataFrame:

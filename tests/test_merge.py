@@ -16,7 +16,11 @@ SOURCE = {"id": "string", "value": "string", CREATED: "timestamp", UPDATED: "tim
 THINGS = Table("things", {"key": "bigint", **SOURCE}, ("id",), "key", Numbering.ORDERED, tie_break=("value",))
 
 
-def merged(store, rows, table=THINGS, merge=upsert) -> Merge:
+def upsert_batch(store, table, rows) -> Merge:
+    return upsert(store, table, rows, staged=rows.withColumnRenamed(UPDATED, "loaded_at_utc"))
+
+
+def merged(store, rows, table=THINGS, merge=upsert_batch) -> Merge:
     """Merge and publish rows of id, value and day of loading."""
     store.create({table.name: table.columns})
     stamped = [(name, value, utc(2025, 1, day), utc(2025, 1, day)) for name, value, day in rows]
@@ -63,8 +67,9 @@ def test_only_files_that_hold_a_changed_row_are_rewritten(store, like_a_cluster)
 def test_a_small_batch_is_merged_into_a_large_table(store, configure):
     merged(store, [(f"id{number}", str(number), 1) for number in range(20_000)])
     configure({"spark.sql.autoBroadcastJoinThreshold": "20000"})
-    merge = merged(store, [("id5", "changed", 2), ("id6", "6", 1), ("other", "new", 2)])
-    assert tuples(merge.written, "id") == [("id5",), ("other",)]
+    ties = [("id6", "6", 1), ("id7", "0", 1), ("id8", "9", 1)]
+    merge = merged(store, [("id5", "changed", 2), *ties, ("other", "new", 2)])
+    assert tuples(merge.written, "id") == [("id5",), ("id7",), ("other",)]
     assert store.read("things").count() == 20_001
 
 
