@@ -15,15 +15,27 @@ _PIECES_PER_PARTITION = 8
 _SAMPLE_SHARE = 0.01
 _MIN_SAMPLED_ROWS = 10
 
+# Multiples of the broadcast threshold, which Spark holds against compressed files: the most input that is worth a
+# closer look, and what the threshold amounts to for rows in memory.
+_WORTH_MEASURING, _UNCOMPRESSED = 10, 5
+
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether all the input that ``rows`` are made from is within ``spark.sql.autoBroadcastJoinThreshold``.
 
     Spark's own estimate shrinks with the share of columns read, and can be far too low for the id of a wide table.
     """
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(int(str(inputs.apply(index).stats().sizeInBytes())) for index in range(inputs.size())) <= limit
+    return _input_bytes(rows) <= _threshold(rows)
+
+
+def measures_small(rows: DataFrame) -> bool:
+    """Whether ``rows`` are small enough to broadcast although their input is not. This may take a small job."""
+    threshold = _threshold(rows)
+    if _input_bytes(rows) > _WORTH_MEASURING * threshold:
+        return False
+    texts = [F.coalesce(F.octet_length(name), F.lit(0)) for name, kind in rows.dtypes if kind == "string"]
+    row_bytes = sum(texts, F.lit(8 * (len(rows.columns) + 1)))
+    return (rows.agg(F.sum(row_bytes)).first()[0] or 0) <= _UNCOMPRESSED * threshold
 
 
 def hot_keys(rows: DataFrame, key: str) -> dict[object, int]:
@@ -50,7 +62,7 @@ def lookup(
     the same when a task runs again. Hot keys are looked for in ``profile``, which may be a cheaper table with much the
     same keys as ``rows``.
     """
-    if fits_broadcast(members):
+    if fits_broadcast(members) or measures_small(members):
         return rows.join(F.broadcast(members), key, how)
     hot = hot_keys(rows if profile is None else profile, key)
     if not hot:
@@ -71,3 +83,12 @@ def unmatched(totals: DataFrame, members: DataFrame, key: str) -> DataFrame:
     """
     known = members.select(key, F.lit(True).alias("_known"))
     return totals.join(known, key, "left").where(F.isnull("_known")).drop("_known")
+
+
+def _threshold(rows: DataFrame) -> int:
+    return rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
+def _input_bytes(rows: DataFrame) -> int:
+    inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(str(inputs.apply(index).stats().sizeInBytes())) for index in range(inputs.size()))

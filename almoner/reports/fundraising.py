@@ -46,7 +46,8 @@ def donations_by_fiscal_year_clean(star: Star) -> DataFrame:
 def donation_exclusions(star: Star) -> DataFrame:
     """The gifts that the clean reports leave out, including those of unknown donors and undated ones."""
     outliers = star.gifts("campaign").where(F.col("amount") > OUTLIER_CAP)
-    return lookup(outliers, star.donors(), "donor_key", star.gift_donor_keys()).select(
+    donors = star.donors().select("donor_key", "donor_id", "donor_name")
+    return lookup(outliers, donors, "donor_key", star.gift_donor_keys()).select(
         "donation_id",
         F.when(F.isnull("donor_id"), UNKNOWN_DONOR_NAME).otherwise(F.col("donor_name")).alias("donor_name"),
         F.coalesce("full_date", F.lit(UNKNOWN_DATE)).alias("donation_date"),

@@ -7,11 +7,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from almoner.operators.constraints import ConstraintError, ForeignKey, Unique, max_length, not_null, offenders, require
-from almoner.operators.lookup import hot_keys, lookup, unmatched
+from almoner.operators.lookup import fits_broadcast, hot_keys, lookup, measures_small, unmatched
 from almoner.operators.newest import latest_batch, newest_rows
 from almoner.operators.numbering import PART, number_rows, rank_within
 from almoner.operators.reshape import pivot_periods, unpivot_periods
 from almoner.operators.streaks import streaks
+from almoner.sources.scratch import materialize
 from almoner.sources.tables import literal_table
 from tests.compare import tuples
 from tests.made_up import utc
@@ -52,6 +53,13 @@ def test_lookup_spreads_hot_and_null_keys_and_loses_no_row(spark, configure, ske
     assert tuples(found.agg(F.count("*"), F.count_distinct("id"), F.count_if(right))) == [(ROWS, ROWS, ROWS)]
 
 
+def test_a_narrow_part_of_a_table_may_be_broadcast_once_it_is_measured(spark, configure):
+    table = materialize(spark.range(0, 2_000, 1, 1).selectExpr("id AS key", "sha2(string(id), 512) AS text"))
+    configure({"spark.sql.autoBroadcastJoinThreshold": "50000"})
+    assert not fits_broadcast(table.select("key"))
+    assert (measures_small(table.select("key")), measures_small(table)) == (True, False)
+
+
 def test_unmatched_keys_are_found_after_counting_not_before(spark, skewed):
     members = spark.range(7, ROWS).selectExpr("id AS key").distinct()
     orphans = unmatched(skewed.groupBy("key").count(), members, "key")
