@@ -10,7 +10,7 @@ from almoner.session import session_builder
 from almoner.sources.store import TableStore
 from almoner.staging.tables import Staging
 from almoner.warehouse.tables import Warehouse
-from tests.made_up import awkward_tables, write_tables
+from tests.made_up import awkward_tables, with_hot_keys, write_tables
 from tests.settings import LIKE_A_CLUSTER, configured
 
 pytest.register_assert_rewrite("tests.compare")
@@ -60,6 +60,11 @@ def awkward_dir(tmp_path_factory) -> str:
     return awkward_tables(tmp_path_factory.mktemp("awkward"))
 
 
+@pytest.fixture(scope="session")
+def hot_dir(tmp_path_factory, small_dir) -> str:
+    return with_hot_keys(Path(small_dir), tmp_path_factory.mktemp("hot"))
+
+
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"))

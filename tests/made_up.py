@@ -57,6 +57,20 @@ def write_tables(folder: Path, **rows: list[dict]) -> str:
     return str(folder)
 
 
+def with_hot_keys(source: Path, folder: Path, extra_rows: int = 6_000) -> str:
+    """Copy the tables in ``source``, adding to the large ones many rows that all carry the ids of the first."""
+    hot_columns = {
+        "donation_raw": ["donation_id", "donor_id"],
+        "staff_hours_raw": ["employee_id"],
+        "risk_score_raw": ["student_id"],
+    }
+    tables = {name: pyarrow.parquet.read_table(source / f"{name}.parquet").to_pylist() for name in _TABLES}
+    for name, columns in hot_columns.items():
+        ids = {column: tables[name][0][column] for column in columns}
+        tables[name] += [row | ids for row in random.Random(0).choices(tables[name], k=extra_rows)]
+    return write_tables(folder, **tables)
+
+
 def write_delivery(folder: Path, changed_files: dict[str, str | None] | None = None) -> str:
     """Write a sound delivery to ``folder``, but for the files that are given another text, or none."""
     students = "".join(f"2,6,{number % 7},{'Dropout' if number % 7 < 3 else 'Graduate'}\n" for number in range(24))

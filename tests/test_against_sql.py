@@ -155,12 +155,39 @@ def on_awkward(request, spark, awkward_dir):
         return run_selected(request, spark, awkward_dir)
 
 
+@pytest.fixture(scope="class")
+def on_hot(request, spark, hot_dir):
+    with configured(spark, LIKE_A_CLUSTER):
+        return run_selected(request, spark, hot_dir)
+
+
 class TestSampleTables:
     @each(REPORTS)
     def test_report(self, on_samples, small_dir, query):
         assert_matches_sql(on_samples[query].result(), small_dir, REPORTS[query])
 
 
+class TestHotKeys:
+    """One gift, donor, employee and student each hold most of their tables, which some queries treat apart."""
+
+    @each(
+        [
+            reports.donation_exclusions,
+            reports.staff_hours_by_department,
+            reports.timesheet_gaps,
+            quality.duplicate_gift_report,
+            quality.quarantine_gift_rows,
+            quality.merge_change_counts,
+            quality.restated_fiscal_totals,
+            ops.gift_lineage,
+            risk.student_risk_latest,
+            risk.classification_metrics,
+        ]
+    )
+    def test_report(self, on_hot, hot_dir, query):
+        assert_matches_sql(on_hot[query].result(), hot_dir, REPORTS[query])
+
+
 class TestEmptyTables:
     @each(REPORTS)
     def test_report(self, on_empty, empty_dir, query):

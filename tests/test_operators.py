@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from almoner.operators.constraints import ConstraintError, ForeignKey, Unique, max_length, not_null, offenders, require
-from almoner.operators.lookup import fits_broadcast, hot_keys, lookup, measures_small, unmatched
+from almoner.operators.lookup import clustered_unless_hot, fits_broadcast, hot_keys, lookup, measures_small, unmatched
 from almoner.operators.newest import latest_batch, newest_rows
 from almoner.operators.numbering import PART, number_rows, rank_within
 from almoner.operators.reshape import pivot_periods, unpivot_periods
@@ -53,6 +53,13 @@ def test_lookup_spreads_hot_and_null_keys_and_loses_no_row(spark, configure, ske
     assert tuples(found.agg(F.count("*"), F.count_distinct("id"), F.count_if(right))) == [(ROWS, ROWS, ROWS)]
 
 
+@pytest.mark.parametrize(("key", "shuffles"), [("id", True), ("key", False)])
+def test_rows_are_only_gathered_by_a_key_that_is_never_hot(skewed, key, shuffles):
+    clustered = clustered_unless_hot(skewed, key)
+    assert ("Exchange" in clustered._jdf.queryExecution().executedPlan().toString()) == shuffles
+    assert clustered.count() == skewed.dropna(subset=key).count()
+
+
 def test_a_narrow_part_of_a_table_may_be_broadcast_once_it_is_measured(spark, configure):
     table = materialize(spark.range(0, 2_000, 1, 1).selectExpr("id AS key", "sha2(string(id), 512) AS text"))
     configure({"spark.sql.autoBroadcastJoinThreshold": "50000"})
