@@ -64,7 +64,7 @@ class Table:
 
 @dataclass(frozen=True)
 class Merge:
-    """An unpublished merge: the table's next state, the rows it ``written`` and the old rows that they ``replaced``."""
+    """An unpublished merge: the table's next state, the ``written`` rows and the old rows that they ``replaced``."""
 
     snapshot: Snapshot
     inserted: int

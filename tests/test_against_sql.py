@@ -168,7 +168,7 @@ class TestSampleTables:
 
 
 class TestHotKeys:
-    """One gift, donor, employee and student each hold most of their tables, which some queries treat apart."""
+    """One gift, donor, employee and student each hold most of a table, so that the hot-key plans run."""
 
     @each(
         [
