@@ -5,7 +5,8 @@ A conversation is ``<s>`` and then its turns::
     [SYS]system text[/SYS][INST]user text[/INST]assistant text</s>[ROLE]tool[/ROLE]text of any other role[/TURN]
 
 Inside texts and role names, a backslash goes after the opening bracket of every control string: ``[INST]`` becomes
-``[\\INST]``, and that in turn gets a second backslash. All other text is unchanged, and the escape can be undone exactly.
+``[\\INST]``, and that in turn gets a second backslash. All other text is unchanged, and the escape can be undone
+exactly.
 """
 
 import re
@@ -49,10 +50,12 @@ def read_turns(formatted: Column) -> Column:
 
     def turn(match: Column) -> Column:
         marked = (F.when(match["closer"] == closer, role) for role, (_, closer) in MARKERS.items())
-        return F.struct(F.coalesce(*marked, unescape(match["name"])).alias("role"), unescape(match["text"]).alias("text"))
+        role = F.coalesce(*marked, unescape(match["name"]))
+        return F.struct(role.alias("role"), unescape(match["text"]).alias("text"))
 
     groups = enumerate(("name", "text", "closer"), 1)
-    matches = F.arrays_zip(*(F.regexp_extract_all(formatted, F.lit(_TURN), group).alias(name) for group, name in groups))
+    parts = (F.regexp_extract_all(formatted, F.lit(_TURN), group).alias(name) for group, name in groups)
+    matches = F.arrays_zip(*parts)
     return F.transform(matches, turn)
 
 
@@ -68,4 +71,5 @@ def read_loss_text(formatted: Column, spans: Column) -> Column:
         return unescape(F.substring(around, span["start"] % _CHUNK_CHARS + 1, span["length"]))
 
     chunked = F.array(F.regexp_extract_all(formatted, F.lit(rf"(?s).{{1,{_CHUNK_CHARS}}}+"), 0))
-    return F.array_join(F.transform(chunked, lambda chunks: F.transform(spans, lambda span: under(chunks, span)))[0], "")
+    texts = F.transform(chunked, lambda chunks: F.transform(spans, lambda span: under(chunks, span)))[0]
+    return F.array_join(texts, "")

@@ -96,7 +96,7 @@ class CrossParser:
 
 
 def _suffix_automaton(symbols: Sequence[int], width: int) -> np.ndarray:
-    """The transitions of the automaton of all substrings, by state and symbol. State 0 is the start, so 0 means none."""
+    """The transitions, by state and symbol, of the automaton of all substrings. None leads to 0, the start state."""
     edges: list[dict[int, int]] = [{}]
     links, depths, last = [-1], [0], 0
     for symbol in symbols:

@@ -35,10 +35,10 @@ def embedding_duplicates(vectors: DataFrame, threshold: float = 0.9, *, block_va
     the smallest id that links lead to, and the row that has it is kept. A task holds two blocks of about
     ``block_values`` numbers at most.
 
-    A vector that is null, empty, zero or has a null or non-finite component links with nothing, and vectors of different
-    lengths don't link. Equal vectors link with each other but are compared only once. Rows that repeat an id each count
-    as a vector and share a component. A row with a null id has no links and no component, and is not kept. Other
-    columns are ignored, and no rows give no rows.
+    A vector that is null, empty, zero or has a null or non-finite component links with nothing, and vectors of
+    different lengths don't link. Equal vectors link with each other but are compared only once. Rows that repeat an id
+    each count as a vector and share a component. A row with a null id has no links and no component, and is not kept.
+    Other columns are ignored, and no rows give no rows.
     """
     if not 0 < threshold <= 1:
         raise ValueError("threshold must be above 0 and at most 1")
@@ -112,9 +112,11 @@ def _block_pairs(distinct: DataFrame, axis: np.ndarray, blocks: int, threshold:
         return pa.array(np.searchsorted(borders, places), pa.int32())
 
     within_reach = F.sequence(block_of(F.col("place") - distance), block_of(F.col("place") + distance))
-    paired = placed.withColumns({"own": block_of("place"), "other": within_reach}).withColumn("other", F.explode("other"))
+    blocked = placed.withColumns({"own": block_of("place"), "within_reach": within_reach})
+    paired = blocked.withColumn("other", F.explode("within_reach"))
     cell = F.expr("int(greatest(own, other) * (greatest(own, other) + 1L) div 2 + least(own, other))")
-    return paired.select(*distinct.columns, cell.alias("cell"), F.expr("own > other AS upper"), F.expr("own = other AS alone"))
+    sides = F.expr("own > other AS upper"), F.expr("own = other AS alone")
+    return paired.select(*distinct.columns, cell.alias("cell"), *sides)
 
 
 @dataclass(frozen=True)

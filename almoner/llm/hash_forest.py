@@ -27,7 +27,8 @@ class HashForest:
         strings = np.zeros((len(matrix), self._trees, 8), np.uint8)
         for start in range(0, len(matrix), _HASHED_AT_ONCE):
             sides = matrix[start : start + _HASHED_AT_ONCE].astype(np.float32) @ self._planes > 0
-            strings[start : start + len(sides), :, : HASH_BITS // 8] = np.packbits(sides).reshape(len(sides), self._trees, -1)
+            packed = np.packbits(sides).reshape(len(sides), self._trees, -1)
+            strings[start : start + len(sides), :, : HASH_BITS // 8] = packed
         return strings.view("<i8")[:, :, 0] | (np.arange(self._trees) << HASH_BITS)
 
     def search(

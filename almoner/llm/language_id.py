@@ -23,7 +23,7 @@ _CHANCE_PHRASE_LENGTH = 2
 
 @dataclass(frozen=True)
 class LanguageSamples:
-    """A fitted model: ``(language, sample text)`` in the order of the languages. Executors build the automata from it."""
+    """A fitted model: ``(language, sample text)``, sorted by language. Executors build the automata from it."""
 
     samples: tuple[tuple[str, str], ...]
 
@@ -31,8 +31,8 @@ class LanguageSamples:
     def fit(cls, labelled: DataFrame, *, sample_rows: int = 128, excerpt_chars: int = 512) -> "LanguageSamples":
         """Learn from the ``text`` and ``lang`` of at most ``sample_rows`` distinct texts per language.
 
-        Each gives the ``excerpt_chars`` characters in its middle, away from headers and footers. The texts are chosen by
-        their hash, so order, ids, copies and partitioning don't matter. Rows with a null label, or no letter in the
+        Each gives the ``excerpt_chars`` characters in its middle, away from headers and footers. The texts are chosen
+        by their hash, so order, ids, copies and partitioning don't matter. Rows with a null label, or no letter in the
         excerpt, teach nothing.
         """
         start = F.greatest(F.expr(f"(length(text) - {excerpt_chars}) div 2"), F.lit(0)).cast("int") + 1

@@ -31,15 +31,15 @@ class Mix:
     """The result of ``mix_sources``.
 
     ``sizes`` has every input row: ``doc_id, source, size, source_size, target``. ``spans`` is the mix itself: words
-    ``start`` to ``start + length`` of document ``doc_id``, in its ``epoch``-th use, lie at ``offset`` in block ``slot``.
-    Slots count from 0 without gaps. Both tables carry ``row``, which tells apart input rows that share an id.
+    ``start`` to ``start + length`` of document ``doc_id``, in its ``epoch``-th use, lie at ``offset`` in block
+    ``slot``. Slots count from 0 without gaps. Both tables carry ``row``, which tells apart input rows that share an id.
     """
 
     sizes: DataFrame
     spans: DataFrame
 
     def taken(self) -> DataFrame:
-        """Per input row: ``doc_id, size, source_size, target, taken, source, first_slot``. Repeats count in ``taken``."""
+        """Per input row: ``doc_id, size, source_size, target, taken`` (repeats counted), ``source, first_slot``."""
         used = self.spans.groupBy("row").agg(F.sum("length").alias("taken"), F.min("slot").alias("first_slot"))
         joined = self.sizes.join(used, "row", "left").fillna({"taken": 0})
         return joined.select("doc_id", "size", "source_size", "target", "taken", "source", "first_slot")
@@ -174,7 +174,7 @@ def _block_spans(sizes: DataFrame, block_size: int, seed: int) -> DataFrame:
     """Shuffle each source anew for every epoch, stop at its quota, and cut the documents at the blocks' borders."""
     epochs = F.explode(F.expr("sequence(0, int((quota - 1) div source_size))"))
     uses = with_running_total(
-        sizes.where("size > 0 AND quota > 0").drop("planned_source", "target", "low", "high").withColumn("epoch", epochs),
+        sizes.where("size > 0 AND quota > 0").select("*", epochs.alias("epoch")).drop("planned_source", "low", "high"),
         groups=["source_number", "epoch"],
         shuffle_key=F.xxhash64(F.lit(seed), "epoch", "identity"),
         ties=["identity", "row"],

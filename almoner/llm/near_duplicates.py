@@ -6,7 +6,7 @@ candidate pair would give, but the pairs are never listed, and no bucket is capp
 1. Documents with equal shingle sets are reduced to one.
 2. Each candidate is verified against one earlier document, the one that leads most of its buckets. That is linear, and
    joins most groups of near copies, however large.
-3. A bucket whose members now lie in one group is settled. From the others, documents leave if too many of their shingles
+3. A bucket whose members now lie in one group is settled. Documents leave the others if too many of their shingles
    occur in no other such document, as when they merely quote a common passage.
 4. What remains is cut into blocks of bounded size, and tasks compare blocks across groups, returning only the links
    that join two groups.
@@ -44,7 +44,8 @@ class Similarity:
     seed: int = 0
 
     def __post_init__(self):
-        if not 0 < self.threshold <= 1 or min(self.words_per_shingle, self.bands, self.band_rows, self.block_shingles) < 1:
+        sizes = self.words_per_shingle, self.bands, self.band_rows, self.block_shingles
+        if not 0 < self.threshold <= 1 or min(sizes) < 1:
             raise ValueError("threshold must be above 0 and at most 1, and the sizes must be positive")
 
     def reached(self, common, union):
@@ -73,7 +74,7 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
         sets = steps.save(_shingle_sets(texts.join(members.select("doc_id").distinct(), "doc_id"), similarity))
 
         groups = connected_components(copies.union(_links_to_leaders(members, sets, similarity)), steps)
-        grouped = relabelled(members.select("bucket", "doc_id", "n_shingles", F.expr("doc_id AS group")), "group", groups)
+        grouped = relabelled(members.selectExpr("bucket", "doc_id", "n_shingles", "doc_id AS group"), "group", groups)
         merges = connected_components(_links_between_groups(grouped, sets, similarity, steps), steps)
 
         everyone = sketches.select("doc_id", "n_shingles", F.col("doc_id").alias("component_id"))
@@ -175,15 +176,16 @@ def _able_to_link(sets: DataFrame, similarity: Similarity) -> DataFrame:
 def _block_pairs(members: DataFrame, block_shingles: int, steps: Steps) -> DataFrame:
     """Each member once for every pair of blocks, ``low`` and ``high``, of its bucket that it takes part in.
 
-    A bucket's largest group fills the last blocks, which never meet each other. So a huge group of near copies with a few
-    outsiders costs in proportion to its size. A bucket that fits one block is not divided.
+    A bucket's largest group fills the last blocks, which never meet each other. So a huge group of near copies with a
+    few outsiders costs in proportion to its size. A bucket that fits one block is not divided.
     """
 
     def blocks(shingles: Column) -> Column:
         return F.ceil(shingles / block_shingles).cast("int")
 
     weights = members.groupBy("bucket", "group").agg(F.sum("n_shingles").alias("weight"))
-    totals = weights.groupBy("bucket").agg(F.sum("weight").alias("total"), F.max(F.struct("weight", "group")).alias("main"))
+    heaviest = F.max(F.struct("weight", "group")).alias("main")
+    totals = weights.groupBy("bucket").agg(F.sum("weight").alias("total"), heaviest)
     divided = F.col("total") > block_shingles
     layout = totals.where("main.weight < total").select(
         "bucket",

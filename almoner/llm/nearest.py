@@ -74,7 +74,8 @@ def _search_shard(cell: pa.Table, k: int, recall: float, trees: int, seed: int)
     query_ids = queries["vec_id"].to_numpy()
     own_rows = map(slice, ids.searchsorted(query_ids), ids.searchsorted(query_ids, "right"))
     searches = zip(matrix, norms, forest.hash_strings(matrix), own_rows, strict=True)
-    rows, scores, _ = zip(*(forest.search(query, norm, strings, k, recall, own) for query, norm, strings, own in searches))
+    results = [forest.search(query, norm, strings, k, recall, own) for query, norm, strings, own in searches]
+    rows, scores, _ = zip(*results)
     asking = np.repeat(np.arange(queries.num_rows), [len(found) for found in rows])
     columns = [query_ids[asking], queries["query"].take(asking), ids[np.concatenate(rows)], np.concatenate(scores)]
     return pa.table(columns, schema=_FOUND)

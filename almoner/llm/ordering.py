@@ -36,7 +36,7 @@ def with_running_total(
     starts = save(totals.select(*groups, "_range", start.alias("_start")))
     # Without groups there are at most 2 ** _MAX_RANGE_BITS starts. With groups, Spark goes by the table's size.
     joined = placed.join(starts if groups else F.broadcast(starts), [*groups, "_range"])
-    return joined.withColumn("before", F.col("_start") + F.col("_within")).drop("_range", "_amount", "_within", "_start")
+    return joined.select(*rows.columns, (F.col("_start") + F.col("_within")).alias("before"))
 
 
 def _sum_of_earlier(window) -> Column:

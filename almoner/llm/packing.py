@@ -1,7 +1,7 @@
 """Packing documents into training sequences with little padding, cutting only those that are too long for one.
 
-``cut_pieces`` tokenizes, ``pack_pieces`` gives every piece its place, and ``assemble_sequences`` joins the ids. The whole
-corpus is packed as one problem, yet only the histogram of lengths leaves the executors.
+``cut_pieces`` tokenizes, ``pack_pieces`` gives every piece its place, and ``assemble_sequences`` joins the ids. The
+whole corpus is packed as one problem, yet only the histogram of lengths leaves the executors.
 """
 
 from collections import Counter
@@ -20,11 +20,11 @@ _RUN_COLUMNS = dict.fromkeys(("length", "first_rank", "end_rank", "first_sequenc
 
 
 def cut_pieces(docs: DataFrame, encoder: DocumentEncoder, capacity: int = 1024) -> DataFrame:
-    """``(doc_id, piece, start, length, ids)``: the token ids of ``docs`` (``doc_id, text``), in pieces that fit a sequence.
+    """``(doc_id, piece, start, length, ids)``: the token ids of ``docs`` (``doc_id, text``), cut to fit a sequence.
 
-    A document longer than ``capacity`` is cut so that all pieces but the first are full. ``start`` counts its ids before
-    the piece. A null or empty text is one piece that holds the end id. Repeated rows and null ids give pieces like any
-    others. Other columns are ignored, and no rows give no pieces.
+    A document longer than ``capacity`` is cut so that all pieces but the first are full. ``start`` counts its ids
+    before the piece. A null or empty text is one piece that holds the end id. Repeated rows and null ids give pieces
+    like any others. Other columns are ignored, and no rows give no pieces.
     """
     encoded = docs.select("doc_id", encoder.ids("text").alias("ids"))
     sized = encoded.withColumn("tokens", F.expr(f"length(ids) div {encoder.id_bytes}"))
@@ -69,7 +69,7 @@ def pack_pieces(pieces: DataFrame, capacity: int = 1024, *, seed: int = 0) -> Da
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """``(sequence_id, length, ids, doc_ids, offsets)``: packed pieces joined up, with the borders that attention needs."""
+    """``(sequence_id, length, ids, doc_ids, offsets)``: packed pieces joined up, with their borders for attention."""
     pieces = F.array_sort(F.collect_list(F.struct("offset", "doc_id", "ids")))
     grouped = packed.groupBy("sequence_id").agg(F.sum("length").alias("length"), pieces.alias("pieces"))
     ids = F.aggregate("pieces.ids", F.lit(b""), lambda joined, piece: F.concat(joined, piece))

@@ -7,7 +7,10 @@ from pyspark.sql import functions as F
 _LINK_AND_META_TAGS = (
     r"(?is)<(?:!--.*?(?:-->|\z)|script\b.*?(?:</script|\z)|style\b.*?(?:</style|\z)|((?:link|meta)\s[^<>]*+)>)"
 )
-_CANONICAL = r"""(?is)^link(?=.*?\srel\s*=\s*(?:["'](?:[^"']*\s)?)?canonical(?![\w-])).*?\shref\s*=\s*(?:["']\s*)?([^"'\s]*)"""
+_CANONICAL = (
+    r"""(?is)^link(?=.*?\srel\s*=\s*(?:["'](?:[^"']*\s)?)?canonical(?![\w-])).*?"""
+    r"""\shref\s*=\s*(?:["']\s*)?([^"'\s]*)"""
+)
 _REFRESH = (
     r"""(?is)^meta(?=.*?\shttp-equiv\s*=\s*["']?refresh\b).*?"""
     r"""\scontent\s*=\s*["']?[\s\d.]*[;,]\s*(?:url\s*=\s*["']?)?([^"'\s]*)"""

@@ -1,4 +1,4 @@
-"""The corpus operators with production settings, as functions of ``(spark, data_dir)`` over a folder of Parquet tables."""
+"""The corpus operators with production settings, as functions of ``(spark, data_dir)`` over Parquet tables."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -62,7 +62,8 @@ def unigram_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's predicted language, from a model that has not seen the held-out fifth."""
     docs = read_table(spark, data_dir, "documents")
-    return with_language(docs, language_samples(docs)).select("doc_id", _held_out().alias("held_out"), "lang_pred", "score")
+    predicted = with_language(docs, language_samples(docs))
+    return predicted.select("doc_id", _held_out().alias("held_out"), "lang_pred", "score")
 
 
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,7 +108,7 @@ def packing_list(docs: DataFrame) -> DataFrame:
 
 
 def chat_round_trip(turns: DataFrame) -> DataFrame:
-    """Format a log of ``conv_id, turn, role, text``, and digest what can be read back from each formatted conversation."""
+    """Format a log of ``conv_id, turn, role, text``, and digest what can be read back from each conversation."""
     formatted = F.col("formatted")
     read_back = format_reply_trees(as_reply_chains(turns)).select(
         F.col("tree_id").alias("conv_id"),

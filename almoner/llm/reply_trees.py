@@ -30,9 +30,10 @@ def format_reply_trees(messages: DataFrame, *, branches: int | None = 1, learn_t
     """One formatted conversation for each of the best ``branches`` paths of every tree, or for all paths if ``None``.
 
     ``messages`` has ``tree_id, message_id, parent_id, role, text, score``. Paths rank by their mean score; ties go to
-    the longer path and then to the smaller leaf. The result has ``tree_id, branch`` (the rank, from 1), ``leaf_id, score,
-    n_turns, formatted`` and ``loss_spans``: the ``(start, length)`` of each assistant text, in code points from 0. With
-    ``learn_to_stop`` a span also covers the end marker. A conversation is one string, so it must stay under 2 GB.
+    the longer path and then to the smaller leaf. The result has ``tree_id, branch`` (the rank, from 1), ``leaf_id,
+    score, n_turns, formatted`` and ``loss_spans``: the ``(start, length)`` of each assistant text, in code points from
+    0. With ``learn_to_stop`` a span also covers the end marker. A conversation is one string, so it must stay under 2
+    GB.
 
     A null text or role is empty, and a null or NaN score is 0. A message whose parent is null or missing is a root.
     Messages with a null tree or id, and those in or below a cycle, lie on no path. Of rows that repeat a message, the
@@ -40,7 +41,8 @@ def format_reply_trees(messages: DataFrame, *, branches: int | None = 1, learn_t
     """
     score = F.nanvl(F.coalesce(F.col("score").cast("double"), F.lit(0.0)), F.lit(0.0)).alias("score")
     texts = (F.coalesce(F.col(name).cast("string"), F.lit("")).alias(name) for name in ("role", "text"))
-    first = messages.dropna(subset=_MESSAGE).groupBy(*_MESSAGE).agg(F.min(F.struct("parent_id", score, *texts)).alias("row"))
+    versions = messages.dropna(subset=_MESSAGE).groupBy(*_MESSAGE)
+    first = versions.agg(F.min(F.struct("parent_id", score, *texts)).alias("row"))
     with job_steps(messages.sparkSession, "reply-trees") as steps:
         unique = steps.save(first.select(*_MESSAGE, "row.*"))
         *jumps, paths = _doubled_pointers(unique, steps)
@@ -81,7 +83,7 @@ def _best_leaves(messages: DataFrame, paths: DataFrame, branches: int | None) ->
 
 
 def _walk_up(leaves: DataFrame, jumps: list[DataFrame]) -> DataFrame:
-    """Every message on the leaves' paths, with its ``position`` from 1. Longest jumps go first, so rows are few until the end."""
+    """Every message on the leaves' paths, with its ``position`` from 1. Long jumps go first, while rows are few."""
     reached = leaves.select(*_BRANCH, F.col("leaf_id").alias("message_id"), F.col("depth").alias("position"))
     for power, table in reversed(list(enumerate(jumps))):
         joined = reached.join(table.where(F.isnotnull("up")).select(*_MESSAGE, "up"), _MESSAGE, "left")

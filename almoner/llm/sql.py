@@ -1,4 +1,4 @@
-"""DuckDB statements of what the corpus queries return, written the plain, quadratic way. The tests compare with them."""
+"""What the corpus queries return, in DuckDB SQL, written the plain, quadratic way for the tests to compare with."""
 
 _COSINES = """
 directed AS (

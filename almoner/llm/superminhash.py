@@ -33,10 +33,10 @@ def shingle_set(text: bytes, words_per_shingle: int) -> np.ndarray:
 
 
 def signatures(sets: Sequence[np.ndarray], size: int, seed: int) -> np.ndarray:
-    """One row of ``size`` values per non-empty set. Two rows agree in a place with probability equal to the sets' Jaccard index.
+    """``size`` values per non-empty set. Two sets agree in a place with a probability equal to their Jaccard index.
 
-    Each element has its own permutation of the places, and offers the j-th of them its rank j plus a random fraction.
-    A place keeps the least offer. An element that wins one place is thereby less likely to win another, which lowers the
+    Each element has its own permutation of the places, and offers the j-th of them its rank j plus a random fraction. A
+    place keeps the least offer. An element that wins one place is thereby less likely to win another, which lowers the
     variance below MinHash's. Once all of a set's places are filled no later rank can win, and the set stops.
 
     The permutations are affine maps modulo a prime. They are pairwise independent, which is all that the mean and

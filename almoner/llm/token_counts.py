@@ -100,7 +100,8 @@ def with_token_counts(docs: DataFrame, model_path: str, *, text_column: str = "t
     """``docs`` with ``n_tokens``: each text's unigram token count, without begin or end tokens. Nothing is shuffled.
 
     ``model_path`` is a SentencePiece model, which gives the normalisation, the pieces and their scores. The pieces of a
-    model of another type, such as BPE, are segmented as a unigram vocabulary too; that is not how the model itself would.
+    model of another type, such as BPE, are segmented as a unigram vocabulary too; that is not how the model itself
+    would.
 
     Null and empty texts count 0, long ones are counted whole, and invalid UTF-8 reads as U+FFFD. Every row is kept,
     repeats included, with its other columns; an existing ``n_tokens`` is replaced. No rows give no rows.

@@ -3,7 +3,7 @@
 Documents are shuffled, laid end to end and cut into sequences of one length. A keyed Feistel permutation gives every
 sequence its slot in the training order, and each range of slots is one file of raw little-endian ids. A folder holds
 
-- ``shard-000000.bin`` and so on: slot ``s`` starts at byte ``s % shard_sequences * stride`` of shard ``s // shard_sequences``;
+- ``shard-000000.bin`` and so on, each with ``shard_sequences`` slots of ``stride`` bytes, but for the last;
 - ``index/``: a Parquet table with one row per sequence, with its checksum and the documents in it;
 - ``manifest.json``: the ``Layout``. It is written last, so a folder that has it is complete.
 """
@@ -75,7 +75,7 @@ def write_token_shards(
     key: int = 0,
     waves: int = 4,
 ) -> DataFrame:
-    """Write ``docs`` (``doc_id, text``) to the new or empty ``folder``, which all executors must reach, and return its index.
+    """Write ``docs`` (``doc_id, text``) to a new or empty ``folder`` that all executors reach, and return its index.
 
     The index has ``slot, sequence, shard, byte_offset, n_tokens, crc32`` and, for the documents in the sequence,
     ``doc_ids`` and the ``doc_offsets`` at which they start or go on. The same rows and ``key`` give the same bytes on
@@ -158,12 +158,14 @@ def _fragments(stream: DataFrame, layout: Layout) -> DataFrame:
     border = F.col("sequence") * length
     first = F.greatest("before", border)
     skipped, room = (first - F.col("before")).cast("int"), (border + length - first).cast("int")
-    return stream.withColumn("sequence", F.explode(reached)).select(
+    cut = stream.withColumn("sequence", F.explode(reached)).select(
         "sequence",
         "doc_id",
         (first - border).cast("int").alias("offset"),
         F.substring("ids", skipped * layout.id_bytes + 1, room * layout.id_bytes).alias("ids"),
-    ).withColumn("slot", slot_of.asNondeterministic()("sequence"))
+    )
+    # Keeps Spark from copying the call into each wave's filter.
+    return cut.withColumn("slot", slot_of.asNondeterministic()("sequence"))
 
 
 def _write_shards(fragments: DataFrame, shards: range, folder: str, layout: Layout, schema: StructType) -> DataFrame:

@@ -33,10 +33,10 @@ def rule_table(spark: SparkSession, rules: Iterable[tuple[str, str]]) -> DataFra
 def judge_pages(pages: DataFrame, rules: DataFrame, redirects: DataFrame | None = None) -> DataFrame:
     """Per row of ``pages`` (``page_id, url, html``): ``page_id, host, path, rule, verdict, alias_group, blocked_by``.
 
-    A URL's host runs from its first ``://`` to ``/``, ``?`` or ``#``, with A to Z in lower case, and its path from there
-    to ``?`` or ``#``. A row of ``rules`` (``host, path, verdict``), a table of any size, fits that host and its
-    subdomains if the path starts with its own. The longest ``rule``, host and path together, wins; of equally long ones,
-    an allow. A page that no rule fits is allowed unless a rule, ``blocked_by``, blocks one of its aliases.
+    A URL's host runs from its first ``://`` to ``/``, ``?`` or ``#``, with A to Z in lower case, and its path from
+    there to ``?`` or ``#``. A row of ``rules`` (``host, path, verdict``), a table of any size, fits that host and its
+    subdomains if the path starts with its own. The longest ``rule``, host and path together, wins; of equally long
+    ones, an allow. A page that no rule fits is allowed unless a rule, ``blocked_by``, blocks one of its aliases.
 
     Aliases come from the canonical links and refresh tags in ``html``, and from ``redirects`` (``url, target``). They
     may pass through addresses that are no pages. URLs that differ only in scheme, fragment or tracking parameters are
@@ -51,7 +51,7 @@ def judge_pages(pages: DataFrame, rules: DataFrame, redirects: DataFrame | None
         links = parsed.select("host", "path", "address", F.explode("targets").alias("target"))
         if redirects is not None:
             links = links.union(redirects.select(*_parts("url"), "target"))
-        links = links.select(F.struct("host", "path", "address").alias("one"), F.struct(*_parts("target")).alias("other"))
+        links = links.select(F.struct("host", "path", "address"), F.struct(*_parts("target"))).toDF("one", "other")
         groups = connected_components(links.select("one.address", "other.address"), steps)
 
         linked = links.select(F.inline(F.array("one", "other"))).distinct()

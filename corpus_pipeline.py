@@ -44,7 +44,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the ``documents`` table in ``sf_dir``, passing each result on as Parquet in the shared folder."""
+    """Apply the stages to the ``documents`` in ``sf_dir``, passing each result on as Parquet in the shared folder."""
     docs = read_table(spark, sf_dir, "documents")
     *filters, (_, last) = STAGES
     with job_steps(spark, "corpus-pipeline") as steps:

@@ -27,7 +27,8 @@ def test_every_stage_acts_on_what_the_one_before_kept(spark, small_dir, library_
     raw, identified, unique, mixed = (Counter(result.collect()) for result in results[:-1])
     assert mixed.keys() <= unique.keys() <= identified.keys() <= raw.keys()
     assert {row.doc_id for row in raw - identified} >= rejected.keys() and len(identified) > 0.95 * len(raw)
-    assert {row.doc_id for row in identified - unique} >= copies.keys() and longest.doc_id in {row.doc_id for row in unique}
+    assert {row.doc_id for row in identified - unique} >= copies.keys()
+    assert longest.doc_id in {row.doc_id for row in unique}
     assert len({row.text for row in unique}) == len(unique) and set(mixed.values()) == {1, 2}
     tokens = {row.doc_id: uses * (len(library_ids(row.text)) + 1) for row, uses in mixed.items()}
     assert dict(results[-1].groupBy("doc_id").sum("length").collect()) == tokens

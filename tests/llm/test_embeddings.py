@@ -41,7 +41,8 @@ def test_links_and_groups_equal_brute_force(spark, configure, threshold, noise,
     matrix = clustered(1600, 22, noise)
     linked = cosines(matrix) >= threshold
     least = smallest_reachable(range(len(matrix)), np.argwhere(linked).tolist())
-    found = embedding_duplicates(table(spark, enumerate(matrix.tolist()), COLUMNS), threshold, block_values=block_values)
+    vectors = table(spark, enumerate(matrix.tolist()), COLUMNS)
+    found = embedding_duplicates(vectors, threshold, block_values=block_values)
     assert sorted(found.collect()) == [(n, linked[n].sum(), least[n], least[n] == n) for n in range(len(matrix))]
 
 
@@ -54,7 +55,8 @@ def test_the_first_principal_axis_is_the_widest(spark):
 def test_duplicates_among_odd_vectors(spark):
     alike = [(10, [3.0, 4.0]), (11, [3e200, 4e200]), (12, [3e-200, 4e-200]), (13, [3.0, 4.0]), (13, [3.0, 4.0])]
     apart = [*enumerate(NO_DIRECTION), (20, [3.0, 4.0, 0.0]), (21, [-3.0, -4.0]), (22, [1.0] * 20_000)]
-    vectors = table(spark, [*alike, *apart, (None, [3.0, 4.0])], COLUMNS).withColumns(dict.fromkeys(CLASHING, F.lit("x")))
+    vectors = table(spark, [*alike, *apart, (None, [3.0, 4.0])], COLUMNS)
+    vectors = vectors.withColumns(dict.fromkeys(CLASHING, F.lit("x")))
     expected = [*((n, 4, 10, n == 10) for n, _ in alike), *((n, 0, n, True) for n, _ in apart), (None, 0, None, False)]
     assert Counter(map(tuple, embedding_duplicates(vectors).collect())) == Counter(expected)
 
@@ -66,7 +68,8 @@ def test_no_vectors(spark):
 
 
 def test_duplicates_among_the_sample_embeddings(spark, small_dir):
-    assert_matches_sql(queries.embedding_near_duplicates(spark, small_dir), small_dir, sql.EMBEDDING_NEAR_DUPLICATES_SQL)
+    found = queries.embedding_near_duplicates(spark, small_dir)
+    assert_matches_sql(found, small_dir, sql.EMBEDDING_NEAR_DUPLICATES_SQL)
 
 
 @pytest.mark.parametrize("matrix", [np.random.default_rng(1).normal(size=(3000, 48)), clustered(3000, 24, 0.1)])

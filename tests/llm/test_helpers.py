@@ -16,7 +16,8 @@ from tests.llm.rows import smallest_reachable, table
 
 def test_components_of_a_shuffled_path_a_hub_and_a_cycle(spark, like_a_cluster, without_python_tasks):
     path = random.Random(1).sample(range(40), 40)
-    links = [*pairwise(path), *((999, leaf) for leaf in range(100, 400)), (51, 52), (52, 50), (50, 51), (51, 50), (60, 60)]
+    cycles = [(51, 52), (52, 50), (50, 51), (51, 50), (60, 60)]
+    links = [*pairwise(path), *((999, leaf) for leaf in range(100, 400)), *cycles]
     with job_steps(spark, "test") as steps:
         found = connected_components(table(spark, [*links, (None, 7), (70, None)], "a int, b int"), steps).collect()
     expected = smallest_reachable({node for link in links for node in link}, links)
@@ -35,7 +36,9 @@ def test_union_find(links):
 def test_running_totals_follow_the_key_whatever_the_partitioning(spark, configure, partitions):
     configure({"spark.sql.shuffle.partitions": partitions})
     rows = spark.range(500).selectExpr("id", "least(id % 9, 2) AS kind", "xxhash64(id div 2) AS key")
-    summed = with_running_total(rows, groups=["kind"], shuffle_key=F.col("key"), ties=["id"], amount=F.col("id"), save=saved)
+    summed = with_running_total(
+        rows, groups=["kind"], shuffle_key=F.col("key"), ties=["id"], amount=F.col("id"), save=saved
+    )
     found = summed.orderBy("key", "id").collect()
     for kind in range(3):
         own = [row for row in found if row.kind == kind]

@@ -70,7 +70,8 @@ def test_odd_rows(spark):
 
 
 def test_ties_unknown_scripts_and_nothing_learned(spark):
-    languages, scores = LanguageSamples((("a", "same sample"), ("b", "same sample"))).predict(["same sample" * 9, "совсем другое"])
+    twins = LanguageSamples((("a", "same sample"), ("b", "same sample")))
+    languages, scores = twins.predict(["same sample" * 9, "совсем другое"])
     assert languages.tolist() == ["a", "a"] and scores.tolist() == pytest.approx([0.5, 0], abs=0.01)
     untaught = table(spark, [(None, "text"), ("en", None), ("en", "123")], "lang string, text string")
     assert LanguageSamples.fit(untaught) == LanguageSamples.fit(untaught.limit(0)) == LanguageSamples(())

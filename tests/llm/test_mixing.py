@@ -30,7 +30,8 @@ def test_capped_targets_match_repeated_resharing():
     for _ in range(300):
         sizes = [draw.choice([0, 1, 50, draw.randrange(10_000)]) for _ in range(draw.randrange(1, 9))]
         settings = [draw.randrange(1, 5) for _ in sizes], draw.choice([0.3, 1.5, 2, 3]), 2
-        assert list(map(float, capped_targets(sizes, *settings))) == pytest.approx(reshared_until_none_is_above(sizes, *settings))
+        expected = reshared_until_none_is_above(sizes, *settings)
+        assert list(map(float, capped_targets(sizes, *settings))) == pytest.approx(expected)
 
 
 @pytest.mark.parametrize("quotas", [[1], [5, 0, 3], [301, 2, 97, 150]])
@@ -39,7 +40,8 @@ def test_the_schedule_is_the_van_der_corput_sequence_through_the_cumulative_weig
     points = [int(f"{number:012b}"[::-1], 2) for number in range(2**12)]
     sources = [bisect_right(bounds, point) - 1 for point in points if point < bounds[-1]]
     expected = [(slot, source, sources[:slot].count(source)) for slot, source in enumerate(sources)]
-    plan = table(spark, [(n, *ends) for n, ends in enumerate(pairwise(bounds))], "source_number int, low bigint, high bigint")
+    owned = [(source, *ends) for source, ends in enumerate(pairwise(bounds))]
+    plan = table(spark, owned, "source_number int, low bigint, high bigint")
     assert sorted(source_schedule(plan, bounds[-1]).collect()) == expected
     assert all(abs(block - slot * quotas[source] / bounds[-1]) < 4 for slot, source, block in expected)
 
@@ -74,7 +76,7 @@ def test_odd_rows(spark):
     mix = mix_sources(docs, {"a": 1, "b": 1, None: 1}, budget=5)
     taken = Counter(map(tuple, mix.taken().select("doc_id", "size", "taken").collect()))
     assert taken == Counter([(1, 0, 0), (2, 0, 0), (3, 2, 4), (4, 2, 4), (4, 2, 4), (None, 1, 2), (5, 1, 0)])
-    assert Counter(map(tuple, mix.documents(docs).collect())) == Counter(2 * [(*row, *["kept"] * 6) for row in rows[2:]])
+    assert Counter(map(tuple, mix.documents(docs).collect())) == Counter(row + ("kept",) * 6 for row in 2 * rows[2:])
 
 
 def test_no_rows(spark):

@@ -17,7 +17,8 @@ def brute_force(texts):
     split = [text.encode().lower().split() for text in texts]
     sets = [{tuple(own[start : start + 5]) for start in range(max(1, len(own) - 4))} for own in split]
     pairs = combinations(range(len(sets)), 2)
-    least = smallest_reachable(range(len(sets)), ((a, b) for a, b in pairs if 4 * len(sets[a] & sets[b]) >= 3 * len(sets[a] | sets[b])))
+    links = ((a, b) for a, b in pairs if 4 * len(sets[a] & sets[b]) >= 3 * len(sets[a] | sets[b]))
+    least = smallest_reachable(range(len(sets)), links)
     return [(n, len(sets[n]), least[n], least[n] == n) for n in range(len(sets))]
 
 

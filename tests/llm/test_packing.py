@@ -78,7 +78,8 @@ def test_odd_documents_come_back_from_their_sequences(spark, library_ids):
 
 def test_a_hot_length_is_placed_alike_in_any_partitioning(spark, like_a_cluster):
     draw = random.Random(0)
-    pieces = table(spark, [(n, draw.choice([5, draw.randrange(1, 33)]), "x") for n in range(900)], "before int, length int, offset string")
+    rows = [(n, draw.choice([5, draw.randrange(1, 33)]), "x") for n in range(900)]
+    pieces = table(spark, rows, "before int, length int, offset string")
     packed = sorted(pack_pieces(pieces, 32).collect())
     assert packed == sorted(pack_pieces(pieces.repartition(5), 32).collect())
     assert [row.before for row in packed] == list(range(900))

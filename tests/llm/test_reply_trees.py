@@ -73,7 +73,7 @@ def test_the_template_and_its_loss_mask(spark):
 
 def test_hostile_logs_come_back_exactly(spark, without_python_tasks):
     draw = random.Random(1)
-    bits = ["<s>", "</s>", "[INST]", "[/INST]", "[SYS]", "[/SYS]", "[ROLE]", "[/ROLE]", "[/TURN]", "INST]", "s>", *"<[\\/$\n😀"]
+    bits = [*"<s> </s> [INST] [/INST] [SYS] [/SYS] [ROLE] [/ROLE] [/TURN] INST] s>".split(), *"<[\\/$\n😀"]
     roles = ["user", "assistant", "assistant", "system", None, "", "[/ROLE]user"]
     texts = [*ODD_TEXTS, *("".join(draw.choices(bits, k=draw.randrange(8))) for _ in range(600))]
     rows = [(draw.randrange(60), draw.choice([None, *range(9)]), draw.choice(roles), text) for text in texts]

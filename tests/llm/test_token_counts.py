@@ -31,7 +31,7 @@ def model_path():
 
 @settings(deadline=None, max_examples=600)
 @given(
-    scores=st.dictionaries(st.text("abé▁", min_size=1, max_size=3), st.integers(-4, -1).map(float), min_size=1, max_size=25),
+    scores=st.dictionaries(st.text("abé▁", min_size=1, max_size=3), st.integers(-4, -1).map(float), min_size=1),
     text=st.text("abé▁?", max_size=30),
     byte_fallback=st.booleans(),
 )

@@ -56,7 +56,8 @@ def test_blocks_spread_to_aliases_but_not_over_an_explicit_allow(spark, like_a_c
         *(("block", f"https://farm.test/{n}", canonical("https://hub.test/")) for n in range(60)),
     ]
     hops = [("http://short.test/5", "http://hub.test"), ("https://hub.test/", "https://bad.test/z"), (None, None)]
-    rules = rule_table(spark, [("block", "bad.test/"), ("allow", "good.test"), ("block", "GOOD.test"), ("maybe", "loop.test")])
+    verdicts = [("block", "bad.test/"), ("allow", "good.test"), ("block", "GOOD.test"), ("maybe", "loop.test")]
+    rules = rule_table(spark, verdicts)
     rows = table(spark, [(number, url, html) for number, (_, url, html) in enumerate(pages)], PAGES)
     found = judge_pages(rows, rules, table(spark, hops, "url string, target string")).orderBy("page_id").collect()
     assert [row.verdict for row in found] == [verdict for verdict, _, _ in pages]
@@ -78,19 +79,20 @@ def test_aliases_are_read_from_tags_in_any_spelling(spark):
 
 
 def test_relative_links_resolve_as_in_the_standard_library(spark):
-    hrefs = ["g", "./g", "g/", "/g", "//g/h", "?y", "#s", "g?y/./x", ".", "..", "../g", "../../../g", "g/../h", "https://o/../p"]
+    hrefs = "g ./g g/ /g //g/h ?y #s g?y/./x . .. ../g ../../../g g/../h https://o/../p".split()
     pairs = [(base, href) for base in ("http://a/b/c/d?q#f", "http://a") for href in hrefs]
     found = table(spark, pairs, "base string, href string").select("*", resolve(F.col("base"), F.col("href"))).collect()
-    assert [url for _, _, url in found if "//o/" not in url] == [urljoin(*pair) for pair in pairs if "//o/" not in pair[1]]
+    assert all(url == urljoin(base, href) for base, href, url in found if "//o/" not in href)
     assert {url for _, _, url in found if "//o/" in url} == {"https://o/p"}
 
 
 def test_no_pages_and_no_rules(spark):
     assert judge_pages(table(spark, [], PAGES), rule_table(spark, queries.URL_RULES)).count() == 0
-    assert judge_pages(table(spark, [(1, "http://a.test/", "")], PAGES), rule_table(spark, [])).first().verdict == "allow"
+    page = table(spark, [(1, "http://a.test/", "")], PAGES)
+    assert judge_pages(page, rule_table(spark, [])).first().verdict == "allow"
 
 
 def test_the_sample_pages(spark, medium_dir):
     found = queries.url_verdicts(spark, medium_dir)
-    by_rule = found.withColumn("verdict", F.expr("if(blocked_by IS NULL, verdict, 'allow')")).drop("alias_group", "blocked_by")
+    by_rule = found.selectExpr(*found.columns[:4], "if(blocked_by IS NULL, verdict, 'allow') AS verdict")
     assert_matches_sql(by_rule, medium_dir, sql.URL_RULE_MATCHES_SQL)
