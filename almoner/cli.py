@@ -18,15 +18,19 @@ from almoner.risk.models import TREES, TrainingError
 from almoner.session import session_builder
 from almoner.sources.csv_export import export_csv
 from almoner.sources.store import ConcurrentWriteError, MissingTableError
+from almoner.staging.courses import sample_courses, store_courses
 from almoner.staging.delivery import DeliveryError, malformed_records, stage_delivery
 from almoner.staging.tables import Staging
 from almoner.warehouse.late_donors import rekey_gifts
 from almoner.warehouse.listings import calendar_coverage, row_counts, unknown_member_counts
 from almoner.warehouse.load import ALL_TABLES
 from almoner.warehouse.tables import Warehouse
+from almoner.warehouse.withdrawal import withdraw_loads
 
 Command = Callable[[Warehouse, argparse.Namespace], None]
 
+_SHOWN_ROWS = 50
+
 # Errors whose message says all there is to know, so they are shown without a traceback.
 _EXPECTED_ERRORS = (
     AnalysisException,
@@ -47,8 +51,8 @@ def stage(warehouse: Warehouse, options: argparse.Namespace) -> None:
 
 
 def malformed(warehouse: Warehouse, options: argparse.Namespace) -> None:
-    """Show the records for which a delivery is refused."""
-    _show(malformed_records(warehouse.spark, options.delivery))
+    """Show or export the records for which a delivery is refused."""
+    _show(malformed_records(warehouse.spark, options.delivery), options.export)
 
 
 def load(warehouse: Warehouse, options: argparse.Namespace) -> None:
@@ -79,6 +83,13 @@ def rekey(warehouse: Warehouse, _: argparse.Namespace) -> None:
         print(f"Moved {rekey_gifts(warehouse, run).count()} gifts")
 
 
+def withdraw(warehouse: Warehouse, options: argparse.Namespace) -> None:
+    """Take the loads of a period back out of the warehouse."""
+    history = Staging.from_folder(warehouse.spark, options.history)
+    with warehouse.log.run("withdraw_load") as run:
+        _show(withdraw_loads(warehouse, history, options.start, options.end, run))
+
+
 def train(warehouse: Warehouse, options: argparse.Namespace) -> None:
     """Choose a dropout model and append its score for every student."""
     with warehouse.log.run("train_and_score") as run:
@@ -92,19 +103,15 @@ def sql(warehouse: Warehouse, options: argparse.Namespace) -> None:
     """Query the tables and reporting views, and show the result or export it as CSV."""
     publish_tables(warehouse)
     publish_views(warehouse, options.as_of)
-    result = warehouse.spark.sql(options.statement)
-    if options.export:
-        print(export_csv(result, options.export))
-    else:
-        _show(result)
+    _show(warehouse.spark.sql(options.statement), options.export)
 
 
-def status(warehouse: Warehouse, _: argparse.Namespace) -> None:
+def status(warehouse: Warehouse, options: argparse.Namespace) -> None:
     """Show table sizes, unmatched facts, the calendar's range and the runs that did not finish."""
     _show(row_counts(warehouse, ALL_TABLES))
     _show(unknown_member_counts(warehouse))
     _show(calendar_coverage(warehouse))
-    _show(warehouse.log.incomplete_runs().orderBy("started_at_utc", ascending=False))
+    _show(warehouse.log.incomplete_runs().orderBy("started_at_utc", ascending=False), options.export)
 
 
 def compact(warehouse: Warehouse, options: argparse.Namespace) -> None:
@@ -134,40 +141,61 @@ def _parser() -> argparse.ArgumentParser:
         return added
 
     courses = argparse.ArgumentParser(add_help=False)
-    courses.add_argument("--courses", metavar="PATH", help="a Parquet course lookup to use instead of the default one")
+    courses.add_argument("--courses", metavar="PATH", help="a Parquet course lookup to store and use from now on")
+    courses.add_argument("--sample-courses", action="store_true", help="store and use 17 sample courses as the lookup")
+    export = argparse.ArgumentParser(add_help=False)
+    export.add_argument("--export", metavar="FOLDER", help="write the whole list there as CSV instead of showing some")
     staged = argparse.ArgumentParser(add_help=False, parents=[courses])
     staged.add_argument("--staged", metavar="FOLDER", help="read staging from this folder of Parquet tables")
 
     stage_options = add(stage)
     stage_options.add_argument("delivery", help="the delivery's folder")
     stage_options.add_argument("--keep-history", action="store_true", help="append to staging instead of replacing it")
-    add(malformed).add_argument("delivery", help="the delivery's folder")
+    add(malformed, export).add_argument("delivery", help="the delivery's folder")
     add(load, staged).add_argument("--resume", action="store_true", help="skip the tables a stopped load had finished")
     add(check, staged).add_argument("--fail-on-error", action="store_true", help="fail if an Error check does")
     add(refresh, courses).add_argument("deliveries", nargs="+", help="the deliveries' folders, oldest first")
     add(rekey)
+    withdraw_options = add(withdraw)
+    withdraw_options.add_argument("history", help="a folder of staged Parquet tables with every load taken in so far")
+    withdraw_options.add_argument("start", type=_time, help="the first load time to withdraw, in UTC by default")
+    withdraw_options.add_argument("end", type=_time, help="the first load time after it to keep")
     train_options = add(train)
     train_options.add_argument("--trees", type=int, default=TREES, help="the number of boosted trees")
     train_options.add_argument("--save-model", metavar="FOLDER", help="a new folder to save the chosen model in")
-    sql_options = add(sql)
+    sql_options = add(sql, export)
     sql_options.add_argument("statement")
     sql_options.add_argument("--as-of", type=date.fromisoformat, default=datetime.now(UTC).date())
-    sql_options.add_argument("--export", metavar="FOLDER", help="write the whole result there instead of showing some")
-    add(status)
+    add(status, export)
     add(compact).add_argument("table")
     return parser
 
 
 def _staging(warehouse: Warehouse, options: argparse.Namespace) -> Staging:
-    courses = _courses(warehouse, options)
+    if (courses := _courses(warehouse, options)) is not None:
+        store_courses(warehouse.store, courses)
     if options.staged:
         return Staging.from_folder(warehouse.spark, options.staged, courses)
-    return Staging.from_store(warehouse.store, courses)
+    return Staging.from_store(warehouse.store)
 
 
 def _courses(warehouse: Warehouse, options: argparse.Namespace) -> DataFrame | None:
-    return warehouse.spark.read.parquet(options.courses) if options.courses else None
+    if options.courses:
+        return warehouse.spark.read.parquet(options.courses)
+    return sample_courses(warehouse.spark) if options.sample_courses else None
+
+
+def _time(text: str) -> datetime:
+    moment = datetime.fromisoformat(text)
+    return moment if moment.tzinfo else moment.replace(tzinfo=UTC)
 
 
-def _show(rows: DataFrame) -> None:
-    rows.show(50, truncate=False)
+def _show(rows: DataFrame, export_folder: str | None = None) -> None:
+    """Print the first rows, saying so if there are more, or export all of them."""
+    if not export_folder:
+        rows.show(_SHOWN_ROWS, truncate=False)
+        return
+    export = export_csv(rows, export_folder)
+    print(export.files)
+    for folder in export.superseded:
+        print(f"Superseded: {folder}", file=sys.stderr)

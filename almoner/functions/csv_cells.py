@@ -14,8 +14,10 @@ NULL_TOKENS = (
 )
 
 # Possessive quantifiers keep matching linear, and off the stack, however long a line is.
-_CELL = r'"(?:[^"]++|"")*+"|[^",]*+'
+_QUOTED = r'"(?:[^"]++|"")*+"'
+_CELL = rf'{_QUOTED}|[^",]*+'
 _LINE = rf"\A(?>{_CELL})(?:,(?>{_CELL}))*+\z"
+_LINES = rf'\A(?:(?>{_QUOTED}|[^",\r]*+)(?:[,\r]|\z))++\z'
 
 
 def split_cells(line: Column) -> Column:
@@ -24,6 +26,18 @@ def split_cells(line: Column) -> Column:
     return F.when(~line.contains('"'), F.split(line, ",")).when(line.rlike(_LINE), quoted_cells)
 
 
+def has_sound_quoting(text: Column) -> Column:
+    """Whether the quoting is unbroken in a text of records that carriage returns may separate."""
+    return text.rlike(_LINES)
+
+
+def split_at_bare_returns(line: Column) -> Column:
+    """The records in a line that was cut at a line feed: a carriage return outside quotes also ends one."""
+    text = F.rtrim(line, F.lit("\r"))
+    records = F.regexp_extract_all(F.concat(text, F.lit("\r")), F.lit(r'((?:"[^"]*+"|[^\r])*+)\r'))
+    return F.when(text.contains("\r"), records).otherwise(F.array(text))
+
+
 def unquote(cell: Column) -> Column:
     """The text of one cell from ``split_cells``."""
     inner = F.substring(cell, 2, F.length(cell) - 2)

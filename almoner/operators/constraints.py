@@ -1,21 +1,36 @@
 """Table constraints, which Parquet does not enforce: not null, length, domain, uniqueness and foreign keys."""
 
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from almoner.operators.lookup import unmatched
 from almoner.operators.newest import first_per_key
 from almoner.operators.reshape import union_all
+from almoner.sources.store import TableStore
 
-# How many offending keys a message names. ``offenders`` always returns them all.
-KEYS_PER_MESSAGE = 5
+# The stored record of every key for which a table, load or run was refused.
+REFUSED_KEYS = "refused_keys"
+REFUSED_KEY_COLUMNS = {
+    "load_batch_id": "string",
+    "refused": "string",
+    "rule_name": "string",
+    "offending_key": "string",
+    "violating_rows": "bigint",
+}
+
+# A message gives each rule's totals and this many of its keys as examples.
+_EXAMPLE_KEYS = 5
 
 
 class ConstraintError(ValueError):
-    """Rows that were about to be published break a constraint."""
+    """Rows that were about to be published break a constraint. ``found`` holds all their ``offenders``."""
+
+    def __init__(self, message: str, found: DataFrame | None = None):
+        super().__init__(message)
+        self.found = found
 
 
 @dataclass(frozen=True, eq=False)
@@ -26,7 +41,7 @@ class RowRule:
     broken: Column
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class Unique:
     """Every row that shares ``columns`` with another row of the same ``within`` breaks the rule. Nulls are exempt."""
 
@@ -67,23 +82,48 @@ def in_range(column: str, low: float, high: float) -> RowRule:
 def offenders(rows: DataFrame, rules: Sequence[Rule], key: Sequence[str], per: Sequence[str] = ()) -> DataFrame:
     """One row per broken rule and offending key: ``per``, ``rule_name``, ``offending_key`` and ``violating_rows``.
 
-    A row rule names the row's ``key``; the other rules name the repeated or unmatched value. All row rules share one
-    scan, and every rule counts before it shuffles or joins, so a hot key costs one row per task.
+    A row rule names the row's ``key``; the other rules name the repeated or unmatched value. All rules are grouping
+    sets of one aggregate, so the rows are read once, and a hot key costs one row per task.
     """
-    found = []
-    if row_rules := [rule for rule in rules if isinstance(rule, RowRule)]:
-        names = [F.when(rule.broken, rule.name) for rule in row_rules]
-        broken = rows.where(F.coalesce(*names).isNotNull()).withColumn("rule_name", F.explode(F.array(*names)))
-        found.append(broken.dropna(subset="rule_name").groupBy(*per, "rule_name", _key_text(key)).count())
-    for rule in rules:
-        if isinstance(rule, Unique):
-            groups = rows.dropna(subset=list(rule.columns)).groupBy(*dict.fromkeys([*per, *rule.within, *rule.columns]))
-            found.append(_named(groups.count().where(F.col("count") > 1), rule.name, rule.columns, per))
-        elif isinstance(rule, ForeignKey):
-            checked = rows.where(F.col(rule.column).isNotNull() & ~F.col(rule.column).isin(list(rule.exempt)))
-            orphans = unmatched(checked.groupBy(*per, rule.column).count(), rule.parent, rule.column)
-            found.append(_named(orphans, rule.name, [rule.column], per))
-    return union_all(found).withColumnRenamed("count", "violating_rows")
+    if broken := [F.when(rule.broken, rule.name) for rule in rules if isinstance(rule, RowRule)]:
+        breach = F.struct(F.array(*broken).alias("rules"), _key_text(key))
+        rows = rows.withColumn("_breach", F.when(F.coalesce(*broken).isNotNull(), breach))
+    grouping = {rule: frozenset([*per, *_grouping_columns(rule)]) for rule in rules}
+    columns = sorted(frozenset.union(*grouping.values()))
+    counted = rows.groupingSets(sorted(map(sorted, set(grouping.values()))), *columns).agg(
+        F.grouping_id().alias("_set"), F.count("*").alias("violating_rows")
+    )
+
+    def finding(rule: Rule) -> Column:
+        own_set = sum(1 << bit for bit, column in enumerate(reversed(columns)) if column not in grouping[rule])
+        suspect, key_text = _suspects(rule)
+        return F.when((F.col("_set") == own_set) & suspect, F.struct(F.lit(rule.name).alias("rule_name"), key_text))
+
+    found = counted.select(*per, F.inline(F.array(*map(finding, rules))), "violating_rows").dropna(subset="rule_name")
+    parents = [
+        rule.parent.dropna(subset=rule.column).select(F.lit(rule.name).alias("rule_name"), _key_text([rule.column]))
+        for rule in rules
+        if isinstance(rule, ForeignKey)
+    ]
+    if not parents:
+        return found
+    return found.join(union_all(parents), ["rule_name", "offending_key"], "left_anti").select(found.columns)
+
+
+def _grouping_columns(rule: Rule) -> Sequence[str]:
+    if isinstance(rule, Unique):
+        return [*rule.within, *rule.columns]
+    return [rule.column] if isinstance(rule, ForeignKey) else ["_breach"]
+
+
+def _suspects(rule: Rule) -> tuple[Column, Column]:
+    """Which of a rule's groups break it, unless a parent has their key, and that key."""
+    if isinstance(rule, Unique):
+        is_complete = F.least(F.lit(True), *map(F.isnotnull, rule.columns))
+        return is_complete & (F.col("violating_rows") > 1), _key_text(rule.columns)
+    if isinstance(rule, ForeignKey):
+        return F.isnotnull(rule.column) & ~F.col(rule.column).isin(list(rule.exempt)), _key_text([rule.column])
+    return F.array_contains("_breach.rules", rule.name), F.col("_breach.offending_key").alias("offending_key")
 
 
 def _key_text(columns: Sequence[str]) -> Column:
@@ -91,19 +131,38 @@ def _key_text(columns: Sequence[str]) -> Column:
     return F.array_join(values, " / ", "(null)").alias("offending_key")
 
 
-def _named(counts: DataFrame, rule_name: str, key: Sequence[str], per: Sequence[str]) -> DataFrame:
-    return counts.select(*per, F.lit(rule_name).alias("rule_name"), _key_text(key), "count")
-
-
 def describe(found: DataFrame, per: Sequence[str]) -> DataFrame:
-    """For each ``per`` group of ``offenders``, a ``message`` that names the first few keys of each broken rule."""
-    named = first_per_key(found, [*per, "rule_name"], [F.col("offending_key")], KEYS_PER_MESSAGE)
-    finding = F.format_string("%s: %s (%d rows)", "rule_name", "offending_key", "violating_rows")
-    return named.groupBy(*per).agg(F.array_join(F.array_sort(F.collect_list(finding)), "; ").alias("message"))
+    """For each ``per`` group of ``offenders``, a ``message`` with each broken rule's first keys and its totals."""
+    rule = [*per, "rule_name"]
+    first_keys = first_per_key(found, rule, [F.col("offending_key")], _EXAMPLE_KEYS)
+    examples = first_keys.groupBy(rule).agg(F.sort_array(F.collect_list("offending_key")).alias("examples"))
+    totals = found.groupBy(rule).agg(F.count("*").alias("keys"), F.sum("violating_rows").alias("rows"))
+    unnamed = F.col("keys") - F.size("examples")
+    keys = F.concat_ws(", ", "examples", F.when(unnamed > 0, F.format_string("and %d more keys", unnamed)))
+    findings = F.sort_array(F.collect_list(F.format_string("%s: %s (%d rows)", "rule_name", keys, "rows")))
+    return totals.join(examples, rule).groupBy(*per).agg(F.array_join(findings, "; ").alias("message"))
 
 
 def require(table: str, rows: DataFrame, rules: Sequence[Rule], key: Sequence[str]) -> None:
-    """Raise ``ConstraintError``, naming offending keys, unless ``rows`` meet all the rules."""
+    """Raise ``ConstraintError``, with all the offenders, unless ``rows`` meet all the rules."""
     found = offenders(rows, rules, key)
     if found.count():
-        raise ConstraintError(f"{table} breaks {describe(found, per=()).first().message}")
+        message = f"{table} breaks {describe(found, per=()).first().message}"
+        raise ConstraintError(message, found.withColumn("refused", F.lit(table)))
+
+
+def record_offenders(store: TableStore, batch_id: str, found: DataFrame) -> str:
+    """Store ``offenders`` that say what was ``refused``, and return a note on where they are, for a message."""
+    store.append(REFUSED_KEYS, REFUSED_KEY_COLUMNS, found.withColumn("load_batch_id", F.lit(batch_id)))
+    return f"All keys are in {REFUSED_KEYS} under {batch_id}. "
+
+
+@contextmanager
+def recording_offenders(store: TableStore, batch_id: str) -> Iterator[None]:
+    """Store the offenders of a ``ConstraintError`` that the block raises, and raise it on."""
+    try:
+        yield
+    except ConstraintError as error:
+        if error.found is None:
+            raise
+        raise ConstraintError(record_offenders(store, batch_id, error.found) + str(error)) from None

@@ -52,15 +52,6 @@ def hot_keys(rows: DataFrame, key: str) -> dict[object, int]:
     return {value: count for value, count in needed.items() if count > 1}
 
 
-def clustered_unless_hot(rows: DataFrame, key: str) -> DataFrame:
-    """The rows that have a ``key``, partitioned by it so that several later steps per key share one shuffle.
-
-    If a key is hot they stay where they are, and each step thins them before a shuffle of its own.
-    """
-    keyed = rows.where(F.isnotnull(key))
-    return keyed if hot_keys(keyed, key) else keyed.repartition(key)
-
-
 def lookup(
     rows: DataFrame, members: DataFrame, key: str, profile: DataFrame | None = None, how: str = "left"
 ) -> DataFrame:

@@ -1,16 +1,16 @@
 """Upserts into stored Parquet tables, with surrogate keys that never change.
 
-A merge writes the new and changed rows, rewrites only the stored files that held a changed row, and keeps all other
-files as they are. It deletes no row and publishes nothing: the caller publishes the result, alone or together with
-other tables.
+A table is partitioned by the month in which each row was last loaded. A merge writes the new and changed rows, rewrites
+only the months that held a changed row, and keeps all others as they are. It publishes nothing: the caller publishes
+the result, alone or together with other tables.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass, replace
 from enum import Enum, auto
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from almoner.operators.constraints import Rule, require
@@ -19,7 +19,8 @@ from almoner.operators.newest import LOADED_AT
 from almoner.operators.numbering import partition_of, without_gaps
 from almoner.operators.reshape import union_all
 from almoner.session import in_parallel
-from almoner.sources.store import Snapshot, TableStore, file_id
+from almoner.sources.scratch import materialize
+from almoner.sources.store import Snapshot, TableStore
 from almoner.sources.tables import Columns, one_row, with_declared_columns
 
 CREATED = "dw_created_at_utc"
@@ -29,7 +30,10 @@ UNKNOWN_KEY = -1
 # Up to this many 8-byte keys of changed rows are broadcast, which spares the unchanged rows a shuffle.
 MAX_BROADCAST_KEYS = 2_000_000
 
-_OLD_FILE = "_old_file"
+LOAD_MONTH = "load_month"
+
+# The month that held the stored row which a written row replaces.
+_OLD_MONTH = "_old_month"
 
 
 class Numbering(Enum):
@@ -83,8 +87,9 @@ def upsert(
     """Insert new rows, and overwrite matched ones, nulls included, unless the stored row is newer.
 
     ``rows`` holds one row per grain, with its load time as ``UPDATED``. A matched row keeps its surrogate key and
-    ``CREATED``. Merging the same rows again changes nothing, and the order of merges does not affect the values.
-    Raises ``ConstraintError`` if a new or changed row breaks one of the ``rules``.
+    ``CREATED``. Merging the same rows again changes nothing, and the order in which loads are merged does not affect
+    the values. Rows of one load may come in several merges only if the table has a ``tie_break``; without one, the
+    first to arrive stays. Raises ``ConstraintError`` if a new or changed row breaks one of the ``rules``.
 
     ``staged`` may be the batch that ``rows`` were made from. Its size and load times limit how much of a large table
     has to be read and shuffled.
@@ -109,22 +114,61 @@ def upsert(
     return _merge(store, table, rows, contenders, wins, rules)
 
 
-def insert_missing(store: TableStore, table: Table, rows: DataFrame) -> Merge:
+def insert_missing(store: TableStore, table: Table, rows: DataFrame, rules: Sequence[Rule] = ()) -> Merge:
     """Insert the rows whose grain the table lacks, and leave stored rows alone."""
-    return overwrite_changed(store, table, rows, columns=())
+    return overwrite_changed(store, table, rows, (), rules)
 
 
-def overwrite_changed(store: TableStore, table: Table, rows: DataFrame, columns: Sequence[str]) -> Merge:
+def overwrite_changed(
+    store: TableStore, table: Table, rows: DataFrame, columns: Sequence[str], rules: Sequence[Rule] = ()
+) -> Merge:
     """Insert new rows, and overwrite the matched ones that differ in ``columns``, whatever their age."""
-    return _merge(store, table, rows, lambda stored: _old_rows(stored, table, columns), _differs(columns))
+    return _merge(store, table, rows, lambda stored: _old_rows(stored, table, columns), _differs(columns), rules)
+
+
+def write_back(store: TableStore, table: Table, edited: DataFrame, among: Column, rules: Sequence[Rule] = ()) -> Merge:
+    """Overwrite stored rows that were read where ``among`` holds and then edited, keeping their key and load time.
+
+    They need no join to find their place, and no other stored row is shuffled.
+    """
+    return _write(store, table, edited.withColumn(_OLD_MONTH, _month(table)), rules, among)
+
+
+def restate(store: TableStore, table: Table, rows: DataFrame, keep_created: bool = True) -> Merge:
+    """Make the table hold just ``rows``, one per grain, and its Unknown member. This is the only merge that deletes.
+
+    A matched row keeps its surrogate key, and is written only if it differs. ``replaced`` includes the deleted rows.
+    """
+    lasting = _lasting_columns(table) if keep_created else [table.key]
+    compared = [column for column in table.columns if column not in (*table.grain, *lasting)]
+    stored = store.read(table.name).where(F.col(table.key) != UNKNOWN_KEY)
+    offered = with_declared_columns(rows, table.columns).withColumn("_offered", F.lit(True))
+    paired = offered.join(_old_rows(stored, table, compared), list(table.grain), "full")
+    differing = _inheriting(paired.where(F.isnull("_old") | F.isnull("_offered") | _differs(compared)), lasting)
+    changes = materialize(differing.drop("_old"))
+    deleted = changes.where(F.isnull("_offered"))
+    return _write(store, table, changes.where("_offered"), deleted=deleted)
+
+
+def _month(table: Table) -> Column:
+    """A row's partition: the UTC month of its load as ``yyyyMM``, or 0 if it has none."""
+    if UPDATED not in table.columns:
+        return F.lit(0)
+    day = F.date_from_unix_date(F.floor(F.unix_seconds(UPDATED) / 86_400).cast("int"))
+    return F.coalesce(F.year(day) * 100 + F.month(day), F.lit(0))
 
 
 def _old_rows(stored: DataFrame, table: Table, compared: Sequence[str]) -> DataFrame:
-    """Each stored row's grain, and as ``_old`` its file, its lasting columns and the ``compared`` ones."""
-    values = F.struct(file_id().alias(_OLD_FILE), *_lasting_columns(table), *compared)
+    """Each stored row's grain, and as ``_old`` its month, its lasting columns and the ``compared`` ones."""
+    values = F.struct(_month(table).alias(_OLD_MONTH), *dict.fromkeys([*_lasting_columns(table), *compared]))
     return stored.select(*table.grain, values.alias("_old"))
 
 
+def _inheriting(paired: DataFrame, lasting: Sequence[str]) -> DataFrame:
+    kept = {column: F.coalesce(f"_old.{column}", column) for column in lasting}
+    return paired.withColumns({**kept, _OLD_MONTH: F.col(f"_old.{_OLD_MONTH}")})
+
+
 def _lasting_columns(table: Table) -> list[str]:
     return [column for column in (table.key, CREATED) if column in table.columns]
 
@@ -151,28 +195,73 @@ def _merge(
 ) -> Merge:
     """Write the rows that are new, or that win against their match among the stored table's ``contenders``."""
     current = store.snapshot(table.name)
-    columns = {**current.columns, _OLD_FILE: "bigint"}
-    changes = with_declared_columns(rows, columns)
+    changes = with_declared_columns(rows, current.columns)
     if current.paths:
-        kept = {column: F.coalesce(f"_old.{column}", column) for column in (_OLD_FILE, *_lasting_columns(table))}
         paired = changes.join(contenders(store.scan(current)), list(table.grain), "left")
-        changes = paired.where(F.isnull("_old") | wins).withColumns(kept).select(*columns)
+        changes = _inheriting(paired.where(F.isnull("_old") | wins), _lasting_columns(table))
+    return _write(store, table, changes, rules)
+
+
+def _write(
+    store: TableStore,
+    table: Table,
+    changes: DataFrame,
+    rules: Sequence[Rule] = (),
+    among: Column | None = None,
+    deleted: DataFrame | None = None,
+) -> Merge:
+    """Write new rows, and rows that replace one in their ``_OLD_MONTH``, and put them together with those that stay."""
+    current = store.snapshot(table.name)
+    written, inserted, updated, months = _write_changes(store, table, current, changes)
+    new_rows = store.scan(written)
+    leaving, leaving_count = new_rows.where(F.isnotnull(_OLD_MONTH)), updated
+    if deleted is not None:
+        per_month = dict(deleted.groupBy(_OLD_MONTH).count().collect())
+        leaving, leaving_count = union_all([leaving, deleted]), updated + sum(per_month.values())
+        months = {*months, *per_month}
+
+    actions = [partial(_without, store, table, current, leaving, leaving_count, months, among)]
+    if rules and written.paths:
+        # The stored rows met the rules before, and any of them that shares a written row's grain is being replaced.
+        actions.append(partial(require, table.name, new_rows, rules, table.grain))
+    paths, replaced = in_parallel(store.spark, actions)[0]
+    snapshot = replace(current, paths=(*paths, *written.paths), last_key=written.last_key)
+    return Merge(snapshot, inserted, updated, new_rows.drop(_OLD_MONTH), replaced)
+
+
+def _write_changes(
+    store: TableStore, table: Table, current: Snapshot, changes: DataFrame
+) -> tuple[Snapshot, int, int, Collection[int]]:
+    """The written rows with their keys, how many are new, how many replace a row, and the months of those rows."""
+    columns = {**current.columns, _OLD_MONTH: "int"}
+    changes = with_declared_columns(changes, columns)
     if table.key:
         changes = _with_keys(changes, table, current.last_key)
-    if table.unknown and not current.paths:
+    if seeded := bool(table.unknown and not current.paths):
         changes = changes.union(with_declared_columns(one_row(store.spark, **table.unknown), columns))
-    path = store.write(table.name, changes)
-    written = Snapshot(table.name, columns, (path,))
 
-    actions = [partial(_combine, store, table, current, written)]
-    if rules:
-        # The stored rows met the rules before, and any of them that shares a written row's grain is being replaced.
-        actions.append(partial(require, table.name, store.scan(written), rules, table.grain))
-    merge = in_parallel(store.spark, actions)[0]
-    if merge.changed and path not in merge.snapshot.paths:
-        # The rows have been written again with gapless keys.
+    key, seen = F.col(table.key) if table.key else F.lit(0), Observation()
+    totals = F.count("*"), F.count(_OLD_MONTH), F.collect_set(_OLD_MONTH), F.max(key)
+    observed = changes.observe(seen, *(total.alias(str(place)) for place, total in enumerate(totals)))
+    path = _write_by_month(store, table, observed)
+    count, updated, months, greatest_key = (value for _, value in sorted(seen.get.items()))
+    written = Snapshot(table.name, columns, (path,), last_key=max(current.last_key, greatest_key or 0))
+    inserted = count - updated - seeded
+
+    if not count:
+        written = replace(written, paths=())
+    elif table.numbering is not Numbering.SPARSE and written.last_key > current.last_key + inserted:
+        renumbered = _write_by_month(store, table, _gapless(store.scan(written), table.key, current.last_key))
+        written = replace(written, paths=(renumbered,), last_key=current.last_key + inserted)
+    if path not in written.paths:
         store.discard(path)
-    return merge
+    return written, inserted, updated, months
+
+
+def _write_by_month(store: TableStore, table: Table, rows: DataFrame) -> str:
+    if UPDATED not in table.columns:
+        return store.write(table.name, rows)
+    return store.write(table.name, rows.withColumn(LOAD_MONTH, _month(table)), LOAD_MONTH)
 
 
 def _with_keys(changes: DataFrame, table: Table, last_key: int) -> DataFrame:
@@ -185,47 +274,33 @@ def _with_keys(changes: DataFrame, table: Table, last_key: int) -> DataFrame:
     return changes.withColumn(table.key, F.coalesce(table.key, F.monotonically_increasing_id() + last_key + 1))
 
 
-def _combine(store: TableStore, table: Table, current: Snapshot, written: Snapshot) -> Merge:
-    """Put the written rows together with the stored rows that they do not replace."""
-    key = F.col(table.key) if table.key else F.lit(0)
-    is_new = F.isnull(_OLD_FILE) & (key > current.last_key)
-    row_id = key - current.last_key - 1
-    # One row for each stored file that holds an overwritten row, and one for each task that gave keys.
-    groups = (
-        store.scan(written)
-        .groupBy(F.col(_OLD_FILE).alias("file"), F.when(is_new, partition_of(row_id)).alias("part"))
-        .agg(F.count("*").alias("size"), F.max(key).alias("greatest_key"))
-        .collect()
-    )
-    overwritten = {group.file: group.size for group in groups if group.file is not None}
-    keyed = {group.part: group.size for group in groups if group.part is not None}
-    unknown_members = 1 if table.unknown and not current.paths else 0
-    inserted = sum(group.size for group in groups if group.file is None) - unknown_members
-    last_key = max([current.last_key, *(group.greatest_key for group in groups)])
-
-    if table.numbering is not Numbering.SPARSE and last_key > current.last_key + inserted:
-        gapless = F.when(is_new, without_gaps(row_id, keyed) + current.last_key + 1).otherwise(key)
-        renumbered = store.write(table.name, store.scan(written).withColumn(table.key, gapless))
-        written = replace(written, paths=(renumbered,))
-        last_key = current.last_key + inserted
-
-    written_rows = store.scan(written)
-    paths, replaced = current.paths, written_rows.drop(_OLD_FILE).limit(0)
-    if overwritten:
-        paths, replaced = _without_overwritten(store, table, current, written_rows, overwritten)
-    snapshot = replace(current, paths=(*paths, *written.paths) if groups else paths, last_key=last_key)
-    return Merge(snapshot, inserted, sum(overwritten.values()), written_rows.drop(_OLD_FILE), replaced)
-
-
-def _without_overwritten(
-    store: TableStore, table: Table, current: Snapshot, written: DataFrame, rows_per_file: Mapping[int, int]
+def _gapless(written: DataFrame, key: str, last_key: int) -> DataFrame:
+    """Close the gaps between the keys that different tasks gave. One count per task is collected."""
+    is_new, row_id = F.col(key) > last_key, F.col(key) - last_key - 1
+    sizes = dict(written.where(is_new).groupBy(partition_of(row_id)).count().collect())
+    return written.withColumn(key, F.when(is_new, without_gaps(row_id, sizes) + last_key + 1).otherwise(F.col(key)))
+
+
+def _without(
+    store: TableStore,
+    table: Table,
+    current: Snapshot,
+    leaving: DataFrame,
+    count: int,
+    months: Collection[int],
+    among: Column | None,
 ) -> tuple[tuple[str, ...], DataFrame]:
-    """Rewrite the files that hold overwritten rows. Returns the paths of all remaining rows, and the rows left out."""
-    touched, untouched = store.split(current, rows_per_file)
+    """Rewrite the ``months`` without the rows that are ``leaving``. Returns all remaining paths, and the old rows."""
+    if not count:
+        return current.paths, store.scan(replace(current, paths=()))
+    touched, untouched = store.split(current, {f"{LOAD_MONTH}={month}" for month in months})
     identity = [table.key] if table.key else list(table.grain)
-    overwritten = written.where(F.isnotnull(_OLD_FILE)).select(identity)
-    if table.key and sum(rows_per_file.values()) <= MAX_BROADCAST_KEYS:
-        overwritten = F.broadcast(overwritten)
+    leaving = leaving.select(identity)
+    if table.key and count <= MAX_BROADCAST_KEYS:
+        leaving = F.broadcast(leaving)
     old_rows = store.scan(touched)
-    remaining = store.write(table.name, old_rows.join(overwritten, identity, "left_anti"))
-    return (*untouched.paths, remaining), old_rows.join(overwritten, identity, "left_semi")
+    exposed = old_rows if among is None else old_rows.where(among)
+    staying = exposed.join(leaving, identity, "left_anti")
+    if among is not None:
+        staying = staying.unionByName(old_rows.where(~among.eqNullSafe(True)))
+    return (*untouched.paths, _write_by_month(store, table, staying)), exposed.join(leaving, identity, "left_semi")

@@ -1,6 +1,7 @@
 """Choosing the newest of several rows, or of several batches."""
 
 from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -23,19 +24,24 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column],
     return rows.withColumn("_rank", rank).where(F.col("_rank") <= count).drop("_rank")
 
 
-def newest_rows(staged: DataFrame, keys: Sequence[str], columns: Sequence[str], can_tie: bool = True) -> DataFrame:
+def newest_rows(staged: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """The ``keys``, ``columns`` and load time of each key's newest staged row.
 
     A tie goes to the row that sorts first by its columns in table order. Columns after the last one asked for can
-    only separate rows that agree on everything asked for, so they are neither read nor shuffled. If the caller knows
-    that rows cannot tie, nothing is read for the tie-break at all.
+    only separate rows that agree on everything asked for, so they are neither read nor shuffled.
     """
     table_order = staged.columns
     deciding = table_order[: 1 + max(table_order.index(column) for column in columns)]
-    tie_break = [column for column in deciding if can_tie and column not in (*keys, LOADED_AT)]
+    tie_break = [column for column in deciding if column not in (*keys, LOADED_AT)]
     return first_per_key(staged, keys, newest_first(tie_break)).select(*dict.fromkeys([*keys, *columns, LOADED_AT]))
 
 
+def split_batches(rows: DataFrame, batch_id: str, time: str, cutoff: datetime) -> tuple[DataFrame, DataFrame]:
+    """The rows of the batches whose greatest ``time`` is before ``cutoff``, and the rows of the others."""
+    unfinished = rows.where(F.col(time) >= cutoff).select(batch_id).distinct()
+    return rows.join(unfinished, batch_id, "left_anti"), rows.join(unfinished, batch_id, "left_semi")
+
+
 def latest_batch(rows: DataFrame, batch_id: str, time: str) -> DataFrame:
     """All rows of the batch that owns the greatest ``time``, which is added as ``batch_time``.
 

@@ -2,6 +2,7 @@
 
 from pyspark.sql import functions as F
 
+from almoner.operators.constraints import recording_offenders
 from almoner.ops.run_log import Run
 from almoner.risk.features import LABEL, feature_columns, is_resolved
 from almoner.risk.holdout import stratified_split
@@ -25,7 +26,7 @@ def train_and_score(warehouse: Warehouse, run: Run, trees: int = TREES) -> Selec
             # Training and scoring read the same features, so the warehouse tables are joined only once.
             columns = ["student_key", "student_id", *feature_columns(), "outcome_status", LABEL]
             students = materialize(StoredStar(warehouse).students().select(columns), f"{folder}/features")
-            split = stratified_split(students.where(is_resolved()), folder=f"{folder}/split")
+            split = stratified_split(students.where(is_resolved()).drop("outcome_status"), folder=f"{folder}/split")
             step.rows_read = step.rows_written = split.count()
 
         with run.step("load_scoring", "rpt.vw_student_risk_features") as step:
@@ -44,7 +45,8 @@ def train_and_score(warehouse: Warehouse, run: Run, trees: int = TREES) -> Selec
             tiers = scores.groupBy(risk_tier()).count().collect()
             step.error_message = ", ".join(sorted(f"{tier} risk: {count}" for tier, count in tiers))
 
-        with run.step("write_scores", f"dw.{SCORE_HISTORY}") as step:
+        target = f"dw.{SCORE_HISTORY}"
+        with run.step("write_scores", target) as step, recording_offenders(warehouse.store, run.batch_id):
             stamps = {
                 RUN_ID: F.lit(run.batch_id),
                 "model_version": F.lit(MODEL_VERSION),

@@ -2,14 +2,16 @@
 
 from collections.abc import Iterable
 from contextlib import suppress
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame
 
 from almoner.ops.run_log import Run
 from almoner.quality.checks import QUALITY_RESULTS, record_duplicate_gifts, run_checks
 from almoner.session import in_parallel
-from almoner.staging.delivery import DeliveryError, stage_delivery
+from almoner.sources import followers
+from almoner.staging.courses import store_courses
+from almoner.staging.delivery import Delivery, DeliveryError, stage_delivery
 from almoner.staging.tables import Staging
 from almoner.warehouse.load import load_tables
 from almoner.warehouse.tables import Warehouse
@@ -25,7 +27,8 @@ def load_warehouse(warehouse: Warehouse, staging: Staging, run: Run, resume: boo
         with run.step("record_duplicate_gifts", f"ops.{QUALITY_RESULTS}"):
             record_duplicate_gifts(warehouse, staging)
 
-    in_parallel(warehouse.spark, [lambda: load_tables(warehouse, staging, run, resume=resume), record_duplicates])
+    with followers.told_afterwards(warehouse.store.folder):
+        in_parallel(warehouse.spark, [lambda: load_tables(warehouse, staging, run, resume=resume), record_duplicates])
 
 
 def check_warehouse(
@@ -38,22 +41,26 @@ def check_warehouse(
 
 def refresh_warehouse(
     warehouse: Warehouse,
-    delivery_folders: Iterable[str],
+    deliveries: Iterable[str | Delivery],
     courses: DataFrame | None = None,
     line_separator: str | None = None,
-) -> dict[str, bool]:
+) -> dict[str | date, bool]:
     """Stage, merge and check each delivery in turn, under a batch id of its own, and say which were published.
 
     A delivery with a missing or malformed feed is logged and changes no table. It does not hold up the later ones.
+    ``courses`` replaces the stored course lookup.
     """
     warehouse.create_tables()
+    if courses is not None:
+        store_courses(warehouse.store, courses)
     published = {}
-    for folder in delivery_folders:
-        published[folder] = False
+    for delivery in deliveries:
+        name = delivery.name if isinstance(delivery, Delivery) else delivery
+        published[name] = False
         with suppress(DeliveryError), warehouse.log.run("refresh_warehouse") as run:
-            stage_delivery(warehouse.store, run, folder, line_separator=line_separator)
-            staging = Staging.from_store(warehouse.store, courses)
+            stage_delivery(warehouse.store, run, delivery, line_separator=line_separator)
+            staging = Staging.from_store(warehouse.store)
             load_warehouse(warehouse, staging, run)
             check_warehouse(warehouse, staging, run)
-            published[folder] = True
+            published[name] = True
     return published

@@ -1,10 +1,12 @@
 """Ready-made whole jobs over a folder of Parquet tables. Each builds a new warehouse in the shared scratch folder."""
 
-from collections.abc import Collection
+from collections.abc import Collection, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from almoner.functions.numbers import TOTAL_TYPE
 from almoner.operators.merge import Table
+from almoner.operators.newest import split_batches
 from almoner.plans.dropout_risk import train_and_score
 from almoner.plans.load import check_warehouse, load_warehouse, refresh_warehouse
 from almoner.plans.restart_drill import restart_drill
@@ -13,16 +15,31 @@ from almoner.quality.checks import QUALITY_RESULTS, import_results, read_results
 from almoner.reports.fundraising import donations_by_fiscal_year_clean
 from almoner.risk.scores import RUN_ID, import_runs, read_model_output, score_history
 from almoner.session import in_parallel
-from almoner.settings import REPORT_DATE, REPORT_TIME
-from almoner.sources.scratch import new_folder, temporary_folder
-from almoner.staging.archive import LINE_SEPARATOR, read_archive, restore_deliveries
+from almoner.settings import BACKFILL_END, REPORT_DATE, REPORT_TIME, WITHDRAWN_PERIOD
+from almoner.sources import followers
+from almoner.sources.scratch import new_folder
+from almoner.sources.tables import literal_table
+from almoner.staging.archive import archived_deliveries, read_archive
 from almoner.staging.courses import read_courses
 from almoner.staging.tables import Staging
 from almoner.warehouse import model
-from almoner.warehouse.listings import row_counts, unknown_member_counts
+from almoner.warehouse.listings import fact_counts, row_counts
 from almoner.warehouse.load import ALL_DIMENSIONS, ALL_TABLES, load_tables
 from almoner.warehouse.star import StoredStar
 from almoner.warehouse.tables import Warehouse
+from almoner.warehouse.withdrawal import withdraw_loads
+
+# A view's control total is the sum of whichever of these columns it has.
+_CONTROL_COLUMNS = (
+    "sem1_units_approved",
+    "dropout_count",
+    "total_raised",
+    "amount",
+    "lifetime_giving",
+    "total_hours",
+    "failed_row_count",
+    "predicted_dropout",
+)
 
 
 def load_all_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,8 +54,7 @@ def load_all_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     with warehouse.log.run("load_warehouse") as run:
         load_warehouse(warehouse, Staging.from_folder(spark, data_dir), run)
     duplicates = warehouse.store.read(QUALITY_RESULTS).select("check_name", "failed_row_count")
-    counts = row_counts(warehouse, model.FACTS).union(unknown_member_counts(warehouse)).union(duplicates)
-    return counts.toDF("measure", "n")
+    return fact_counts(warehouse).union(duplicates)
 
 
 def run_quality_checks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,16 +70,41 @@ def run_quality_checks(spark: SparkSession, data_dir: str) -> DataFrame:
 def publish_reporting_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the warehouse with its past scores and quality results, publish the views and count their rows in SQL."""
     warehouse = _loaded(spark, data_dir, ALL_TABLES)
-    imports = [
-        lambda: import_runs(warehouse, read_model_output(spark, data_dir)),
-        lambda: import_results(warehouse.store, read_results(spark, data_dir)),
-    ]
-    in_parallel(spark, imports)
+    _import_history(warehouse, read_model_output(spark, data_dir), read_results(spark, data_dir))
     views = publish_views(warehouse, REPORT_DATE)
     counts = (f"SELECT '{view}' AS view_name, count(*) AS row_count FROM {view}" for view in views)
     return spark.sql(" UNION ALL ".join(counts))
 
 
+def views_follow_loads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the views once over the backfill, and total each of them before and after the later input is taken in."""
+    warehouse, staging = Warehouse.scratch(spark), Staging.from_folder(spark, data_dir)
+    backfill, later = staging.split_at(BACKFILL_END)
+    old_scores, new_scores = split_batches(read_model_output(spark, data_dir), RUN_ID, "scored_at_utc", BACKFILL_END)
+    results = read_results(spark, data_dir)
+    old_checks, new_checks = split_batches(results, "load_batch_id", "checked_at_utc", BACKFILL_END)
+    loaded_whole = {model.DIM_DATE, model.DIM_DONOR, model.DIM_DEPARTMENT, model.DIM_EMPLOYEE}
+
+    def take_in(loads: Staging, scores: DataFrame, checks: DataFrame) -> None:
+        with warehouse.log.run("load_warehouse") as run, followers.told_afterwards(warehouse.store.folder):
+            load_tables(warehouse, staging, run, loaded_whole, resume=True)
+            load_tables(warehouse, loads, run, set(ALL_TABLES) - loaded_whole)
+            _import_history(warehouse, scores, checks)
+
+    take_in(backfill, old_scores, old_checks)
+    views = publish_views(warehouse, REPORT_DATE)
+    before = _view_totals(spark, views, "before")
+    take_in(later, new_scores, new_checks)
+    return before.union(_view_totals(spark, views, "after"))
+
+
+def withdraw_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the whole warehouse, take one month's load back out, and count what that changed in each table."""
+    warehouse = _loaded(spark, data_dir, ALL_TABLES)
+    with warehouse.log.run("withdraw_load") as run:
+        return withdraw_loads(warehouse, Staging.from_folder(spark, data_dir), *WITHDRAWN_PERIOD, run)
+
+
 def train_and_score_dropout_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the student tables, choose a dropout model, and return the score that it stored for every student."""
     student_tables = [model.DIM_PROGRAM, model.DIM_STUDENT, model.FACT_STUDENT_TERM, model.FACT_STUDENT_OUTCOME]
@@ -84,9 +125,7 @@ def train_and_score_dropout_risk(spark: SparkSession, data_dir: str) -> DataFram
 def refresh_warehouse_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take the archived deliveries from CSV files through staging, merges and checks to the clean yearly report."""
     warehouse = Warehouse.scratch(spark)
-    with temporary_folder(spark, "deliveries") as restored:
-        deliveries = restore_deliveries(read_archive(spark, data_dir), restored)
-        refresh_warehouse(warehouse, deliveries.values(), read_courses(spark, data_dir), LINE_SEPARATOR)
+    refresh_warehouse(warehouse, archived_deliveries(read_archive(spark, data_dir)), read_courses(spark, data_dir))
     return donations_by_fiscal_year_clean(StoredStar(warehouse))
 
 
@@ -100,3 +139,20 @@ def _loaded(spark: SparkSession, data_dir: str, tables: Collection[Table]) -> Wa
     with warehouse.log.run("load_warehouse") as run:
         load_tables(warehouse, Staging.from_folder(spark, data_dir), run, tables)
     return warehouse
+
+
+def _import_history(warehouse: Warehouse, scores: DataFrame, checks: DataFrame) -> None:
+    imports = [lambda: import_runs(warehouse, scores), lambda: import_results(warehouse.store, checks)]
+    in_parallel(warehouse.spark, imports)
+
+
+def _view_totals(spark: SparkSession, views: Iterable[str], phase: str) -> DataFrame:
+    """Each view's row count and control total, queried by name now."""
+
+    def totals(view: str) -> DataFrame:
+        column = next((column for column in spark.table(view).columns if column in _CONTROL_COLUMNS), "NULL")
+        return spark.sql(f"SELECT '{phase}', '{view}', count(*), CAST(sum({column}) AS {TOTAL_TYPE}) FROM {view}")
+
+    rows = in_parallel(spark, (totals(view).first for view in views))
+    columns = {"phase": "string", "view_name": "string", "row_count": "bigint", "total": TOTAL_TYPE}
+    return literal_table(spark, rows, columns)

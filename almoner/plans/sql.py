@@ -119,3 +119,71 @@ gifts AS (
 )
 SELECT {reports.YEARLY_FIGURES} FROM gifts WHERE fiscal_year IS NOT NULL AND amount <= 100000 GROUP BY fiscal_year
 """
+
+_CUTOFF = "TIMESTAMPTZ '2026-01-01 00:00:00+00'"
+_CONTROL_TOTALS = {
+    "vw_student_summary": "sem1_units_approved",
+    "vw_dropout_rate_by_program": "dropout_count",
+    "vw_donations_by_fiscal_year": "total_raised",
+    "vw_donations_by_fiscal_year_clean": "total_raised",
+    "vw_donation_exclusions": "amount",
+    "vw_donor_giving_summary": "lifetime_giving",
+    "vw_staff_hours_by_department": "total_hours",
+    "vw_data_quality_latest": "failed_row_count",
+    "vw_student_risk_features": "sem1_units_approved",
+    "vw_student_risk_training": "sem1_units_approved",
+    "vw_student_risk_latest": "predicted_dropout",
+}
+_VIEW_TOTALS = " UNION ALL ".join(
+    f"SELECT '{view}' AS view_name, count(*) AS row_count, {money(f'sum({column})')} AS total FROM ({rows})"
+    for view, rows in VIEW_ROWS.items()
+    for column in [_CONTROL_TOTALS.get(view, "NULL")]
+)
+
+VIEWS_FOLLOW_LOADS_SQL = f"""
+SELECT 'before' AS phase, * FROM (
+    WITH student_raw AS (FROM main.student_raw WHERE loaded_at_utc < {_CUTOFF}),
+    donation_raw AS (FROM main.donation_raw WHERE loaded_at_utc < {_CUTOFF}),
+    staff_hours_raw AS (FROM main.staff_hours_raw WHERE loaded_at_utc < {_CUTOFF}),
+    risk_score_raw AS (
+        FROM main.risk_score_raw QUALIFY max(scored_at_utc) OVER (PARTITION BY model_run_id) < {_CUTOFF}
+    ),
+    data_quality_result AS (
+        FROM main.data_quality_result QUALIFY max(checked_at_utc) OVER (PARTITION BY load_batch_id) < {_CUTOFF}
+    )
+    {_VIEW_TOTALS}
+)
+UNION ALL SELECT 'after', * FROM ({_VIEW_TOTALS})
+"""
+
+_WITHOUT_MARCH = ", ".join(
+    f"""{feed.table} AS (
+        FROM main.{feed.table} WHERE strftime(make_timestamp(epoch_us(loaded_at_utc)), '%Y%m') <> '202603')"""
+    for feed in feeds.FEEDS
+)
+_TABLE_KEYS = {
+    "dim_donor": "donor_id",
+    "dim_department": "department_name",
+    "dim_employee": "employee_id",
+    "dim_program": "program_code",
+    "dim_student": "student_id",
+    "fact_student_term": "student_id, term_number",
+    "fact_student_outcome": "student_id",
+    "fact_donation": "donation_id",
+    "fact_staff_hours": "employee_id, date_key",
+}
+
+
+def _withdrawal_counts(name: str, rows: str) -> str:
+    keyed = f"""SELECT {_TABLE_KEYS[name]}, shown FROM (
+        SELECT COLUMNS(lambda c: c NOT LIKE 'dw_%' AND c <> 'load_batch_id') FROM ({rows})) shown"""
+    return f"""SELECT '{name}' AS table_name, count(was.shown) - {name in _DIMENSIONS:d} AS rows_before,
+           count(*) - count(became.shown) AS removed, count(*) - count(was.shown) AS added,
+           count(*) FILTER (was.shown IS DISTINCT FROM became.shown) - removed - added AS changed,
+           count(became.shown) - {name in _DIMENSIONS:d} AS rows_after
+    FROM ({keyed}) was FULL JOIN (WITH {_WITHOUT_MARCH} {keyed}) became USING ({_TABLE_KEYS[name]})"""
+
+
+WITHDRAW_LOAD_SQL = " UNION ALL ".join(
+    _withdrawal_counts(name, _DIMENSIONS.get(name) or _FACTS[name][0]) for name in _TABLE_KEYS
+)

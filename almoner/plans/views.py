@@ -1,5 +1,6 @@
 """The reporting views that analysts query by name."""
 
+from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,18 +10,35 @@ from almoner.quality.history import data_quality_latest
 from almoner.reports import fundraising, staffing, students
 from almoner.risk.features import LABEL, is_resolved, scoring_set
 from almoner.risk.reports import student_risk_latest
-from almoner.risk.scores import score_history
+from almoner.risk.scores import rematched_scores
+from almoner.sources.followers import Follower, follow
 from almoner.warehouse.star import StoredStar
 from almoner.warehouse.tables import Warehouse
 
+POLL_SECONDS = 30
 
-def publish_views(warehouse: Warehouse, as_of: date) -> list[str]:
-    """Create or replace the session's reporting views, and return their names.
 
-    A view holds no data. It reads the tables as they are published now, so a load that runs meanwhile cannot show it
-    half of a change; publish again afterwards to see the new state.
+def publish_views(warehouse: Warehouse, as_of: date, poll_seconds: float = POLL_SECONDS) -> list[str]:
+    """Create or replace the session's reporting views, keep them current, and return their names.
+
+    A view holds no data and reads only published tables, so it never shows half of a change. It moves on as soon as a
+    job of this application has finished, and within ``poll_seconds`` of another application publishing a table.
     """
-    star = StoredStar(warehouse)
+    return _keep_current(warehouse, "reporting views", lambda: _define_views(warehouse, as_of), poll_seconds)
+
+
+def publish_tables(warehouse: Warehouse, poll_seconds: float = POLL_SECONDS) -> list[str]:
+    """Likewise make every stored table, and the run log as ``etl_run_log``, a view of the session."""
+    return _keep_current(warehouse, "table views", lambda: _define_tables(warehouse), poll_seconds)
+
+
+def _keep_current(warehouse: Warehouse, name: str, define: Callable[[], list[str]], poll_seconds: float) -> list[str]:
+    follower = Follower(warehouse.store.folder, warehouse.store.version, define)
+    return follow(warehouse.spark, name, follower, poll_seconds)
+
+
+def _define_views(warehouse: Warehouse, as_of: date) -> list[str]:
+    star = StoredStar(warehouse.pinned(*warehouse.store.snapshots().values()))
     quality_results = warehouse.store.read_or_empty(QUALITY_RESULTS, QUALITY_RESULT_COLUMNS)
     views = {
         "vw_date": star.days,
@@ -33,7 +51,7 @@ def publish_views(warehouse: Warehouse, as_of: date) -> list[str]:
         "vw_staff_hours_by_department": staffing.staff_hours_by_department(star),
         "vw_data_quality_latest": data_quality_latest(quality_results),
         "vw_student_risk_features": scoring_set(star.students()),
-        "vw_student_risk_latest": student_risk_latest(star, score_history(warehouse)),
+        "vw_student_risk_latest": student_risk_latest(star, rematched_scores(warehouse)),
     }
     for name, rows in views.items():
         rows.createOrReplaceTempView(name)
@@ -45,8 +63,7 @@ def publish_views(warehouse: Warehouse, as_of: date) -> list[str]:
     return [*views, "vw_student_risk_training"]
 
 
-def publish_tables(warehouse: Warehouse) -> list[str]:
-    """Make every stored table, and the run log as ``etl_run_log``, a view of the session too. Returns their names."""
+def _define_tables(warehouse: Warehouse) -> list[str]:
     tables = {name: warehouse.store.scan(snapshot) for name, snapshot in warehouse.store.snapshots().items()}
     tables["etl_run_log"] = warehouse.log.read()
     for name, rows in tables.items():

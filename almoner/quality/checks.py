@@ -115,11 +115,11 @@ def record_checks(store: TableStore, figures: DataFrame, checks: Sequence[Check]
 
 
 def import_results(store: TableStore, results: DataFrame) -> None:
-    """Start the history of results with those that were recorded elsewhere, keeping their keys."""
+    """Add results that were recorded elsewhere, keeping their keys. None may have the key of a stored result."""
     store.create({QUALITY_RESULTS: QUALITY_RESULT_COLUMNS})
-    if store.snapshot(QUALITY_RESULTS).paths:
-        raise ValueError("Results can only be imported into an empty history, or their keys could clash")
-    last_key = results.agg(F.max("dq_result_key")).first()[0] or 0
+    if not results.join(store.read(QUALITY_RESULTS), "dq_result_key", "left_semi").isEmpty():
+        raise ValueError("Some of the results to import have the key of a stored one")
+    last_key = max(results.agg(F.max("dq_result_key")).first()[0] or 0, store.snapshot(QUALITY_RESULTS).last_key)
     store.publish(store.appending(QUALITY_RESULTS, results, last_key=last_key))
 
 

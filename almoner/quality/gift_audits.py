@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from almoner.functions.numbers import TOTAL_TYPE, total
 from almoner.functions.text import loose_id
-from almoner.operators.lookup import clustered_unless_hot, hot_keys, unmatched
+from almoner.operators.lookup import hot_keys, unmatched
 from almoner.operators.newest import LOADED_AT, newest_first, newest_rows
 from almoner.operators.reshape import union_all
 from almoner.settings import OUTLIER_CAP
@@ -23,7 +23,7 @@ _VALUES = [column for column in DONATIONS.types if column != "donation_id"]
 
 def duplicate_gift_report(staged: DataFrame) -> DataFrame:
     """Gift ids that repeat within one load. Rows are ``conflicting`` unless they are copies of each other as text."""
-    versions = clustered_unless_hot(staged, "donation_id").groupBy("donation_id", LOADED_AT, *_VALUES).count()
+    versions = staged.dropna(subset="donation_id").groupBy("donation_id", LOADED_AT, *_VALUES).count()
     return (
         versions.withColumn("amount", DONATIONS.typed("amount"))
         .groupBy("donation_id", LOADED_AT)
@@ -152,7 +152,7 @@ def restated_fiscal_totals(staged: DataFrame, calendar: Calendar = Calendar()) -
 
 def _gift_versions(staged: DataFrame, columns: list[str]) -> DataFrame:
     """The row that each load keeps for each of its gifts."""
-    usable = clustered_unless_hot(staged, "donation_id").where(is_gift_row())
+    usable = staged.where(is_gift_row())
     return newest_rows(usable, ["donation_id", LOADED_AT], columns)
 
 

@@ -11,8 +11,15 @@ from almoner.settings import DAYTIME, MALE
 from almoner.warehouse.model import RESOLVED_OUTCOMES
 
 LABEL = "is_dropout"
+SPLIT = "split"
 
-# The features in model order, with their types.
+# The columns of a training table that a model does not learn from. Every other column is a feature.
+_NOT_FEATURES = ("student_key", "student_id", LABEL, SPLIT)
+
+# Traits known on entry, by which the standard features can be widened.
+ENTRY_TRAITS = ("admission_grade", "previous_qual_grade", "has_special_needs")
+
+# The standard features in model order, with their types.
 FEATURES = {
     "age_at_enrollment": "int",
     "is_male": "int",
@@ -50,6 +57,16 @@ def feature_columns(male: str = MALE, daytime: str = DAYTIME) -> list[Column]:
     ]
 
 
+def trait_features(*traits: str) -> list[Column]:
+    """More features, from numbers and flags of ``Star.students``; 0 where they are missing."""
+    return [F.coalesce(F.col(trait).cast("double"), F.lit(0.0)).alias(trait) for trait in traits]
+
+
+def feature_names(training: DataFrame) -> list[str]:
+    """The features that a training table holds, in its column order."""
+    return [column for column in training.columns if column not in _NOT_FEATURES]
+
+
 def is_resolved() -> Column:
     """Whether a student's outcome is final."""
     return F.col("outcome_status").isin(*RESOLVED_OUTCOMES)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from almoner.operators.numbering import POSITION, number_rows
-from almoner.risk.features import LABEL
+from almoner.risk.features import LABEL, SPLIT
 
 SEED = 42
 TEST_SHARE = 0.25
@@ -24,4 +24,4 @@ def stratified_split(
     for label, size in sorted(shuffled.groupBy(LABEL).count().collect()):
         is_test |= (F.col(LABEL) == label) & (F.col(POSITION) <= rows_before + int(size * test_share + 0.5))
         rows_before += size
-    return shuffled.select(*labelled.columns, F.when(is_test, TEST).otherwise(TRAIN).alias("split"))
+    return shuffled.select(*labelled.columns, F.when(is_test, TEST).otherwise(TRAIN).alias(SPLIT))

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from almoner.operators.reshape import union_all
-from almoner.risk.features import FEATURES, LABEL
+from almoner.risk.features import LABEL, SPLIT, feature_names
 from almoner.risk.holdout import SEED, TEST, TRAIN
 from almoner.risk.metrics import PROBABILITY, classification_metrics, roc_auc
 from almoner.risk.scaling import Scaling
@@ -25,10 +25,10 @@ LOGISTIC_REGRESSION, GRADIENT_BOOSTING = "logistic_regression", "gradient_boosti
 MAX_ITERATIONS = 1_000
 TREES, TREE_DEPTH, LEARNING_RATE = 200, 3, 0.1
 
-# Fitting makes hundreds of passes, so a partition should hold enough rows to be worth a task, and no more than fit.
-MIN_ROWS_PER_PARTITION, MAX_ROWS_PER_PARTITION = 4_000, 2_000_000
+# Fitting makes hundreds of passes, so a partition should hold enough rows to be worth a task.
+ROWS_PER_PARTITION = 250_000
 
-_WEIGHT = "students"
+_SCALED = "_scaled_"
 _ALGORITHM = "model_algorithm"
 _COMPARISON = (_ALGORITHM, "auc", "accuracy", "precision", "recall", "f1", "tn", "fp", "fn", "tp")
 
@@ -47,10 +47,24 @@ class RiskModel:
     def algorithm(self) -> str:
         return LOGISTIC_REGRESSION if isinstance(self.fitted.stages[-1], LogisticRegressionModel) else GRADIENT_BOOSTING
 
+    @property
+    def features(self) -> list[str]:
+        """The features in the order of the training table."""
+        return [name.removeprefix(_SCALED) for name in self.fitted.stages[-2].getInputCols()]
+
     def predict(self, rows: DataFrame) -> DataFrame:
-        """Add the ``probability`` of dropping out to rows that have the features. They may be a stream."""
-        probability = vector_to_array("class_probabilities")[1].alias(PROBABILITY)
-        return self.fitted.transform(rows).select(*rows.columns, probability)
+        """Add the ``probability`` of dropping out to rows, or a stream, with the features in any order."""
+        if missing := [name for name in self.features if name not in rows.columns]:
+            raise ValueError(f"The rows to score lack the features {', '.join(missing)}")
+        if self.algorithm == GRADIENT_BOOSTING:
+            probability = vector_to_array("class_probabilities")[1]
+            return self.fitted.transform(rows).select(*rows.columns, probability.alias(PROBABILITY))
+        # MLlib's own transform ships the training summary with its session, which fails once that has observed metrics.
+        scaler, assembler, regression = self.fitted.stages
+        weights = regression.coefficients.toArray().tolist()
+        terms = (F.col(name) * weight for name, weight in zip(assembler.getInputCols(), weights))
+        probability = 1 / (1 + F.exp(-sum(terms, F.lit(regression.intercept))))
+        return scaler.transform(rows).select(*rows.columns, probability.alias(PROBABILITY))
 
     def save(self, folder: str) -> None:
         self.fitted.save(folder)
@@ -74,15 +88,14 @@ def fit_logistic(training: DataFrame) -> RiskModel:
 
     MLlib minimises the mean loss, so the same optimum needs a penalty of one over the number of rows.
     """
-    (rows, size), scaling = in_parallel(
-        training.sparkSession, [partial(_weighted_profiles, training), partial(Scaling.fit, training)]
-    )
-    scores = ", ".join(f"{scaling.sql(name)} AS scaled_{name}" for name in FEATURES)
+    preparations = [partial(_laid_out, training), partial(Scaling.fit, training)]
+    (rows, size), scaling = in_parallel(training.sparkSession, preparations)
+    names = feature_names(training)
+    scores = ", ".join(f"{scaling.sql(name)} AS `{_SCALED}{name}`" for name in names)
     scaler = SQLTransformer(statement=f"SELECT *, {scores} FROM __THIS__")
-    assembler = VectorAssembler(inputCols=[f"scaled_{name}" for name in FEATURES], outputCol="features")
+    assembler = VectorAssembler(inputCols=[_SCALED + name for name in names], outputCol="features")
     classifier = LogisticRegression(
         labelCol=LABEL,
-        weightCol=_WEIGHT,
         probabilityCol="class_probabilities",
         regParam=1 / size,
         standardization=False,
@@ -95,14 +108,12 @@ def fit_logistic(training: DataFrame) -> RiskModel:
 
 def fit_boosted_trees(training: DataFrame, trees: int = TREES) -> RiskModel:
     """Gradient-boosted trees for log loss, on the unscaled features."""
-    rows, _ = _weighted_profiles(training)
-    assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
-    classifier = GBTClassifier(
-        labelCol=LABEL, weightCol=_WEIGHT, maxIter=trees, maxDepth=TREE_DEPTH, stepSize=LEARNING_RATE, seed=SEED
-    )
+    rows, _ = _laid_out(training)
+    assembler = VectorAssembler(inputCols=feature_names(training), outputCol="features")
+    classifier = GBTClassifier(labelCol=LABEL, maxIter=trees, maxDepth=TREE_DEPTH, stepSize=LEARNING_RATE, seed=SEED)
     # Every level of every tree is a job that ships the lineage, so it is cut here, and by MLlib as trees are added.
     shared_folder(training.sparkSession)
-    fitted = classifier.fit(assembler.transform(rows).select("features", LABEL, _WEIGHT).checkpoint())
+    fitted = classifier.fit(assembler.transform(rows).select("features", LABEL).checkpoint())
     return RiskModel(PipelineModel([assembler, fitted.setProbabilityCol("class_probabilities")]))
 
 
@@ -112,7 +123,7 @@ def select_model(split: DataFrame, trees: int = TREES) -> Selection:
     A tie goes to logistic regression, which is easier to explain. The winner is not refitted.
     """
     spark = split.sparkSession
-    train, test = (split.where(F.col("split") == name) for name in (TRAIN, TEST))
+    train, test = (split.where(F.col(SPLIT) == name) for name in (TRAIN, TEST))
     models = in_parallel(spark, [partial(fit_logistic, train), partial(fit_boosted_trees, train, trees)])
     scored = union_all(model.predict(test).withColumn(_ALGORITHM, F.lit(model.algorithm)) for model in models)
     metrics = classification_metrics(scored, _ALGORITHM).join(roc_auc(scored, _ALGORITHM), _ALGORITHM)
@@ -128,24 +139,19 @@ def select_model(split: DataFrame, trees: int = TREES) -> Selection:
 def odds_ratios(spark: SparkSession, model: RiskModel) -> DataFrame:
     """By what factor one standard deviation of each feature multiplies a logistic model's odds of dropping out."""
     regression = model.fitted.stages[-1]
-    terms = [*zip(FEATURES, regression.coefficients.toArray()), ("intercept", regression.intercept)]
+    terms = [*zip(model.features, regression.coefficients.toArray()), ("intercept", regression.intercept)]
     rows = [(term, math.exp(coefficient)) for term, coefficient in terms]
     return literal_table(spark, rows, {"term": "string", "odds_ratio": "double"})
 
 
-def _weighted_profiles(training: DataFrame) -> tuple[DataFrame, int]:
-    """The distinct rows of features and label, weighted by their students, and the number of students.
+def _laid_out(training: DataFrame) -> tuple[DataFrame, int]:
+    """The training rows in partitions and an order that depend on the rows alone, and their number.
 
-    The features are mostly flags and small counts, so the more students there are, the more of them are alike, and the
-    weighted loss is the same. Even partitions in a fixed order make a fit repeatable.
+    MLlib samples each partition to bin the features, so any other layout would let the cluster's size change the trees.
     """
-    profile = [*FEATURES, LABEL]
-    size, dropouts, profiles = training.agg(
-        F.count("*"), F.count_if(F.col(LABEL) == 1), F.approx_count_distinct(F.xxhash64(*profile), 0.2)
-    ).first()
+    size, dropouts = training.agg(F.count("*"), F.count_if(F.col(LABEL) == 1)).first()
     if not 0 < dropouts < size:
         raise TrainingError("A dropout model needs both dropouts and graduates to learn from")
-    cores = training.sparkSession.sparkContext.defaultParallelism
-    fewest, most = (math.ceil(profiles / rows) for rows in (MAX_ROWS_PER_PARTITION, MIN_ROWS_PER_PARTITION))
-    weighted = training.groupBy(profile).agg(F.count("*").alias(_WEIGHT))
-    return weighted.repartition(max(fewest, min(cores, most)), *profile).sortWithinPartitions(profile), size
+    # Surrogate keys are left out, as they depend on how the warehouse was loaded.
+    content = [column for column in training.columns if column != "student_key"]
+    return training.repartition(math.ceil(size / ROWS_PER_PARTITION), *content).sortWithinPartitions(content), size

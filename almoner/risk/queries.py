@@ -1,16 +1,20 @@
 """Ready-made dropout-risk jobs and reports over a folder of Parquet tables."""
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from almoner.risk import features, metrics, models, reports, scores
-from almoner.risk.features import LABEL
+from almoner.risk.backtest import backtest
+from almoner.risk.features import LABEL, SPLIT
 from almoner.risk.holdout import TRAIN, stratified_split
 from almoner.risk.scaling import Scaling
 from almoner.risk.scores import RUN_ID
-from almoner.sources.scratch import materialize, temporary_folder
+from almoner.session import in_parallel
+from almoner.settings import BACKTEST_CUTOFFS
+from almoner.sources.scratch import materialize, new_folder, temporary_folder
 from almoner.staging.tables import Staging
 from almoner.warehouse.load import load_tables
 from almoner.warehouse.model import DIM_STUDENT
@@ -49,7 +53,7 @@ def standardize_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every student's features as standard scores, by the statistics of the training students alone."""
     students = _students(spark, data_dir)
     rows = materialize(students.select("student_id", *features.feature_columns(), "outcome_status"))
-    return Scaling.fit(rows.where(features.is_resolved())).apply(rows.drop("outcome_status"))
+    return Scaling.fit(rows.where(features.is_resolved()).drop("outcome_status")).apply(rows.drop("outcome_status"))
 
 
 def logistic_odds_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,6 +79,26 @@ def select_dropout_model(spark: SparkSession, data_dir: str) -> DataFrame:
         return models.select_model(stratified_split(student_risk_training(spark, data_dir), folder=folder)).comparison
 
 
+def train_on_view_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit both classifiers on the features widened by three entry traits, save them, and score with the saved ones."""
+    widened = [*features.feature_columns(), *features.trait_features(*features.ENTRY_TRAITS)]
+    label = F.when(features.is_resolved(), F.col(LABEL)).alias(LABEL)
+    students = materialize(_students(spark, data_dir).select("student_id", *widened, label))
+    split = stratified_split(students.dropna(subset=LABEL))
+    train = split.where(F.col(SPLIT) == TRAIN)
+    fits = {"logistic_probability": models.fit_logistic, "boosted_probability": models.fit_boosted_trees}
+    scored = split.unionByName(students.where(F.isnull(LABEL)), allowMissingColumns=True)
+    for column, model in zip(fits, in_parallel(spark, (partial(fit, train) for fit in fits.values()))):
+        model.save(folder := new_folder(spark, "model"))
+        scored = models.RiskModel.load(folder).predict(scored).withColumnRenamed(metrics.PROBABILITY, column)
+    return scored.select("student_id", LABEL, SPLIT, *fits)
+
+
+def backtest_dropout_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well logistic models trained at three past dates foretold the outcomes of the students then enrolled."""
+    return backtest(Staging.from_folder(spark, data_dir), BACKTEST_CUTOFFS)
+
+
 def append_risk_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The score history of a new warehouse after the past runs have been validated and the sound ones appended."""
     warehouse = Warehouse.scratch(spark)
@@ -144,8 +168,8 @@ def _students(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _fit_and_predict(training: DataFrame, fit: Callable[[DataFrame], models.RiskModel]) -> DataFrame:
     split = stratified_split(training)
-    model = fit(split.where(F.col("split") == TRAIN))
-    return model.predict(split).select("student_id", LABEL, "split", metrics.PROBABILITY)
+    model = fit(split.where(F.col(SPLIT) == TRAIN))
+    return model.predict(split).select("student_id", LABEL, SPLIT, metrics.PROBABILITY)
 
 
 def _past_scores(spark: SparkSession, data_dir: str) -> DataFrame:

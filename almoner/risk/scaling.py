@@ -8,38 +8,41 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from almoner.risk.features import FEATURES
+from almoner.risk.features import feature_names
 
 
 @dataclass(frozen=True)
 class Scaling:
-    """Each feature's mean and population standard deviation; empty if there were no rows to take them from."""
+    """Each feature's mean and population standard deviation; ``None`` if there were no rows to take them from."""
 
-    statistics: Mapping[str, tuple[float, float]]
+    statistics: Mapping[str, tuple[float, float] | None]
 
     @classmethod
     def fit(cls, training: DataFrame) -> "Scaling":
         """Take the statistics in one pass. A constant feature is centred on its value and divided by 1."""
-        values = training.selectExpr(*(f"CAST({name} AS double) AS {name}" for name in FEATURES))
-        summaries = values.selectExpr(
-            *(f"array(min({name}), max({name}), avg({name}), stddev_pop({name}))" for name in FEATURES)
-        ).first()
-        return cls(
-            {
-                name: (least, 1.0) if least == greatest else (mean, deviation)
-                for name, (least, greatest, mean, deviation) in zip(FEATURES, summaries)
-                if least is not None
-            }
-        )
+        names = feature_names(training)
+        values = map(_as_double, names)
+        measures = (f"array(min({value}), max({value}), avg({value}), stddev_pop({value}))" for value in values)
+        summaries = training.selectExpr(*measures).first()
+        statistics = dict.fromkeys(names)
+        for name, (least, greatest, mean, deviation) in zip(names, summaries):
+            if least is not None:
+                statistics[name] = (least, 1.0) if least == greatest else (mean, deviation)
+        return cls(statistics)
 
     def sql(self, feature: str) -> str:
         """The feature's standard score as a SQL expression; null without statistics."""
-        if feature not in self.statistics:
+        if self.statistics[feature] is None:
             return "CAST(NULL AS double)"
         mean, deviation = self.statistics[feature]
-        return f"(CAST({feature} AS double) - ({mean!r}D)) / {deviation!r}D"
+        return f"({_as_double(feature)} - ({mean!r}D)) / {deviation!r}D"
 
     def apply(self, rows: DataFrame) -> DataFrame:
         """``rows`` with every feature replaced by its standard score."""
-        return rows.selectExpr(*(f"{self.sql(name)} AS {name}" if name in FEATURES else name for name in rows.columns))
+        return rows.withColumns({name: F.expr(self.sql(name)) for name in self.statistics})
+
+
+def _as_double(feature: str) -> str:
+    return f"CAST(`{feature}` AS double)"

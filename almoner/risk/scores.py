@@ -6,8 +6,10 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from almoner.operators.constraints import ForeignKey, Rule, Unique, describe, in_range, not_null, offenders, require
+from almoner.operators import constraints
+from almoner.operators.constraints import ForeignKey, Rule, Unique, in_range, not_null
 from almoner.operators.lookup import lookup
+from almoner.operators.merge import UNKNOWN_KEY
 from almoner.ops.run_log import Run
 from almoner.risk.metrics import PROBABILITY, predicted_class, risk_tier
 from almoner.sources.scratch import materialize, temporary_folder
@@ -31,6 +33,7 @@ SCORE_COLUMNS = {
     "predicted_probability": "decimal(6,4)",
     "predicted_class": "int",
     "risk_tier": "string",
+    "unmatched_student_id": "string",
 }
 
 
@@ -55,6 +58,13 @@ def score_history(warehouse: Warehouse) -> DataFrame:
     return warehouse.store.read_or_empty(SCORE_HISTORY, SCORE_COLUMNS)
 
 
+def rematched_scores(warehouse: Warehouse) -> DataFrame:
+    """The ``score_history``, with the right key on imported scores whose student has been loaded since."""
+    history, is_unmatched = score_history(warehouse), F.isnotnull("unmatched_student_id")
+    waiting = history.where(is_unmatched).drop("student_key").withColumn("student_id", F.col("unmatched_student_id"))
+    return history.where(~is_unmatched).unionByName(warehouse.with_key(waiting, DIM_STUDENT).drop("student_id"))
+
+
 def append_scores(warehouse: Warehouse, scores: DataFrame) -> int:
     """Append one run's scores, which carry a ``student_key``, and return their number.
 
@@ -73,17 +83,18 @@ def append_scores(warehouse: Warehouse, scores: DataFrame) -> int:
 def append_runs(warehouse: Warehouse, output: DataFrame, run: Run) -> None:
     """Append those runs of model output that the history lacks, and log a verdict on each.
 
-    A run is refused whole if a probability lies outside 0 to 1 or a student is not stored. Verdicts do not depend on
-    each other, so all runs are judged in one pass.
+    A run is refused whole if a probability lies outside 0 to 1 or a student is not stored, and every offending student
+    is recorded. Verdicts do not depend on each other, so all runs are judged in one pass.
     """
     rules = [in_range(PROBABILITY, 0, 1), ForeignKey("student_id_fk", "student_id", warehouse.members(DIM_STUDENT))]
-    refusals = describe(offenders(output, rules, ["student_id"], per=[RUN_ID]), per=[RUN_ID])
+    step_name = F.concat(F.lit("append_scores "), RUN_ID)
     with temporary_folder(warehouse.spark, "verdicts") as folder:
-        verdicts = materialize(_new_runs(warehouse, output).join(refusals, RUN_ID, "left"), folder)
+        found = materialize(constraints.offenders(output, rules, ["student_id"], per=[RUN_ID]), f"{folder}/offenders")
+        note = constraints.record_offenders(warehouse.store, run.batch_id, found.withColumn("refused", step_name))
+        refusals = constraints.describe(found, per=[RUN_ID])
+        verdicts = materialize(_new_runs(warehouse, output).join(refusals, RUN_ID, "left"), f"{folder}/runs")
         _append(warehouse, _keyed_runs(warehouse, output, verdicts.where(F.isnull("message"))))
-        steps = verdicts.selectExpr(
-            f"concat('append_scores ', {RUN_ID}) AS step_name", "rows_read", "message AS error_message"
-        )
+        steps = verdicts.withColumns({"step_name": step_name, "error_message": F.concat(F.lit(note), "message")})
         run.log_verdicts(steps, f"dw.{SCORE_HISTORY}")
 
 
@@ -99,7 +110,8 @@ def _new_runs(warehouse: Warehouse, output: DataFrame) -> DataFrame:
 
 def _keyed_runs(warehouse: Warehouse, output: DataFrame, runs: DataFrame) -> DataFrame:
     chosen = lookup(output, runs.select(RUN_ID), RUN_ID, how="inner")
-    return warehouse.with_key(chosen, DIM_STUDENT, profile=output)
+    keyed = warehouse.with_key(chosen, DIM_STUDENT, profile=output)
+    return keyed.withColumn("unmatched_student_id", F.when(F.col("student_key") == UNKNOWN_KEY, F.col("student_id")))
 
 
 def _append(warehouse: Warehouse, scores: DataFrame, rules: Sequence[Rule] = ()) -> int:
@@ -110,7 +122,7 @@ def _append(warehouse: Warehouse, scores: DataFrame, rules: Sequence[Rule] = ())
     snapshot = store.appending(SCORE_HISTORY, keyed)
     written = store.scan(snapshot.last_added())
     if rules:
-        require(SCORE_HISTORY, written, rules, ["student_key"])
+        constraints.require(SCORE_HISTORY, written, rules, ["student_key"])
     count, greatest_key = written.agg(F.count("*"), F.max("risk_score_key")).first()
     if count:
         store.publish(replace(snapshot, last_key=greatest_key))

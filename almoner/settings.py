@@ -22,3 +22,9 @@ REPORT_TIME = datetime(2026, 7, 1, 12, tzinfo=UTC)
 
 # The ready-made loads store everything staged before this time as a backfill, then merge the rest into it.
 BACKFILL_END = datetime(2026, 1, 1, tzinfo=UTC)
+
+# The loads that the ready-made withdrawal takes back, from the first time until before the second.
+WITHDRAWN_PERIOD = (datetime(2026, 3, 1, tzinfo=UTC), datetime(2026, 4, 1, tzinfo=UTC))
+
+# The past days as of which the ready-made backtest trains the dropout model.
+BACKTEST_CUTOFFS = (date(2025, 1, 1), date(2025, 7, 1), date(2026, 1, 1))

@@ -1,5 +1,6 @@
 """CSV exports that read back without loss."""
 
+from typing import NamedTuple
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,21 +22,33 @@ _DIALECT = {
 ROWS_PER_FILE = 1_000_000
 
 
-def export_csv(rows: DataFrame, folder: str) -> str:
-    """Write ``rows`` as headed CSV files that replace the export in ``folder``, and return where the files are.
+class Export(NamedTuple):
+    """Where an export's files are, and the folders of the earlier ones, which the caller may now remove."""
+
+    files: str
+    superseded: list[str]
+
+
+def write_csv(rows: DataFrame, folder: str) -> None:
+    """Write ``rows`` as headed CSV files to a new folder. Null and the empty string are both an empty cell."""
+    # With a single column, an unquoted empty cell would be an empty line, which readers skip.
+    empty_cell = '""' if len(rows.columns) == 1 else ""
+    text = with_declared_columns(rows, dict.fromkeys(rows.columns, "string")).fillna("")
+    text.write.options(**_DIALECT, emptyValue=empty_cell, maxRecordsPerFile=ROWS_PER_FILE).csv(folder)
+
+
+def export_csv(rows: DataFrame, folder: str) -> Export:
+    """Write ``rows`` as headed CSV files that replace the export in ``folder``.
 
     Each export goes to a folder of its own and then becomes the ``current_export`` in one step. Nothing is deleted,
-    so a failed export leaves the earlier one standing and whoever is still reading it is not disturbed. Null and the
-    empty string are both written as an empty cell.
+    so a failed export leaves the earlier one standing and whoever is still reading it is not disturbed.
     """
     files = Files(rows.sparkSession, folder)
+    earlier = [f"{folder}/{files.read_text(pointer)}" for pointer in files.matching(f"{folder}/exports/[0-9]*.txt")]
     name = uuid4().hex
-    # With a single column, an unquoted empty cell would be an empty line, which readers skip.
-    empty_cell = '""' if len(rows.columns) == 1 else ""
-    text = with_declared_columns(rows, dict.fromkeys(rows.columns, "string")).fillna("")
-    text.write.options(**_DIALECT, emptyValue=empty_cell, maxRecordsPerFile=ROWS_PER_FILE).csv(f"{folder}/{name}")
+    write_csv(rows, f"{folder}/{name}")
     files.create_text(_pointer(folder, files.greatest_number(f"{folder}/exports", ".txt") + 1), name)
-    return f"{folder}/{name}"
+    return Export(f"{folder}/{name}", list(filter(files.exists, earlier)))
 
 
 def current_export(spark: SparkSession, folder: str) -> str:

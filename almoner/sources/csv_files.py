@@ -1,183 +1,117 @@
-"""Headed CSV files read as text: checked strictly, and bound to each file's own header.
+"""Headed CSV files, given as a table of lines: checked strictly, and bound to each file's own header.
 
-Files are read in splits like any text, so a large one is spread over many tasks. One line is one record. Only a
-summary row per split is collected, which is as much as Spark itself keeps to schedule the scan.
+Any number of deliveries and feeds are judged in one aggregate, and only one verdict for each is collected.
 """
 
-import posixpath
-import re
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
-from itertools import accumulate
-from urllib.parse import unquote, unquote_plus
+from collections.abc import Mapping
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from almoner.functions.csv_cells import null_if_token, split_cells
-from almoner.functions.csv_cells import unquote as unquote_cell
+from almoner.functions.csv_cells import null_if_token, split_cells, unquote
 from almoner.sources.scratch import materialize
-from almoner.sources.tables import literal_table
 
-# A very large file may come as pieces, each with the header, under ``file=<name>/piece=<number>/``.
-_PIECE = re.compile(r"/file=([^/]*)/piece=(-?[0-9]+)/[^/]+$")
+_FEED = ["delivery", "feed"]
+_BLOCK = [*_FEED, "file", "block"]
 
-_SPLIT_COLUMNS = {
-    "file_path": "string",
-    "split_start": "bigint",
-    "src_file_name": "string",
-    "header_line_id": "bigint",
-    "header_width": "int",
-    "positions": "array<int>",
-    "records_before": "bigint",
-}
 
+class Verdict(NamedTuple):
+    """A feed's number of records, well formed or not, and what is wrong with its first faulty file, if any."""
 
-def read_lines(spark: SparkSession, paths: Sequence[str], line_separator: str | None = None) -> DataFrame:
-    """The lines of the files at or under ``paths``. By default CR, LF and CRLF all end a line."""
-    return _located(spark.read.text(list(paths), lineSep=line_separator, recursiveFileLookup=True))
-
-
-def stream_lines(spark: SparkSession, pattern: str, line_separator: str | None = None, **options: object) -> DataFrame:
-    """``read_lines`` as a stream of the files that appear under a glob pattern."""
-    reader = spark.readStream.options(**options)
-    return _located(reader.text(pattern, lineSep=line_separator, recursiveFileLookup=True))
-
-
-def _located(text: DataFrame) -> DataFrame:
-    return text.selectExpr("_metadata.file_path", "_metadata.file_block_start AS split_start", "value AS line")
-
-
-@dataclass(frozen=True, order=True)
-class _Split:
-    """What one task saw of one file. Splits sort in record order."""
-
-    file_name: str
-    piece: int
-    file_path: str
-    start: int
-    header: tuple[str, ...] | None
-    header_line_id: int | None
     records: int
-    broken_lines: int
-    widest_line: int
+    fault: str | None
 
 
 class CsvFiles:
-    """The files of one feed. ``headers`` maps each header name that may occur to its column name."""
+    """The files in ``lines``. ``headers`` maps, for each feed, the header names that may occur to their columns.
+
+    Each row is one header or record: its ``line``, and its ``delivery``, ``feed``, ``file`` and ``src_file_name``.
+    Within a file, lines are in the order of ``block`` and then ``place``, and a block must fit one task. One summary
+    row per block is kept in ``folder``.
+    """
 
-    def __init__(self, lines: DataFrame, splits: Sequence[_Split], headers: Mapping[str, str]):
-        self._lines = lines
-        self._splits = sorted(splits)
+    def __init__(self, lines: DataFrame, headers: Mapping[str, Mapping[str, str]], folder: str):
+        self._lines = lines.where(F.col("feed").isin(*headers))
         self._headers = headers
+        self._blocks = materialize(self._summaries(), folder)
+        first_fault = F.min(F.concat("src_file_name", F.lit(": "), "fault"))
+        totals = self._blocks.groupBy(_FEED).agg(F.sum("records"), first_fault)
+        self.verdicts = {(delivery, feed): Verdict(*verdict) for delivery, feed, *verdict in totals.collect()}
 
-    @property
-    def record_count(self) -> int:
-        """Lines other than headers and empty ones, well formed or not."""
-        return sum(split.records for split in self._splits)
-
-    def faults(self) -> list[str]:
-        """What is wrong with each file that has a malformed record."""
-        faults = (f"{split.file_name}: {fault}" for split in self._splits if (fault := self._fault(split)))
-        return list(dict.fromkeys(faults))
-
-    def _fault(self, split: _Split) -> str | None:
-        if not split.records:
-            return None
-        if not self._usable(split.header):
-            return "the header has broken quoting or a repeated or unknown name"
-        if split.broken_lines:
-            return "a record has broken quoting"
-        if split.widest_line > len(split.header):
-            return "a record has more cells than the header"
-        return None
-
-    def _usable(self, header: tuple[str, ...] | None) -> bool:
-        return header is not None and len(self._headers.keys() & header) == len(header)
-
-    def records(self, number_as: str | None = None) -> DataFrame:
-        """The well-formed records, with ``file_path`` and ``src_file_name``. Missing cells and null tokens are null.
-
-        ``number_as`` adds each record's position, counted from 1 by file name and then by line. The window runs over
-        one split at a time and the collected counts supply the offsets, so the numbers do not depend on the splits.
+    def records(self, feed: str, number_as: str | None = None) -> DataFrame:
+        """A feed's sound records, with ``delivery`` and ``src_file_name``. Missing cells and null tokens are null.
+
+        ``number_as`` adds each record's position in its delivery, counted from 1 by file name and then by line. The
+        window runs over one block at a time and the summaries supply the offsets, so the blocks' size doesn't matter.
         """
-        lines = self._record_lines()
-        carried = ["file_path", "src_file_name"]
+        lines = self._record_lines().where(F.col("feed") == feed)
+        carried = ["delivery", "src_file_name"]
         if number_as:
-            in_split = Window.partitionBy("file_path", "split_start").orderBy("line_id")
-            lines = lines.withColumn(number_as, F.col("records_before") + F.row_number().over(in_split))
+            in_block = F.row_number().over(Window.partitionBy(_BLOCK).orderBy("place"))
+            lines = lines.withColumn(number_as, F.col("records_before") + in_block)
             carried.append(number_as)
-        cells = lines.where(_well_formed()).withColumn("cells", split_cells(F.col("line")))
-        values = F.transform("positions", lambda position: unquote_cell(F.get("cells", position)))
-        bound = cells.select(*carried, F.transform(values, null_if_token).alias("values"))
-        named = (f"`values`[{index}] AS `{column}`" for index, column in enumerate(self._headers.values()))
+        values = F.transform("positions", lambda position: unquote(F.get("cells", position)))
+        sound = _with_cells(lines).where(_well_formed())
+        bound = sound.select(*carried, F.transform(values, null_if_token).alias("row"))
+        named = (f"`row`[{index}] AS `{column}`" for index, column in enumerate(self._headers[feed].values()))
         return bound.selectExpr(*carried, *named)
 
     def malformed(self) -> DataFrame:
-        """The records that ``records`` leaves out, as ``file_path``, ``src_file_name`` and ``line_text``."""
-        return self._record_lines().where(~_well_formed()).selectExpr("file_path", "src_file_name", "line AS line_text")
+        """The records that ``records`` leaves out, as ``delivery``, ``feed``, ``src_file_name`` and ``line_text``."""
+        suspects = _with_cells(self._record_lines().where(F.isnotnull("fault")))
+        return suspects.where(~_well_formed()).selectExpr(*_FEED, "src_file_name", "line AS line_text")
 
     def _record_lines(self) -> DataFrame:
-        offsets = accumulate((split.records for split in self._splits), initial=0)
-        rows = []
-        for split, offset in zip(self._splits, offsets):
-            header = split.header if self._usable(split.header) else ()
-            positions = [header.index(name) if name in header else None for name in self._headers]
-            rows.append(
-                (split.file_path, split.start, split.file_name, split.header_line_id, len(header), positions, offset)
-            )
-        splits = literal_table(self._lines.sparkSession, rows, _SPLIT_COLUMNS)
-        is_record = (F.col("line") != "") & ~F.col("line_id").eqNullSafe(F.col("header_line_id"))
-        return self._lines.join(splits, ["file_path", "split_start"]).where(is_record)
+        is_record = (F.col("line") != "") & ~F.col("place").eqNullSafe(F.col("header_place"))
+        return self._lines.drop("src_file_name").join(self._blocks, _BLOCK).where(is_record)
 
+    def _summaries(self) -> DataFrame:
+        measured = self._lines.withColumn("width", F.array_size(split_cells(F.col("line"))))
+        blocks = measured.groupBy(*_BLOCK, "src_file_name").agg(
+            F.min(F.struct("place", "line")).alias("first"),
+            F.count_if(F.col("line") != "").alias("filled_lines"),
+            F.count_if(F.isnull("width")).alias("broken_lines"),
+            F.max("width").alias("widest_line"),
+        )
+        in_file = Window.partitionBy(*_FEED, "file").orderBy("block")
+        opens_file = F.row_number().over(in_file) == 1
+        headed = blocks.repartition(*_FEED).withColumns(
+            {
+                "header_line": F.first("first.line").over(in_file),
+                "header_place": F.when(opens_file, F.col("first.place")),
+                "records": F.col("filled_lines") - (opens_file & (F.col("first.line") != "")).cast("long"),
+                "names": F.coalesce(*(_names_if(feed, names) for feed, names in self._headers.items())),
+            }
+        )
+        usable = F.size(F.array_intersect("header", "names")) == F.array_size("header")
+        fault = (
+            F.when(F.col("records") == 0, None)
+            .when(~usable.eqNullSafe(True), "the header has broken quoting or a repeated or unknown name")
+            .when(F.col("broken_lines") > 0, "a record has broken quoting")
+            .when(F.col("widest_line") > F.size("header"), "a record has more cells than the header")
+        )
+        so_far = F.sum("records").over(Window.partitionBy(_FEED).orderBy("src_file_name", "file", "block"))
+        return headed.withColumn("header", F.transform(split_cells(F.col("header_line")), unquote)).select(
+            *_BLOCK,
+            "src_file_name",
+            "header_place",
+            "records",
+            fault.alias("fault"),
+            F.when(usable, F.size("header")).otherwise(0).alias("header_width"),
+            F.expr("transform(names, name -> int(array_position(header, name)) - 1) AS positions"),
+            (so_far - F.col("records")).alias("records_before"),
+        )
 
-def _well_formed() -> Column:
-    return F.coalesce(F.col("cell_count") <= F.col("header_width"), F.lit(False))
 
+def _names_if(feed: str, headers: Mapping[str, str]) -> Column:
+    return F.when(F.col("feed") == feed, F.split(F.lit("\n".join(headers)), "\n"))
 
-def scan_csv(lines: DataFrame, headers: Mapping[str, Mapping[str, str]], folder: str) -> dict[str, CsvFiles]:
-    """Check the files of several feeds in one pass, and return those feeds that have any.
 
-    ``lines`` is the result of ``read_lines`` with a ``feed`` column added, and ``headers`` holds each feed's header
-    names. The lines are kept in ``folder`` with their order, because a second scan might split the files differently
-    if executors have come or gone in between.
-    """
-    cells = split_cells(F.col("line"))
-    lines = materialize(
-        lines.withColumns({"line_id": F.monotonically_increasing_id(), "cell_count": F.array_size(cells)}), folder
-    )
-    summaries = (
-        lines.groupBy("feed", "file_path", "split_start")
-        .agg(
-            F.min("line_id").alias("first_line_id"),
-            F.min_by(F.when(F.col("split_start") == 0, F.col("line")), "line_id").alias("line"),
-            F.count_if(F.col("line") != "").alias("filled_lines"),
-            F.count_if(F.isnull("cell_count")).alias("broken_lines"),
-            F.max("cell_count").alias("widest_line"),
-        )
-        .withColumn("header", F.transform(cells, unquote_cell))
-        .collect()
-    )
-    file_headers = {row.file_path: tuple(row.header) for row in summaries if row.header is not None}
-    splits: dict[str, list[_Split]] = {}
-    for row in summaries:
-        split = _Split(
-            *_name_and_piece(row.file_path),
-            file_path=row.file_path,
-            start=row.split_start,
-            header=file_headers.get(row.file_path),
-            header_line_id=row.first_line_id if row.split_start == 0 else None,
-            records=row.filled_lines - bool(row.line),
-            broken_lines=row.broken_lines,
-            widest_line=row.widest_line or 0,
-        )
-        splits.setdefault(row.feed, []).append(split)
-    return {feed: CsvFiles(lines.where(F.col("feed") == feed), splits[feed], headers[feed]) for feed in splits}
+def _with_cells(lines: DataFrame) -> DataFrame:
+    """Made by a generator, which Spark copies into no filter, so that a line is split only once."""
+    return lines.withColumn("cells", F.explode_outer(F.array(split_cells(F.col("line")))))
 
 
-def _name_and_piece(file_uri: str) -> tuple[str, int]:
-    path = unquote(file_uri)
-    if piece := _PIECE.search(path):
-        # The name was URL-encoded to be safe on any file system, and then escaped as a partition value.
-        return unquote_plus(unquote(piece[1])), int(piece[2])
-    return posixpath.basename(path), 0
+def _well_formed() -> Column:
+    return F.coalesce(F.array_size("cells") <= F.col("header_width"), F.lit(False))

@@ -30,10 +30,6 @@ class Files:
         statuses = self._statuses(f"{folder}/[0-9]*{suffix}")
         return int(statuses[len(statuses) - 1].getPath().getName().removesuffix(suffix)) if statuses else 0
 
-    def last_modified(self, pattern: str) -> int:
-        """The latest modification time, in milliseconds, among the paths that match a glob pattern."""
-        return max((status.getModificationTime() for status in self._statuses(pattern)), default=0)
-
     def _statuses(self, pattern: str) -> Sequence:
         """Hadoop's file statuses for a glob pattern, which it sorts by path."""
         return self._system.globStatus(self._path(pattern)) or ()

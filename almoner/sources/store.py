@@ -5,16 +5,15 @@ next catalog file publishes any number of tables together, and a job that fails
 """
 
 import json
-import posixpath
-import zlib
 from collections.abc import Collection, Mapping
 from dataclasses import asdict, dataclass, replace
 from threading import RLock
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from almoner.sources import followers
 from almoner.sources.files import Files
 from almoner.sources.tables import Columns, ddl, empty_table, with_declared_columns
 
@@ -31,8 +30,8 @@ class ConcurrentWriteError(RuntimeError):
 class Snapshot:
     """One state of a table.
 
-    ``paths`` are folders or files, relative to the store. ``last_key`` is the greatest surrogate key given so far.
-    ``source`` names the input last taken in, which lets a restarted job see what it has already done.
+    ``paths`` are written folders or partitions of them, relative to the store. ``last_key`` is the greatest surrogate
+    key given so far. ``source`` names the input last taken in, which shows a restarted job what is done.
     """
 
     table: str
@@ -68,6 +67,12 @@ class TableStore:
                 self._load(self._version + 1)
             return self._snapshots
 
+    def version(self) -> int:
+        """A number that grows whenever anything is published, by any application."""
+        with self._lock:
+            self.snapshots()
+            return self._version
+
     def snapshot(self, table: str) -> Snapshot:
         try:
             return self.snapshots()[table]
@@ -87,12 +92,12 @@ class TableStore:
         if not snapshot.paths:
             return empty_table(self.spark, snapshot.columns)
         paths = (f"{self.folder}/{path}" for path in snapshot.paths)
-        return self.spark.read.schema(ddl(snapshot.columns)).parquet(*paths)
+        return self.spark.read.schema(ddl(snapshot.columns)).parquet(*paths, recursiveFileLookup=True)
 
-    def write(self, table: str, rows: DataFrame) -> str:
+    def write(self, table: str, rows: DataFrame, partition_by: str | None = None) -> str:
         """Write ``rows`` to a new folder that no reader sees yet, and return its relative path."""
         path = f"{table}/{uuid4().hex}"
-        rows.write.parquet(f"{self.folder}/{path}")
+        rows.write.parquet(f"{self.folder}/{path}", partitionBy=partition_by)
         self._unpublished.add(path)
         return path
 
@@ -111,9 +116,22 @@ class TableStore:
         """An unpublished snapshot of the table that holds only ``rows``."""
         return self.appending(table, rows, **state).last_added()
 
+    def append(self, table: str, columns: Columns, rows: DataFrame) -> int:
+        """Add rows to a table, creating it if need be, and return their number. Threads may append side by side."""
+        self.create({table: columns})
+        written = Observation()
+        path = self.write(table, with_declared_columns(rows, columns).observe(written, F.count("*").alias("rows")))
+        if not written.get["rows"]:
+            self.discard(path)
+            return 0
+        with followers.told_afterwards(self.folder), self._lock:
+            current = self.snapshot(table)
+            self.publish(replace(current, paths=(*current.paths, path)))
+        return written.get["rows"]
+
     def publish(self, *snapshots: Snapshot) -> None:
         """Make all the snapshots visible in one step."""
-        with self._lock:
+        with followers.told_afterwards(self.folder), self._lock:
             catalog = dict(self.snapshots())
             for snapshot in snapshots:
                 if catalog.get(snapshot.table, snapshot).revision != snapshot.revision:
@@ -126,7 +144,7 @@ class TableStore:
 
     def create(self, tables: Mapping[str, Columns]) -> None:
         """Create those of the tables that do not exist yet, empty."""
-        with self._lock:
+        with followers.told_afterwards(self.folder), self._lock:
             existing = self.snapshots()
             if missing := [Snapshot(name, dict(columns)) for name, columns in tables.items() if name not in existing]:
                 self.publish(*missing)
@@ -142,31 +160,48 @@ class TableStore:
         return True
 
     def compact(self, table: str) -> None:
-        """Rewrite a table as files of even size, for when many small batches have been added to it."""
+        """Rewrite a table as files of even size in the same partitions, for when many small batches have been added."""
         current = self.snapshot(table)
-        if current.paths:
+        if partitions := self._partitions(current):
+            column = partitions[0].split("/")[-1].partition("=")[0]
+            rows = self.scan(current).withColumn(column, F.regexp_extract("_metadata.file_path", "=([^/]*)/[^/]*$", 1))
+            self.publish(replace(current, paths=(self.write(table, rows.hint("rebalance", column), column),)))
+        elif current.paths:
             self.publish(replace(current, paths=(self.write(table, self.scan(current).hint("rebalance")),)))
 
-    def split(self, snapshot: Snapshot, file_ids: Collection[int]) -> tuple[Snapshot, Snapshot]:
-        """Divide a snapshot into the data files with these values of ``file_id``, and all the rest."""
-        files = {"/".join(uri.split("/")[-3:]) for uri in self.scan(snapshot).inputFiles()}
-        named = {file for file in files if zlib.crc32(posixpath.basename(file).encode()) in file_ids}
-        divided = {_written_folder(file) for file in named}
-        rest = [path for path in snapshot.paths if _written_folder(path) not in divided]
-        rest += sorted(file for file in files - named if _written_folder(file) in divided)
-        return replace(snapshot, paths=tuple(sorted(named))), replace(snapshot, paths=tuple(rest))
+    def split(self, snapshot: Snapshot, partitions: Collection[str]) -> tuple[Snapshot, Snapshot]:
+        """Divide a snapshot into what may hold rows of these partitions, such as ``month=1``, and all the rest."""
+        named, rest = [], []
+        for path in snapshot.paths:
+            parts = self._partitions(replace(snapshot, paths=(path,)))
+            others = [part for part in parts if part.split("/")[-1] not in partitions]
+            if not others:
+                named.append(path)
+            elif others == parts:
+                rest.append(path)
+            else:
+                named += [part for part in parts if part not in others]
+                rest += others
+        return replace(snapshot, paths=tuple(named)), replace(snapshot, paths=tuple(rest))
 
     def unused_paths(self) -> list[str]:
         """Data files that no published table reads. They may be deleted once no job is running."""
         unused = []
-        for snapshot in self.snapshots().values():
-            used = set(snapshot.paths)
-            for uri in self._files.matching(f"{self.folder}/{snapshot.table}/*/part-*"):
-                file = "/".join(uri.split("/")[-3:])
-                if file not in used and _written_folder(file) not in used:
-                    unused.append(uri)
+        for table, snapshot in self.snapshots().items():
+            if self._files.matching(f"{self.folder}/{table}/*"):
+                everything = self.scan(replace(snapshot, paths=(table,)))
+                unused += sorted(set(everything.inputFiles()) - set(self.scan(snapshot).inputFiles()))
         return unused
 
+    def _partitions(self, snapshot: Snapshot) -> list[str]:
+        found = []
+        for path in snapshot.paths:
+            if "=" in path:
+                found.append(path)
+            else:
+                found += [f"{path}/{uri.split('/')[-1]}" for uri in self._files.matching(f"{self.folder}/{path}/*=*")]
+        return found
+
     def _catalog_path(self, version: int) -> str:
         return f"{self.folder}/catalog/{version:012d}.json"
 
@@ -174,12 +209,3 @@ class TableStore:
         entries = json.loads(self._files.read_text(self._catalog_path(version)))
         self._snapshots = {entry["table"]: Snapshot(**{**entry, "paths": tuple(entry["paths"])}) for entry in entries}
         self._version = version
-
-
-def file_id() -> Column:
-    """A number for the file that a stored row lies in, cheaper to shuffle than its name. Two files may share one."""
-    return F.crc32(F.col("_metadata.file_name").cast("binary"))
-
-
-def _written_folder(path: str) -> str:
-    return "/".join(path.split("/")[:2])

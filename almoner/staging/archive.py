@@ -1,12 +1,20 @@
-"""Restore delivery folders from the line archive, a table that keeps delivered files line by line."""
+"""The line archive, a table that keeps delivered files line by line. One archived line is always one record."""
 
+from collections.abc import Sequence
+from dataclasses import dataclass
 from datetime import date
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from almoner.session import in_parallel
+from almoner.sources.csv_files import CsvFiles
 from almoner.sources.files import Files
+from almoner.sources.scratch import materialize, new_folder
 from almoner.sources.tables import read_table
+from almoner.staging.delivery import Delivery
+from almoner.staging.feeds import FEEDS, Feed
 
 ARCHIVE_COLUMNS = {
     "delivery_date": "date",
@@ -16,43 +24,67 @@ ARCHIVE_COLUMNS = {
     "line_text": "string",
 }
 
-# Restored lines end in CRLF. Read with that separator, a lone CR or LF inside a cell stays part of its line.
-LINE_SEPARATOR = "\r\n"
+LINES_PER_BLOCK = 500_000
 
-MIN_LINES_PER_PIECE, MAX_LINES_PER_PIECE = 10_000, 2_000_000
+_BYTE_ORDER_MARK = "\ufeff"
+
+
+@dataclass(frozen=True)
+class RestoredFiles:
+    """Each delivery's folder in date order, what ends a line, and the ``src_file_name`` of each ``file_id``."""
+
+    deliveries: dict[date, str]
+    line_separator: str
+    file_names: DataFrame
 
 
 def read_archive(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "feed_lines", ARCHIVE_COLUMNS)
 
 
-def restore_deliveries(lines: DataFrame, folder: str) -> dict[date, str]:
-    """Write the archived files under the new ``folder`` and return each delivery's folder, in date order.
+def archived_files(archive: DataFrame, feeds: Sequence[Feed] = FEEDS) -> CsvFiles:
+    """The archived files of these feeds, checked where they lie. A file's ``delivery`` is its date."""
+    lines = archive.selectExpr(
+        "delivery_date AS delivery",
+        "feed",
+        "file_name AS file",
+        "file_name AS src_file_name",
+        f"line_no div {LINES_PER_BLOCK} AS block",
+        "line_no AS place",
+        "line_text AS line",
+    )
+    return CsvFiles(lines, {feed.name: feed.headers for feed in feeds}, new_folder(archive.sparkSession, "blocks"))
+
 
-    One task can only write one file, so a long file is restored as pieces that each begin with its header. The CSV
-    reader treats the pieces as the one file they came from.
+def archived_deliveries(archive: DataFrame, feeds: Sequence[Feed] = FEEDS) -> list[Delivery]:
+    """Every archived delivery in date order, even one that has none of these feeds."""
+    jobs = [lambda: archived_files(archive, feeds), archive.select("delivery_date").distinct().collect]
+    files, days = in_parallel(archive.sparkSession, jobs)
+    return [Delivery(day, files) for (day,) in sorted(days)]
+
+
+def restore_files(archive: DataFrame, folder: str, lines_per_piece: int = LINES_PER_BLOCK) -> RestoredFiles:
+    """Write the archived files under the new ``folder``, for jobs that watch for files, so that no line changes.
+
+    One task can only write one file, so a long file is restored as pieces that each begin with its header. A name may
+    be too long for a path, so paths hold an id instead. Readers drop one byte-order mark, so each piece is given one.
     """
-    even_share = lines.count() // (4 * lines.sparkSession.sparkContext.defaultParallelism)
-    lines_per_piece = min(max(even_share, MIN_LINES_PER_PIECE), MAX_LINES_PER_PIECE)
-    file = ["delivery_date", "feed", "file"]
+    separator = "\r\n"
+    while not archive.where(F.col("line_text").contains(separator)).isEmpty():
+        separator = f"\r{uuid4().hex}\n"
+    identified = archive.withColumn("file_id", F.sha2("file_name", 256))
+    file = ["delivery_date", "feed", "file_id"]
     piece = [*file, "piece"]
-    placed = lines.selectExpr(
-        "delivery_date",
-        "url_encode(feed) AS feed",
-        "url_encode(file_name) AS file",
-        f"line_no div {lines_per_piece:d} AS piece",
-        "line_no",
-        "line_text",
-    )
-    repeated_headers = (
+    placed = identified.selectExpr(*file, f"line_no div {lines_per_piece:d} AS piece", "line_no", "line_text")
+    headers = (
         placed.groupBy(piece)
         .agg(F.min(F.struct("line_no", "line_text")).alias("first_line"))
-        .withColumn("header", F.min("first_line").over(Window.partitionBy(file)))
-        .where(F.col("header") != F.col("first_line"))
-        .select(*piece, "header.*")
+        .select(*piece, F.min("first_line").over(Window.partitionBy(file)).alias("header"))
+        .select(*piece, "header.line_no", F.concat(F.lit(_BYTE_ORDER_MARK), "header.line_text").alias("line_text"))
     )
-    in_order = placed.unionByName(repeated_headers).repartition(*piece).sortWithinPartitions(*piece, "line_no")
-    writer = in_order.drop("line_no").write.partitionBy(piece)
-    writer.option("maxRecordsPerFile", 0).text(folder, compression="none", lineSep=LINE_SEPARATOR)
-    deliveries = Files(lines.sparkSession, folder).matching(f"{folder}/delivery_date=*")
-    return {date.fromisoformat(path.rpartition("=")[2]): path for path in deliveries}
+    lines = placed.join(headers, [*piece, "line_no"], "left_anti").unionByName(headers)
+    writer = lines.repartition(*piece).sortWithinPartitions(*piece, "line_no").drop("line_no").write.partitionBy(piece)
+    writer.option("maxRecordsPerFile", 0).text(f"{folder}/files", compression="none", lineSep=separator)
+    names = materialize(identified.selectExpr("file_id", "file_name AS src_file_name").distinct(), f"{folder}/names")
+    deliveries = Files(archive.sparkSession, folder).matching(f"{folder}/files/delivery_date=*")
+    return RestoredFiles({date.fromisoformat(path.rpartition("=")[2]): path for path in deliveries}, separator, names)

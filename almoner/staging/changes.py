@@ -4,26 +4,39 @@ Merges never delete, so a row that vanishes from its source stays in the warehou
 a reordered file overwrites one student with another. Neither fails a load; both show up here.
 """
 
+from collections.abc import Sequence
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from almoner.operators.newest import newest_rows
+from almoner.operators.newest import first_per_key
+from almoner.sources.tables import literal_table
 from almoner.staging.feeds import Feed
 
 
-def compare_exports(feed: Feed, earlier: DataFrame, later: DataFrame) -> DataFrame:
-    """One row with the number of the feed's keys that were added, vanished, changed as text or stayed the same."""
-    values = [column for column in feed.types if column not in feed.key]
-
-    def one_per_key(staged: DataFrame, name: str) -> DataFrame:
-        rows = newest_rows(staged.dropna(subset=feed.key), feed.key, values)
-        return rows.select(*feed.key, F.struct(*values).alias(name))
+def compare_exports(feed: Feed, records: DataFrame, days: Sequence[date]) -> DataFrame:
+    """For each of the ``days`` but the first, how many keys were added, vanished, changed as text or stayed the same.
 
-    before, after = F.col("before"), F.col("after")
-    return one_per_key(earlier, "before").join(one_per_key(later, "after"), list(feed.key), "full").agg(
-        F.lit(feed.name).alias("feed"),
-        F.count_if(before.isNull()).alias("added"),
-        F.count_if(after.isNull()).alias("vanished"),
-        F.count_if(before != after).alias("changed"),
-        F.count_if(before == after).alias("unchanged"),
+    ``records`` holds the feed's exports with their day as ``delivery``. Each is set against the day before it in the
+    list, and all of them in one aggregate.
+    """
+    values = [column for column in feed.types if column in records.columns and column not in feed.key]
+    numbers = literal_table(records.sparkSession, enumerate(days), {"number": "int", "delivery": "date"})
+    keyed = records.dropna(subset=feed.key).join(numbers, "delivery")
+    kept = first_per_key(keyed, ["number", *feed.key], [F.asc_nulls_last(column) for column in values])
+    both_roles = kept.withColumn("compared", F.explode(F.array("number", F.col("number") + 1)))
+    is_later, row = F.col("compared") == F.col("number"), F.struct(*values)
+    pairs = both_roles.groupBy(F.col("compared").alias("number"), *feed.key).agg(
+        F.max(F.when(~is_later, row)).alias("before"), F.max(F.when(is_later, row)).alias("after")
     )
+    before, after = F.col("before"), F.col("after")
+    kinds = {
+        "added": before.isNull(),
+        "vanished": after.isNull(),
+        "changed": before != after,
+        "unchanged": before == after,
+    }
+    counts = pairs.groupBy("number").agg(*(F.count_if(holds).alias(kind) for kind, holds in kinds.items()))
+    listed = numbers.where(F.col("number") > 0).join(counts, "number", "left").fillna(0)
+    return listed.select(F.col("delivery").alias("delivery_date"), F.lit(feed.name).alias("feed"), *kinds)

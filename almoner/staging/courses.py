@@ -3,13 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from almoner.sources.files import Files
-from almoner.sources.tables import literal_table, read_table
+from almoner.sources.store import TableStore
+from almoner.sources.tables import empty_table, literal_table, read_table
 
 COURSE_LOOKUP = "course_lookup_raw"
 COURSE_COLUMNS = {"course_code": "string", "program_name": "string", "program_area": "string"}
 
-# Code, program name and area of the courses, for a warehouse that is given no lookup of its own.
-DEFAULT_COURSES = (
+# Code, program name and area of some sample courses, for trying a warehouse that has no lookup yet.
+SAMPLE_COURSES = (
     ("1", "Executive Leadership Fellowship", "Leadership"),
     ("2", "STEM Preparation", "STEM"),
     ("3", "Health Sciences Pathway", "Health Sciences"),
@@ -30,12 +31,22 @@ DEFAULT_COURSES = (
 )
 
 
-def default_courses(spark: SparkSession) -> DataFrame:
-    return literal_table(spark, DEFAULT_COURSES, COURSE_COLUMNS)
+def sample_courses(spark: SparkSession) -> DataFrame:
+    return literal_table(spark, SAMPLE_COURSES, COURSE_COLUMNS)
 
 
 def read_courses(spark: SparkSession, folder: str) -> DataFrame:
-    """The lookup in a folder of Parquet tables, which holds each code once; the default one if there is none."""
+    """The lookup in a folder of Parquet tables, which holds each code once; an empty one if there is none."""
     if not Files(spark, folder).exists(f"{folder}/{COURSE_LOOKUP}.parquet"):
-        return default_courses(spark)
+        return empty_table(spark, COURSE_COLUMNS)
     return read_table(spark, folder, COURSE_LOOKUP, COURSE_COLUMNS)
+
+
+def store_courses(store: TableStore, courses: DataFrame) -> None:
+    """Replace the stored lookup, which every later load uses unless it is given another."""
+    store.create({COURSE_LOOKUP: COURSE_COLUMNS})
+    store.publish(store.replacing(COURSE_LOOKUP, courses))
+
+
+def stored_courses(store: TableStore) -> DataFrame:
+    return store.read_or_empty(COURSE_LOOKUP, COURSE_COLUMNS)

@@ -1,11 +1,13 @@
 """Stage a delivery of CSV feeds under one batch id, all or nothing.
 
-A delivery is a folder. A feed's files are ``<file stem>*.csv`` in it, such as ``donors.csv``, or everything under a
-subfolder ``<feed>`` or ``feed=<feed>``.
+A delivery is usually a folder. A feed's files are ``<file stem>*.csv`` in it, such as ``donors.csv``, or everything
+under a subfolder ``<feed>`` or ``feed=<feed>``. It may also come from the line archive, as a ``Delivery``.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from contextlib import AbstractContextManager
+from dataclasses import dataclass
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,21 +17,33 @@ from almoner.operators.newest import LOADED_AT
 from almoner.operators.reshape import union_all
 from almoner.ops.run_log import Run, Step
 from almoner.session import in_parallel
-from almoner.sources.csv_files import CsvFiles, read_lines, scan_csv
+from almoner.sources.csv_files import CsvFiles, Verdict
+from almoner.sources.csv_lines import read_lines, record_lines
 from almoner.sources.files import Files
-from almoner.sources.scratch import new_folder, temporary_folder
+from almoner.sources.scratch import materialize, temporary_folder
 from almoner.sources.store import Snapshot, TableStore
-from almoner.sources.tables import empty_table
 from almoner.staging.feeds import FEEDS, Feed
 from almoner.staging.schema import prepare_staging_tables
 
-MALFORMED_COLUMNS = {"feed": "string", "src_file_name": "string", "line_text": "string"}
-
 
 class DeliveryError(ValueError):
     """A feed has no file, or has a malformed record."""
 
 
+@dataclass(frozen=True)
+class Delivery:
+    """One of the deliveries among some checked files."""
+
+    name: str | date
+    files: CsvFiles
+
+    def verdict(self, feed: Feed) -> Verdict:
+        return self.files.verdicts.get((self.name, feed.name), Verdict(0, f"No {feed.name} file"))
+
+    def is_sound(self) -> bool:
+        return not any(self.verdict(feed).fault for feed in FEEDS)
+
+
 def staging_target(feed: Feed) -> str:
     """What the run log and the quality results call a feed's staging table."""
     return f"stg.{feed.table}"
@@ -38,12 +52,12 @@ def staging_target(feed: Feed) -> str:
 def stage_delivery(
     store: TableStore,
     run: Run,
-    folder: str,
+    delivery: str | Delivery,
     feeds: Sequence[Feed] = FEEDS,
     keep_history: bool = False,
     line_separator: str | None = None,
 ) -> dict[str, int]:
-    """Stage the feeds in ``folder`` and return the number of records in each.
+    """Stage the feeds of a delivery, given by its folder or already checked, and return the number of records in each.
 
     The staging tables are replaced together, or appended to together with ``keep_history``. Each feed is a logged
     step. The first one that is missing or malformed raises ``DeliveryError``, and then no table changes. All files
@@ -51,59 +65,60 @@ def stage_delivery(
     """
     prepare_staging_tables(store, *feeds)
     next_snapshot = store.appending if keep_history else store.replacing
+    stamps = {"load_batch_id": F.lit(run.batch_id), LOADED_AT: F.lit(run.started_at)}
 
-    def stage(feed: Feed, files: CsvFiles) -> Snapshot:
+    def stage(feed: Feed) -> Snapshot:
         with _step(run, feed) as step:
-            snapshot = next_snapshot(feed.table, _staged_rows(files, feed, run), source=run.batch_id)
-            step.rows_read = step.rows_written = files.record_count
+            rows = feed_records(delivery.files, feed).where(F.col("delivery") == delivery.name)
+            snapshot = next_snapshot(feed.table, rows.withColumns(stamps), source=run.batch_id)
+            step.rows_read = step.rows_written = delivery.verdict(feed).records
             step.rows_rejected = 0
         return snapshot
 
-    with temporary_folder(store.spark, "lines") as lines_folder:
-        delivered = _scan(store.spark, folder, feeds, line_separator, lines_folder)
-        _refuse_if_faulty(run, folder, feeds, delivered)
-        store.publish(*in_parallel(store.spark, (partial(stage, feed, delivered[feed.name]) for feed in feeds)))
-    return {feed.name: delivered[feed.name].record_count for feed in feeds}
+    with temporary_folder(store.spark, "lines") as scratch:
+        if not isinstance(delivery, Delivery):
+            delivery = _open_folder(store.spark, delivery, feeds, line_separator, scratch)
+        _refuse_if_faulty(run, delivery, feeds)
+        store.publish(*in_parallel(store.spark, (partial(stage, feed) for feed in feeds)))
+    return {feed.name: delivery.verdict(feed).records for feed in feeds}
 
 
 def malformed_records(spark: SparkSession, folder: str, line_separator: str | None = None) -> DataFrame:
     """Every malformed record of a delivery with its feed and file, so that the sender can mend them all at once."""
-    delivered = _scan(spark, folder, FEEDS, line_separator, new_folder(spark, "lines"))
-    found = [files.malformed().withColumn("feed", F.lit(feed)) for feed, files in delivered.items() if files.faults()]
-    return union_all([empty_table(spark, MALFORMED_COLUMNS), *found]).select(*MALFORMED_COLUMNS)
+    with temporary_folder(spark, "lines") as scratch:
+        delivery = _open_folder(spark, folder, FEEDS, line_separator, scratch)
+        return materialize(delivery.files.malformed().drop("delivery"))
+
+
+def feed_records(files: CsvFiles, feed: Feed) -> DataFrame:
+    """A feed's well-formed records in all deliveries, with the id that it generates, if any."""
+    if not feed.generated_id:
+        return files.records(feed.name)
+    column, id_format = feed.generated_id
+    return files.records(feed.name, number_as=column).withColumn(column, F.format_string(id_format, column))
 
 
 def _step(run: Run, feed: Feed) -> AbstractContextManager[Step]:
     return run.step(f"load_{staging_target(feed)}", staging_target(feed))
 
 
-def _refuse_if_faulty(run: Run, folder: str, feeds: Sequence[Feed], delivered: Mapping[str, CsvFiles]) -> None:
+def _refuse_if_faulty(run: Run, delivery: Delivery, feeds: Sequence[Feed]) -> None:
     """Fail the first faulty feed's step, after logging the sound feeds before it as read but not written."""
     for position, feed in enumerate(feeds):
-        faults = delivered[feed.name].faults() if feed.name in delivered else [f"No {feed.name} file"]
-        if faults:
+        if fault := delivery.verdict(feed).fault:
             for sound in feeds[:position]:
                 with _step(run, sound) as step:
-                    step.rows_read, step.rows_written = delivered[sound.name].record_count, 0
+                    step.rows_read, step.rows_written = delivery.verdict(sound).records, 0
             with _step(run, feed):
-                raise DeliveryError(f"{folder}: {'; '.join(faults)}")
-
+                raise DeliveryError(f"{delivery.name}: {fault}")
 
-def _scan(
-    spark: SparkSession, folder: str, feeds: Sequence[Feed], line_separator: str | None, lines_folder: str
-) -> dict[str, CsvFiles]:
-    files = Files(spark, folder)
-    lines = [
-        read_lines(spark, paths, line_separator).withColumn("feed", F.lit(feed.name))
-        for feed in feeds
-        if (paths := files.matching(f"{folder}/{{{feed.file_stem}*.csv,{feed.name},feed={feed.name}}}"))
-    ]
-    return scan_csv(union_all(lines), {feed.name: feed.headers for feed in feeds}, lines_folder) if lines else {}
 
+def _open_folder(
+    spark: SparkSession, folder: str, feeds: Sequence[Feed], line_separator: str | None, scratch: str
+) -> Delivery:
+    def text_of(feed: Feed) -> DataFrame:
+        paths = Files(spark, folder).matching(f"{folder}/{{{feed.file_stem}*.csv,{feed.name},feed={feed.name}}}")
+        return read_lines(spark, paths, line_separator).withColumn("feed", F.lit(feed.name))
 
-def _staged_rows(files: CsvFiles, feed: Feed, run: Run) -> DataFrame:
-    stamps = {"load_batch_id": F.lit(run.batch_id), LOADED_AT: F.lit(run.started_at)}
-    if not feed.generated_id:
-        return files.records().withColumns(stamps)
-    column, id_format = feed.generated_id
-    return files.records(number_as=column).withColumns({column: F.format_string(id_format, column), **stamps})
+    lines = record_lines(union_all(map(text_of, feeds)), scratch, line_separator).withColumn("delivery", F.lit(folder))
+    return Delivery(folder, CsvFiles(lines, {feed.name: feed.headers for feed in feeds}, f"{scratch}/blocks"))

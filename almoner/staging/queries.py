@@ -3,22 +3,25 @@
 from collections.abc import Sequence
 from contextlib import suppress
 from datetime import date
-from itertools import pairwise
+from functools import partial
+from uuid import NAMESPACE_URL, uuid5
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from almoner.operators.newest import LOADED_AT
 from almoner.operators.reshape import union_all
-from almoner.ops.run_log import JOB_FINISHED, SUCCEEDED, RunLog
-from almoner.sources.csv_export import export_csv, read_export
-from almoner.sources.scratch import new_folder, temporary_folder
+from almoner.ops.run_log import SUCCEEDED, RunLog
+from almoner.session import in_parallel
+from almoner.sources.csv_export import export_csv, read_export, write_csv
+from almoner.sources.scratch import new_folder, shared_folder, temporary_folder
 from almoner.sources.store import TableStore
-from almoner.sources.tables import empty_table, literal_table
-from almoner.staging.archive import LINE_SEPARATOR, read_archive, restore_deliveries
+from almoner.sources.tables import literal_table
+from almoner.staging.archive import archived_deliveries, archived_files, read_archive
 from almoner.staging.changes import compare_exports
-from almoner.staging.delivery import MALFORMED_COLUMNS, DeliveryError, malformed_records, stage_delivery, staging_target
+from almoner.staging.delivery import Delivery, DeliveryError, feed_records, stage_delivery, staging_target
 from almoner.staging.feeds import DONORS, FEEDS, STUDENTS, Feed
+from almoner.staging.profile import profile_cells
 from almoner.staging.schema import prepare_staging_tables
 from almoner.staging.tables import Staging
 
@@ -67,32 +70,35 @@ def stage_donor_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return _stage_feed(spark, data_dir, DONORS)
 
 
+def stage_multiline_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Send the five staged tables as a delivery of CSV files, line breaks and all, stage it and profile each column."""
+    source, (store, log) = Staging.from_folder(spark, data_dir), _new_staging(spark, FEEDS)
+
+    def send(feed: Feed, folder: str) -> None:
+        write_csv(source.rows(feed).select(*feed.headers.values()).toDF(*feed.headers), f"{folder}/{feed.name}")
+
+    with temporary_folder(spark, "delivery") as delivery, log.run("stage_delivery") as run:
+        in_parallel(spark, (partial(send, feed, delivery) for feed in FEEDS))
+        stage_delivery(store, run, delivery)
+    return union_all(profile_cells(feed, store.read(feed.table)) for feed in FEEDS)
+
+
 def malformed_feed_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records for which archived deliveries are refused, in all their feeds rather than only the first bad one."""
-    found = [empty_table(spark, {"delivery_date": "date", **MALFORMED_COLUMNS})]
-    with temporary_folder(spark, "deliveries") as restored:
-        for day, folder in restore_deliveries(read_archive(spark, data_dir), restored).items():
-            found.append(malformed_records(spark, folder, LINE_SEPARATOR).withColumn("delivery_date", F.lit(day)))
-    return union_all(found)
+    return archived_files(read_archive(spark, data_dir)).malformed().withColumnRenamed("delivery", "delivery_date")
 
 
 def compare_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per feed, the keys that each published delivery added, dropped and changed against the one before it."""
-    store, log, batches = _stage_archive(read_archive(spark, data_dir), FEEDS, keep_history=True)
-    finished = {row.load_batch_id for row in log.read().where(F.col("step_name") == JOB_FINISHED).collect()}
-    counts = dict.fromkeys(["added", "vanished", "changed", "unchanged"], "bigint")
-    compared = [empty_table(spark, {"delivery_date": "date", "feed": "string", **counts})]
-    for pair in pairwise(batch_id for batch_id in batches if batch_id in finished):
-        for feed in FEEDS:
-            exports = (store.read(feed.table).where(F.col("load_batch_id") == batch_id) for batch_id in pair)
-            compared.append(compare_exports(feed, *exports).withColumn("delivery_date", F.lit(batches[pair[1]])))
-    return union_all(compared)
+    """Per feed, the keys that each sound delivery added, dropped and changed against the one before it."""
+    files = archived_files(read_archive(spark, data_dir))
+    days = sorted({day for day, _ in files.verdicts if Delivery(day, files).is_sound()})
+    return union_all(compare_exports(feed, feed_records(files, feed), days) for feed in FEEDS)
 
 
 def export_donors_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export the staged donor feed as CSV files and return what the files hold."""
+    """Export the staged donor feed as CSV files, in place of this application's last export of it, and read it back."""
     columns = list(DONORS.types)
-    folder = new_folder(spark, "donor-export")
+    folder = f"{shared_folder(spark)}/donor-export-{spark.sparkContext.applicationId}-{uuid5(NAMESPACE_URL, data_dir)}"
     export_csv(Staging.from_folder(spark, data_dir).rows(DONORS).select(columns), folder)
     return read_export(spark, folder, columns)
 
@@ -102,21 +108,22 @@ def _stage_feed(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
     store, _, batches = _stage_archive(lines, [feed], keep_history=True)
     deliveries = literal_table(spark, batches.items(), {"load_batch_id": "string", "delivery_date": "date"})
     staged = store.read(feed.table).drop(LOADED_AT)
-    return staged.join(F.broadcast(deliveries), "load_batch_id").select("delivery_date", *staged.columns)
+    return staged.join(deliveries, "load_batch_id").select("delivery_date", *staged.columns)
 
 
 def _stage_archive(
     lines: DataFrame, feeds: Sequence[Feed], keep_history: bool
 ) -> tuple[TableStore, RunLog, dict[str, date]]:
     """Stage each delivery into a new store. Also returns the log, and the delivery date of each batch id."""
-    spark = lines.sparkSession
+    (store, log), batches = _new_staging(lines.sparkSession, feeds), {}
+    for delivery in archived_deliveries(lines, feeds):
+        with suppress(DeliveryError), log.run("stage_delivery") as run:
+            batches[run.batch_id] = delivery.name
+            stage_delivery(store, run, delivery, feeds, keep_history)
+    return store, log, batches
+
+
+def _new_staging(spark: SparkSession, feeds: Sequence[Feed]) -> tuple[TableStore, RunLog]:
     store = TableStore(spark, new_folder(spark, "staging"))
     prepare_staging_tables(store, *feeds)
-    log = RunLog(spark, f"{store.folder}/etl_run_log")
-    batches = {}
-    with temporary_folder(spark, "deliveries") as restored:
-        for day, folder in restore_deliveries(lines, restored).items():
-            with suppress(DeliveryError), log.run("stage_delivery") as run:
-                batches[run.batch_id] = day
-                stage_delivery(store, run, folder, feeds, keep_history, LINE_SEPARATOR)
-    return store, log, batches
+    return store, RunLog(spark, f"{store.folder}/etl_run_log")

@@ -118,3 +118,13 @@ FROM versions GROUP BY delivery_date, feed
 EXPORT_DONORS_CSV_SQL = f"""
 SELECT {", ".join(f"nullif({column}, '') AS {column}" for column in DONORS.types)} FROM donor_raw
 """
+
+STAGE_MULTILINE_DELIVERY_SQL = " UNION ALL ".join(
+    f"""SELECT '{feed.table}' AS table_name, '{column}' AS column_name, count(*) AS records,
+           count(*) - count(cell) AS null_cells,
+           count(*) FILTER (contains(cell, chr(10)) OR contains(cell, chr(13))) AS multiline_cells,
+           count(DISTINCT cell) AS distinct_values, coalesce(sum(length(cell)), 0)::BIGINT AS total_length
+    FROM (SELECT if({column} IN ({", ".join(map(_quoted, NULL_TOKENS))}), NULL, {column}) AS cell FROM {feed.table})"""
+    for feed in FEEDS
+    for column in feed.headers.values()
+)

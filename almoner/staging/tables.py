@@ -13,7 +13,7 @@ from almoner.operators.newest import LOADED_AT
 from almoner.sources.files import Files
 from almoner.sources.store import MissingTableError, TableStore
 from almoner.sources.tables import read_table
-from almoner.staging.courses import default_courses, read_courses
+from almoner.staging.courses import read_courses, stored_courses
 from almoner.staging.feeds import FEEDS, Feed
 
 
@@ -36,7 +36,7 @@ class Staging:
             spark,
             rows=cache(lambda feed: read_table(spark, folder, feed.table, feed.staged_columns)),
             courses=cache(lambda: read_courses(spark, folder) if courses is None else courses),
-            version=cache(lambda: f"{folder} at {Files(spark, folder).last_modified(f'{folder}/*_raw.parquet')}"),
+            version=cache(lambda: _data_file_digest(spark, folder)),
         )
 
     @classmethod
@@ -54,16 +54,24 @@ class Staging:
         return cls(
             store.spark,
             rows=cache(staged_rows),
-            courses=lambda: default_courses(store.spark) if courses is None else courses,
+            courses=lambda: stored_courses(store) if courses is None else courses,
             version=lambda: hashlib.sha256(repr(paths).encode()).hexdigest(),
         )
 
     def split_at(self, time: datetime) -> tuple["Staging", "Staging"]:
         """The loads before ``time``, and the others."""
         loaded_at = F.col(LOADED_AT)
-        return self._where(loaded_at < time, f"before {time}"), self._where(loaded_at >= time, f"from {time}")
+        return self.where(loaded_at < time, f"before {time}"), self.where(loaded_at >= time, f"from {time}")
 
-    def _where(self, condition: Column, label: str) -> "Staging":
+    def where(self, condition: Column, label: str) -> "Staging":
+        """The staged rows that meet a condition, which ``label`` describes."""
         return replace(
             self, rows=lambda feed: self.rows(feed).where(condition), version=lambda: f"{self.version()}, {label}"
         )
+
+
+def _data_file_digest(spark: SparkSession, folder: str) -> str:
+    """A digest of the name, size and time of every data file, at any depth, of the staged tables. No file is opened."""
+    tables = Files(spark, folder).matching(f"{folder}/*_raw.parquet")
+    files = spark.read.load(tables, "binaryFile", recursiveFileLookup=True)
+    return f"{folder} at {files.agg(F.bit_xor(F.xxhash64('path', 'length', 'modificationTime'))).first()[0]}"

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from almoner.operators.constraints import recording_offenders
 from almoner.operators.reshape import union_all
 from almoner.sources.store import Snapshot, TableStore
 
@@ -38,7 +39,8 @@ def start_publishing(
         query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
         source = f"batch {batch_number} of query {query_id} at {checkpoint}"
         if all(snapshot.source != source for snapshot in store.snapshots().values()):
-            store.publish(*(replace(snapshot, source=source) for snapshot in next_state(batch)))
+            with recording_offenders(store, f"{query_id}-{batch_number}"):
+                store.publish(*(replace(snapshot, source=source) for snapshot in next_state(batch)))
 
     return triggered(stream, checkpoint, every).foreachBatch(publish).start()
 

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from almoner.operators.newest import LOADED_AT
-from almoner.sources.csv_files import scan_csv, stream_lines
+from almoner.sources.csv_files import CsvFiles
+from almoner.sources.csv_lines import record_lines, stream_lines
 from almoner.sources.scratch import temporary_folder
 from almoner.sources.store import Snapshot, TableStore
 from almoner.staging.feeds import DONATIONS, LINEAGE_COLUMNS
@@ -28,8 +29,12 @@ def start_gift_file_staging(
     every: str | None = None,
     files_per_batch: int = 1_000,
     line_separator: str | None = None,
+    file_names: DataFrame | None = None,
 ) -> StreamingQuery:
-    """Append the records of each new file under ``<landing>/delivery_date=<day>/feed=donations`` exactly once."""
+    """Append the records of each new file under ``<landing>/delivery_date=<day>/feed=donations`` exactly once.
+
+    Files that land under an id, in a folder ``file_id=<id>``, take their ``src_file_name`` from ``file_names``.
+    """
     store.create({LANDED_GIFTS: LANDED_GIFT_COLUMNS, MALFORMED_LINES: MALFORMED_LINE_COLUMNS})
     lines = stream_lines(
         store.spark,
@@ -41,18 +46,22 @@ def start_gift_file_staging(
     )
 
     def next_state(batch: DataFrame) -> list[Snapshot]:
+        day = F.substring(F.substring_index("file", "/delivery_date=", -1), 1, 10).cast("date")
         lineage = {
-            "delivery_date": F.substring(F.substring_index("file_path", "/delivery_date=", -1), 1, 10).cast("date"),
+            "delivery_date": F.col("delivery"),
             "load_batch_id": F.lit(str(uuid4())),
             LOADED_AT: F.lit(datetime.now(UTC)),
         }
         with temporary_folder(store.spark, "lines") as folder:
-            feed_lines = batch.withColumn("feed", F.lit(DONATIONS.name))
-            files = scan_csv(feed_lines, {DONATIONS.name: DONATIONS.headers}, folder).get(DONATIONS.name)
-            if files is None:
-                return []
-            snapshots = [store.appending(LANDED_GIFTS, files.records().withColumns(lineage))]
-            if files.faults():
+            records = record_lines(batch, folder, line_separator)
+            records = records.withColumns({"delivery": day, "feed": F.lit(DONATIONS.name)})
+            if file_names is not None:
+                file_id = F.regexp_extract("file", "/file_id=([^/]*)", 1)
+                identified = records.drop("src_file_name").withColumn("file_id", file_id)
+                records = identified.join(file_names, "file_id", "left")
+            files = CsvFiles(records, {DONATIONS.name: DONATIONS.headers}, f"{folder}/blocks")
+            snapshots = [store.appending(LANDED_GIFTS, files.records(DONATIONS.name).withColumns(lineage))]
+            if any(verdict.fault for verdict in files.verdicts.values()):
                 snapshots.append(store.appending(MALFORMED_LINES, files.malformed().withColumns(lineage)))
         return snapshots
 

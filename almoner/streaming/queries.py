@@ -14,7 +14,7 @@ from almoner.risk.models import RiskModel, fit_logistic
 from almoner.sources.files import Files
 from almoner.sources.scratch import materialize, new_folder, temporary_folder
 from almoner.sources.store import TableStore
-from almoner.staging.archive import LINE_SEPARATOR, read_archive, restore_deliveries
+from almoner.staging.archive import read_archive, restore_files
 from almoner.staging.feeds import DONATIONS, DONORS, STAFF_HOURS, STUDENTS
 from almoner.staging.tables import Staging
 from almoner.streaming import gift_files, merges, monitors, scoring, totals
@@ -33,10 +33,15 @@ def stream_stage_gift_files(spark: SparkSession, data_dir: str) -> DataFrame:
     with temporary_folder(spark, "gift-files") as folder:
         files = Files(spark, folder)
         files.make_folder(f"{folder}/landing")
-        for day, delivery in restore_deliveries(lines, f"{folder}/waiting").items():
+        restored = restore_files(lines, f"{folder}/waiting")
+        for day, delivery in restored.deliveries.items():
             files.move(delivery, f"{folder}/landing/delivery_date={day}")
             gift_files.start_gift_file_staging(
-                store, f"{folder}/landing", f"{folder}/checkpoint", line_separator=LINE_SEPARATOR
+                store,
+                f"{folder}/landing",
+                f"{folder}/checkpoint",
+                line_separator=restored.line_separator,
+                file_names=restored.file_names,
             ).awaitTermination()
     staged = store.read_or_empty(gift_files.LANDED_GIFTS, gift_files.LANDED_GIFT_COLUMNS)
     return staged.select("delivery_date", "src_file_name", *DONATIONS.types)

@@ -1,35 +1,32 @@
-"""Replay a stored table as a stream, to try a streaming job on real history before it is given live input."""
+"""Replay a staged table as a stream, to try a streaming job on real history before it is given live input."""
 
-import math
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from almoner.operators.newest import LOADED_AT
 from almoner.sources.files import Files
 from almoner.sources.scratch import temporary_folder
 
 ARRIVALS = 3
 
-_MIN_ROWS_PER_TASK = 25_000
-
 
 def replay(rows: DataFrame, start_job: Callable[[DataFrame, str], StreamingQuery], arrivals: int = ARRIVALS) -> None:
     """Land all ``rows`` as files in several arrivals, and after each let ``start_job(stream, checkpoint)`` catch up.
 
-    The job stops between arrivals and resumes from its checkpoint. Rows come in table order, which need not be the
-    order of their loads.
+    The job stops between arrivals and resumes from its checkpoint. Whole batches are dealt to the arrivals by a hash,
+    so older loads also arrive after newer ones.
     """
     spark = rows.sparkSession
-    per_arrival = math.ceil(rows.count() / arrivals)
-    tasks_per_arrival = min(spark.sparkContext.defaultParallelism, max(per_arrival // _MIN_ROWS_PER_TASK, 1))
     with temporary_folder(spark, "replay") as folder:
         files = Files(spark, folder)
-        rows.write.option("maxRecordsPerFile", math.ceil(per_arrival / tasks_per_arrival)).parquet(f"{folder}/waiting")
-        waiting = files.matching(f"{folder}/waiting/part-*")
+        dealt = rows.withColumn("arrival", F.pmod(F.xxhash64(LOADED_AT, "load_batch_id"), F.lit(arrivals)))
+        dealt.write.parquet(f"{folder}/waiting", partitionBy="arrival")
         files.make_folder(f"{folder}/landing")
-        stream = spark.readStream.schema(rows.schema).parquet(f"{folder}/landing")
+        stream = spark.readStream.schema(rows.schema).parquet(f"{folder}/landing", recursiveFileLookup=True)
         for arrival in range(arrivals):
-            for number in range(len(waiting) * arrival // arrivals, len(waiting) * (arrival + 1) // arrivals):
-                files.move(waiting[number], f"{folder}/landing/{number}.parquet")
+            if files.exists(waiting := f"{folder}/waiting/arrival={arrival}"):
+                files.move(waiting, f"{folder}/landing/{arrival}")
             start_job(stream, f"{folder}/checkpoint").awaitTermination()

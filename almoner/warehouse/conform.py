@@ -55,8 +55,6 @@ ECONOMIC_INDICATORS = ("unemployment_rate", "inflation_rate", "gdp")
 OUTCOME_MEASURES = ("outcome_status", "is_dropout", *ECONOMIC_INDICATORS)
 _OUTCOME_SOURCE = ("course", *ECONOMIC_INDICATORS, "target")
 
-_MAX_PLAIN_BATCHES = 10_000
-
 
 def is_member_id(column: str) -> Column:
     """Whether an id can name a real donor or employee. Never null."""
@@ -134,14 +132,13 @@ def current_outcomes(staged: DataFrame, *details: str) -> DataFrame:
 
 
 def student_records(staged: DataFrame) -> DataFrame:
-    """``current_students``, ``current_term_results`` and ``current_outcomes`` side by side, usually in one shuffle.
+    """``current_students``, ``current_term_results`` and ``current_outcomes`` side by side, from one scan.
 
     ``program_code`` is the outcome's; like the outcome it is null for a student without one.
     """
-    order = newest_first([])
-    if not _has_plain_histories(staged):
-        order = newest_first(list(STUDENTS.types))
-        staged = first_per_key(staged.withColumn("_valid", is_outcome_row()), ["student_id", "_valid"], order)
+    order = newest_first(list(STUDENTS.types))
+    # At most two rows of a student reach the window: the newest with a valid outcome, and the newest without.
+    staged = first_per_key(staged.withColumn("_valid", is_outcome_row()), ["student_id", "_valid"], order)
     history = Window.partitionBy("student_id").orderBy(*order)
     outcome_row = F.first(_outcome_source(), ignorenulls=True)
     ranked = staged.withColumns(
@@ -159,17 +156,7 @@ def row_records(staged: DataFrame) -> DataFrame:
 
 
 def _newest_student_rows(staged: DataFrame, columns: Iterable[str]) -> DataFrame:
-    return newest_rows(staged, ["student_id"], list(columns), can_tie=not _has_plain_histories(staged))
-
-
-def _has_plain_histories(staged: DataFrame) -> bool:
-    """Whether there are at most ``_MAX_PLAIN_BATCHES`` batches of students, each with a load time of its own.
-
-    Staging writes a student id once per batch, so no student then has many rows, or two that are equally new. This
-    small job usually saves reading and shuffling some 40 columns for the tie-break alone.
-    """
-    batches = staged.select(F.unix_micros(LOADED_AT), "load_batch_id").distinct().take(_MAX_PLAIN_BATCHES + 1)
-    return len({time for time, _ in batches}) == len(batches) <= _MAX_PLAIN_BATCHES
+    return newest_rows(staged, ["student_id"], list(columns))
 
 
 def _outcome_source() -> Column:

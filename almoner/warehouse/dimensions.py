@@ -1,44 +1,56 @@
-"""Merges of staged rows into the dimensions. Each returns an unpublished ``Merge``."""
+"""Merges of staged rows into the dimensions.
+
+Each returns an unpublished ``Merge``, or raises ``ConstraintError`` if what it wrote breaks the ``dimension_rules``.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from almoner.operators.merge import CREATED, UPDATED, Merge, insert_missing, overwrite_changed, upsert
+from almoner.operators.constraints import ForeignKey, RowRule, Rule, Unique
+from almoner.operators.merge import CREATED, UPDATED, Merge, Table, insert_missing, overwrite_changed, upsert
 from almoner.operators.newest import LOADED_AT
 from almoner.warehouse import conform
 from almoner.warehouse.model import DIM_DATE, DIM_DEPARTMENT, DIM_DONOR, DIM_EMPLOYEE, DIM_PROGRAM, DIM_STUDENT
 from almoner.warehouse.tables import Warehouse
 
+ID_NOT_NULL, ID_UNIQUE, DEPARTMENT_FK = "id_not_null", "id_unique", "department_fk"
+
+
+def dimension_rules(warehouse: Warehouse, table: Table, department: str = "department_key") -> list[Rule]:
+    """Every member has a business id of its own, and an employee's ``department``, by key or by name, is stored."""
+    rules: list[Rule] = [RowRule(ID_NOT_NULL, F.isnull(*table.grain)), Unique(ID_UNIQUE, table.grain)]
+    if table is DIM_EMPLOYEE:
+        rules.append(ForeignKey(DEPARTMENT_FK, department, warehouse.read(DIM_DEPARTMENT)))
+    return rules
+
 
 def fill_calendar(warehouse: Warehouse, days: DataFrame) -> Merge:
     """Insert the days that the date dimension lacks."""
-    return insert_missing(warehouse.store, DIM_DATE, days)
+    return insert_missing(warehouse.store, DIM_DATE, days, dimension_rules(warehouse, DIM_DATE))
 
 
 def merge_donors(warehouse: Warehouse, staged: DataFrame) -> Merge:
     """Upsert each donor's newest row."""
-    donors = _with_load_times(conform.current_donors(staged), staged, "donor_id")
-    return upsert(warehouse.store, DIM_DONOR, donors, staged)
+    return upsert(warehouse.store, DIM_DONOR, donor_rows(staged), staged, dimension_rules(warehouse, DIM_DONOR))
 
 
 def merge_departments(warehouse: Warehouse, staged: DataFrame) -> Merge:
     """Insert the new departments named by any staged employee row, superseded ones included."""
-    names = conform.first_seen(staged.where(conform.is_member_name("department")), "department")
-    return insert_missing(warehouse.store, DIM_DEPARTMENT, names.withColumnRenamed("department", "department_name"))
+    rules = dimension_rules(warehouse, DIM_DEPARTMENT)
+    return insert_missing(warehouse.store, DIM_DEPARTMENT, department_rows(staged), rules)
 
 
 def merge_employees(warehouse: Warehouse, staged: DataFrame) -> Merge:
     """Upsert each employee's newest row. Departments must have been merged first."""
-    employees = _with_load_times(conform.current_employees(staged), staged, "employee_id")
-    profile = staged.select(conform.name_or_unknown("department").alias("department_name"))
-    return upsert(warehouse.store, DIM_EMPLOYEE, warehouse.with_key(employees, DIM_DEPARTMENT, profile), staged)
+    rules = dimension_rules(warehouse, DIM_EMPLOYEE)
+    return upsert(warehouse.store, DIM_EMPLOYEE, employee_rows(warehouse, staged), staged, rules)
 
 
 def merge_programs(warehouse: Warehouse, staged: DataFrame) -> Merge:
     """Insert the new course codes of any staged student row. A code is its own name until it is relabelled."""
     courses = conform.first_seen(staged.where(conform.is_member_name("course")), "course")
     programs = courses.selectExpr("course AS program_code", "course AS program_name", CREATED)
-    return insert_missing(warehouse.store, DIM_PROGRAM, programs)
+    return insert_missing(warehouse.store, DIM_PROGRAM, programs, dimension_rules(warehouse, DIM_PROGRAM))
 
 
 def relabel_programs(warehouse: Warehouse, courses: DataFrame) -> Merge:
@@ -46,13 +58,32 @@ def relabel_programs(warehouse: Warehouse, courses: DataFrame) -> Merge:
     programs = courses.where(conform.is_member_name("course_code")).withColumns(
         {"program_code": F.col("course_code"), CREATED: F.current_timestamp()}
     )
-    return overwrite_changed(warehouse.store, DIM_PROGRAM, programs, ["program_name", "program_area"])
+    rules = dimension_rules(warehouse, DIM_PROGRAM)
+    return overwrite_changed(warehouse.store, DIM_PROGRAM, programs, ["program_name", "program_area"], rules)
 
 
 def merge_students(warehouse: Warehouse, staged: DataFrame) -> Merge:
     """Upsert the traits of each student's newest row."""
-    students = _with_load_times(conform.current_students(staged), staged, "student_id")
-    return upsert(warehouse.store, DIM_STUDENT, students, staged)
+    return upsert(warehouse.store, DIM_STUDENT, student_rows(staged), staged, dimension_rules(warehouse, DIM_STUDENT))
+
+
+def donor_rows(staged: DataFrame) -> DataFrame:
+    return _with_load_times(conform.current_donors(staged), staged, "donor_id")
+
+
+def department_rows(staged: DataFrame) -> DataFrame:
+    names = conform.first_seen(staged.where(conform.is_member_name("department")), "department")
+    return names.withColumnRenamed("department", "department_name")
+
+
+def employee_rows(warehouse: Warehouse, staged: DataFrame) -> DataFrame:
+    employees = _with_load_times(conform.current_employees(staged), staged, "employee_id")
+    profile = staged.select(conform.name_or_unknown("department").alias("department_name"))
+    return warehouse.with_key(employees, DIM_DEPARTMENT, profile)
+
+
+def student_rows(staged: DataFrame) -> DataFrame:
+    return _with_load_times(conform.current_students(staged), staged, "student_id")
 
 
 def _with_load_times(current: DataFrame, staged: DataFrame, key: str) -> DataFrame:

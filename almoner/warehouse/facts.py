@@ -32,21 +32,35 @@ _DOMAINS = {"term_number": tuple(TERM_PREFIXES), "outcome_status": OUTCOMES}
 
 def merge_student_terms(warehouse: Warehouse, staged: DataFrame) -> Merge:
     """Upsert two term rows for each student's newest row, even when a term is all null."""
-    results = _with_student_keys(warehouse, conform.current_term_results(staged, "load_batch_id"), staged)
-    terms = conform.term_rows(results, "student_key", "program_key", "load_batch_id", LOADED_AT)
-    return merge_fact(warehouse, FACT_STUDENT_TERM, _stamped(terms), staged)
+    return merge_fact(warehouse, FACT_STUDENT_TERM, term_rows(warehouse, staged), staged)
 
 
 def merge_student_outcomes(warehouse: Warehouse, staged: DataFrame) -> Merge:
     """Upsert each student's newest valid outcome. A later row with another target leaves it standing."""
-    outcomes = _with_student_keys(warehouse, conform.current_outcomes(staged, "load_batch_id"), staged)
-    return merge_fact(warehouse, FACT_STUDENT_OUTCOME, _stamped(outcomes), staged)
+    return merge_fact(warehouse, FACT_STUDENT_OUTCOME, outcome_rows(warehouse, staged), staged)
 
 
 def merge_gifts(warehouse: Warehouse, staged: DataFrame) -> Merge:
     """Upsert each gift's newest usable row. Unmatched donors and dates go to the Unknown members; outliers stay."""
-    gifts = warehouse.with_key(dated_gifts(warehouse, staged), DIM_DONOR, profile=staged)
-    return merge_fact(warehouse, FACT_DONATION, gifts, staged)
+    return merge_fact(warehouse, FACT_DONATION, gift_rows(warehouse, staged), staged)
+
+
+def merge_staff_hours(warehouse: Warehouse, staged: DataFrame) -> Merge:
+    """Upsert the newest timesheet per employee and date. Hours are never added up; unreadable hours stay as null."""
+    return merge_fact(warehouse, FACT_STAFF_HOURS, timesheet_rows(warehouse, staged), staged)
+
+
+def term_rows(warehouse: Warehouse, staged: DataFrame) -> DataFrame:
+    results = _with_student_keys(warehouse, conform.current_term_results(staged, "load_batch_id"), staged)
+    return _stamped(conform.term_rows(results, "student_key", "program_key", "load_batch_id", LOADED_AT))
+
+
+def outcome_rows(warehouse: Warehouse, staged: DataFrame) -> DataFrame:
+    return _stamped(_with_student_keys(warehouse, conform.current_outcomes(staged, "load_batch_id"), staged))
+
+
+def gift_rows(warehouse: Warehouse, staged: DataFrame) -> DataFrame:
+    return warehouse.with_key(dated_gifts(warehouse, staged), DIM_DONOR, profile=staged)
 
 
 def dated_gifts(warehouse: Warehouse, staged: DataFrame) -> DataFrame:
@@ -56,12 +70,10 @@ def dated_gifts(warehouse: Warehouse, staged: DataFrame) -> DataFrame:
     return _stamped(_with_date_key(warehouse, gifts, "source_donation_date"))
 
 
-def merge_staff_hours(warehouse: Warehouse, staged: DataFrame) -> Merge:
-    """Upsert the newest timesheet per employee and date. Hours are never added up; unreadable hours stay as null."""
+def timesheet_rows(warehouse: Warehouse, staged: DataFrame) -> DataFrame:
     keyed = _keyed_timesheet_rows(warehouse, staged)
     newest = newest_rows(keyed, FACT_STAFF_HOURS.grain, ["hours_logged", "program_area", "load_batch_id"])
-    timesheets = newest.withColumn("hours_logged", STAFF_HOURS.typed("hours_logged"))
-    return merge_fact(warehouse, FACT_STAFF_HOURS, _stamped(timesheets), staged)
+    return _stamped(newest.withColumn("hours_logged", STAFF_HOURS.typed("hours_logged")))
 
 
 def timesheet_keys(warehouse: Warehouse, staged: DataFrame) -> DataFrame:
@@ -72,15 +84,18 @@ def timesheet_keys(warehouse: Warehouse, staged: DataFrame) -> DataFrame:
 
 def merge_fact(warehouse: Warehouse, fact: Table, rows: DataFrame, staged: DataFrame | None = None) -> Merge:
     """Upsert rows into a fact, or raise ``ConstraintError`` if they break its grain, required values or keys."""
+    return upsert(warehouse.store, fact, rows, staged, fact_rules(warehouse, fact))
+
+
+def fact_rules(warehouse: Warehouse, fact: Table) -> list[Rule]:
     foreign_keys = [column for column in fact.columns if column in DIMENSION_OF]
     required = [column for column in fact.columns if column in (*fact.grain, *foreign_keys, *_REQUIRED)]
-    rules: list[Rule] = [
+    return [
         Unique("grain_unique", fact.grain),
         *(not_null(column) for column in required),
         *(one_of(column, values) for column, values in _DOMAINS.items() if column in fact.columns),
         *(ForeignKey(f"{column}_fk", column, warehouse.read(DIMENSION_OF[column])) for column in foreign_keys),
     ]
-    return upsert(warehouse.store, fact, rows, staged, rules)
 
 
 def _keyed_timesheet_rows(warehouse: Warehouse, staged: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from almoner.functions.numbers import indicator
-from almoner.operators.constraints import RowRule, Unique, describe, offenders
+from almoner.operators.constraints import RowRule, Unique, describe, offenders, record_offenders
 from almoner.operators.lookup import lookup
 from almoner.operators.newest import LOADED_AT
 from almoner.ops.run_log import Run
@@ -23,15 +23,16 @@ _UNIQUE, _LENGTH = "donor_id_unique", "donor_value_length"
 def merge_donors_strictly(warehouse: Warehouse, staged: DataFrame, run: Run) -> DataFrame:
     """Merge the donor loads that have no repeated id and no overlong value, and refuse the others whole.
 
-    Returns a verdict per load, which is also logged, naming offending ids. A verdict does not depend on the stored
-    dimension, so all loads are judged in one pass and the accepted ones are merged together.
+    Returns a verdict per load, which is also logged, and stores every offending id. A verdict does not depend on the
+    stored dimension, so all loads are judged in one pass and the accepted ones are merged together.
     """
     overlong = F.greatest(*(F.length(column) > limit for column, limit in DONOR_LENGTHS.items()))
     rules = [Unique(_UNIQUE, ["donor_id"]), RowRule(_LENGTH, overlong)]
-    rule = F.col("rule_name")
+    rule, step_name = F.col("rule_name"), F.concat(F.lit("merge_donors "), F.col(LOADED_AT).cast("string"))
     with temporary_folder(warehouse.spark, "offenders") as folder:
         donors = staged.where(conform.is_member_id("donor_id"))
         found = materialize(offenders(donors, rules, ["donor_id"], per=[LOADED_AT]), folder)
+        note = record_offenders(warehouse.store, run.batch_id, found.withColumn("refused", step_name))
         counts = found.groupBy(LOADED_AT).agg(
             F.count_if(rule == _UNIQUE).alias("repeated_ids"),
             F.sum(indicator(rule == _LENGTH) * F.col("violating_rows")).alias("overlong_rows"),
@@ -47,9 +48,9 @@ def merge_donors_strictly(warehouse: Warehouse, staged: DataFrame, run: Run) ->
     accepted = lookup(staged, verdicts.where("accepted"), LOADED_AT, how="inner").select(staged.columns)
     warehouse.store.publish(merge_donors(warehouse, accepted).snapshot)
     steps = verdicts.select(
-        F.concat(F.lit("merge_donors "), F.col(LOADED_AT).cast("string")).alias("step_name"),
+        step_name.alias("step_name"),
         F.col("staged_rows").alias("rows_read"),
-        F.col("message").alias("error_message"),
+        F.concat(F.lit(note), "message").alias("error_message"),
     )
     run.log_verdicts(steps, f"dw.{DIM_DONOR.name}")
     return verdicts.drop("message")

@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from almoner.operators.constraints import ConstraintError
+from almoner.operators.constraints import ConstraintError, recording_offenders
 from almoner.operators.lookup import lookup
-from almoner.operators.merge import CREATED, UNKNOWN_KEY, UPDATED, Merge
+from almoner.operators.merge import CREATED, UNKNOWN_KEY, UPDATED, Merge, write_back
 from almoner.ops.run_log import Run
-from almoner.warehouse.facts import dated_gifts, merge_fact
+from almoner.warehouse.facts import dated_gifts, fact_rules, merge_fact
 from almoner.warehouse.model import DIM_DONOR, FACT_DONATION
 from almoner.warehouse.tables import Warehouse
 
@@ -27,15 +27,15 @@ def rekey_gifts(warehouse: Warehouse, run: Run) -> DataFrame:
 
     Nothing is published unless the number of gifts and their total stay the same.
     """
-    arrivals = _arrivals(warehouse)
-    with run.step("rekey_gifts", f"dw.{FACT_DONATION.name}") as step:
-        waiting = warehouse.read(FACT_DONATION).where(F.col("donor_key") == UNKNOWN_KEY).drop("donor_key")
+    store, arrivals, is_waiting = warehouse.store, _arrivals(warehouse), F.col("donor_key") == UNKNOWN_KEY
+    with run.step("rekey_gifts", f"dw.{FACT_DONATION.name}") as step, recording_offenders(store, run.batch_id):
+        waiting = warehouse.read(FACT_DONATION).where(is_waiting).drop("donor_key")
         matched = lookup(waiting.withColumn("donor_id", F.col("source_donor_id")), arrivals, "donor_id", how="inner")
-        merge = merge_fact(warehouse, FACT_DONATION, matched)
+        merge = write_back(store, FACT_DONATION, matched, is_waiting, fact_rules(warehouse, FACT_DONATION))
         differences = merge.written.select("amount").union(merge.replaced.select(-F.col("amount")))
         if merge.inserted or differences.agg(F.sum("amount")).first()[0]:
             raise ConstraintError("Moving gifts to their donors would change the number of gifts or their total")
-        warehouse.store.publish(merge.snapshot)
+        store.publish(merge.snapshot)
         step.rows_written = merge.updated
     return lookup(merge.written, arrivals, "donor_key").select(
         "donation_id", "donor_id", "amount", F.col(UPDATED).alias("gift_loaded_at"), "donor_loaded_at"

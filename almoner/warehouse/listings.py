@@ -7,10 +7,16 @@ from pyspark.sql import functions as F
 
 from almoner.operators.lookup import lookup
 from almoner.operators.merge import UNKNOWN_KEY, Table
-from almoner.operators.reshape import labelled_counts
+from almoner.operators.reshape import labelled_counts, union_all
 from almoner.warehouse import model
 from almoner.warehouse.tables import Warehouse
 
+# For the facts that may match no member of a dimension, what their count is called and the key that shows it.
+_ORPHANS = {
+    model.FACT_DONATION: ("donation rows on Unknown donor", "donor_key"),
+    model.FACT_STAFF_HOURS: ("staff_hours rows on Unknown employee", "employee_key"),
+}
+
 
 def row_counts(warehouse: Warehouse, tables: Iterable[Table]) -> DataFrame:
     """The number of rows in each table, not counting an Unknown member."""
@@ -19,14 +25,23 @@ def row_counts(warehouse: Warehouse, tables: Iterable[Table]) -> DataFrame:
 
 def unknown_member_counts(warehouse: Warehouse) -> DataFrame:
     """How many gifts and timesheets matched no donor or employee."""
-    gifts, timesheets = warehouse.read(model.FACT_DONATION), warehouse.read(model.FACT_STAFF_HOURS)
-    orphans = {
-        "donation rows on Unknown donor": gifts.where(F.col("donor_key") == UNKNOWN_KEY),
-        "staff_hours rows on Unknown employee": timesheets.where(F.col("employee_key") == UNKNOWN_KEY),
-    }
+    orphans = {name: warehouse.read(fact).where(F.col(key) == UNKNOWN_KEY) for fact, (name, key) in _ORPHANS.items()}
     return labelled_counts(orphans, "check_name", "row_count")
 
 
+def fact_counts(warehouse: Warehouse) -> DataFrame:
+    """The ``row_counts`` of the facts and their ``unknown_member_counts``, from one pass over each."""
+
+    def measures(fact: Table) -> DataFrame:
+        counts = [F.lit(fact.name), F.count("*")]
+        if fact in _ORPHANS:
+            name, key = _ORPHANS[fact]
+            counts += [F.lit(name), F.count_if(F.col(key) == UNKNOWN_KEY)]
+        return warehouse.read(fact).agg(F.create_map(*counts).alias("counts"))
+
+    return union_all(map(measures, model.FACTS)).select(F.explode("counts").alias("measure", "n"))
+
+
 def calendar_coverage(warehouse: Warehouse) -> DataFrame:
     """The number of days in the stored calendar, and its first and last day."""
     return warehouse.members(model.DIM_DATE).agg(

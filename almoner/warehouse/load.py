@@ -7,13 +7,16 @@ from collections.abc import Callable, Collection
 from dataclasses import dataclass, replace
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
+from almoner.operators.constraints import recording_offenders
 from almoner.operators.merge import Merge, Table
 from almoner.operators.newest import LOADED_AT
 from almoner.ops.run_log import WARNING, Run
 from almoner.session import in_parallel
+from almoner.sources import followers
 from almoner.staging.feeds import DONATIONS, DONORS, EMPLOYEES, STAFF_HOURS, STUDENTS, Feed
 from almoner.staging.tables import Staging
 from almoner.warehouse import conform, dimensions, facts, model
@@ -107,14 +110,21 @@ def load_tables(
             if step.table in tables and not up_to_date:
                 _run_step(step, warehouse, staging, run, completes_table=step is last_steps[step.table])
 
-    for phase in (_DIMENSION_CHAINS, _FACT_CHAINS):
-        chains = [chain for chain in phase if any(step.table in tables for step in chain)]
-        in_parallel(warehouse.spark, (partial(load_chain, chain) for chain in chains))
+    with followers.told_afterwards(warehouse.store.folder):
+        for phase in (_DIMENSION_CHAINS, _FACT_CHAINS):
+            chains = [chain for chain in phase if any(step.table in tables for step in chain)]
+            in_parallel(warehouse.spark, [staging.version, *(partial(load_chain, chain) for chain in chains)])
 
 
 def _run_step(step: _Step, warehouse: Warehouse, staging: Staging, run: Run, completes_table: bool) -> None:
-    def count_rows() -> tuple[int, int]:
-        return tuple(rows.agg(F.count("*"), F.count_if(~step.usable())).first())
+    def merge_and_count() -> tuple[Merge, dict[str, int]]:
+        seen, counts = Observation(), (F.count("*").alias("read"), F.count_if(~step.usable()).alias("rejected"))
+        merge = step.merge(warehouse, rows.observe(seen, *counts))
+        try:
+            return merge, seen.get
+        except Py4JJavaError:
+            # If part of a plan turns out to be empty, Spark drops the scan below it, and what was observed with it.
+            return merge, rows.agg(*counts).first().asDict()
 
     def report_repeats() -> int:
         if not step.keys:
@@ -122,12 +132,12 @@ def _run_step(step: _Step, warehouse: Warehouse, staging: Staging, run: Run, com
         keys = step.keys(warehouse, rows.where(step.usable()))
         return record_repeats(warehouse.store, repeats_within_load(keys, step.table.name))
 
-    with run.step(step.merge.__name__, f"dw.{step.table.name}") as logged:
+    target = f"dw.{step.table.name}"
+    with run.step(step.merge.__name__, target) as logged, recording_offenders(warehouse.store, run.batch_id):
         rows = step.source(warehouse, staging)
-        actions = [partial(step.merge, warehouse, rows), count_rows, report_repeats]
-        merge, counts, repeats = in_parallel(warehouse.spark, actions)
+        (merge, counts), repeats = in_parallel(warehouse.spark, [merge_and_count, report_repeats])
         warehouse.store.publish(replace(merge.snapshot, source=staging.version() if completes_table else None))
-        logged.rows_read, logged.rows_rejected = counts
+        logged.rows_read, logged.rows_rejected = counts["read"], counts["rejected"]
         logged.rows_written = merge.changed
         if repeats:
             logged.run_status = WARNING

@@ -1,14 +1,11 @@
 """Keys that repeat within one load. The merges keep one row of each; this is the record of the others."""
 
-from dataclasses import replace
-from threading import Lock
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from almoner.operators.constraints import Unique, offenders
 from almoner.operators.newest import LOADED_AT
-from almoner.sources.store import Snapshot, TableStore
+from almoner.sources.store import TableStore
 from almoner.sources.tables import with_declared_columns
 
 REPEATED_KEYS = "repeated_keys"
@@ -19,9 +16,6 @@ REPEATED_KEYS_COLUMNS = {
     "violating_rows": "bigint",
 }
 
-# Tables are merged side by side, and they all report here.
-_publishing = Lock()
-
 
 def repeats_within_load(keys: DataFrame, table_name: str) -> DataFrame:
     """One row for each key that occurs more than once in a load. ``keys`` holds only the load time and the key."""
@@ -32,11 +26,6 @@ def repeats_within_load(keys: DataFrame, table_name: str) -> DataFrame:
 
 def record_repeats(store: TableStore, repeats: DataFrame) -> int:
     """Add the repeats that ``repeated_keys`` does not list yet, and return how many those are."""
-    store.create({REPEATED_KEYS: REPEATED_KEYS_COLUMNS})
-    unlisted = repeats.join(store.read(REPEATED_KEYS), ["table_name", LOADED_AT, "offending_key"], "left_anti")
-    path = store.write(REPEATED_KEYS, unlisted)
-    if count := store.scan(Snapshot(REPEATED_KEYS, REPEATED_KEYS_COLUMNS, (path,))).count():
-        with _publishing:
-            current = store.snapshot(REPEATED_KEYS)
-            store.publish(replace(current, paths=(*current.paths, path)))
-    return count
+    listed = store.read_or_empty(REPEATED_KEYS, REPEATED_KEYS_COLUMNS)
+    unlisted = repeats.join(listed, ["table_name", LOADED_AT, "offending_key"], "left_anti")
+    return store.append(REPEATED_KEYS, REPEATED_KEYS_COLUMNS, unlisted)

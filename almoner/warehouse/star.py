@@ -10,7 +10,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from almoner.operators.lookup import clustered_unless_hot, lookup
+from almoner.operators.lookup import lookup
 from almoner.operators.merge import UNKNOWN_KEY, UPDATED
 from almoner.operators.newest import LOADED_AT, newest_rows
 from almoner.operators.reshape import pivot_periods
@@ -182,7 +182,7 @@ class StagedStar(Star):
         return employees.withColumn("employee_key", F.col("employee_id")).select(*_EMPLOYEE)
 
     def timesheets(self) -> DataFrame:
-        staged = clustered_unless_hot(self._staging.rows(STAFF_HOURS), "employee_id")
+        staged = self._staging.rows(STAFF_HOURS).dropna(subset="employee_id")
         dated = with_calendar(staged, "week_ending_date", self.days)
         newest = newest_rows(dated, ["employee_id", *_DAY], ["hours_logged"])
         values = {"employee_key": F.col("employee_id"), "hours_logged": STAFF_HOURS.typed("hours_logged")}

@@ -1,5 +1,7 @@
 """A stored warehouse: its tables, its run log and its calendar."""
 
+from copy import copy
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,7 +9,7 @@ from almoner.operators.lookup import lookup
 from almoner.operators.merge import UNKNOWN_KEY, Table
 from almoner.ops.run_log import RunLog
 from almoner.sources.scratch import new_folder
-from almoner.sources.store import TableStore
+from almoner.sources.store import Snapshot, TableStore
 from almoner.sources.tables import one_row, with_declared_columns
 from almoner.warehouse.calendar import Calendar
 from almoner.warehouse.model import DIM_DATE, DIMENSIONS, FACTS
@@ -21,6 +23,7 @@ class Warehouse:
         self.calendar = calendar
         self.store = TableStore(spark, folder)
         self.log = RunLog(spark, f"{self.store.folder}/etl_run_log")
+        self._pinned: dict[str, Snapshot] = {}
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Warehouse":
@@ -33,9 +36,15 @@ class Warehouse:
         """Create the dimensions and facts that do not exist yet."""
         self.store.create({table.name: table.columns for table in (DIM_DATE, *DIMENSIONS, *FACTS)})
 
+    def pinned(self, *snapshots: Snapshot) -> "Warehouse":
+        """The same warehouse, reading these states of its tables, published or not, in place of the current ones."""
+        other = copy(self)
+        other._pinned = self._pinned | {snapshot.table: snapshot for snapshot in snapshots}
+        return other
+
     def read(self, table: Table) -> DataFrame:
         """A table as published now. A dimension that nothing has been merged into holds only its Unknown member."""
-        snapshot = self.store.snapshot(table.name)
+        snapshot = self._pinned.get(table.name) or self.store.snapshot(table.name)
         if table.unknown and not snapshot.paths:
             return with_declared_columns(one_row(self.spark, **table.unknown), snapshot.columns)
         return self.store.scan(snapshot)

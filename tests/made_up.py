@@ -90,6 +90,7 @@ def write_delivery(folder: Path, changed_files: dict[str, str | None] | None = N
 
 
 _TEXTS = [None, "", " ", "Unknown", "north", "North", "North ", 'say "hi", \\', "two\nlines", "NA", "￮", "😀"]
+_TEXTS += ["a\r\nG9,999\r\nb", '"\r']
 _NUMBERS = [None, "", " ", "0", "3", "6", " +7 ", "-2", "6.0", "14", "15", "80", "81", "32767", "32768", "1e2", "5\n"]
 _DECIMALS = [*_NUMBERS, "+.5", "7.", ".", "1.005", "-0.005", "80.004", "80.005", "999.9995", "12.66666666666", "$5"]
 _AMOUNTS = ["100000.00", "100000.004", "100000.005", "250000", "250000.0", "9999999999.994", "9999999999.995", "٣"]
@@ -181,7 +182,7 @@ def _archive(chance: random.Random) -> list[dict]:
     lines = [{"delivery_date": date(2026, 4, 1), "feed": "other", "file_name": "x", "line_no": 1, "line_text": "a"}]
     for month in (1, 2, 3):
         for feed in FEEDS:
-            for name in ("_b %20+é.csv.gz", "a/1:*.csv"):
+            for name in ("_b %20+é.csv.gz", f"a/1:*{'ж' * 200}.csv"):
                 header = chance.sample(list(feed.headers), len(feed.headers) - (name[0] == "a"))
                 rows = [row for _ in range(12) for row in _near_copies(feed, chance)]
                 records = [[row[feed.headers[cell]] for cell in header] for row in rows]
@@ -195,7 +196,7 @@ def _archive(chance: random.Random) -> list[dict]:
 
 def _csv_line(cells: list[str | None], chance: random.Random) -> str:
     def written(cell: str) -> str:
-        must_quote = any(character in cell for character in ',"\n')
+        must_quote = any(character in cell for character in ',"\n\r')
         return '"' + cell.replace('"', '""') + '"' if must_quote or chance.random() < 0.3 else cell
 
     return ",".join(written(cell or "") for cell in cells)

@@ -79,6 +79,7 @@ REPORTS = {
 
 JOBS = {
     staging.stage_deliveries: staging_sql.STAGE_DELIVERIES_SQL,
+    staging.stage_multiline_delivery: staging_sql.STAGE_MULTILINE_DELIVERY_SQL,
     staging.malformed_feed_records: staging_sql.MALFORMED_FEED_RECORDS_SQL,
     staging.compare_deliveries: staging_sql.COMPARE_DELIVERIES_SQL,
     loads.load_fact_student_term: loads_sql.LOAD_FACT_STUDENT_TERM_SQL,
@@ -94,6 +95,8 @@ JOBS = {
     plans.load_all_facts: plans_sql.LOAD_ALL_FACTS_SQL,
     plans.run_quality_checks: plans_sql.RUN_QUALITY_CHECKS_SQL,
     plans.refresh_warehouse_from_files: plans_sql.REFRESH_WAREHOUSE_FROM_FILES_SQL,
+    plans.views_follow_loads: plans_sql.VIEWS_FOLLOW_LOADS_SQL,
+    plans.withdraw_load: plans_sql.WITHDRAW_LOAD_SQL,
     plans.resume_warehouse_load: plans_sql.RESUME_WAREHOUSE_LOAD_SQL,
     streaming.stream_stage_gift_files: streaming_sql.STREAM_STAGE_GIFT_FILES_SQL,
     streaming.stream_merge_gifts: streaming_sql.STREAM_MERGE_GIFTS_SQL,
@@ -225,6 +228,18 @@ def test_no_report_pairs_all_rows_or_runs_python(spark, small_dir):
     assert not [name for name, text in plans_by_name.items() if slow.search(text)]
 
 
+@each([reports.student_summary, reports.staff_hours_by_department, quality.restated_fiscal_totals])
+def test_building_a_report_starts_no_job(spark, small_dir, query):
+    def last_job() -> int:
+        spark.range(0, 1, 1, 1).collect()
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        return max(spark.sparkContext.statusTracker().getJobIdsForGroup())
+
+    before = last_job()
+    query(spark, small_dir)
+    assert last_job() == before + 1
+
+
 def test_programs_are_listed_by_name(spark, awkward_dir):
     listing = loads.program_listing(spark, awkward_dir)
     assert_matches_sql(listing.drop("program_key"), awkward_dir, loads_sql.REAL_PROGRAMS_SQL)

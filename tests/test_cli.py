@@ -2,6 +2,7 @@
 
 from almoner.cli import main
 from almoner.sources.csv_export import read_export
+from almoner.warehouse.listings import list_programs
 from tests.compare import tuples
 from tests.made_up import write_delivery
 
@@ -11,7 +12,7 @@ def test_the_jobs_run_one_after_another(spark, tmp_path, capsys):
     statement = "SELECT program_name, count(*) AS scored FROM vw_student_risk_latest GROUP BY program_name"
     for command in (
         ["stage", write_delivery(tmp_path / "delivery")],
-        ["load"],
+        ["load", "--sample-courses"],
         ["check", "--fail-on-error"],
         ["rekey"],
         ["compact", "dim_student"],
@@ -40,6 +41,20 @@ def test_the_records_behind_a_refusal_can_be_shown(spark, tmp_path, capsys):
     assert '|donors|donors.csv   |"cut off |' in capsys.readouterr().out
 
 
+def test_all_malformed_records_can_be_exported(spark, tmp_path):
+    # A file damaged on purpose.
+    delivery = write_delivery(tmp_path / "delivery", {"donors.csv": "donor_id\n" + "A,extra\n" * 70})
+    assert main([str(tmp_path / "warehouse"), "malformed", delivery, "--export", str(tmp_path / "export")]) == 0
+    assert read_export(spark, str(tmp_path / "export"), ["feed", "src_file_name", "line_text"]).count() == 70
+
+
+def test_a_load_without_a_lookup_changes_no_program_name(spark, warehouse, tables, tmp_path):
+    lookup = tables(course_lookup_raw=[{"course_code": "2", "program_name": "Our Own"}]) + "/course_lookup_raw.parquet"
+    for command in (["stage", write_delivery(tmp_path / "delivery")], ["load", "--courses", lookup], ["load"]):
+        assert main([warehouse.store.folder, *command]) == 0
+    assert tuples(list_programs(warehouse), "program_name") == [("Our Own",)]
+
+
 def test_a_job_that_is_run_too_early_says_what_is_missing(spark, tmp_path, capsys):
     assert main([str(tmp_path), "status"]) == main([str(tmp_path), "load"]) == 1
     assert "have been staged" in capsys.readouterr().err

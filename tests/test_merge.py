@@ -7,7 +7,17 @@ import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
-from almoner.operators.merge import CREATED, UPDATED, Merge, Numbering, Table, insert_missing, upsert
+from almoner.operators.merge import (
+    CREATED,
+    UPDATED,
+    Merge,
+    Numbering,
+    Table,
+    insert_missing,
+    restate,
+    upsert,
+    write_back,
+)
 from almoner.sources.tables import literal_table
 from tests.compare import tuples
 from tests.made_up import utc
@@ -21,16 +31,16 @@ def upsert_batch(store, table, rows) -> Merge:
 
 
 def merged(store, rows, table=THINGS, merge=upsert_batch) -> Merge:
-    """Merge and publish rows of id, value and day of loading."""
+    """Merge and publish rows of id, value and month of loading."""
     store.create({table.name: table.columns})
-    stamped = [(name, value, utc(2025, 1, day), utc(2025, 1, day)) for name, value, day in rows]
+    stamped = [(name, value, utc(2025, month, 1), utc(2025, month, 1)) for name, value, month in rows]
     result = merge(store, table, literal_table(store.spark, stamped, SOURCE))
     store.publish(result.snapshot)
     return result
 
 
 def stored(store) -> list[tuple]:
-    return tuples(store.read("things").select("key", "id", "value", F.day(CREATED), F.day(UPDATED)))
+    return tuples(store.read("things").select("key", "id", "value", F.month(CREATED), F.month(UPDATED)))
 
 
 def test_upsert_overwrites_with_nulls_keeps_absent_rows_and_continues_the_keys(store):
@@ -55,13 +65,48 @@ def test_merging_the_same_or_older_rows_changes_no_file(store):
     assert (again.changed, again.snapshot.paths) == (0, files)
 
 
-def test_only_files_that_hold_a_changed_row_are_rewritten(store, like_a_cluster):
-    merged(store, [(f"id{number:02}", "old", 1) for number in range(30)])
-    before = set(store.read("things").inputFiles())
-    merged(store, [("id00", "new", 2)])
-    assert len(before) == 3
-    assert len(before - set(store.read("things").inputFiles())) == len(store.unused_paths()) == 1
-    assert tuples(store.read("things").groupBy("value").count()) == [("new", 1), ("old", 29)]
+def files_by_month(store) -> set[tuple[str, str]]:
+    return {(file.split("/")[-2], file) for file in store.read("things").inputFiles()}
+
+
+@pytest.mark.parametrize("compacted", [False, True])
+def test_only_months_that_hold_a_changed_row_are_rewritten(store, like_a_cluster, compacted):
+    merged(store, [(f"id{number:02}", "old", 1 + number % 3) for number in range(30)])
+    if compacted:
+        store.compact("things")
+    for name, month in (("id00", "load_month=202501"), ("id02", "load_month=202503")):
+        before = files_by_month(store)
+        merged(store, [(name, "new", 12)])
+        gone = before - files_by_month(store)
+        assert dict(gone).keys() == {month} and {file for _, file in gone} <= set(store.unused_paths())
+    assert tuples(store.read("things").groupBy("value").count()) == [("new", 2), ("old", 28)]
+
+
+def test_a_table_that_was_stored_without_partitions_still_takes_corrections(spark, store):
+    store.create({THINGS.name: THINGS.columns})
+    old = [(key, name, "old", utc(2015, 1, 1), utc(2015, 1, 1)) for key, name in enumerate("ab", 1)]
+    store.publish(store.appending(THINGS.name, literal_table(spark, old, THINGS.columns), last_key=2))
+    merged(store, [("a", "new", 6)])
+    assert stored(store) == [(1, "a", "new", 1, 6), (2, "b", "old", 1, 1)]
+
+
+def test_edited_rows_are_written_back_under_their_keys(store):
+    merged(store, [("a", "waiting", 1), ("b", "waiting", 1), ("c", None, 1), ("d", "other", 2)])
+    is_waiting, before = F.col("value") == "waiting", files_by_month(store)
+    edited = store.read("things").where(is_waiting).where("id = 'a'").withColumn("value", F.lit("done"))
+    store.publish(write_back(store, THINGS, edited, is_waiting).snapshot)
+    assert tuples(store.read("things"), "key", "value") == [(1, "done"), (2, "waiting"), (3, None), (4, "other")]
+    assert dict(before & files_by_month(store)).keys() == {"load_month=202502"}
+
+
+def test_restating_goes_back_in_time_deletes_and_never_reuses_a_key(store):
+    table = replace(THINGS, unknown={"key": -1, "id": "UNKNOWN"})
+    merged(store, [("a", "same", 3), ("b", "newer", 3), ("c", "goes", 3)], table)
+    rows = [("a", "same", 3), ("b", "older", 1), ("d", "comes", 2)]
+    merge = merged(store, rows, table, restate)
+    assert stored(store)[1:] == [(1, "a", "same", 3, 3), (2, "b", "older", 3, 1), (4, "d", "comes", 2, 2)]
+    assert tuples(merge.replaced, "value") == [("goes",), ("newer",)]
+    assert merged(store, rows, table, restate).snapshot.paths == merge.snapshot.paths
 
 
 def test_a_small_batch_is_merged_into_a_large_table(store, configure):

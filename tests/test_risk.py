@@ -13,7 +13,8 @@ from almoner.plans.dropout_risk import train_and_score
 from almoner.risk import metrics, models, queries, scores
 from almoner.risk.features import FEATURES, LABEL
 from almoner.risk.holdout import stratified_split
-from almoner.risk.sql import STUDENT_RISK_FEATURES_SQL, STUDENT_RISK_TRAINING_SQL
+from almoner.risk.sql import STUDENT_RISK_FEATURES_SQL, STUDENT_RISK_LABELLED_SQL, STUDENT_RISK_TRAINING_SQL
+from almoner.sources.scratch import materialize
 from almoner.sources.tables import literal_table
 from almoner.staging.tables import Staging
 from almoner.streaming.queries import stream_score_students
@@ -124,6 +125,46 @@ def test_trees_are_selected_when_only_they_can_see_the_pattern(spark, tables, tm
     assert tuples(saved.predict(split)) == tuples(selection.model.predict(split))
 
 
+def test_the_trees_do_not_depend_on_the_cluster_or_the_input_order(spark, medium_dir, monkeypatch):
+    monkeypatch.setattr(models, "ROWS_PER_PARTITION", 5_000)
+    # Enough rows that MLlib bins the features from a sample.
+    copies = queries.student_risk_training(spark, medium_dir).withColumn("copy", F.explode(F.lit([1, 2, 3, 4])))
+    training = materialize(copies.withColumn("gdp", F.col("gdp") + F.col(LABEL) + F.hash("student_id", "copy") / 2**31))
+
+    def probabilities(cores: int) -> list[float]:
+        monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", cores)
+        fitted = models.fit_boosted_trees(training.repartition(cores), trees=4)
+        return [row[-1] for row in tuples(fitted.predict(training), "student_id", "copy", "probability")]
+
+    assert probabilities(2) == pytest.approx(probabilities(7), abs=1e-12)
+
+
+def test_an_extra_column_is_learned_and_bound_by_name_after_loading(spark, tmp_path):
+    training = spark.range(200).selectExpr("string(id) AS student_id", "id % 7 AS gdp", "id % 2 AS `late fee`")
+    training = training.withColumn(LABEL, F.col("late fee"))
+    for fitted in (models.fit_logistic(training), models.fit_boosted_trees(training, trees=2)):
+        fitted.save(str(tmp_path / fitted.algorithm))
+        loaded = models.RiskModel.load(str(tmp_path / fitted.algorithm))
+        assert loaded.features == ["gdp", "late fee"]
+        scored = loaded.predict(training.select(training.columns[::-1]))
+        assert all(round(row.probability) == row[LABEL] for row in scored.collect())
+        with pytest.raises(ValueError, match="lack the features late fee"):
+            loaded.predict(training.drop("late fee"))
+
+
+def test_a_backtest_sees_only_what_was_known_at_its_cutoff(spark, medium_dir, tables, empty_dir):
+    outcomes = frame(medium_dir)[["student_id", LABEL]]
+    for row in queries.backtest_dropout_model(spark, medium_dir).collect():
+        then = tables(student_raw=sql_rows(medium_dir, f"FROM student_raw WHERE loaded_at_utc < '{row.cutoff_date}'"))
+        training, labelled = frame(then), frame(then, STUDENT_RISK_LABELLED_SQL)
+        enrolled = labelled[~labelled["student_id"].isin(training["student_id"])].drop(columns=LABEL)
+        resolved = enrolled.merge(outcomes)
+        labels, predicted = resolved[LABEL], ExactLogistic(training).predict(resolved)
+        measures = predicted.mean(), ((predicted - labels) ** 2).mean(), pairwise_auc(labels, predicted)
+        assert row[1:] == pytest.approx((len(training), len(enrolled), labels.sum(), (1 - labels).sum(), *measures))
+    assert {row[1:] for row in queries.backtest_dropout_model(spark, empty_dir).collect()} == {(0,) * 4 + (None,) * 3}
+
+
 def test_the_scoring_job_appends_one_score_per_student_and_logs_its_steps(spark, warehouse, medium_dir):
     with warehouse.log.run("load") as run:
         load_tables(warehouse, Staging.from_folder(spark, medium_dir), run, STUDENT_TABLES)
@@ -173,7 +214,8 @@ def test_runs_are_validated_logged_and_never_appended_twice(spark, warehouse, st
         ("next", Decimal("0.6000"), "High"),
     ]
     failed = tuples(warehouse.log.read().where("run_status = 'Failed'"), "step_name", "error_message")
-    assert failed == [("append_scores bad", "student_id_fk: X (1 rows)")]
+    note = f"All keys are in refused_keys under {run.batch_id}."
+    assert failed == [("append_scores bad", f"{note} student_id_fk: X (1 rows)")]
 
 
 def test_the_exact_and_estimated_areas_agree_with_counting_every_pair(spark):

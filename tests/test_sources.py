@@ -68,11 +68,12 @@ def test_an_export_reads_back_unchanged_and_replaces_the_earlier_one(spark, tmp_
     values = ['a,"b"', '"', '""', "back\\", '\\"', " pad ", " ", "\t", "a\nb", "a\r\nb", "a\rb", "\n", "#x", "NA", "c0"]
     values += ["é", "\ufeffx", "a\0b", "x" * 100_000, None]
     columns = {f"c{number}": "string" for number in range(width)}
-    export_csv(literal_table(spark, [("earlier",) * width], columns), str(tmp_path))
-    files = export_csv(literal_table(spark, [(value,) * width for value in [*values, ""]], columns), str(tmp_path))
+    first = export_csv(literal_table(spark, [("earlier",) * width], columns), str(tmp_path))
+    export = export_csv(literal_table(spark, [(value,) * width for value in [*values, ""]], columns), str(tmp_path))
     expected = literal_table(spark, [(value,) * width for value in [*values, None]], columns)
     assert tuples(read_export(spark, str(tmp_path), list(columns))) == tuples(expected)
-    assert {file.read_text().split("\n")[0] for file in Path(files).glob("*.csv")} == {",".join(columns)}
+    assert {file.read_text().split("\n")[0] for file in Path(export.files).glob("*.csv")} == {",".join(columns)}
+    assert (first.superseded, export.superseded) == ([], [first.files])
 
 
 def test_a_temporary_folder_lies_in_the_shared_one_and_only_it_is_removed(spark):

@@ -1,14 +1,19 @@
 """Staging deliveries of CSV files. All files, the damaged ones included, are made up."""
 
+import csv
 import gzip
+import random
+from datetime import date
 
 import pytest
 
 from almoner.sources.tables import one_row
-from almoner.staging.delivery import DeliveryError, stage_delivery
+from almoner.staging import queries
+from almoner.staging.delivery import DeliveryError, malformed_records, stage_delivery
 from almoner.staging.feeds import DONORS, FEEDS, STUDENTS
 from almoner.staging.schema import prepare_staging_tables
 from almoner.staging.tables import Staging
+from almoner.streaming.queries import stream_stage_gift_files
 from tests.compare import tuples
 from tests.made_up import write_delivery
 
@@ -95,3 +100,42 @@ def test_student_ids_follow_file_order_however_files_are_split(warehouse, tmp_pa
     ids = dict(zip(students["course"].to_pylist(), students["student_id"].to_pylist(), strict=True))
     assert ids == {str(number): f"STU{number:05}" for number in range(1, 100_006)}
     assert students["admission_grade"].null_count == students.num_rows == 100_005
+
+
+@pytest.mark.parametrize("line_end", ["\n", "\r\n", "\r"])
+def test_quoted_line_breaks_stay_in_their_cell_across_splits(warehouse, tmp_path, configure, line_end):
+    configure({"spark.sql.files.maxPartitionBytes": "700", "spark.sql.files.openCostInBytes": "1"})
+    chance = random.Random(0)
+    cells = [f"{n}{''.join(chance.choices(['\n', '\r', '\r\n', '\"', ',', 'x'], k=n % 9))}" for n in range(300)]
+    cells[100] = "longer than a split\n" * 100
+    with open(tmp_path / "students.csv", "w", newline="") as file:
+        csv.writer(file, lineterminator=line_end).writerows([("Course", "Gender"), *zip(cells, reversed(cells))])
+    assert stage(warehouse, tmp_path, feeds=[STUDENTS]) == {"students": 300}
+    expected = [(f"STU{n:05}", *pair) for n, pair in enumerate(zip(cells, reversed(cells)), 1)]
+    assert tuples(warehouse.store.read("student_raw"), "student_id", "course", "gender") == expected
+
+
+def test_stray_quotes_spoil_only_their_own_records(spark, tmp_path):
+    (tmp_path / "donors.csv").write_text('donor_id,region\nA,"two\nlines"\nB,6" tall\nC,fine\nD,"cut off\nE,fine\n')
+    assert tuples(malformed_records(spark, str(tmp_path)), "line_text") == [('B,6" tall',), ('D,"cut off',)]
+
+
+def test_an_archived_line_is_one_record_and_is_never_trimmed(spark, tables):
+    name = "выгрузка_" * 25
+    files = {
+        (1, "donors"): ["donor_id,donor_name", 'A,"x\r\ny"', "B,b\r"],
+        (2, "donors"): ["\ufeffdonor_id", "C"],
+        (1, "donations"): ["donation_id,amount,campaign", 'G1,5,"a\r\nG9,999\r\nb"', "\ufeffG2,6,\n\r"],
+        (2, "donations"): ["\ufeffdonation_id", "G3"],
+    }
+    # The line numbers lie so far apart that every line is in a block of its own.
+    lines = [
+        dict(delivery_date=date(2026, month, 1), feed=feed, file_name=name, line_no=10**6 * at, line_text=text)
+        for (month, feed), texts in files.items()
+        for at, text in enumerate(texts)
+    ]
+    folder = tables(feed_lines=lines)
+    donors = tuples(queries.stage_donor_feed(spark, folder), "donor_id", "donor_name", "src_file_name")
+    assert donors == [("A", "x\r\ny", name), ("B", "b\r", name)]
+    gifts = tuples(stream_stage_gift_files(spark, folder), "donation_id", "campaign", "src_file_name")
+    assert gifts == [("G1", "a\r\nG9,999\r\nb", name), ("\ufeffG2", "\n\r", name)]

@@ -6,20 +6,23 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from almoner.operators.constraints import ConstraintError
+from almoner.operators.constraints import REFUSED_KEYS, ConstraintError
 from almoner.settings import BACKFILL_END
 from almoner.staging.feeds import DONORS
 from almoner.staging.tables import Staging
-from almoner.warehouse import facts, model
+from almoner.warehouse import dimensions, facts, model
 from almoner.warehouse.calendar import Calendar
 from almoner.warehouse.guarded import merge_donors_strictly
 from almoner.warehouse.late_donors import rekey_gifts
 from almoner.warehouse.listings import calendar_coverage, gift_listing
 from almoner.warehouse.load import ALL_TABLES, load_tables
+from almoner.warehouse.offered import offer_dimension
 from almoner.warehouse.repeats import REPEATED_KEYS
+from almoner.warehouse.star import StagedStar
 from almoner.warehouse.tables import Warehouse
+from almoner.warehouse.withdrawal import withdraw_loads
 from tests.compare import tuples
-from tests.made_up import gift, load
+from tests.made_up import gift, load, utc
 
 GIFT_TABLES = [model.DIM_DATE, model.DIM_DONOR, model.FACT_DONATION]
 
@@ -121,7 +124,81 @@ def test_the_strict_merge_refuses_a_load_whole_and_names_its_offenders(warehouse
     with warehouse.log.run("strict") as run:
         merge_donors_strictly(warehouse, staged(donor_raw=donors).rows(DONORS), run)
     assert tuples(warehouse.members(model.DIM_DONOR), "donor_id", "donor_name") == [("A", "first"), ("D", "later")]
+    note = f"All keys are in {REFUSED_KEYS} under {run.batch_id}."
     assert tuples(warehouse.log.read().where("run_status = 'Failed'"), "error_message", "rows_rejected") == [
-        ("donor_id_unique: B (2 rows)", 3),
-        ("donor_value_length: C (1 rows)", 1),
+        (f"{note} donor_id_unique: B (2 rows)", 3),
+        (f"{note} donor_value_length: C (1 rows)", 1),
     ]
+
+
+def test_every_offending_key_is_stored_and_the_message_has_the_totals(warehouse, staged):
+    ids = [f"D{number:02}" for number in range(30)]
+    with warehouse.log.run("strict") as run:
+        merge_donors_strictly(warehouse, staged(donor_raw=[{"donor_id": key} for key in 2 * ids]).rows(DONORS), run)
+    stored = tuples(warehouse.store.read(REFUSED_KEYS), "load_batch_id", "offending_key", "violating_rows")
+    assert stored == [(run.batch_id, key, 2) for key in ids]
+    assert warehouse.log.read().where("run_status = 'Failed'").first().error_message.endswith("25 more keys (60 rows)")
+
+
+def test_a_tie_between_student_rows_of_one_batch_does_not_depend_on_their_order(staged):
+    rows = [{"student_id": "S", "target": target} for target in ("Graduate", "Dropout")]
+    for ordered in (rows, rows[::-1]):
+        star = StagedStar(staged(student_raw=ordered))
+        assert tuples(star.outcomes(), "outcome_status") == tuples(star.students(), "outcome_status") == [("Dropout",)]
+
+
+def test_a_resumed_load_takes_in_a_file_added_to_a_nested_folder(spark, warehouse, staged, tmp_path):
+    for name in "AB":
+        donors = staged(donor_raw=[{"donor_id": name}]).rows(DONORS)
+        donors.write.parquet(str(tmp_path / "donor_raw.parquet" / "y=2025"), mode="append")
+        run_load(warehouse, Staging.from_folder(spark, str(tmp_path)), [model.DIM_DONOR], resume=True)
+    assert tuples(warehouse.members(model.DIM_DONOR), "donor_id") == [("A",), ("B",)]
+
+
+def test_a_dangling_department_blocks_an_ordinary_load(warehouse, staged, monkeypatch):
+    sound = dimensions.employee_rows
+    dangling = {"department_key": F.lit(7)}
+    monkeypatch.setattr(dimensions, "employee_rows", lambda *given: sound(*given).withColumns(dangling))
+    with pytest.raises(ConstraintError, match="dim_employee breaks department_fk: 7"):
+        run_load(warehouse, staged(employee_raw=[{"employee_id": "E"}]), [model.DIM_EMPLOYEE])
+    assert warehouse.members(model.DIM_EMPLOYEE).count() == 0
+    assert tuples(warehouse.store.read(REFUSED_KEYS), "refused", "offending_key") == [("dim_employee", "7")]
+
+
+def test_an_offered_dimension_is_published_only_if_it_is_sound(spark, warehouse, staged):
+    def offer(*rows: tuple) -> list[tuple]:
+        version = spark.createDataFrame(rows, "employee_id string, department_name string")
+        with warehouse.log.run("offer") as run:
+            return tuples(offer_dimension(warehouse, model.DIM_EMPLOYEE, version, run).drop("table_name"))
+
+    staging = staged(employee_raw=[{"employee_id": "E", "department": "Art"}])
+    run_load(warehouse, staging, [model.DIM_DEPARTMENT, model.DIM_EMPLOYEE])
+    assert offer(("E", "Art"), ("E", "art"), (None, "art"), ("F", " ")) == [
+        ("department_fk", 2, 1, False, 1),
+        ("id_not_null", 1, 0, False, 1),
+        ("id_unique", 2, 1, False, 1),
+    ]
+    assert warehouse.store.read(REFUSED_KEYS).count() == 3
+    assert tuples(warehouse.log.read().where("run_status = 'Failed'"), "step_name") == [("offer_dim_employee",)]
+    assert {verdict[1:] for verdict in offer(("F", "Art"), ("E", None), ("UNKNOWN", None))} == {(0, 0, True, 2)}
+    stored = tuples(warehouse.read(model.DIM_EMPLOYEE), "employee_key", "employee_id", "department_key")
+    assert stored == [(-1, "UNKNOWN", -1), (1, "E", -1), (2, "F", 1)]
+
+
+def test_a_withdrawal_keeps_keys_and_later_loads_and_is_not_undone_by_another(warehouse, staged):
+    def withdraw(day: int) -> list[tuple]:
+        with warehouse.log.run("withdraw") as run:
+            counts = withdraw_loads(warehouse, history, utc(2025, 1, day), utc(2025, 1, day + 1), run)
+        return tuples(counts.where("removed + added + changed > 0"))
+
+    gifts = [gift("G1", "5"), gift("G1", "500", at=1), gift("G2", "6", at=1), gift("G3", "7", donor="B", at=2)]
+    history = staged(donation_raw=gifts, donor_raw=[{"donor_id": "A"}, {"donor_id": "B", **load(1)}])
+    run_load(warehouse, history)
+    keys = set(tuples(warehouse.read(model.FACT_DONATION), "donation_key", "donation_id"))
+    assert withdraw(2) == [("dim_donor", 2, 1, 0, 0, 1), ("fact_donation", 3, 1, 0, 2, 2)]
+    listed = tuples(gift_listing(warehouse), "donation_id", "donor_id", "amount")
+    assert listed == [("G1", "A", 5), ("G3", "UNKNOWN", 7)]
+    assert set(tuples(warehouse.read(model.FACT_DONATION), "donation_key", "donation_id")) < keys
+    files = [warehouse.store.snapshot(table.name).paths for table in ALL_TABLES]
+    assert withdraw(20) == []
+    assert [warehouse.store.snapshot(table.name).paths for table in ALL_TABLES] == files
