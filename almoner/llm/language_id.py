@@ -76,7 +76,7 @@ def with_language(docs: DataFrame, model: LanguageSamples, *, text_column: str =
 
 
 def keep_identified(
-    docs: DataFrame, model: LanguageSamples, *, min_score: float = 0.1, text_column: str = "text"
+    docs: DataFrame, model: LanguageSamples, *, min_score: float = 0.5, text_column: str = "text"
 ) -> DataFrame:
     """The rows of ``docs``, unchanged, that have a language with at least ``min_score``, which must be positive."""
     if min_score <= 0:

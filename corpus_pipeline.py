@@ -13,7 +13,7 @@ from almoner.llm.steps import job_steps, saved
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that have no letter, or that no learned language spells better than chance.
+    """Drop the documents that have no letter, or for which no learned language is more likely than not.
 
     If no document has a label to learn from, none can be identified and none is kept.
     """
