@@ -17,6 +17,9 @@ from almoner.sources import followers
 from almoner.sources.files import Files
 from almoner.sources.tables import Columns, ddl, empty_table, with_declared_columns
 
+# The partition in which compacting puts rows that were stored without one. It may hold rows of any.
+_UNSORTED = "=__HIVE_DEFAULT_PARTITION__"
+
 
 class MissingTableError(LookupError):
     """The job that creates a table has not been run yet."""
@@ -174,7 +177,7 @@ class TableStore:
         named, rest = [], []
         for path in snapshot.paths:
             parts = self._partitions(replace(snapshot, paths=(path,)))
-            others = [part for part in parts if part.split("/")[-1] not in partitions]
+            others = [part for part in parts if part.split("/")[-1] not in partitions and not part.endswith(_UNSORTED)]
             if not others:
                 named.append(path)
             elif others == parts:

@@ -82,12 +82,16 @@ def test_only_months_that_hold_a_changed_row_are_rewritten(store, like_a_cluster
     assert tuples(store.read("things").groupBy("value").count()) == [("new", 2), ("old", 28)]
 
 
-def test_a_table_that_was_stored_without_partitions_still_takes_corrections(spark, store):
+@pytest.mark.parametrize("compacted", [False, True])
+def test_a_table_that_was_stored_without_partitions_still_takes_corrections(spark, store, compacted):
     store.create({THINGS.name: THINGS.columns})
     old = [(key, name, "old", utc(2015, 1, 1), utc(2015, 1, 1)) for key, name in enumerate("ab", 1)]
     store.publish(store.appending(THINGS.name, literal_table(spark, old, THINGS.columns), last_key=2))
+    merged(store, [("c", "later", 5)])
+    if compacted:
+        store.compact("things")
     merged(store, [("a", "new", 6)])
-    assert stored(store) == [(1, "a", "new", 1, 6), (2, "b", "old", 1, 1)]
+    assert stored(store) == [(1, "a", "new", 1, 6), (2, "b", "old", 1, 1), (3, "c", "later", 5, 5)]
 
 
 def test_edited_rows_are_written_back_under_their_keys(store):
