@@ -28,6 +28,9 @@ TREES, TREE_DEPTH, LEARNING_RATE = 200, 3, 0.1
 # Fitting makes hundreds of passes, so a partition should hold enough rows to be worth a task.
 ROWS_PER_PARTITION = 250_000
 
+# Below that size, up to this many partitions of at least this many rows are still faster than one.
+_FEW_PARTITIONS, _FEW_ROWS = 4, 5_000
+
 _SCALED = "_scaled_"
 _ALGORITHM = "model_algorithm"
 _COMPARISON = (_ALGORITHM, "auc", "accuracy", "precision", "recall", "f1", "tn", "fp", "fn", "tp")
@@ -154,4 +157,5 @@ def _laid_out(training: DataFrame) -> tuple[DataFrame, int]:
         raise TrainingError("A dropout model needs both dropouts and graduates to learn from")
     # Surrogate keys are left out, as they depend on how the warehouse was loaded.
     content = [column for column in training.columns if column != "student_key"]
-    return training.repartition(math.ceil(size / ROWS_PER_PARTITION), *content).sortWithinPartitions(content), size
+    partitions = max(math.ceil(size / ROWS_PER_PARTITION), min(size // _FEW_ROWS, _FEW_PARTITIONS))
+    return training.repartition(partitions, *content).sortWithinPartitions(content), size
