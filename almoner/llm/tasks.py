@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from almoner.sources.files import Files
 from almoner.sources.scratch import new_folder
 
-_SLICE_BYTES = 2 << 20
 _SLICE_ROWS = 4096
 
 _contexts_with_package = WeakSet()
@@ -42,12 +41,12 @@ def utf8(column: str) -> Column:
     return F.coalesce(F.col(column).cast("string"), F.lit("")).cast("binary")
 
 
-def text_slices(texts: pa.Array) -> Iterator[list[bytes]]:
-    """A batch of ``utf8`` values in runs of about two megabytes, which bounds a task's working arrays."""
+def text_slices(texts: pa.Array, slice_bytes: int = 2 << 20) -> Iterator[list[bytes]]:
+    """A batch of ``utf8`` values in runs of about ``slice_bytes``, which bounds a task's working arrays."""
     start = size = 0
     for end, length in enumerate(pc.binary_length(texts).to_pylist(), 1):
         size += length
-        if size >= _SLICE_BYTES or end - start == _SLICE_ROWS or end == len(texts):
+        if size >= slice_bytes or end - start == _SLICE_ROWS or end == len(texts):
             yield texts[start:end].to_pylist()
             start, size = end, 0
 

@@ -2,29 +2,23 @@
 
 import json
 import os
-import re
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import lru_cache
-from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import tiktoken
 from pyspark import Broadcast
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from almoner.llm.tasks import ship_package, utf8
+from almoner.llm.byte_level import ByteLevelEncoder
+from almoner.llm.tasks import ship_package, text_slices, utf8
 
-# How byte-level BPE splits a text into words, but for one rule: the last of several spaces goes with the next word.
-_BYTE_LEVEL_WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+"
-
-# The characters with Unicode's White_Space property.
-_SPACES = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-_END_OF_SPACES = re.compile(f"[{_SPACES}][{_SPACES}][^{_SPACES}]")
+# The more text is encoded together, the more of its words are repeats.
+_ENCODED_TOGETHER = 8 << 20
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -48,7 +42,7 @@ class DocumentEncoder:
 
     @classmethod
     def load(cls, spark: SparkSession, path: str, end_id: int, id_bytes: int | None = None) -> "DocumentEncoder":
-        """Read a tokenizer's JSON file, which the executors need not see. Ids are by default as narrow as they can be."""
+        """Read a tokenizer's JSON file, which executors need not see. Ids are by default as narrow as possible."""
         definition = Path(path).read_text(encoding="utf-8")
         needed = 2 if max(end_id, *Tokenizer.from_str(definition).get_vocab().values()) < 1 << 16 else 4
         if end_id < 0 or id_bytes not in (None, needed, 4):
@@ -62,52 +56,23 @@ class DocumentEncoder:
         @F.arrow_udf("binary")
         def token_ids(texts: pa.Array) -> pa.Array:
             encode, end = text_encoder(self.definition.value), self.end_id.to_bytes(self.id_bytes, "little")
-            encoded = (encode(text.as_py().decode(errors="replace")).astype(f"<u{self.id_bytes}") for text in texts)
-            return pa.array((ids.tobytes() + end for ids in encoded), pa.binary(), size=len(texts))
+            encoded = []
+            for run in text_slices(texts, _ENCODED_TOGETHER):
+                each = encode([text.decode(errors="replace") for text in run])
+                encoded.append(pa.array([ids.astype(f"<u{self.id_bytes}").tobytes() + end for ids in each]))
+            return pa.concat_arrays(encoded)
 
         # Keeps Spark from copying the call into a filter, which would encode every text twice.
         return token_ids.asNondeterministic()(utf8(text_column))
 
 
 @lru_cache(maxsize=1)
-def text_encoder(definition: str) -> Callable[[str], np.ndarray]:
-    """A function from a text to the ids that the tokenizer with this JSON definition gives it.
-
-    Plain byte-level BPE runs on ``tiktoken``, which gives the same ids several times faster.
-    """
-    if ranks := _byte_level_ranks(json.loads(definition)):
-        encoding = tiktoken.Encoding("byte-level", pat_str=_BYTE_LEVEL_WORDS, mergeable_ranks=ranks, special_tokens={})
-
-        def encode(text: str) -> np.ndarray:
-            cuts = pairwise([0, *(match.start() + 1 for match in _END_OF_SPACES.finditer(text)), len(text)])
-            return np.concatenate([encoding.encode_to_numpy(text[a:b], disallowed_special=()) for a, b in cuts])
-
-        return encode
+def text_encoder(definition: str) -> Callable[[Sequence[str]], list[np.ndarray]]:
+    """A function from texts to the ids that the tokenizer with this JSON definition gives them."""
+    if byte_level := ByteLevelEncoder.if_equivalent(json.loads(definition)):
+        return byte_level.encode
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.encode_special_tokens = True
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    return lambda text: np.array(tokenizer.encode(text, add_special_tokens=False).ids, np.uint32)
-
-
-def _byte_level_ranks(definition: dict) -> dict[bytes, int] | None:
-    """The vocabulary as bytes, if the tokenizer is nothing but byte-level BPE with ids in the order of its merges."""
-    model, splitter = definition["model"], definition.get("pre_tokenizer") or {}
-    options = ("dropout", "continuing_subword_prefix", "end_of_word_suffix")
-    if (
-        (splitter.get("type"), splitter.get("use_regex", True)) != ("ByteLevel", True)
-        or splitter.get("add_prefix_space")
-        or definition.get("normalizer")
-        or "merges" not in model
-        or any(model.get(option) for option in options)
-        or not all(token["special"] for token in definition["added_tokens"])
-    ):
-        return None
-    # Visible Latin-1 characters stand for their own byte, and the characters from U+0100 on for the other bytes.
-    visible = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-    byte_of = {chr(byte): byte for byte in visible}
-    byte_of |= {chr(0x100 + place): byte for place, byte in enumerate(sorted(set(range(0x100)) - set(visible)))}
-    ids, merged = model["vocab"], ["".join(merge).replace(" ", "") for merge in model["merges"]]
-    if not byte_of.keys() <= ids.keys() or any(ids[first] >= ids[second] for first, second in pairwise(merged)):
-        return None
-    return {bytes(map(byte_of.get, token)): ids[token] for token in (*byte_of, *merged)}
+    return lambda texts: [np.array(tokenizer.encode(text, add_special_tokens=False).ids) for text in texts]

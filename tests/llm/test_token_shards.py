@@ -29,16 +29,16 @@ def encode():
 
 
 @settings(deadline=None, max_examples=500, derandomize=True)
-@given(st.text("".join(ODD_TEXTS[1:])) | st.text(" \n\xa0a1'!s"))
-@example("a" * 50_000 + " " * 50_000 + "b")
-def test_ids_equal_those_of_the_tokenizers_library(encode, library_ids, text):
-    assert encode(text).tolist() == library_ids(text)
+@given(st.lists(st.text("".join(ODD_TEXTS[1:])) | st.text(" \n\xa0aé1'!s"), min_size=1))
+@example(["a" * 50_000 + " " * 50_000 + "b"])
+def test_ids_equal_those_of_the_tokenizers_library(encode, library_ids, texts):
+    assert [ids.tolist() for ids in encode(texts)] == list(map(library_ids, texts))
 
 
 def test_other_kinds_of_tokenizer_are_run_as_they_are():
     definition = Path(tokenizer_file("word_bpe_49k.json")).read_text()
     expected = Tokenizer.from_str(definition).encode(ODD_TEXTS[5], add_special_tokens=False).ids
-    assert text_encoder(definition)(ODD_TEXTS[5]).tolist() == expected
+    assert text_encoder(definition)([ODD_TEXTS[5]])[0].tolist() == expected
 
 
 @pytest.mark.parametrize("size", [0, 1, 2, 3, 16, 17, 1000, 4097])
