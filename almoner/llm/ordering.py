@@ -5,7 +5,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-_RANGES_PER_PARTITION = 16
+# Ranges per shuffle partition. A lone group needs many to fill the partitions evenly; several even each other out.
+_RANGES_ALONE, _RANGES_AMONG_GROUPS = 16, 2
 _MAX_RANGE_BITS = 20
 
 
@@ -25,7 +26,8 @@ def with_running_total(
     depends on the data alone, not on its partitioning or the number of ranges. ``groups`` must not be null.
     """
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    range_bits = min((_RANGES_PER_PARTITION * partitions - 1).bit_length(), _MAX_RANGE_BITS)
+    ranges = partitions * (_RANGES_AMONG_GROUPS if groups else _RANGES_ALONE)
+    range_bits = min((ranges - 1).bit_length(), _MAX_RANGE_BITS)
     keyed = rows.withColumns({"_key": shuffle_key, "_amount": amount.cast("long")})
     ranged = keyed.withColumn("_range", F.shiftright("_key", 64 - range_bits))
     within = _sum_of_earlier(Window.partitionBy(*groups, "_range").orderBy("_key", *ties))
