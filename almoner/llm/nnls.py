@@ -4,7 +4,9 @@ from typing import NamedTuple
 
 import numpy as np
 
-_MAX_STEPS_PER_ROW = 8
+# Pricing all patterns is the slow part, so each pass over them picks a shortlist from which several are taken in.
+_SHORTLIST, _TAKEN_PER_PASS = 4096, 24
+
 _DEPENDENT = 1e-9
 
 
@@ -24,13 +26,24 @@ def fit_pattern_counts(patterns: Patterns, wanted: np.ndarray, weights: np.ndarr
     norms = np.sqrt((weights[patterns.items] * patterns.times**2).sum(axis=1))
     items, shares = patterns.items.T.copy(), (patterns.times.T / norms).copy()
     active = _ActiveSet(patterns, weights)
-    for _ in range(_MAX_STEPS_PER_ROW * len(wanted)):
-        shortfall = weights * (wanted - active.supplied())
-        gradients = np.einsum("ij,ij->j", shortfall.take(items), shares)
-        gradients[active.chosen] = 0
-        best = int(gradients.argmax())
-        if gradients[best] <= tolerance or not active.add(best, gradients[best] * norms[best]):
+
+    def gradients(own_items: np.ndarray, own_shares: np.ndarray) -> np.ndarray:
+        return np.einsum("ij,ij->j", (weights * (wanted - active.supplied())).take(own_items), own_shares)
+
+    for _ in wanted:
+        priced = gradients(items, shares)
+        priced[active.chosen] = 0
+        if priced.max() <= tolerance:
             break
+        shortlist = np.flatnonzero(priced >= max(tolerance, np.sort(priced)[-_SHORTLIST:][0]))
+        own_items, own_shares = items[:, shortlist], shares[:, shortlist]
+        for _ in range(_TAKEN_PER_PASS):
+            priced = gradients(own_items, own_shares)
+            best = int(priced.argmax())
+            if priced[best] <= tolerance:
+                break
+            active.add(shortlist[best], priced[best] * norms[shortlist[best]])
+            own_shares[:, best] = 0
     counts = np.zeros(len(norms))
     counts[active.chosen] = active.counts
     return counts
@@ -52,7 +65,7 @@ class _ActiveSet:
         amounts = self._times[self.chosen] * self.counts[:, None]
         return np.bincount(self._items[self.chosen].ravel(), amounts.ravel(), len(self._weights))
 
-    def add(self, pattern: int, gradient: float) -> bool:
+    def add(self, pattern: int, gradient: float) -> None:
         """Take in a pattern and refit, unless those in use already span it."""
         size = len(self.chosen)
         column = np.bincount(self._items[pattern], self._times[pattern], len(self._weights))
@@ -60,13 +73,12 @@ class _ActiveSet:
         projection = (weighted[self._items[self.chosen]] * self._times[self.chosen]).sum(axis=1) @ factor
         remainder = weighted @ column - projection @ projection
         if remainder <= _DEPENDENT:
-            return False
+            return
         direction = np.append(-(factor @ projection), 1.0)
         self._factor[size, :size] = 0
         self._factor[: size + 1, size] = direction / np.sqrt(remainder)
         self.chosen, self.counts = np.append(self.chosen, pattern), np.append(self.counts, 0.0)
         self._move_towards(self.counts + direction * gradient / remainder)
-        return True
 
     def _move_towards(self, optimum: np.ndarray) -> None:
         """Go as far as no count turns negative, drop the pattern that reached zero, and aim at the new optimum."""
