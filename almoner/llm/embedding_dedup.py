@@ -2,7 +2,7 @@
 
 Rotated to the principal axes, the leading dimensions carry most of a dot product, and the rest of it is at most the
 product of the two suffix norms. A tile stops as soon as no pair in it can still reach the threshold. Blocks are ranges
-of the first component, so blocks that lie too far apart on it are never brought together.
+along the direction of greatest variance, and those that lie too far apart on it are never brought together.
 
 No task emits pairs. It returns one row per linked vector, with its number of links and the least id it reaches there.
 """
@@ -62,29 +62,34 @@ def embedding_duplicates(vectors: DataFrame, threshold: float = 0.9, *, block_va
         return saved(grouped.withColumn("kept", F.coalesce(F.col("vec_id") == F.col("component_id"), F.lit(False))))
 
 
-def principal_axes(vectors: DataFrame, dimensions: int) -> np.ndarray:
-    """The principal axes, strongest first, as columns, of the unit vectors of all embeddings of this length."""
+def principal_axes(vectors: DataFrame, dimensions: int) -> tuple[np.ndarray, np.ndarray]:
+    """The principal axes of all unit vectors of this length, as columns, and their direction of greatest variance.
+
+    The axes are taken about the origin, like the dot products, so the first may be a direction that all vectors share.
+    """
 
     def second_moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros((dimensions, dimensions))
+        total = np.zeros((dimensions + 1, dimensions + 1))
         for batch in batches:
             matrix, norms = as_matrix(batch["embedding"])
-            units = matrix / norms[:, None]
-            total += units.T @ units
+            units_and_one = np.column_stack([matrix, norms]) / norms[:, None]
+            total += units_and_one.T @ units_and_one
         yield pa.record_batch({"place": np.flatnonzero(total), "moment": total[total != 0]})
 
     own = vectors.where(F.size("embedding") == dimensions).select("embedding")
     sums = own.mapInArrow(second_moments, "place bigint, moment double").groupBy("place").sum("moment").toArrow()
-    moments = np.zeros(dimensions**2)
-    moments[sums[0].to_numpy()] = sums[1].to_numpy()
-    return np.linalg.eigh(moments.reshape(dimensions, dimensions)).eigenvectors[:, ::-1].copy()
+    moments = np.zeros((dimensions + 1, dimensions + 1))
+    moments.flat[sums[0].to_numpy()] = sums[1].to_numpy()
+    products, total, count = moments[:-1, :-1], moments[-1, :-1], max(moments[-1, -1], 1)
+    about_origin, about_mean = np.linalg.eigh([products, products - np.outer(total, total) / count]).eigenvectors
+    return about_origin[:, ::-1].copy(), about_mean[:, -1]
 
 
 def _links(distinct: DataFrame, threshold: float, block_values: int) -> DataFrame:
     """``(vector, first_id, links, reaches)`` for each vector and each pair of blocks in which it has links."""
     spark = distinct.sparkSession
     count, values, usual = distinct.agg(F.count("*"), F.sum("dimensions"), F.mode("dimensions", True)).first()
-    axes = principal_axes(distinct, usual or 1)
+    axes, widest = principal_axes(distinct, usual or 1)
     enough_tasks = math.isqrt(2 * int(spark.conf.get("spark.sql.shuffle.partitions")))
     blocks = max(1, math.ceil((values or 0) / block_values), min(enough_tasks, count // _TILE_ROWS))
     shared_axes = spark.sparkContext.broadcast(axes)
@@ -92,7 +97,7 @@ def _links(distinct: DataFrame, threshold: float, block_values: int) -> DataFram
     def compare(cell: pa.Table) -> pa.Table:
         return _compare_blocks(cell, shared_axes.value, threshold)
 
-    cells = _block_pairs(distinct, axes[:, 0], blocks, threshold).repartitionById(blocks * (blocks + 1) // 2, "cell")
+    cells = _block_pairs(distinct, widest, blocks, threshold).repartitionById(blocks * (blocks + 1) // 2, "cell")
     schema = "vector bigint, first_id bigint, links bigint, reaches bigint"
     return cells.groupBy("cell", "dimensions").applyInArrow(compare, schema)
 

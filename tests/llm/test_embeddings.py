@@ -46,10 +46,10 @@ def test_links_and_groups_equal_brute_force(spark, configure, threshold, noise,
     assert sorted(found.collect()) == [(n, linked[n].sum(), least[n], least[n] == n) for n in range(len(matrix))]
 
 
-def test_the_first_principal_axis_is_the_widest(spark):
-    matrix = np.random.default_rng(0).normal(size=(300, 3)) * [1, 9, 3]
-    axes = principal_axes(table(spark, enumerate(matrix.tolist()), COLUMNS), 3)
-    assert np.abs(axes).argmax(axis=0).tolist() == [1, 2, 0]
+def test_the_axes_start_with_the_shared_direction_and_the_blocks_follow_the_widest(spark):
+    matrix = np.random.default_rng(0).normal(size=(300, 3)) * [1, 9, 3] + [30, 0, 0]
+    axes, widest = principal_axes(table(spark, enumerate(matrix.tolist()), COLUMNS), 3)
+    assert np.abs(axes).argmax(axis=0).tolist() == [0, 1, 2] and np.abs(widest).argmax() == 1
 
 
 def test_duplicates_among_odd_vectors(spark):
