@@ -27,13 +27,15 @@ from almoner.llm.steps import Steps, job_steps, saved
 from almoner.llm.superminhash import band_keys, shingle_set, signatures
 from almoner.llm.tasks import UnionFind, ship_package, text_slices, utf8
 
+_BLOCK_DOCUMENTS = 256
+
 
 @dataclass(frozen=True)
 class Similarity:
     """When two texts are near copies, and how they are looked for.
 
     With the default bands, a pair right at 0.75 shares no bucket once in ten thousand times, and one at 0.8 once in two
-    million. A task compares two blocks of about ``block_shingles`` shingles.
+    million. A task compares two blocks of about ``block_shingles`` shingles and 256 documents at most.
     """
 
     threshold: float = 0.75
@@ -183,7 +185,8 @@ def _block_pairs(members: DataFrame, block_shingles: int, steps: Steps) -> DataF
     def blocks(shingles: Column) -> Column:
         return F.ceil(shingles / block_shingles).cast("int")
 
-    weights = members.groupBy("bucket", "group").agg(F.sum("n_shingles").alias("weight"))
+    weight = F.greatest("n_shingles", F.lit(block_shingles // _BLOCK_DOCUMENTS))
+    weights = members.groupBy("bucket", "group").agg(F.sum(weight).alias("weight"))
     heaviest = F.max(F.struct("weight", "group")).alias("main")
     totals = weights.groupBy("bucket").agg(F.sum("weight").alias("total"), heaviest)
     divided = F.col("total") > block_shingles
