@@ -2,6 +2,8 @@
 
 import numpy as np
 
+from almoner.llm.tasks import joined_ranges
+
 HASH_BITS = 48
 MAX_TREES = 1 << (63 - HASH_BITS)
 
@@ -51,7 +53,7 @@ class HashForest:
             free_bits = (1 << (HASH_BITS - depth)) - 1
             wider = self._strings.searchsorted([strings & ~free_bits, (strings | free_bits) + 1])
             met = np.zeros(len(self._matrix), bool)
-            met[self._rows[_ranges(np.append(wider[0], high), np.append(low, wider[1]))]] = True
+            met[self._rows[joined_ranges(np.append(wider[0], high), np.append(low, wider[1]))]] = True
             low, high = wider
             new = np.flatnonzero(met & unseen)
             unseen[new], scored = False, scored + len(new)
@@ -67,12 +69,6 @@ class HashForest:
         return 1 - (1 - same_side**depth) ** self._trees
 
 
-def _ranges(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """All the numbers of several ranges, one range after another."""
-    lengths = ends - starts
-    return np.repeat(ends - lengths.cumsum(), lengths) + np.arange(lengths.sum())
-
-
 def _best(rows: np.ndarray, cosines: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
     if len(rows) > k:
         contending = cosines >= np.partition(cosines, -k)[-k]

@@ -86,7 +86,8 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """The rows of ``docs``, unchanged, whose id is the smallest of its group."""
-    return docs.join(near_duplicate_groups(docs, similarity).where("kept").select("doc_id"), "doc_id", "left_semi")
+    kept = near_duplicate_groups(docs, similarity).where("kept")
+    return docs.join(kept, docs["doc_id"] == kept["doc_id"], "left_semi")
 
 
 def _sketches(texts: DataFrame, similarity: Similarity) -> DataFrame:

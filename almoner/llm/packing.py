@@ -6,16 +6,20 @@ whole corpus is packed as one problem, yet only the histogram of lengths leaves
 
 from collections import Counter
 from collections.abc import Iterator, Mapping
+from itertools import pairwise
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from almoner.llm.ordering import with_running_total
 from almoner.llm.packing_plan import MAX_CAPACITY, Pattern, plan_sequences
 from almoner.llm.steps import saved
+from almoner.llm.tasks import utf8
 from almoner.llm.tokenizing import DocumentEncoder
-from almoner.sources.tables import literal_table
+from almoner.sources.tables import ddl, literal_table
 
+_PIECE_COLUMNS = {"piece": "int", "start": "bigint", "length": "bigint", "ids": "binary"}
 _RUN_COLUMNS = dict.fromkeys(("length", "first_rank", "end_rank", "first_sequence", "first_offset", "each"), "bigint")
 
 
@@ -26,14 +30,24 @@ def cut_pieces(docs: DataFrame, encoder: DocumentEncoder, capacity: int = 1024)
     before the piece. A null or empty text is one piece that holds the end id. Repeated rows and null ids give pieces
     like any others. Other columns are ignored, and no rows give no pieces.
     """
-    encoded = docs.select("doc_id", encoder.ids("text").alias("ids"))
-    sized = encoded.withColumn("tokens", F.expr(f"length(ids) div {encoder.id_bytes}"))
-    ends = F.sequence((F.col("tokens") - 1) % capacity + 1, "tokens", F.lit(capacity).cast("long"))
-    start = F.greatest(F.col("end") - capacity, F.lit(0))
-    length = F.col("end") - start
-    ids = F.substring("ids", (start * encoder.id_bytes + 1).cast("int"), (length * encoder.id_bytes).cast("int"))
-    pieces = sized.select("doc_id", "ids", F.posexplode(ends).alias("piece", "end"))
-    return pieces.select("doc_id", "piece", start.alias("start"), length.alias("length"), ids.alias("ids"))
+    width = encoder.id_bytes
+
+    def pieces_of(row: int, ids: bytes) -> Iterator[tuple]:
+        ends = range(len(ids) // width, 0, -capacity)[::-1]
+        for piece, (start, end) in enumerate(pairwise([0, *ends])):
+            yield row, piece, start, end - start, ids[start * width : end * width]
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            done = 0
+            for run in encoder.encode(batch["text"]):
+                rows, numbers, *others = zip(*(piece for own in enumerate(run, done) for piece in pieces_of(*own)))
+                columns = [batch["doc_id"].take(rows), pa.array(numbers, pa.int32()), *map(pa.array, others)]
+                yield pa.record_batch(columns, ["doc_id", *_PIECE_COLUMNS])
+                done += len(run)
+
+    schema = ddl({"doc_id": dict(docs.dtypes)["doc_id"], **_PIECE_COLUMNS})
+    return docs.select("doc_id", utf8("text").alias("text")).mapInArrow(cut, schema)
 
 
 def pack_pieces(pieces: DataFrame, capacity: int = 1024, *, seed: int = 0) -> DataFrame:
@@ -47,11 +61,13 @@ def pack_pieces(pieces: DataFrame, capacity: int = 1024, *, seed: int = 0) -> Da
     if not 1 <= capacity <= MAX_CAPACITY:
         raise ValueError(f"capacity must be from 1 to {MAX_CAPACITY}")
     length = F.when(F.col("length").between(1, capacity), F.col("length")).otherwise(0).cast("long")
+    pieces = pieces.drop("sequence_id", "offset")
+    sortable = [F.col("piece")[name] for name, kind in pieces.dtypes if "map<" not in kind and "variant" not in kind]
     ranked = with_running_total(
-        pieces.drop("sequence_id", "offset").select(F.struct("*").alias("piece"), length.alias("length")),
+        pieces.select(F.struct("*").alias("piece"), length.alias("length")),
         groups=["length"],
-        shuffle_key=F.xxhash64(F.lit(seed), "piece"),
-        ties=["piece"],
+        shuffle_key=F.xxhash64(F.lit(seed), *sortable),
+        ties=sortable,
         amount=F.lit(1),
         save=saved,
     )

@@ -47,7 +47,7 @@ def plan_sequences(histogram: Mapping[int, int], capacity: int) -> Counter[Patte
 def full_patterns(capacity: int) -> Patterns:
     """Every way to fill a sequence with up to three pieces, or with more of one length and at most one other piece.
 
-    The second kind lets the fit place a short length that is far too common to go round in twos and threes.
+    The second kind lets the fit place a short length that is far too common to use up in twos and threes.
     """
     lengths, times = [], []
     for longest in range(capacity, (capacity - 1) // 3, -1):

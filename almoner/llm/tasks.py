@@ -51,6 +51,12 @@ def text_slices(texts: pa.Array, slice_bytes: int = 2 << 20) -> Iterator[list[by
             start, size = end, 0
 
 
+def joined_ranges(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """All the numbers of several ranges, one range after another."""
+    lengths = ends - starts
+    return np.repeat(ends - lengths.cumsum(), lengths) + np.arange(lengths.sum())
+
+
 def scramble(values: np.ndarray) -> np.ndarray:
     """The SplitMix64 finaliser: a bijection on unsigned 64-bit integers in which every bit affects every other."""
     values = (values ^ (values >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)

@@ -28,7 +28,7 @@ from pyspark.sql.types import StructType
 from almoner.llm.feistel import FeistelPermutation
 from almoner.llm.ordering import with_running_total
 from almoner.llm.steps import job_steps, saved
-from almoner.llm.tasks import ship_package
+from almoner.llm.tasks import joined_ranges, ship_package
 from almoner.llm.tokenizing import DocumentEncoder
 from almoner.sources.files import Files
 
@@ -109,11 +109,11 @@ def write_token_shards(
         )
         tokens = stream.agg(F.sum("length")).first()[0] or 0
         layout = Layout(tokens, sequence_length, shard_sequences, encoder.id_bytes, encoder.end_id, key)
-        fragments = _fragments(stream, layout)
         per_wave = max(1, -(-layout.shards // waves))
         for first in range(0, max(1, layout.shards), per_wave):
             shards = range(first, first + per_wave)
-            saved(_write_shards(fragments, shards, folder, layout, index_schema), f"{folder}/index/from-{first:06d}")
+            index = _write_shards(_fragments(stream, shards, layout), shards, folder, layout, index_schema)
+            saved(index, f"{folder}/index/from-{first:06d}")
     files.create_text(f"{folder}/{_MANIFEST}", json.dumps(asdict(layout), indent=2))
     return spark.read.schema(index_schema).parquet(f"{folder}/index", recursiveFileLookup=True)
 
@@ -146,26 +146,29 @@ def read_token_shards(spark: SparkSession, folder: str, from_slot: int = 0) -> D
     return spark.range(from_slot // layout.shard_sequences, layout.shards).mapInArrow(read, "slot bigint, ids binary")
 
 
-def _fragments(stream: DataFrame, layout: Layout) -> DataFrame:
-    """Cut the documents at the sequences' borders, and give each fragment its sequence's slot."""
+def _fragments(stream: DataFrame, shards: range, layout: Layout) -> DataFrame:
+    """Cut the documents at the sequences' borders, and keep the fragments whose slot lies in one of the ``shards``."""
+    length, width = layout.sequence_length, layout.id_bytes
 
-    @F.arrow_udf("bigint")
-    def slot_of(sequences: pa.Array) -> pa.Array:
-        return pa.array(layout.order.apply(sequences.to_numpy()))
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            before, sizes = batch["before"].to_numpy(), batch["length"].to_numpy()
+            first, end = before // length, (before + sizes - 1) // length + 1
+            rows, sequences = np.repeat(np.arange(len(batch)), end - first), joined_ranges(first, end)
+            slots = layout.order.apply(sequences)
+            wanted = (shards.start <= slots // layout.shard_sequences) & (slots // layout.shard_sequences < shards.stop)
+            rows, sequences, slots = rows[wanted], sequences[wanted], slots[wanted]
+            # Where each sequence starts, counted from the start of the document.
+            starts, ids = sequences * length - before[rows], batch["ids"]
+            parts = [
+                bytes(memoryview(ids[row].as_buffer())[max(start, 0) * width : (start + length) * width])
+                for row, start in zip(rows.tolist(), starts.tolist())
+            ]
+            columns = [batch["doc_id"].take(rows), slots, sequences, (-starts).clip(0), pa.array(parts, pa.binary())]
+            yield pa.record_batch(columns, ["doc_id", "slot", "sequence", "offset", "ids"])
 
-    length = layout.sequence_length
-    reached = F.expr(f"sequence(before div {length}, (before + length - 1) div {length})")
-    border = F.col("sequence") * length
-    first = F.greatest("before", border)
-    skipped, room = (first - F.col("before")).cast("int"), (border + length - first).cast("int")
-    cut = stream.withColumn("sequence", F.explode(reached)).select(
-        "sequence",
-        "doc_id",
-        (first - border).cast("int").alias("offset"),
-        F.substring("ids", skipped * layout.id_bytes + 1, room * layout.id_bytes).alias("ids"),
-    )
-    # Keeps Spark from copying the call into each wave's filter.
-    return cut.withColumn("slot", slot_of.asNondeterministic()("sequence"))
+    schema = f"doc_id {dict(stream.dtypes)['doc_id']}, slot bigint, sequence bigint, offset bigint, ids binary"
+    return stream.mapInArrow(cut, schema)
 
 
 def _write_shards(fragments: DataFrame, shards: range, folder: str, layout: Layout, schema: StructType) -> DataFrame:
@@ -178,7 +181,7 @@ def _write_shards(fragments: DataFrame, shards: range, folder: str, layout: Layo
             yield pa.RecordBatch.from_pylist(_write_shard(folder, layout, shard, own), arrow_schema)
 
     task = (F.expr(f"slot div {layout.shard_sequences}") - shards.start).cast("int")
-    dealt = fragments.where(task.between(0, len(shards) - 1)).repartitionById(len(shards), task)
+    dealt = fragments.repartitionById(len(shards), task)
     return dealt.sortWithinPartitions("slot", "offset").mapInArrow(write, schema)
 
 

@@ -2,7 +2,7 @@
 
 import json
 import os
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import lru_cache
 from pathlib import Path
@@ -50,17 +50,19 @@ class DocumentEncoder:
         ship_package(spark)
         return cls(spark.sparkContext.broadcast(definition), end_id, id_bytes or needed)
 
+    def encode(self, texts: pa.Array) -> Iterator[list[bytes]]:
+        """Inside a task, encode a batch of ``utf8`` values, one run of texts after another."""
+        encode, end = text_encoder(self.definition.value), self.end_id.to_bytes(self.id_bytes, "little")
+        for run in text_slices(texts, _ENCODED_TOGETHER):
+            each = encode([text.decode(errors="replace") for text in run])
+            yield [ids.astype(f"<u{self.id_bytes}").tobytes() + end for ids in each]
+
     def ids(self, text_column: str) -> Column:
         """The encoded texts as a binary column. A null text is an empty one."""
 
         @F.arrow_udf("binary")
         def token_ids(texts: pa.Array) -> pa.Array:
-            encode, end = text_encoder(self.definition.value), self.end_id.to_bytes(self.id_bytes, "little")
-            encoded = []
-            for run in text_slices(texts, _ENCODED_TOGETHER):
-                each = encode([text.decode(errors="replace") for text in run])
-                encoded.append(pa.array([ids.astype(f"<u{self.id_bytes}").tobytes() + end for ids in each]))
-            return pa.concat_arrays(encoded)
+            return pa.concat_arrays(list(map(pa.array, self.encode(texts))))
 
         # Keeps Spark from copying the call into a filter, which would encode every text twice.
         return token_ids.asNondeterministic()(utf8(text_column))

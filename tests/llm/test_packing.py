@@ -87,6 +87,13 @@ def test_a_hot_length_is_placed_alike_in_any_partitioning(spark, like_a_cluster)
     assert len(sequence_lengths(packed, 32)) <= 1.005 * 306.8
 
 
+def test_a_document_of_millions_of_tokens_is_not_copied_for_each_piece(spark):
+    docs = spark.range(0, 1, 1, 1).selectExpr("id AS doc_id", "repeat(' a', 3000000) AS text")
+    encoder = DocumentEncoder.load(spark, tokenizer_file(queries.BYTE_TOKENIZER), end_id=2)
+    pieces = cut_pieces(docs, encoder, 64).withColumn("notes", F.create_map(F.lit("carried"), "piece"))
+    assert pack_pieces(pieces, 64).agg(F.sum("length"), F.max("sequence_id")).first() == (3_000_001, 46_875)
+
+
 def test_no_pieces_and_impossible_lengths(spark):
     assert pack_pieces(table(spark, [], "length int"), 8).count() == 0
     with pytest.raises(ValueError, match="3 pieces"):

@@ -88,6 +88,12 @@ def test_shards_give_back_every_document(spark, encoder, library_ids, tmp_path,
         next(iter_sequences(str(again)))
 
 
+def test_a_document_of_millions_of_tokens_is_not_copied_for_each_sequence(spark, encoder, tmp_path):
+    docs = spark.range(0, 1, 1, 1).selectExpr("id AS doc_id", "repeat(' a', 3000000) AS text")
+    index = write_token_shards(docs, str(tmp_path), encoder, sequence_length=64)
+    assert index.agg(F.sum("n_tokens")).first()[0] == 3_000_001
+
+
 def test_no_documents(spark, encoder, tmp_path):
     assert write_token_shards(table(spark, [], DOCUMENTS), str(tmp_path), encoder).count() == 0
     assert json.loads((tmp_path / "manifest.json").read_text())["tokens"] == 0
