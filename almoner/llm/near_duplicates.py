@@ -87,7 +87,8 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """The rows of ``docs``, unchanged, whose id is the smallest of its group."""
     kept = near_duplicate_groups(docs, similarity).where("kept")
-    return docs.join(kept, docs["doc_id"] == kept["doc_id"], "left_semi")
+    # The kept ids grow with the corpus, however well they compress.
+    return docs.join(kept.hint("merge"), docs["doc_id"] == kept["doc_id"], "left_semi")
 
 
 def _sketches(texts: DataFrame, similarity: Similarity) -> DataFrame:
