@@ -13,7 +13,7 @@ from itertools import accumulate, cycle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from almoner.llm.ordering import with_running_total
+from almoner.llm.ordering import with_group_totals
 from almoner.llm.steps import saved
 from almoner.sources.tables import literal_table
 
@@ -173,13 +173,12 @@ def _plan(measured: DataFrame, weights, budget: float, max_epochs: int, block_si
 def _block_spans(sizes: DataFrame, block_size: int, seed: int) -> DataFrame:
     """Shuffle each source anew for every epoch, stop at its quota, and cut the documents at the blocks' borders."""
     epochs = F.explode(F.expr("sequence(0, int((quota - 1) div source_size))"))
-    uses = with_running_total(
+    uses = with_group_totals(
         sizes.where("size > 0 AND quota > 0").select("*", epochs.alias("epoch")).drop("planned_source", "low", "high"),
-        groups=["source_number", "epoch"],
+        ["source_number", "epoch"],
         shuffle_key=F.xxhash64(F.lit(seed), "epoch", "identity"),
         ties=["identity", "row"],
         amount=F.col("size"),
-        save=saved,
     )
     begin = F.col("epoch") * F.col("source_size") + F.col("before")
     laid = uses.withColumns({"begin": begin, "end": F.least(begin + F.col("size"), "quota")}).where("begin < quota")

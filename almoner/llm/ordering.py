@@ -1,45 +1,57 @@
-"""Running totals over shuffled rows, without sorting any group in one task."""
+"""Running totals over shuffled rows, without sorting the table or any group of it in one task.
 
-from collections.abc import Callable, Sequence
+Rows are ordered by a 64-bit hash, whose leading bits divide them into even ranges. They are summed within their range,
+and one total per range gives the ranges' starts. The result depends on the data alone, not on its partitioning or the
+number of ranges.
+"""
+
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from almoner.llm.steps import Steps
+
 # Ranges per shuffle partition. A lone group needs many to fill the partitions evenly; several even each other out.
 _RANGES_ALONE, _RANGES_AMONG_GROUPS = 16, 2
 _MAX_RANGE_BITS = 20
 
 
-def with_running_total(
-    rows: DataFrame,
-    *,
-    groups: Sequence[str],
-    shuffle_key: Column,
-    ties: Sequence[str | Column],
-    amount: Column,
-    save: Callable[[DataFrame], DataFrame],
+def with_group_totals(
+    stored: DataFrame, groups: Sequence[str], *, shuffle_key: Column, ties: Sequence[str | Column], amount: Column
 ) -> DataFrame:
-    """Add ``before``: the sum of ``amount`` over the earlier rows of the same group.
+    """Add ``before``: the sum of ``amount`` over the group's earlier rows, by ``shuffle_key`` and then ``ties``.
 
-    Rows are ordered by ``shuffle_key``, a 64-bit hash, and then by ``ties``. The key's leading bits divide every group
-    into even ranges. Rows are summed within their range, and one total per range gives the ranges' starts. The result
-    depends on the data alone, not on its partitioning or the number of ranges. ``groups`` must not be null.
+    The rows are read twice and shuffled once, for both the join and the window. ``groups`` must not be null.
     """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranges = partitions * (_RANGES_AMONG_GROUPS if groups else _RANGES_ALONE)
-    range_bits = min((ranges - 1).bit_length(), _MAX_RANGE_BITS)
-    keyed = rows.withColumns({"_key": shuffle_key, "_amount": amount.cast("long")})
-    ranged = keyed.withColumn("_range", F.shiftright("_key", 64 - range_bits))
+    ranged = _ranged(stored, shuffle_key, amount, _RANGES_AMONG_GROUPS)
     within = _sum_of_earlier(Window.partitionBy(*groups, "_range").orderBy("_key", *ties))
-    placed = save(ranged.withColumn("_within", within).drop("_key"))
+    joined = ranged.join(_starts(ranged, groups).hint("shuffle_hash"), [*groups, "_range"])
+    return joined.select(*stored.columns, (F.col("_start") + within).alias("before"))
 
-    totals = placed.groupBy(*groups, "_range").agg(F.sum("_amount").alias("_amount"))
-    start = _sum_of_earlier(Window.partitionBy(*groups).orderBy("_range"))
-    starts = save(totals.select(*groups, "_range", start.alias("_start")))
-    # Without groups there are at most 2 ** _MAX_RANGE_BITS starts. With groups, Spark goes by the table's size.
-    joined = placed.join(starts if groups else F.broadcast(starts), [*groups, "_range"])
+
+def with_running_total(
+    rows: DataFrame, steps: Steps, *, shuffle_key: Column, ties: Sequence[str | Column], amount: Column
+) -> DataFrame:
+    """``with_group_totals`` for one group of all rows. They are written in order, so reading them takes no shuffle."""
+    within = _sum_of_earlier(Window.partitionBy("_range").orderBy("_key", *ties))
+    placed = steps.save(_ranged(rows, shuffle_key, amount, _RANGES_ALONE).withColumn("_within", within).drop("_key"))
+    # There are at most 2 ** _MAX_RANGE_BITS starts.
+    joined = placed.join(F.broadcast(steps.save(_starts(placed, []))), "_range")
     return joined.select(*rows.columns, (F.col("_start") + F.col("_within")).alias("before"))
 
 
+def _ranged(rows: DataFrame, shuffle_key: Column, amount: Column, ranges_per_partition: int) -> DataFrame:
+    ranges = ranges_per_partition * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    keyed = rows.withColumns({"_key": shuffle_key, "_amount": amount.cast("long")})
+    return keyed.withColumn("_range", F.shiftright("_key", 64 - min((ranges - 1).bit_length(), _MAX_RANGE_BITS)))
+
+
+def _starts(ranged: DataFrame, groups: Sequence[str]) -> DataFrame:
+    totals = ranged.groupBy(*groups, "_range").agg(F.sum("_amount").alias("_amount"))
+    start = _sum_of_earlier(Window.partitionBy(*groups).orderBy("_range"))
+    return totals.select(*groups, "_range", start.alias("_start"))
+
+
 def _sum_of_earlier(window) -> Column:
     return F.sum("_amount").over(window.rowsBetween(Window.unboundedPreceding, Window.currentRow)) - F.col("_amount")

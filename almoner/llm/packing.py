@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from almoner.llm.ordering import with_running_total
+from almoner.llm.ordering import with_group_totals
 from almoner.llm.packing_plan import MAX_CAPACITY, Pattern, plan_sequences
 from almoner.llm.steps import saved
 from almoner.llm.tasks import utf8
@@ -62,18 +62,13 @@ def pack_pieces(pieces: DataFrame, capacity: int = 1024, *, seed: int = 0) -> Da
         raise ValueError(f"capacity must be from 1 to {MAX_CAPACITY}")
     length = F.when(F.col("length").between(1, capacity), F.col("length")).otherwise(0).cast("long")
     pieces = pieces.drop("sequence_id", "offset")
-    sortable = [F.col("piece")[name] for name, kind in pieces.dtypes if "map<" not in kind and "variant" not in kind]
-    ranked = with_running_total(
-        pieces.select(F.struct("*").alias("piece"), length.alias("length")),
-        groups=["length"],
-        shuffle_key=F.xxhash64(F.lit(seed), *sortable),
-        ties=sortable,
-        amount=F.lit(1),
-        save=saved,
-    )
-    histogram = dict(ranked.groupBy("length").count().collect())
+    stored = saved(pieces.select(F.struct("*").alias("piece"), length.alias("length")))
+    histogram = dict(stored.groupBy("length").count().collect())
     if 0 in histogram:
         raise ValueError(f"{histogram[0]} pieces do not have a length from 1 to {capacity}")
+    sortable = [F.col("piece")[name] for name, kind in pieces.dtypes if "map<" not in kind and "variant" not in kind]
+    shuffle_key = F.xxhash64(F.lit(seed), *sortable)
+    ranked = with_group_totals(stored, ["length"], shuffle_key=shuffle_key, ties=sortable, amount=F.lit(1))
     # The number of runs is bounded by the capacity, a few times over, whatever the number of pieces.
     runs = literal_table(pieces.sparkSession, _runs(plan_sequences(histogram, capacity)), _RUN_COLUMNS)
     placed = ranked.join(F.broadcast(runs), "length").where("first_rank <= before AND before < end_rank")

@@ -101,11 +101,10 @@ def write_token_shards(
         encoded = docs.select("doc_id", encoder.ids("text").alias("ids"))
         stream = with_running_total(
             encoded.withColumn("length", F.expr(f"length(ids) div {encoder.id_bytes}")),
-            groups=[],
+            steps,
             shuffle_key=F.xxhash64(F.lit(key), "doc_id", "ids"),
             ties=["doc_id", "ids"],
             amount=F.col("length"),
-            save=steps.save,
         )
         tokens = stream.agg(F.sum("length")).first()[0] or 0
         layout = Layout(tokens, sequence_length, shard_sequences, encoder.id_bytes, encoder.end_id, key)

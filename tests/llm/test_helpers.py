@@ -8,7 +8,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from almoner.llm.components import connected_components
-from almoner.llm.ordering import with_running_total
+from almoner.llm.ordering import with_group_totals, with_running_total
 from almoner.llm.steps import job_steps, saved
 from almoner.llm.tasks import UnionFind
 from tests.llm.rows import smallest_reachable, table
@@ -36,10 +36,16 @@ def test_union_find(links):
 def test_running_totals_follow_the_key_whatever_the_partitioning(spark, configure, partitions):
     configure({"spark.sql.shuffle.partitions": partitions})
     rows = spark.range(500).selectExpr("id", "least(id % 9, 2) AS kind", "xxhash64(id div 2) AS key")
-    summed = with_running_total(
-        rows, groups=["kind"], shuffle_key=F.col("key"), ties=["id"], amount=F.col("id"), save=saved
-    )
-    found = summed.orderBy("key", "id").collect()
-    for kind in range(3):
-        own = [row for row in found if row.kind == kind]
+    order = {"shuffle_key": F.col("key"), "ties": ["id"], "amount": F.col("id")}
+    by_kind = with_group_totals(rows, ["kind"], **order).orderBy("key", "id").collect()
+    with job_steps(spark, "test") as steps:
+        overall = with_running_total(rows, steps, **order).orderBy("key", "id").collect()
+    assert len(by_kind) == len(overall) == 500
+    for own in (overall, *([row for row in by_kind if row.kind == kind] for kind in range(3))):
         assert [row.before for row in own] == list(accumulate((row.id for row in own[:-1]), initial=0))
+
+
+def test_saving_a_table_leaves_the_settings_as_they_were(spark):
+    before = dict(spark.conf.getAll)
+    assert saved(spark.range(3)).count() == 3
+    assert dict(spark.conf.getAll) == before
