@@ -3,7 +3,7 @@
 They are written to the cluster's shared folder, so a lost executor costs at most the step that was running.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from itertools import count
 
@@ -12,30 +12,47 @@ from pyspark.sql import functions as F
 
 from almoner.sources.scratch import new_folder, temporary_folder
 
-# While a table is written, Spark splits the hot keys of every join, and afterwards frees the shuffle files at once.
-_WRITE_SETTINGS = (
-    "spark.sql.adaptive.enabled",
-    "spark.sql.adaptive.skewJoin.enabled",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin",
-    "spark.sql.classic.shuffleDependency.fileCleanup.enabled",
-)
+# While a table is written, Spark splits the hot keys of every join and hands Python small batches. Afterwards it frees
+# the shuffle files at once.
+_WRITE_SETTINGS = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "7m",
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+}
+
+# A table of ids can be fifty times its compressed size, so only sizes measured while running decide on a broadcast.
+_ESTIMATED_BROADCAST = "spark.sql.autoBroadcastJoinThreshold"
+_MEASURED_BROADCAST = "spark.sql.adaptive.autoBroadcastJoinThreshold"
 
 
 def saved(rows: DataFrame, folder: str | None = None) -> DataFrame:
     """Write ``rows`` to ``folder``, by default a new one in the shared folder, and return them as read back."""
     spark = rows.sparkSession
     folder = folder or new_folder(spark, "result")
-    before = {name: spark.conf.get(name) for name in _WRITE_SETTINGS}
-    try:
-        for name in _WRITE_SETTINGS:
-            spark.conf.set(name, "true")
+    limit = spark.conf.get(_MEASURED_BROADCAST, None) or spark.conf.get(_ESTIMATED_BROADCAST)
+    with _configured(spark, {**_WRITE_SETTINGS, _MEASURED_BROADCAST: limit, _ESTIMATED_BROADCAST: "-1"}):
         rows.write.parquet(folder, compression="zstd")
-    finally:
-        for name, value in before.items():
-            spark.conf.set(name, value)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+@contextmanager
+def _configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change settings for a while. Those that another thread has already changed so are left for it to restore."""
+    changed = {name: old for name, value in settings.items() if (old := spark.conf.get(name, None)) != value}
+    try:
+        for name in changed:
+            spark.conf.set(name, settings[name])
+        yield
+    finally:
+        for name, old in changed.items():
+            if old is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, old)
+
+
 class Steps:
     """Writes tables that last until the end of a ``job_steps`` block."""
 
