@@ -46,7 +46,7 @@ def test_checks_count_at_their_bounds_and_every_run_is_kept(warehouse, staged):
     assert tuples(history.groupBy("load_batch_id").count(), "count") == [(1,), (13,), (13,)]
     assert tuples(history, "dq_result_key") == [(key,) for key in range(1, 28)]
     assert tuples(quality_scorecard(history), "total_checks", "checks_passed", "hard_failures") == [(13, 7, 1)]
-    with pytest.raises(ValueError, match="empty history"):
+    with pytest.raises(ValueError, match="key of a stored one"):
         import_results(warehouse.store, results)
 
 
