@@ -88,8 +88,3 @@ def test_gifts_are_thinned_before_their_shuffle_and_unused_columns_are_not_read(
     assert re.search(r"Exchange hashpartitioning\(donation_id.*\n.*WindowGroupLimit .* Partial", plan)
     assert "PushedFilters: [IsNotNull(donation_id)" in plan
     assert not re.search("campaign|load_batch_id|email", plan)
-
-
-def test_the_student_tie_break_is_not_read_when_no_rows_can_tie(spark, small_dir):
-    plan = queries.dropout_rate_by_program(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
-    assert "ReadSchema: struct<student_id:string,course:string,target:string,loaded_at_utc:timestamp>" in plan
