@@ -5,6 +5,7 @@ source. A suffix automaton of the sample finds each longest match with one table
 """
 
 import sys
+from array import array
 from collections.abc import Sequence
 from functools import cache
 
@@ -55,9 +56,12 @@ class CrossParser:
 
         matches = _suffix_automaton(self._symbol_of[points].tolist(), self._width)
         openers = np.where(matches[0, :, None] > 0, matches[matches[0]], 0)
-        rows = np.concatenate([openers, matches])
-        table = np.where(rows > 0, rows + self._width, np.arange(self._width, dtype=np.int32))
-        self._table = (table * self._width).ravel()
+        table = np.concatenate([openers, matches])
+        ends_phrase = table == 0
+        table += self._width
+        np.copyto(table, np.arange(self._width, dtype=np.int32), where=ends_phrase)
+        table *= self._width
+        self._table = table.ravel()
 
     def phrases(self, texts: Texts) -> np.ndarray:
         """For each text, the fewest substrings of the sample that spell it. An unseen letter is a phrase of its own."""
@@ -97,32 +101,29 @@ class CrossParser:
 
 def _suffix_automaton(symbols: Sequence[int], width: int) -> np.ndarray:
     """The transitions, by state and symbol, of the automaton of all substrings. None leads to 0, the start state."""
-    edges: list[dict[int, int]] = [{}]
-    links, depths, last = [-1], [0], 0
+    no_edges = array("i", [0] * width)
+    edges, links, depths, last = no_edges[:], [-1], [0], 0
     for symbol in symbols:
-        state, last = last, len(edges)
-        edges.append({})
+        state, last = last, len(links)
+        edges.extend(no_edges)
         links.append(0)
         depths.append(depths[state] + 1)
-        while state >= 0 and symbol not in edges[state]:
-            edges[state][symbol] = last
+        while state >= 0 and not edges[state * width + symbol]:
+            edges[state * width + symbol] = last
             state = links[state]
         if state < 0:
             continue
-        links[last] = target = edges[state][symbol]
+        links[last] = target = edges[state * width + symbol]
         if depths[target] > depths[state] + 1:
-            clone = len(edges)
-            edges.append(dict(edges[target]))
+            clone = len(links)
+            edges.extend(edges[target * width : (target + 1) * width])
             links.append(links[target])
             depths.append(depths[state] + 1)
             links[target] = links[last] = clone
-            while state >= 0 and edges[state][symbol] == target:
-                edges[state][symbol] = clone
+            while state >= 0 and edges[state * width + symbol] == target:
+                edges[state * width + symbol] = clone
                 state = links[state]
-    table = np.zeros(len(edges) * width, np.int32)
-    places = [state * width + symbol for state, own in enumerate(edges) for symbol in own]
-    table[places] = [target for own in edges for target in own.values()]
-    return table.reshape(-1, width)
+    return np.frombuffer(edges, np.int32).reshape(-1, width)
 
 
 @cache

@@ -49,6 +49,8 @@ def text_slices(texts: pa.Array, slice_bytes: int = 2 << 20) -> Iterator[list[by
         if size >= slice_bytes or end - start == _SLICE_ROWS or end == len(texts):
             yield texts[start:end].to_pylist()
             start, size = end, 0
+            # Arrow would otherwise keep its peak for as long as the worker lives, beside NumPy's.
+            pa.default_memory_pool().release_unused()
 
 
 def joined_ranges(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:

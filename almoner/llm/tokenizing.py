@@ -18,7 +18,7 @@ from almoner.llm.byte_level import ByteLevelEncoder
 from almoner.llm.tasks import ship_package, text_slices, utf8
 
 # The more text is encoded together, the more of its words are repeats.
-_ENCODED_TOGETHER = 8 << 20
+_ENCODED_TOGETHER = 4 << 20
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
