@@ -23,7 +23,8 @@ def plan_sequences(histogram: Mapping[int, int], capacity: int) -> Counter[Patte
     """How many sequences follow each pattern, so that all pieces in ``histogram`` (length to count) have a place.
 
     Repeat counts of the patterns that fill a sequence exactly are fitted to the histogram and rounded. A pattern is
-    used only as often as real pieces fill it. The pieces left over are packed by best fit, longest first.
+    used only as often as real pieces fill it. The pieces left over are packed by best fit or by least slack, whichever
+    needs fewer sequences.
     """
     left = np.zeros(capacity + 1, np.int64)
     left[list(histogram)] = list(histogram.values())
@@ -41,7 +42,8 @@ def plan_sequences(histogram: Mapping[int, int], capacity: int) -> Counter[Patte
             repeats = int(min(wanted[number], *(left[length] // each for length, each in Counter(pattern).items())))
             np.subtract.at(left, list(pattern), repeats)
             plan[pattern] += repeats
-    return plan + best_fit_decreasing({length: int(count) for length, count in enumerate(left) if count}, capacity)
+    residual = {length: int(count) for length, count in enumerate(left) if count}
+    return plan + min(best_fit_decreasing(residual, capacity), least_slack(residual, capacity), key=Counter.total)
 
 
 def full_patterns(capacity: int) -> Patterns:
@@ -79,3 +81,36 @@ def best_fit_decreasing(histogram: Mapping[int, int], capacity: int) -> Counter[
         if pattern:
             plan[pattern] += sequences
     return plan
+
+
+def least_slack(histogram: Mapping[int, int], capacity: int) -> Counter[Pattern]:
+    """Give the longest piece left the partners that fill its sequence best, and repeat that pattern while they last."""
+    left, plan = +Counter(dict(sorted(histogram.items(), reverse=True))), Counter()
+    while left:
+        longest = max(left)
+        pattern = (longest, *_fullest_choice({**left, longest: left[longest] - 1}, capacity - longest))
+        needed = Counter(pattern)
+        repeats = min(left[length] // each for length, each in needed.items())
+        left -= {length: each * repeats for length, each in needed.items()}
+        plan[pattern] += repeats
+    return plan
+
+
+def _fullest_choice(longest_first: Mapping[int, int], room: int) -> list[int]:
+    """The pieces with the greatest total within ``room``. Short ones, which fit anywhere, are spared if possible.
+
+    Bit n of ``sums`` says whether some of the pieces tried so far add up to n.
+    """
+    sums, within_room, tried = 1, (2 << room) - 1, []
+    for length, count in longest_first.items():
+        for _ in range(min(count, room // length)):
+            tried.append((length, sums))
+            sums |= (sums << length) & within_room
+        if sums >> room:
+            break
+    missing, chosen = sums.bit_length() - 1, []
+    for length, sums_without in reversed(tried):
+        if not (sums_without >> missing) & 1:
+            chosen.append(length)
+            missing -= length
+    return chosen[::-1]
