@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from almoner.llm import queries
 from almoner.llm.nnls import fit_pattern_counts
 from almoner.llm.packing import assemble_sequences, cut_pieces, pack_pieces
-from almoner.llm.packing_plan import best_fit_decreasing, full_patterns, plan_sequences
+from almoner.llm.packing_plan import best_fit_decreasing, full_patterns, least_slack, plan_sequences
 from almoner.llm.tokenizing import DocumentEncoder, tokenizer_file
 from tests.llm.rows import DOCUMENTS, ODD_TEXTS, table
 
@@ -50,11 +50,17 @@ def test_the_fit_meets_the_conditions_for_an_optimum(seed):
     assert counts.min() >= 0 and gradients.max() < 1e-5 and np.abs(gradients[counts > 0]).max() < 1e-5
 
 
+def test_least_slack_closes_the_gaps_that_best_fit_leaves():
+    histogram = {4: 6, 3: 12}
+    assert least_slack(histogram, 10) == {(4, 3, 3): 6} and best_fit_decreasing(histogram, 10).total() == 7
+
+
+@pytest.mark.parametrize("plan", [plan_sequences, least_slack])
 @settings(deadline=None)
 @given(st.dictionaries(st.integers(1, 40), st.integers(1, 30) | st.integers(1, 10**11)))
-def test_a_plan_holds_exactly_the_histogram(histogram):
+def test_a_plan_holds_exactly_the_histogram(plan, histogram):
     placed = Counter()
-    for pattern, repeats in plan_sequences(histogram, 40).items():
+    for pattern, repeats in plan(histogram, 40).items():
         assert sum(pattern) <= 40 and repeats > 0
         placed.update({length: repeats * each for length, each in Counter(pattern).items()})
     assert placed == histogram
