@@ -1,7 +1,9 @@
 """Training conversations from trees of replies: the best root-to-leaf paths, formatted. DataFrame operations only.
 
 Paths are found by pointer doubling. Each self-join doubles how far up every message sees, so a path of a million turns
-takes twenty. Only ids and scores go through those joins, and a tree is never gathered in one task.
+takes twenty. Only ids and scores go through those joins. Texts are shuffled once, by tree, and both meet their paths
+and are formatted there. Those of a tree that would overfill a task are spread by message first, so that only its chosen
+paths are ever gathered.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -9,10 +11,14 @@ from pyspark.sql import functions as F
 
 from almoner.llm import chat_template
 from almoner.llm.steps import Steps, job_steps, saved
+from almoner.operators.lookup import hot_keys
 
 _MESSAGE = ["tree_id", "message_id"]
 _BRANCH = ["tree_id", "branch", "leaf_id", "score"]
 
+# Lets two tables that are partitioned by tree be joined on tree and message where they lie.
+_JOIN_IN_PLACE = {"spark.sql.requireAllClusterKeysForCoPartition": "false"}
+
 
 def as_reply_chains(turns: DataFrame) -> DataFrame:
     """Messages from a flat log (``conv_id, turn, role, text``) in which each row answers the one before it.
@@ -37,18 +43,32 @@ def format_reply_trees(messages: DataFrame, *, branches: int | None = 1, learn_t
 
     A null text or role is empty, and a null or NaN score is 0. A message whose parent is null or missing is a root.
     Messages with a null tree or id, and those in or below a cycle, lie on no path. Of rows that repeat a message, the
-    first by parent, score, role and text counts. Other columns are ignored, and no rows give no rows.
+    first by parent, score, role and text counts. Other columns are ignored, and no rows give no rows. ``messages`` is
+    read more than once, so it must give the same rows each time.
     """
     score = F.nanvl(F.coalesce(F.col("score").cast("double"), F.lit(0.0)), F.lit(0.0)).alias("score")
     texts = (F.coalesce(F.col(name).cast("string"), F.lit("")).alias(name) for name in ("role", "text"))
-    versions = messages.dropna(subset=_MESSAGE).groupBy(*_MESSAGE)
-    first = versions.agg(F.min(F.struct("parent_id", score, *texts)).alias("row"))
+    versions = messages.dropna(subset=_MESSAGE).select(*_MESSAGE, "parent_id", score, *texts)
+
+    def conversations(places: DataFrame, spoken: DataFrame) -> DataFrame:
+        turns = _first_versions(spoken).select(*_MESSAGE, "role", "text").join(places.hint("merge"), _MESSAGE)
+        return _format(turns, learn_to_stop)
+
     with job_steps(messages.sparkSession, "reply-trees") as steps:
-        unique = steps.save(first.select(*_MESSAGE, "row.*"))
-        *jumps, paths = _doubled_pointers(unique, steps)
-        leaves = _best_leaves(unique, paths, branches)
-        turns = _walk_up(leaves, jumps).join(unique.select(*_MESSAGE, "role", "text"), _MESSAGE)
-        return saved(_format(turns, learn_to_stop))
+        skeleton = steps.save(_first_versions(versions.drop("role", "text")))
+        *jumps, paths = _doubled_pointers(skeleton, steps)
+        sides = steps.save(_walk_up(_best_leaves(skeleton, paths, branches), jumps)), versions
+        tree = F.xxhash64("tree_id")
+        crowded = tree.isin(list(hot_keys(skeleton.select(tree.alias("tree")), "tree")))
+        by_tree = conversations(*(side.where(~crowded).repartition("tree_id") for side in sides))
+        by_message = conversations(*(side.where(crowded).repartition(*_MESSAGE) for side in sides))
+        return saved(by_tree.union(by_message), settings=_JOIN_IN_PLACE)
+
+
+def _first_versions(versions: DataFrame) -> DataFrame:
+    """One row per message: the least by its other columns, in their order."""
+    others = F.struct(*(name for name in versions.columns if name not in _MESSAGE))
+    return versions.groupBy(*_MESSAGE).agg(F.min(others).alias("row")).select(*_MESSAGE, "row.*")
 
 
 def _doubled_pointers(messages: DataFrame, steps: Steps) -> list[DataFrame]:

@@ -27,12 +27,16 @@ _ESTIMATED_BROADCAST = "spark.sql.autoBroadcastJoinThreshold"
 _MEASURED_BROADCAST = "spark.sql.adaptive.autoBroadcastJoinThreshold"
 
 
-def saved(rows: DataFrame, folder: str | None = None) -> DataFrame:
-    """Write ``rows`` to ``folder``, by default a new one in the shared folder, and return them as read back."""
+def saved(rows: DataFrame, folder: str | None = None, settings: Mapping[str, str] | None = None) -> DataFrame:
+    """Write ``rows`` to ``folder``, by default a new one in the shared folder, and return them as read back.
+
+    ``settings`` are session settings that hold for this write alone.
+    """
     spark = rows.sparkSession
     folder = folder or new_folder(spark, "result")
     limit = spark.conf.get(_MEASURED_BROADCAST, None) or spark.conf.get(_ESTIMATED_BROADCAST)
-    with _configured(spark, {**_WRITE_SETTINGS, _MEASURED_BROADCAST: limit, _ESTIMATED_BROADCAST: "-1"}):
+    broadcasts = {_MEASURED_BROADCAST: limit, _ESTIMATED_BROADCAST: "-1"}
+    with _configured(spark, {**_WRITE_SETTINGS, **broadcasts, **(settings or {})}):
         rows.write.parquet(folder, compression="zstd")
     return spark.read.schema(rows.schema).parquet(folder)
 

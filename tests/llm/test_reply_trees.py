@@ -7,8 +7,9 @@ from hashlib import sha256
 
 from pyspark.sql import functions as F
 
-from almoner.llm import chat_template, queries
+from almoner.llm import chat_template, queries, reply_trees
 from almoner.llm.reply_trees import format_reply_trees
+from almoner.operators.lookup import hot_keys
 from tests.llm.rows import ODD_TEXTS, table
 
 MESSAGES = "tree_id int, message_id int, parent_id int, role string, text string, score double"
@@ -44,6 +45,16 @@ def test_the_best_branches_equal_a_walk_over_every_path(spark, like_a_cluster, w
     assert read_back(format_reply_trees(table(spark, rows, MESSAGES), branches=3)) == expected
 
 
+def test_a_crowded_tree_is_spread_by_message_and_loses_no_path(spark, like_a_cluster, monkeypatch):
+    found = []
+    monkeypatch.setattr(reply_trees, "hot_keys", lambda *given: found.append(hot_keys(*given)) or found[0])
+    rows = [(0, n, 0 if n else None, "user", f"m{n}", 0.0) for n in range(4000)]
+    rows += [(tree, 0, None, "user", f"t{tree}", 0.0) for tree in range(1, 2000)]
+    expected = {(0, n): ["m0", f"m{n}"] for n in range(1, 4000)} | {(n, 1): [f"t{n}"] for n in range(1, 2000)}
+    assert read_back(format_reply_trees(table(spark, rows + rows[:9], MESSAGES), branches=None)) == expected
+    assert len(found[0]) == 1
+
+
 def test_orphans_cycles_repeats_and_nulls(spark):
     rows = [
         (1, 5, 99, "user", "orphan", None),
