@@ -1,7 +1,9 @@
 """Finding hot keys, and many-to-one joins that stay balanced when a few keys hold much of the table."""
 
 import math
+import re
 
+from py4j.protocol import Py4JError
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -86,9 +88,19 @@ def unmatched(totals: DataFrame, members: DataFrame, key: str) -> DataFrame:
 
 
 def _threshold(rows: DataFrame) -> int:
-    return rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    setting = rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting.strip().lower()).groups()
+    return int(number) * 1024 ** ("", "k", "m", "g", "t", "p").index(unit)
 
 
-def _input_bytes(rows: DataFrame) -> int:
-    inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(int(str(inputs.apply(index).stats().sizeInBytes())) for index in range(inputs.size()))
+def _input_bytes(rows: DataFrame) -> float:
+    """The size of all inputs, for which Spark has no public call.
+
+    Where its planner cannot be asked, the size counts as unbounded. Nothing is then broadcast up front, and adaptive
+    execution decides by the sizes that it measures.
+    """
+    try:
+        inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
+        return sum(int(str(inputs.apply(index).stats().sizeInBytes())) for index in range(inputs.size()))
+    except (AttributeError, Py4JError):
+        return math.inf

@@ -2,6 +2,7 @@
 
 import random
 from itertools import groupby
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
@@ -60,6 +61,17 @@ def test_a_narrow_part_of_a_table_may_be_broadcast_once_it_is_measured(spark, co
     assert (measures_small(table.select("key")), measures_small(table)) == (True, False)
 
 
+@pytest.mark.parametrize("threshold, fits", [("-1", False), ("7999b", False), ("7k", False), ("8KB", True)])
+def test_the_broadcast_threshold_is_read_in_any_unit(spark, configure, threshold, fits):
+    configure({"spark.sql.autoBroadcastJoinThreshold": threshold})
+    assert fits_broadcast(spark.range(1_000)) is fits
+
+
+def test_rows_of_unknown_size_are_not_broadcast(spark):
+    without_planner = SimpleNamespace(sparkSession=spark)
+    assert not fits_broadcast(without_planner) and not measures_small(without_planner)
+
+
 def test_unmatched_keys_are_found_after_counting_not_before(spark, skewed):
     members = spark.range(7, ROWS).selectExpr("id AS key").distinct()
     orphans = unmatched(skewed.groupBy("key").count(), members, "key")
