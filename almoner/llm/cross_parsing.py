@@ -5,9 +5,10 @@ source. A suffix automaton of the sample finds each longest match with one table
 """
 
 import sys
-from array import array
+from bisect import bisect_left
 from collections.abc import Sequence
 from functools import cache
+from unicodedata import east_asian_width
 
 import numpy as np
 
@@ -15,10 +16,15 @@ _SPACE = ord(" ")
 
 # Symbols with a fixed meaning: the end of a text, which is also its code point, and a letter that the sample lacks.
 _END, _UNSEEN = 0, 1
-_MAX_SYMBOLS = 128
+
+# Up to this many symbols a table with every cell is small, and faster. A sparse one gives the same states.
+_DENSE_SYMBOLS = 128
 
 _LANE_LENGTH = 256
 
+# The wide scripts before this code point, such as kana, have alphabets of ordinary size.
+_FIRST_HAN = 0x3400
+
 
 class Texts:
     """Texts as one stream of lower-case letters, with one space for each run of other characters after a letter.
@@ -36,9 +42,17 @@ class Texts:
         self.lengths = np.diff(self.ends, prepend=-1) - 1
         self.folded = np.pad(self.points, (0, -len(self.points) % _LANE_LENGTH)).reshape(-1, _LANE_LENGTH).T.copy()
 
+    def count(self, marked: np.ndarray) -> np.ndarray:
+        """For each text, how many of its places in the stream are ``marked``, its end included."""
+        return np.add.reduceat(marked, self.ends - self.lengths, dtype=np.int32)
+
+    def wide_letters(self) -> np.ndarray:
+        """For each text, how many letters belong to the large East Asian scripts, such as Han and Hangul."""
+        return self.count(_is_wide().take(self.points))
+
 
 class CrossParser:
-    """Counts the phrases of texts against one sample. Beyond its 125 commonest letters, the rest share one symbol.
+    """Counts the phrases of texts against one sample. Every letter of the sample is a symbol of its own.
 
     A state is the offset of its row in the flat transition table. Each symbol has a state of its own for opening a
     phrase; those come first, so a phrase starts wherever the state is small.
@@ -46,28 +60,31 @@ class CrossParser:
 
     def __init__(self, sample: str):
         points = Texts([sample]).points[:-1]
-        letters, frequencies = np.unique(points, return_counts=True)
-        self._width = min(len(letters) + 2, _MAX_SYMBOLS)
-        self._symbol_of = np.full(letters.max(initial=0) + 2, _UNSEEN, np.uint8)
+        letters = np.unique(points)
+        self._width = width = len(letters) + 2
+        self._symbol_of = np.full(letters.max(initial=0) + 2, _UNSEEN, np.min_scalar_type(width))
         self._symbol_of[_END] = _END
-        commonest_first = letters[np.argsort(-frequencies, kind="stable")]
-        self._symbol_of[commonest_first] = np.minimum(np.arange(len(letters)) + 2, self._width - 1)
+        self._symbol_of[letters] = np.arange(2, width)
         self.sample_length = len(points)
 
-        matches = _suffix_automaton(self._symbol_of[points].tolist(), self._width)
-        openers = np.where(matches[0, :, None] > 0, matches[matches[0]], 0)
-        table = np.concatenate([openers, matches])
-        ends_phrase = table == 0
-        table += self._width
-        np.copyto(table, np.arange(self._width, dtype=np.int32), where=ends_phrase)
-        table *= self._width
-        self._table = table.ravel()
+        matches = _suffix_automaton(self._symbol_of[points].tolist())
+        rows = [matches[matches[0][symbol]] if symbol in matches[0] else {} for symbol in range(width)] + matches
+        cells = np.fromiter((number * width + symbol for number, row in enumerate(rows) for symbol in row), np.int64)
+        targets = (np.fromiter((target for row in rows for target in row.values()), np.int64) + width) * width
+        if width <= _DENSE_SYMBOLS:
+            self._table = np.tile(np.arange(width, dtype=np.int32) * width, len(rows))
+            self._table[cells] = targets
+        else:
+            self._table = _SparseTable(cells, targets, width)
 
     def phrases(self, texts: Texts) -> np.ndarray:
         """For each text, the fewest substrings of the sample that spell it. An unseen letter is a phrase of its own."""
         states = self._states(self._symbol_of.take(texts.folded, mode="clip"))
-        opens = (states < self._width**2).T.ravel()[: len(texts.points)]
-        return np.add.reduceat(opens, texts.ends - texts.lengths, dtype=np.int32) - 1
+        return texts.count((states < self._width**2).T.ravel()[: len(texts.points)]) - 1
+
+    def unseen_letters(self, texts: Texts) -> np.ndarray:
+        """For each text, how many of its phrases are letters that the sample lacks."""
+        return texts.count((self._symbol_of == _UNSEEN).take(texts.points, mode="clip"))
 
     def _states(self, symbols: np.ndarray) -> np.ndarray:
         """The state after every symbol of the stream.
@@ -75,8 +92,8 @@ class CrossParser:
         Each lane first runs as if a text began there. It then runs again from the state in which the lane before it
         ended, but only until the two runs meet, which in real text takes a few phrases.
         """
-        states = np.empty(symbols.shape, np.int32)
-        current = np.zeros(symbols.shape[1], np.int32)
+        states = np.empty(symbols.shape, self._table.dtype)
+        current = np.zeros(symbols.shape[1], self._table.dtype)
         for step, row in enumerate(symbols):
             current = states[step] = self._table.take(current + row)
         lanes, current = np.arange(1, symbols.shape[1]), current[:-1]
@@ -90,7 +107,7 @@ class CrossParser:
 
     def _follow_on(self, changed_lanes: np.ndarray, symbols: np.ndarray, states: np.ndarray) -> None:
         """In periodic text the runs may never meet. Carry each changed last state forward, one symbol at a time."""
-        table = memoryview(self._table)
+        table = memoryview(self._table) if isinstance(self._table, np.ndarray) else self._table
         for changed in changed_lanes:
             for lane in range(changed + 1, symbols.shape[1]):
                 state, assumed = int(states[-1, lane - 1]), int(states[-1, lane])
@@ -99,31 +116,51 @@ class CrossParser:
                     break
 
 
-def _suffix_automaton(symbols: Sequence[int], width: int) -> np.ndarray:
-    """The transitions, by state and symbol, of the automaton of all substrings. None leads to 0, the start state."""
-    no_edges = array("i", [0] * width)
-    edges, links, depths, last = no_edges[:], [-1], [0], 0
+class _SparseTable:
+    """A flat transition table that stores only the cells which continue a phrase. Any other opens a new phrase."""
+
+    dtype = np.int64
+
+    def __init__(self, cells: np.ndarray, targets: np.ndarray, width: int):
+        order = cells.argsort()
+        # The added last cell keeps every search inside the arrays.
+        self._cells = np.append(cells[order], np.iinfo(self.dtype).max)
+        self._targets = np.append(targets[order], 0)
+        self._width = width
+
+    def take(self, cells: np.ndarray) -> np.ndarray:
+        found = self._cells.searchsorted(cells)
+        return np.where(self._cells.take(found) == cells, self._targets.take(found), cells % self._width * self._width)
+
+    def __getitem__(self, cell: int) -> int:
+        found = bisect_left(self._cells.data, cell)
+        return self._targets.item(found) if self._cells.item(found) == cell else cell % self._width * self._width
+
+
+def _suffix_automaton(symbols: Sequence[int]) -> list[dict[int, int]]:
+    """The transitions, by state and symbol, of the automaton of all substrings. It starts in state 0."""
+    edges, links, depths, last = [{}], [-1], [0], 0
     for symbol in symbols:
         state, last = last, len(links)
-        edges.extend(no_edges)
+        edges.append({})
         links.append(0)
         depths.append(depths[state] + 1)
-        while state >= 0 and not edges[state * width + symbol]:
-            edges[state * width + symbol] = last
+        while state >= 0 and symbol not in edges[state]:
+            edges[state][symbol] = last
             state = links[state]
         if state < 0:
             continue
-        links[last] = target = edges[state * width + symbol]
+        links[last] = target = edges[state][symbol]
         if depths[target] > depths[state] + 1:
             clone = len(links)
-            edges.extend(edges[target * width : (target + 1) * width])
+            edges.append(edges[target].copy())
             links.append(links[target])
             depths.append(depths[state] + 1)
             links[target] = links[last] = clone
-            while state >= 0 and edges[state * width + symbol] == target:
-                edges[state * width + symbol] = clone
+            while state >= 0 and edges[state].get(symbol) == target:
+                edges[state][symbol] = clone
                 state = links[state]
-    return np.frombuffer(edges, np.int32).reshape(-1, width)
+    return edges
 
 
 @cache
@@ -131,3 +168,10 @@ def _letters() -> np.ndarray:
     """For every code point, its lower case if it is a letter, and otherwise a space."""
     characters = map(chr, range(sys.maxunicode + 1))
     return np.fromiter((ord(c.lower()[0]) if c.isalpha() else _SPACE for c in characters), np.int32)
+
+
+@cache
+def _is_wide() -> np.ndarray:
+    """For every code point, whether it is a wide character of a large East Asian script."""
+    points = range(sys.maxunicode + 1)
+    return np.fromiter((point >= _FIRST_HAN and east_asian_width(chr(point)) == "W" for point in points), bool)

@@ -20,6 +20,9 @@ MAX_LANGUAGES = 256
 # Any sample spells random letters in phrases of nearly this length, so a language must do better to be believed.
 _CHANCE_PHRASE_LENGTH = 2
 
+# A sample holds few of the possible pairs of Han or Hangul letters, so their phrases are shorter, by chance or not.
+_WIDE_CHANCE_PHRASE_LENGTH = 1.25
+
 
 @dataclass(frozen=True)
 class LanguageSamples:
@@ -54,8 +57,13 @@ class LanguageSamples:
             return np.full(len(texts), UNDETERMINED, object), np.zeros(len(texts))
         # Phrases grow with the logarithm of a sample's length, so this lets samples of any size compete.
         scales = np.log([parser.sample_length + 2 for parser in parsers])
-        costs = np.column_stack([parser.phrases(stream) for parser in parsers]) * (scales / scales.mean())
-        rivals = np.column_stack([costs, stream.lengths / _CHANCE_PHRASE_LENGTH])
+        phrases = np.column_stack([parser.phrases(stream) for parser in parsers])
+        unseen = np.column_stack([parser.unseen_letters(stream) for parser in parsers])
+        # An unseen letter costs every sample the same, or a small one would win the scripts that it lacks.
+        costs = ((phrases - unseen) * scales + unseen * scales.max()) / scales.mean()
+        wide = stream.wide_letters()
+        chance = (stream.lengths - wide) / _CHANCE_PHRASE_LENGTH + wide / _WIDE_CHANCE_PHRASE_LENGTH
+        rivals = np.column_stack([costs, chance])
         scores = np.exp(-costs.min(axis=1) - np.logaddexp.reduce(-rivals, axis=1))
         best = np.array([language for language, _ in self.samples], object)[costs.argmin(axis=1)]
         return np.where(stream.lengths > 0, best, UNDETERMINED), np.where(stream.lengths > 0, scores, 0.0)

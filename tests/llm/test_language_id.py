@@ -20,9 +20,11 @@ MODEL = LanguageSamples(
     )
 )
 
+HAN = [chr(0x4E00 + number) for number in range(20_000)]
+
 
 def greedy_phrases(sample, text):
-    sample, text = (re.sub("[^a-z]+", " ", value.lower()).lstrip() for value in (sample, text))
+    sample, text = (re.sub("[^a-z\u4e00-\u9fff]+", " ", value.lower()).lstrip() for value in (sample, text))
     count, phrase = 0, ""
     for character in text:
         phrase += character
@@ -52,6 +54,34 @@ def test_a_script_with_thousands_of_letters():
     assert languages[0] == "zh" and scores[0] > 0.5
 
 
+@pytest.mark.parametrize("letters", [126, 127, 254, 255, 3000, 20_000])
+def test_phrase_counts_are_exact_for_alphabets_of_any_size(letters):
+    draw, alphabet = random.Random(0), HAN[:letters]
+    sample = "".join(alphabet + draw.choices(alphabet, k=4 * letters)) + HAN[0] * 7
+    texts = ["".join(draw.choices(alphabet, k=900)), sample[-700:] * 2, "", HAN[0] * 2000, "other letters"]
+    assert CrossParser(sample).phrases(Texts(texts)).tolist() == [greedy_phrases(sample, text) for text in texts]
+
+
+def test_rare_letters_of_a_large_script_match_neither_latin_texts_nor_random_letters():
+    # Made up for the test: Han letters at random, with each Latin letter once.
+    draw = random.Random(0)
+    sample = "".join(draw.choices(HAN[:3000], k=20_000)) + " abcdefghijklmnopqrstuvwxyzä"
+    model = LanguageSamples((*MODEL.samples, ("zh", sample)))
+    noise = "".join(draw.choices(HAN[:3000], k=200))
+    languages, scores = model.predict(["die katze schläft unter dem fenster", "the cat sleeps under the window", noise])
+    assert languages[:2].tolist() == ["de", "en"] and scores[:2].min() > 0.5 and scores[2] < 0.01
+
+
+def test_short_phrases_of_a_large_script_beat_chance_and_a_small_sample_of_another():
+    # Made up for the test: words of one or two Han letters in random order, so that phrases average less than two.
+    draw = random.Random(0)
+    vocabulary = ["".join(draw.choices(HAN[:3000], k=size)) for size in [1, 2, 2, 2] * 700]
+    sample, text = ("".join(draw.choices(vocabulary, k=size)) for size in (20_000, 300))
+    assert CrossParser(sample).phrases(Texts([text]))[0] > len(text) / 2
+    languages, scores = LanguageSamples((("en", MODEL.samples[1][1] * 3), ("zh", sample))).predict([text])
+    assert languages[0] == "zh" and scores[0] > 0.5
+
+
 def test_odd_rows(spark):
     expected = {
         None: "und",
