@@ -66,8 +66,13 @@ def signatures(sets: Sequence[np.ndarray], size: int, seed: int) -> np.ndarray:
 
 
 def band_keys(rows: np.ndarray, bands: int) -> np.ndarray:
-    """One 64-bit key per signature and band, which differs between bands even for equal values."""
+    """One 64-bit key per signature and band, which differs between bands even for equal values.
+
+    The places are dealt to the bands by one fixed shuffle. An element wins evenly spaced places, so with bands of
+    consecutive places one shingle of a small set could spoil them all.
+    """
+    shuffled = rows.take(keys_from(0, rows.shape[1]).argsort(), axis=1)
     keys = np.arange(bands, dtype=np.uint64) * _CHAIN
-    for values in np.moveaxis(rows.reshape(len(rows), bands, -1), 2, 0):
+    for values in np.moveaxis(shuffled.reshape(len(rows), bands, -1), 2, 0):
         keys = scramble(keys ^ values)
     return keys.view(np.int64)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from almoner.llm import queries, sql
 from almoner.llm.near_duplicates import Similarity, drop_near_duplicates, near_duplicate_groups
-from almoner.llm.superminhash import band_keys, signatures
+from almoner.llm.superminhash import band_keys, shingle_set, signatures
 from tests.compare import assert_matches_sql
 from tests.llm.rows import DOCUMENTS, smallest_reachable, table, words
 
@@ -48,6 +48,14 @@ def test_pairs_right_at_the_threshold_share_a_band(size):
     assert (band_keys(one, 48) == band_keys(other, 48)).any(axis=1).mean() >= 0.999
 
 
+@pytest.mark.parametrize("lengths", [(7, 8), (8, 9), (10, 12)])
+def test_near_copies_of_a_few_words_share_a_band_as_often_as_long_ones(lengths):
+    texts = [[b"w%dx%d" % (pair, place) for place in range(max(lengths))] for pair in range(30_000)]
+    sets = ([shingle_set(b" ".join(text[:length]), 5) for text in texts] for length in lengths)
+    one, other = (band_keys(signatures(own, 288, seed=0), 48) for own in sets)
+    assert (one == other).any(axis=1).mean() >= 0.9997
+
+
 @pytest.mark.parametrize("block_shingles", [1 << 17, 400])
 def test_groups_equal_brute_force_with_hot_buckets_and_chains(spark, like_a_cluster, block_shingles):
     draw = random.Random(0)
