@@ -47,15 +47,16 @@ class Mix:
     def documents(self, docs: DataFrame) -> DataFrame:
         """The rows of ``docs`` that were mixed, each once per use and with its whole text.
 
-        A source's target falls inside one document; that use counts if the mix takes at least half of it.
+        A source's target falls inside one document; that use counts if the mix takes at least half of it. Rows that
+        repeat an id, source and text share their uses as evenly as whole numbers allow, and keep their other columns.
         """
         used = self.spans.groupBy("row", "identity", "size").agg(F.sum("length").alias("taken"))
-        uses = used.groupBy("identity").agg(F.sum(F.round(F.col("taken") / F.col("size"))).alias("uses"))
-        equals = self.sizes.groupBy("identity").count()
-        each = uses.join(equals, "identity").select("identity", F.round(F.col("uses") / F.col("count")).alias("uses"))
+        uses = used.groupBy("identity").agg(F.sum(F.round(F.col("taken") / F.col("size")).cast("long")).alias("uses"))
+        counted = uses.join(self.sizes.groupBy("identity").count(), "identity")
+        shares = saved(counted.selectExpr("identity", "int(uses div count) AS each", "uses % count AS spare"))
         whole = docs.select(F.struct("*").alias("document"), _identity().alias("identity"))
-        repeated = F.explode(F.array_repeat(F.lit(0), F.col("uses").cast("int")))
-        return whole.join(saved(each), "identity").select("document", repeated).select("document.*")
+        evenly = whole.join(shares, "identity").select("document", F.explode(F.array_repeat(F.lit(0), F.col("each"))))
+        return evenly.select("document").union(_spare_uses(whole, shares)).select("document.*")
 
 
 def word_count(text: Column | str) -> Column:
@@ -152,6 +153,21 @@ def _identity() -> Column:
     return F.struct(F.col("doc_id"), F.xxhash64("source", F.isnull("source"), "text").alias("content"))
 
 
+def _spare_uses(whole: DataFrame, shares: DataFrame) -> DataFrame:
+    """Of each group of repeated rows, the ``spare`` documents that are used once more than the others.
+
+    Repeated rows lie side by side in an epoch, so a target divides at most one group per source. Its rows are ranked
+    by a hash of all their columns, which no partitioning changes, and without their texts.
+    """
+    divided = whole.join(F.broadcast(shares.where("spare > 0")), "identity")
+    marks = {"draw": F.xxhash64(F.col("document").cast("string")), "row": F.monotonically_increasing_id()}
+    stored = saved(divided.withColumns(marks))
+    ranked = with_group_totals(
+        stored.drop("document"), ["identity"], shuffle_key=F.col("draw"), ties=["row"], amount=F.lit(1)
+    )
+    return stored.join(ranked.where("before < spare").select("row"), "row", "left_semi").select("document")
+
+
 def _plan(measured: DataFrame, weights, budget: float, max_epochs: int, block_size: int) -> tuple[DataFrame, int]:
     """One row per source, with its target and its stretch of the cumulative block counts; and the number of blocks."""
     found = dict(measured.groupBy("source").agg(F.sum("size")).take(MAX_SOURCES + 1))

@@ -79,6 +79,23 @@ def test_odd_rows(spark):
     assert Counter(map(tuple, mix.documents(docs).collect())) == Counter(row + ("kept",) * 6 for row in 2 * rows[2:])
 
 
+@pytest.mark.parametrize("uses", [400, 1400, 1500])
+def test_repeated_rows_are_returned_as_often_as_they_are_scheduled(spark, uses):
+    docs = table(spark, [(1, "a", "p q")] * 1000, COLUMNS)
+    found = mix_sources(docs, {"a": 1}, budget=uses / 1000).documents(docs)
+    assert Counter(map(tuple, found.collect())) == {(1, "a", "p q"): uses}
+
+
+def test_repeated_rows_keep_their_other_columns_however_they_are_partitioned(spark):
+    docs = table(spark, [(None, None, "p q", {"copy": n}) for n in range(10)], f"{COLUMNS}, tags map<string, int>")
+
+    def uses(docs):
+        return Counter(row.tags["copy"] for row in mix_sources(docs, {None: 1}, budget=1.4).documents(docs).collect())
+
+    found = uses(docs)
+    assert sorted(found.values()) == [1] * 6 + [2] * 4 and found == uses(docs.repartition(3))
+
+
 def test_no_rows(spark):
     docs = table(spark, [], COLUMNS)
     mix = mix_sources(docs, repeating_weights(1))
