@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from almoner.operators.lookup import join_side
 from almoner.operators.newest import first_per_key
 from almoner.operators.reshape import union_all
 from almoner.sources.store import TableStore
@@ -107,7 +108,7 @@ def offenders(rows: DataFrame, rules: Sequence[Rule], key: Sequence[str], per: S
     ]
     if not parents:
         return found
-    return found.join(union_all(parents), ["rule_name", "offending_key"], "left_anti").select(found.columns)
+    return found.join(join_side(union_all(parents)), ["rule_name", "offending_key"], "left_anti").select(found.columns)
 
 
 def _grouping_columns(rule: Rule) -> Sequence[str]:

@@ -40,6 +40,11 @@ def measures_small(rows: DataFrame) -> bool:
     return (rows.agg(F.sum(row_bytes)).first()[0] or 0) <= _UNCOMPRESSED * threshold
 
 
+def join_side(rows: DataFrame) -> DataFrame:
+    """``rows`` for a join that broadcasts nothing unless their whole input is small. See ``fits_broadcast``."""
+    return rows if fits_broadcast(rows) else rows.hint("merge")
+
+
 def hot_keys(rows: DataFrame, key: str) -> dict[object, int]:
     """The values of ``key``, null included, that would overfill a partition, each with how many pieces it needs.
 
@@ -68,13 +73,13 @@ def lookup(
         return rows.join(F.broadcast(members), key, how)
     hot = hot_keys(rows if profile is None else profile, key)
     if not hot:
-        return rows.join(members, key, how)
+        return rows.join(join_side(members), key, how)
     salts = F.broadcast(literal_table(rows.sparkSession, hot.items(), {key: dict(rows.dtypes)[key], "_salts": "int"}))
     salt_count = F.when(F.isnull(key), hot.get(None, 1)).otherwise(F.coalesce("_salts", F.lit(1)))
     salted_rows = rows.join(salts, key, "left").withColumn("_salt", F.spark_partition_id() % salt_count)
     every_salt = F.explode(F.sequence(F.lit(0), salt_count - 1))
     salted_members = members.join(salts, key, "left").withColumn("_salt", every_salt)
-    return salted_rows.join(salted_members, [key, "_salt"], how).drop("_salts", "_salt")
+    return salted_rows.join(join_side(salted_members), [key, "_salt"], how).drop("_salts", "_salt")
 
 
 def unmatched(totals: DataFrame, members: DataFrame, key: str) -> DataFrame:

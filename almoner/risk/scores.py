@@ -100,7 +100,8 @@ def append_runs(warehouse: Warehouse, output: DataFrame, run: Run) -> None:
 
 def import_runs(warehouse: Warehouse, output: DataFrame) -> None:
     """Take over past runs as they were published elsewhere, refusing none. Unmatched students become Unknown."""
-    _append(warehouse, _keyed_runs(warehouse, output, _new_runs(warehouse, output)))
+    with temporary_folder(warehouse.spark, "runs") as folder:
+        _append(warehouse, _keyed_runs(warehouse, output, materialize(_new_runs(warehouse, output), folder)))
 
 
 def _new_runs(warehouse: Warehouse, output: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from almoner.operators.constraints import ForeignKey, RowRule, Rule, Unique
+from almoner.operators.lookup import join_side
 from almoner.operators.merge import CREATED, UPDATED, Merge, Table, insert_missing, overwrite_changed, upsert
 from almoner.operators.newest import LOADED_AT
 from almoner.warehouse import conform
@@ -88,4 +89,4 @@ def student_rows(staged: DataFrame) -> DataFrame:
 
 def _with_load_times(current: DataFrame, staged: DataFrame, key: str) -> DataFrame:
     """Stamp members with their first and latest load. Both sides are already partitioned by ``key``."""
-    return current.withColumnRenamed(LOADED_AT, UPDATED).join(conform.first_seen(staged, key), key)
+    return current.withColumnRenamed(LOADED_AT, UPDATED).join(join_side(conform.first_seen(staged, key)), key)

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from almoner.operators.constraints import ForeignKey, Rule, Unique, not_null, one_of
+from almoner.operators.lookup import join_side
 from almoner.operators.merge import CREATED, UNKNOWN_KEY, UPDATED, Merge, Table, upsert
 from almoner.operators.newest import LOADED_AT, newest_rows
 from almoner.staging.feeds import STAFF_HOURS, TERM_PREFIXES
@@ -110,7 +111,7 @@ def _keyed_timesheet_rows(warehouse: Warehouse, staged: DataFrame) -> DataFrame:
 
 
 def _with_student_keys(warehouse: Warehouse, rows: DataFrame, staged: DataFrame) -> DataFrame:
-    students = rows.join(warehouse.members(DIM_STUDENT).select("student_id", "student_key"), "student_id")
+    students = rows.join(join_side(warehouse.members(DIM_STUDENT).select("student_id", "student_key")), "student_id")
     return warehouse.with_key(students, DIM_PROGRAM, profile=staged.selectExpr("course AS program_code"))
 
 

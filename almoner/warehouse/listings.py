@@ -5,7 +5,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from almoner.operators.lookup import lookup
+from almoner.operators.lookup import join_side, lookup
 from almoner.operators.merge import UNKNOWN_KEY, Table
 from almoner.operators.reshape import labelled_counts, union_all
 from almoner.warehouse import model
@@ -69,4 +69,4 @@ def student_fact_listing(warehouse: Warehouse, fact: Table) -> DataFrame:
     """The term or outcome fact, with ``student_id`` and ``program_name`` added."""
     programs = warehouse.read(model.DIM_PROGRAM).select("program_key", "program_name")
     students = warehouse.read(model.DIM_STUDENT).select("student_key", "student_id")
-    return lookup(warehouse.read(fact), programs, "program_key").join(students, "student_key")
+    return lookup(warehouse.read(fact), programs, "program_key").join(join_side(students), "student_key")
