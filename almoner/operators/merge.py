@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from almoner.operators.constraints import Rule, require
-from almoner.operators.lookup import fits_broadcast
+from almoner.operators.lookup import fits_broadcast, join_side
 from almoner.operators.newest import LOADED_AT
 from almoner.operators.numbering import partition_of, without_gaps
 from almoner.operators.reshape import union_all
@@ -197,7 +197,7 @@ def _merge(
     current = store.snapshot(table.name)
     changes = with_declared_columns(rows, current.columns)
     if current.paths:
-        paired = changes.join(contenders(store.scan(current)), list(table.grain), "left")
+        paired = changes.join(join_side(contenders(store.scan(current))), list(table.grain), "left")
         changes = _inheriting(paired.where(F.isnull("_old") | wins), _lasting_columns(table))
     return _write(store, table, changes, rules)
 

@@ -5,6 +5,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from almoner.operators.lookup import join_side
 from almoner.quality.checks import QUALITY_RESULT_COLUMNS, QUALITY_RESULTS
 from almoner.quality.history import data_quality_latest
 from almoner.reports import fundraising, staffing, students
@@ -58,7 +59,7 @@ def _define_views(warehouse: Warehouse, as_of: date) -> list[str]:
 
     # Built on the feature view, so that training and scoring cannot come to disagree about a feature.
     labels = star.with_student_id(star.outcomes().where(is_resolved())).select("student_id", LABEL)
-    training = warehouse.spark.table("vw_student_risk_features").join(labels, "student_id")
+    training = warehouse.spark.table("vw_student_risk_features").join(join_side(labels), "student_id")
     training.createOrReplaceTempView("vw_student_risk_training")
     return [*views, "vw_student_risk_training"]
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from almoner.functions.dates import boundaries_between
 from almoner.functions.text import is_blank
+from almoner.operators.lookup import join_side
 from almoner.operators.merge import UNKNOWN_KEY
 from almoner.operators.newest import LOADED_AT
 from almoner.operators.reshape import side_by_side
@@ -117,7 +118,7 @@ def record_checks(store: TableStore, figures: DataFrame, checks: Sequence[Check]
 def import_results(store: TableStore, results: DataFrame) -> None:
     """Add results that were recorded elsewhere, keeping their keys. None may have the key of a stored result."""
     store.create({QUALITY_RESULTS: QUALITY_RESULT_COLUMNS})
-    if not results.join(store.read(QUALITY_RESULTS), "dq_result_key", "left_semi").isEmpty():
+    if not results.join(join_side(store.read(QUALITY_RESULTS)), "dq_result_key", "left_semi").isEmpty():
         raise ValueError("Some of the results to import have the key of a stored one")
     last_key = max(results.agg(F.max("dq_result_key")).first()[0] or 0, store.snapshot(QUALITY_RESULTS).last_key)
     store.publish(store.appending(QUALITY_RESULTS, results, last_key=last_key))

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from almoner.functions.numbers import TOTAL_TYPE, indicator, percentage, rounded_ratio, total, total_or_zero
-from almoner.operators.lookup import lookup
+from almoner.operators.lookup import join_side, lookup
 from almoner.settings import OUTLIER_CAP
 from almoner.warehouse.model import DIM_DATE, UNKNOWN_DATE, UNKNOWN_DONOR_NAME, UNKNOWN_NAME
 from almoner.warehouse.star import Star
@@ -26,7 +26,7 @@ def donations_by_fiscal_year(star: Star, cap: int | None = None) -> DataFrame:
         _dated(star.gifts(), cap)
         .groupBy("fiscal_year", "donor_key")
         .agg(F.count("*").alias("gifts"), F.sum("amount").alias("raised"))
-        .join(star.donor_keys(), "donor_key", "left")
+        .join(join_side(star.donor_keys()), "donor_key", "left")
     )
     unknown = F.isnull("donor_id")
     return per_donor.groupBy("fiscal_year").agg(
@@ -92,7 +92,7 @@ def donor_giving_summary(star: Star, as_of: date) -> DataFrame:
         .when(days <= LAPSING_DAYS, "lapsing")
         .otherwise("lapsed")
     )
-    return star.donors().join(giving, "donor_key", "left").select(
+    return star.donors().join(join_side(giving), "donor_key", "left").select(
         "donor_id",
         "donor_name",
         "donor_type",

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from almoner.functions.numbers import rounded_ratio, total
+from almoner.operators.lookup import join_side
 from almoner.reports.fundraising import giving_by_quarter
 from almoner.warehouse.model import UNKNOWN_DATE, UNKNOWN_NAME
 from almoner.warehouse.star import Star
@@ -27,7 +28,8 @@ def staff_hours_by_department(star: Star) -> DataFrame:
         .agg(F.sum("hours_logged").alias("hours"), F.count("hours_logged").alias("logs"))
     )
     return (
-        per_employee.join(star.employees().where(F.col("department_name") != UNKNOWN_NAME), "employee_key")
+        join_side(per_employee)
+        .join(star.employees().where(F.col("department_name") != UNKNOWN_NAME), "employee_key")
         .groupBy("department_name", "fiscal_year")
         .agg(
             F.count("*").alias("active_employee_count"),

@@ -10,7 +10,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from almoner.operators.lookup import lookup
+from almoner.operators.lookup import join_side, lookup
 from almoner.operators.merge import UNKNOWN_KEY, UPDATED
 from almoner.operators.newest import LOADED_AT, newest_rows
 from almoner.operators.reshape import pivot_periods
@@ -126,8 +126,8 @@ class StoredStar(Star):
         terms = pivot_periods(self.terms(), "student_key", "term_number", TERM_PREFIXES, TERM_MEASURES)
         return (
             self._warehouse.members(model.DIM_STUDENT)
-            .join(self.outcomes(), "student_key", "left")
-            .join(terms, "student_key", "left")
+            .join(join_side(self.outcomes()), "student_key", "left")
+            .join(join_side(terms), "student_key", "left")
             .select(*_STUDENT)
         )
 

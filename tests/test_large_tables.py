@@ -4,7 +4,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from almoner.operators.lookup import lookup
+from almoner.plans.views import publish_views
+from almoner.settings import REPORT_DATE
 from almoner.sources.scratch import materialize
+from almoner.warehouse import model
 from tests.compare import tuples
 from tests.effort import plan_of
 
@@ -17,3 +20,16 @@ def test_a_narrow_part_of_a_large_table_is_not_broadcast_on_an_estimate(spark, c
     found = lookup(spark.range(100_000).selectExpr(f"{key} AS key"), members.select("key", "flag0"), "key")
     assert "SortMergeJoin" in plan_of(found)
     assert found.count() == 100_000
+
+
+def test_views_do_not_broadcast_large_student_tables(spark, configure, warehouse):
+    students = spark.range(1, 20_001, 1, 1).selectExpr(
+        "id AS student_key", "string(id) AS student_id", "1 AS term_number", "'Dropout' AS outcome_status"
+    )
+    for table in (model.DIM_STUDENT, model.FACT_STUDENT_TERM, model.FACT_STUDENT_OUTCOME):
+        warehouse.store.publish(warehouse.store.appending(table.name, students))
+    configure({"spark.sql.autoBroadcastJoinThreshold": "60000"})
+    publish_views(warehouse, REPORT_DATE)
+    for view in ("vw_student_summary", "vw_student_risk_features", "vw_student_risk_training"):
+        assert "BroadcastHashJoin [student_" not in plan_of(spark.table(view))
+        assert spark.table(view).count() == 20_000
