@@ -18,8 +18,9 @@ from almoner.operators.lookup import fits_broadcast, join_side
 from almoner.operators.newest import LOADED_AT
 from almoner.operators.numbering import partition_of, without_gaps
 from almoner.operators.reshape import union_all
+from almoner.operators.sieve import compare_by_key, sieve
 from almoner.session import in_parallel
-from almoner.sources.scratch import materialize
+from almoner.sources.scratch import materialize, temporary_folder
 from almoner.sources.store import Snapshot, TableStore
 from almoner.sources.tables import Columns, one_row, with_declared_columns
 
@@ -143,9 +144,15 @@ def restate(store: TableStore, table: Table, rows: DataFrame, keep_created: bool
     compared = [column for column in table.columns if column not in (*table.grain, *lasting)]
     stored = store.read(table.name).where(F.col(table.key) != UNKNOWN_KEY)
     offered = with_declared_columns(rows, table.columns).withColumn("_offered", F.lit(True))
-    paired = offered.join(_old_rows(stored, table, compared), list(table.grain), "full")
-    differing = _inheriting(paired.where(F.isnull("_old") | F.isnull("_offered") | _differs(compared)), lasting)
-    changes = materialize(differing.drop("_old"))
+    with temporary_folder(store.spark, "restate") as folder:
+        if not fits_broadcast(stored):
+            offered = materialize(offered, f"{folder}/offered", "zstd")
+            keys = compare_by_key(offered, stored, table.grain, compared).where("NOT same").select(*table.grain)
+            keys = materialize(keys, f"{folder}/keys", "zstd")
+            offered, stored = (sieve(side, keys)[0] for side in (offered, stored))
+        paired = offered.join(_old_rows(stored, table, compared), list(table.grain), "full")
+        differing = _inheriting(paired.where(F.isnull("_old") | F.isnull("_offered") | _differs(compared)), lasting)
+        changes = materialize(differing.drop("_old"))
     deleted = changes.where(F.isnull("_offered"))
     return _write(store, table, changes.where("_offered"), deleted=deleted)
 
@@ -296,11 +303,13 @@ def _without(
     touched, untouched = store.split(current, {f"{LOAD_MONTH}={month}" for month in months})
     identity = [table.key] if table.key else list(table.grain)
     leaving = leaving.select(identity)
+    exposed, spared = store.scan(touched), []
+    if among is not None:
+        exposed, spared = exposed.where(among), [exposed.where(~among.eqNullSafe(True))]
     if table.key and count <= MAX_BROADCAST_KEYS:
         leaving = F.broadcast(leaving)
-    old_rows = store.scan(touched)
-    exposed = old_rows if among is None else old_rows.where(among)
-    staying = exposed.join(leaving, identity, "left_anti")
-    if among is not None:
-        staying = staying.unionByName(old_rows.where(~among.eqNullSafe(True)))
+    elif not fits_broadcast(exposed):
+        exposed, others = sieve(exposed, leaving)
+        leaving, spared = join_side(leaving), [*spared, others]
+    staying = union_all([exposed.join(leaving, identity, "left_anti"), *spared])
     return (*untouched.paths, _write_by_month(store, table, staying)), exposed.join(leaving, identity, "left_semi")

@@ -41,9 +41,9 @@ def temporary_folder(spark: SparkSession, label: str) -> Iterator[str]:
         Files(spark, folder).remove_folder(folder)
 
 
-def materialize(rows: DataFrame, folder: str | None = None) -> DataFrame:
+def materialize(rows: DataFrame, folder: str | None = None, compression: str | None = None) -> DataFrame:
     """Write ``rows`` once and return them as read back, with their lineage cut."""
     spark = rows.sparkSession
     folder = folder or new_folder(spark, "rows")
-    rows.write.parquet(folder)
+    rows.write.parquet(folder, compression=compression)
     return spark.read.schema(rows.schema).parquet(folder)

@@ -3,13 +3,47 @@
 import pytest
 from pyspark.sql import functions as F
 
+from almoner.operators import merge
 from almoner.operators.lookup import lookup
 from almoner.plans.views import publish_views
 from almoner.settings import REPORT_DATE
 from almoner.sources.scratch import materialize
+from almoner.sources.tables import with_declared_columns
+from almoner.staging.feeds import DONATIONS
 from almoner.warehouse import model
 from tests.compare import tuples
-from tests.effort import plan_of
+from tests.effort import measured, plan_of
+
+GIFTS = 3_000
+
+# What the campaign texts of ``wide_gifts`` come to. They hardly compress, so one shuffle of the rows moves this much.
+TEXT_BYTES = GIFTS * 1_024
+
+NOTES = merge.Table("notes", {"key": "bigint", "id": "string", "a": "string", "b": "string"}, ("id",), "key")
+
+
+@pytest.fixture
+def wide_gifts(spark, like_a_cluster):
+    """Staged gifts of 10 with long texts. The first 20 come again a month later, twice, with an amount of 15."""
+    text = F.concat(*(F.sha2(F.concat("donation_id", F.lit(f"/{part}")), 512) for part in range(8)))
+    rows = spark.range(0, GIFTS + 40, 1, 2).selectExpr(
+        f"concat('G', if(id < {GIFTS}, id, id % 20)) AS donation_id",
+        f"if(id < {GIFTS}, '10', '15') AS amount",
+        f"if(id < {GIFTS}, timestamp'2025-01-15', timestamp'2025-02-15') AS loaded_at_utc",
+        f"if(id < {GIFTS}, 'first', 'second') AS load_batch_id",
+        "'A' AS donor_id",
+        "'2025-01-05' AS donation_date",
+    )
+    return materialize(with_declared_columns(rows.withColumn("campaign", text), DONATIONS.staged_columns))
+
+
+@pytest.fixture
+def notes(store, wide_gifts):
+    """The rows of a stored table ``NOTES``."""
+    rows = wide_gifts.where("amount = '10'").selectExpr("donation_id AS id", "campaign AS a", "string(NULL) AS b")
+    store.create({NOTES.name: NOTES.columns})
+    store.publish(merge.insert_missing(store, NOTES, rows).snapshot)
+    return rows
 
 
 @pytest.mark.parametrize("key", ["id", "7L"])
@@ -33,3 +67,12 @@ def test_views_do_not_broadcast_large_student_tables(spark, configure, warehouse
     for view in ("vw_student_summary", "vw_student_risk_features", "vw_student_risk_training"):
         assert "BroadcastHashJoin [student_" not in plan_of(spark.table(view))
         assert spark.table(view).count() == 20_000
+
+
+def test_restating_shuffles_only_the_rows_that_differ(spark, store, notes):
+    swapped = notes.selectExpr("if(id = 'G1', 'new', id) AS id", "if(id = 'G2', b, a) AS a", "if(id = 'G2', a, b) AS b")
+    with measured(spark) as effort:
+        result = merge.restate(store, NOTES, swapped)
+    assert effort.shuffled_bytes < TEXT_BYTES / 4
+    assert tuples(result.replaced, "id") == [("G1",), ("G2",)]
+    assert tuples(store.scan(result.snapshot), "id", "a", "b") == tuples(swapped)
