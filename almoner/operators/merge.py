@@ -112,7 +112,7 @@ def upsert(
 
     incoming, standing = (_precedence(table, prefix) for prefix in ("", "_old."))
     wins = (incoming < standing) | ((incoming == standing) & _differs(table.resolved))
-    return _merge(store, table, rows, contenders, wins, rules)
+    return _merge(store, table, rows, compared, contenders, wins, rules, staged)
 
 
 def insert_missing(store: TableStore, table: Table, rows: DataFrame, rules: Sequence[Rule] = ()) -> Merge:
@@ -124,7 +124,8 @@ def overwrite_changed(
     store: TableStore, table: Table, rows: DataFrame, columns: Sequence[str], rules: Sequence[Rule] = ()
 ) -> Merge:
     """Insert new rows, and overwrite the matched ones that differ in ``columns``, whatever their age."""
-    return _merge(store, table, rows, lambda stored: _old_rows(stored, table, columns), _differs(columns), rules)
+    contenders = partial(_old_rows, table=table, compared=columns)
+    return _merge(store, table, rows, columns, contenders, _differs(columns), rules)
 
 
 def write_back(store: TableStore, table: Table, edited: DataFrame, among: Column, rules: Sequence[Rule] = ()) -> Merge:
@@ -196,17 +197,34 @@ def _merge(
     store: TableStore,
     table: Table,
     rows: DataFrame,
+    compared: Sequence[str],
     contenders: Callable[[DataFrame], DataFrame],
     wins: Column,
     rules: Sequence[Rule] = (),
+    staged: DataFrame | None = None,
 ) -> Merge:
-    """Write the rows that are new, or that win against their match among the stored table's ``contenders``."""
+    """Write the rows that are new, or that win against their match among the stored table's ``contenders``.
+
+    No row wins against one that it equals in ``compared``. If both sides are large, such rows are kept out of the join.
+    """
+
+    def winners(offered: DataFrame, stored: DataFrame) -> DataFrame:
+        paired = offered.join(join_side(contenders(stored)), list(table.grain), "left")
+        return _inheriting(paired.where(F.isnull("_old") | wins), _lasting_columns(table)).drop("_old")
+
     current = store.snapshot(table.name)
-    changes = with_declared_columns(rows, current.columns)
-    if current.paths:
-        paired = changes.join(join_side(contenders(store.scan(current))), list(table.grain), "left")
-        changes = _inheriting(paired.where(F.isnull("_old") | wins), _lasting_columns(table))
-    return _write(store, table, changes, rules)
+    offered = with_declared_columns(rows, current.columns)
+    if not current.paths:
+        return _write(store, table, offered, rules)
+    stored = store.scan(current)
+    if fits_broadcast(stored) or fits_broadcast(rows if staged is None else staged):
+        return _write(store, table, winners(offered, stored), rules)
+    with temporary_folder(store.spark, "merge") as folder:
+        offered = materialize(offered, f"{folder}/offered", "zstd")
+        keys = compare_by_key(offered, stored, table.grain, compared).where("in_new AND NOT same")
+        keys = materialize(keys, f"{folder}/keys", "zstd")
+        offered, stored = (sieve(side, keys.select(*table.grain))[0] for side in (offered, stored))
+        return _write(store, table, winners(offered, stored), rules)
 
 
 def _write(

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from almoner.functions.numbers import TOTAL_TYPE, total
+from almoner.operators.lookup import join_side
 from almoner.operators.merge import Table
 from almoner.operators.reshape import union_all
 from almoner.staging.tables import Staging
@@ -48,7 +49,7 @@ def restart_drill(spark: SparkSession, folder: str, staging: Staging) -> DataFra
 def _compare(table: Table, before: DataFrame, after: DataFrame) -> DataFrame:
     old_keys = before.select(*table.grain, F.col(table.key).alias("old_key"))
     control_total = total(_CONTROL_TOTALS[table]) if table in _CONTROL_TOTALS else F.lit(None).cast(TOTAL_TYPE)
-    return after.join(old_keys, list(table.grain), "left").agg(
+    return after.join(join_side(old_keys), list(table.grain), "left").agg(
         F.lit(table.name).alias("table_name"),
         F.count("*").alias("row_count"),
         control_total.alias("total"),

@@ -76,3 +76,12 @@ def test_restating_shuffles_only_the_rows_that_differ(spark, store, notes):
     assert effort.shuffled_bytes < TEXT_BYTES / 4
     assert tuples(result.replaced, "id") == [("G1",), ("G2",)]
     assert tuples(store.scan(result.snapshot), "id", "a", "b") == tuples(swapped)
+
+
+def test_merging_a_large_batch_again_shuffles_only_the_rows_that_differ(spark, store, notes):
+    again, keys = notes.withColumn("b", F.expr("if(id = 'G2', 'edited', b)")), tuples(store.read("notes"), "id", "key")
+    with measured(spark) as effort:
+        result = merge.overwrite_changed(store, NOTES, again, ["a", "b"])
+    assert effort.shuffled_bytes < TEXT_BYTES / 4
+    assert tuples(result.written, "id", "b") == [("G2", "edited")]
+    assert tuples(store.scan(result.snapshot), "id", "key") == keys
