@@ -205,7 +205,8 @@ def _merge(
 ) -> Merge:
     """Write the rows that are new, or that win against their match among the stored table's ``contenders``.
 
-    No row wins against one that it equals in ``compared``. If both sides are large, such rows are kept out of the join.
+    No row wins against one that it equals in ``compared``. If both sides are large, either such rows or the new ones,
+    whichever are more, are kept out of the join.
     """
 
     def winners(offered: DataFrame, stored: DataFrame) -> DataFrame:
@@ -221,10 +222,16 @@ def _merge(
         return _write(store, table, winners(offered, stored), rules)
     with temporary_folder(store.spark, "merge") as folder:
         offered = materialize(offered, f"{folder}/offered", "zstd")
-        keys = compare_by_key(offered, stored, table.grain, compared).where("in_new AND NOT same")
+        keys = compare_by_key(offered, stored, table.grain, compared).where("in_new")
         keys = materialize(keys, f"{folder}/keys", "zstd")
-        offered, stored = (sieve(side, keys.select(*table.grain))[0] for side in (offered, stored))
-        return _write(store, table, winners(offered, stored), rules)
+        if keys.agg(F.count_if(~F.col("in_old")) > F.count_if("same")).first()[0]:
+            matched = keys.where("in_old").select(*table.grain)
+            offered, new = sieve(offered, matched)
+            changes = union_all([winners(offered, sieve(stored, matched)[0]), new])
+        else:
+            differing = keys.where("NOT same").select(*table.grain)
+            changes = winners(*(sieve(side, differing)[0] for side in (offered, stored)))
+        return _write(store, table, changes, rules)
 
 
 def _write(

@@ -85,3 +85,13 @@ def test_merging_a_large_batch_again_shuffles_only_the_rows_that_differ(spark, s
     assert effort.shuffled_bytes < TEXT_BYTES / 4
     assert tuples(result.written, "id", "b") == [("G2", "edited")]
     assert tuples(store.scan(result.snapshot), "id", "key") == keys
+
+
+def test_the_new_rows_of_a_large_batch_are_stored_without_a_shuffle(spark, store, notes):
+    batch = notes.selectExpr("if(id IN ('G1', 'G2'), id, lower(id)) AS id", "a", "if(id = 'G2', 'edited', b) AS b")
+    with measured(spark) as effort:
+        result = merge.overwrite_changed(store, NOTES, batch, ["a", "b"])
+    assert effort.shuffled_bytes < TEXT_BYTES / 4
+    assert (result.inserted, result.updated) == (GIFTS - 2, 1)
+    counts = store.scan(result.snapshot).agg(F.count("*"), F.count_distinct("id"), F.count_distinct("key"))
+    assert tuples(counts) == [(2 * GIFTS - 2,) * 3]
