@@ -72,7 +72,8 @@ class CsvFiles:
             F.min(F.struct("place", "line")).alias("first"),
             F.count_if(F.col("line") != "").alias("filled_lines"),
             F.count_if(F.isnull("width")).alias("broken_lines"),
-            F.max("width").alias("widest_line"),
+            # With a collecting aggregate Spark groups by hash. Without one it would sort all lines to find the first.
+            F.array_max(F.collect_set("width")).alias("widest_line"),
         )
         in_file = Window.partitionBy(*_FEED, "file").orderBy("block")
         opens_file = F.row_number().over(in_file) == 1

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from almoner.functions.csv_cells import has_sound_quoting, split_at_bare_returns
+from almoner.operators.sieve import sieve
 from almoner.sources.scratch import materialize
 
 # A quote that is still open after this many bytes counts as never closed, so the record is reported as malformed.
@@ -19,6 +20,9 @@ MAX_RECORD_BYTES = 64 << 20
 # A compressed file is one split. Its lines are counted in blocks of 2 ** this many, so that later steps can share them.
 _BLOCK_BITS = 20
 
+# A stretch is 2 ** this many lines, so that one number can say which of them have an odd number of quotes.
+_STRETCH_BITS = 5
+
 
 def read_lines(spark: SparkSession, paths: Sequence[str], line_separator: str | None = None) -> DataFrame:
     """The text of the files at or under ``paths``, for ``record_lines``."""
@@ -49,29 +53,38 @@ def record_lines(text: DataFrame, folder: str, line_separator: str | None = None
             "odd": (F.octet_length("line") - F.octet_length(F.replace("line", F.lit('"')))) % 2,
         }
     )
-    lines = materialize(numbered.observe(seen, F.max("odd").alias("odd")), f"{folder}/lines")
+    lines = materialize(numbered.observe(seen, F.max("odd").alias("odd")), f"{folder}/lines", "zstd")
     if not line_separator:
         if seen.get["odd"]:
-            lines = materialize(_joined_within_quotes(lines), f"{folder}/records")
+            lines = materialize(_joined_within_quotes(lines, f"{folder}/stretches"), f"{folder}/records", "zstd")
         records = F.posexplode(split_at_bare_returns(F.col("line"))).alias("index", "record")
         lines = lines.select("*", records).withColumns({"place": F.struct(place, "index"), "line": F.col("record")})
     name = F.url_decode(F.replace(F.substring_index("file", "/", -1), F.lit("+"), F.lit("%2B")))
     return lines.select(*text.columns, "place", name.alias("src_file_name"))
 
 
-def _joined_within_quotes(lines: DataFrame) -> DataFrame:
+def _joined_within_quotes(lines: DataFrame, folder: str) -> DataFrame:
     """Join the lines from one with an odd number of quotes to the next such line, if that makes the quoting sound.
 
-    Otherwise they stay lines of their own, so a stray quote spoils no record but its own.
+    Otherwise they stay lines of their own, so a stray quote spoils no record but its own. Quotes are counted per
+    stretch of lines. The stretches that such a record touches are kept in ``folder``, and only those are shuffled.
     """
 
     def odd_before(window) -> Column:
         return F.sum("odd").over(window.rowsBetween(Window.unboundedPreceding, Window.currentRow)) - F.col("odd")
 
+    stretch, bit = ["file", "block", "stretch"], F.expr(f"shiftleft(1L, int(place % {2**_STRETCH_BITS}))")
+    placed = lines.withColumn("stretch", F.shiftright("place", _STRETCH_BITS))
+    stretches = placed.groupBy(stretch).agg(F.bit_or(bit * F.col("odd")).alias("odd_lines"), F.sum("odd").alias("odd"))
     blocks = lines.groupBy("file", "block").agg(F.sum("odd").alias("odd"))
     starts = blocks.select("file", "block", odd_before(Window.partitionBy("file").orderBy("block")).alias("before"))
-    before = F.col("before") + odd_before(Window.partitionBy("file", "block").orderBy("place"))
-    counted = lines.join(starts, ["file", "block"]).withColumn("before", before)
+    before = F.col("before") + odd_before(Window.partitionBy("file", "block").orderBy("stretch"))
+    stretches = stretches.join(starts, ["file", "block"]).select(*stretch, "odd_lines", before.alias("before"))
+    touched = materialize(stretches.where("odd_lines != 0 OR before % 2 = 1"), folder)
+    near, far = sieve(placed, touched.select("stretch"))
+    before = F.coalesce(F.col("before") + F.bit_count(F.col("odd_lines").bitwiseAND(bit - 1)), F.lit(0))
+    # The file names take next to no room on disk, so the stretches would be broadcast long after they have outgrown it.
+    counted = near.join(touched.hint("merge"), stretch, "left").withColumn("before", before)
     is_part = (F.col("odd") == 1) | (F.col("before") % 2 == 1)
 
     parts = counted.where(is_part).withColumn("pair", F.expr("before div 2"))
@@ -86,4 +99,5 @@ def _joined_within_quotes(lines: DataFrame) -> DataFrame:
     text = F.array_join("parts.line", "\n")
     whole = F.array(F.col("parts")[0].withField("line", text))
     records = F.when(has_sound_quoting(text), whole).otherwise(F.col("parts"))
-    return counted.where(~is_part).select(*shared, *own).union(gathered.select(*shared, F.inline(records)))
+    single = counted.where(~is_part).select(*shared, *own).union(far.select(*shared, *own))
+    return single.union(gathered.select(*shared, F.inline(records)))

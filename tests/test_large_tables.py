@@ -7,6 +7,7 @@ from almoner.operators import merge
 from almoner.operators.lookup import lookup
 from almoner.plans.views import publish_views
 from almoner.settings import REPORT_DATE
+from almoner.sources.csv_lines import read_lines, record_lines
 from almoner.sources.scratch import materialize
 from almoner.sources.tables import with_declared_columns
 from almoner.staging.feeds import DONATIONS
@@ -95,3 +96,14 @@ def test_the_new_rows_of_a_large_batch_are_stored_without_a_shuffle(spark, store
     assert (result.inserted, result.updated) == (GIFTS - 2, 1)
     counts = store.scan(result.snapshot).agg(F.count("*"), F.count_distinct("id"), F.count_distinct("key"))
     assert tuples(counts) == [(2 * GIFTS - 2,) * 3]
+
+
+def test_only_lines_near_a_quoted_line_break_are_shuffled(spark, tmp_path, configure, wide_gifts):
+    records = [text for (text,) in tuples(wide_gifts, "campaign")]
+    records[31], records[900] = '"two\nlines"', '"' + "\n".join(records[:150]) + '"'
+    (tmp_path / "gifts.csv").write_text("\n".join(records))
+    configure({"spark.sql.files.maxPartitionBytes": "1000000"})
+    with measured(spark) as effort:
+        lines = record_lines(read_lines(spark, [str(tmp_path / "gifts.csv")]), str(tmp_path / "scratch"))
+    assert effort.shuffled_bytes < TEXT_BYTES / 2
+    assert [row.line for row in lines.orderBy("block", "place").collect()] == records
