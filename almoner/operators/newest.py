@@ -6,6 +6,8 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from almoner.operators.sieve import sieve_repeats
+
 LOADED_AT = "loaded_at_utc"
 
 
@@ -36,6 +38,13 @@ def newest_rows(staged: DataFrame, keys: Sequence[str], columns: Sequence[str])
     return first_per_key(staged, keys, newest_first(tie_break)).select(*dict.fromkeys([*keys, *columns, LOADED_AT]))
 
 
+def newest_of_repeats(staged: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """``newest_rows`` for a feed that is cheap to read again. Keys that were sent once are not sorted or shuffled."""
+    repeated, single = sieve_repeats(staged, keys)
+    newest = newest_rows(repeated, keys, columns)
+    return newest.union(single.select(newest.columns))
+
+
 def split_batches(rows: DataFrame, batch_id: str, time: str, cutoff: datetime) -> tuple[DataFrame, DataFrame]:
     """The rows of the batches whose greatest ``time`` is before ``cutoff``, and the rows of the others."""
     unfinished = rows.where(F.col(time) >= cutoff).select(batch_id).distinct()

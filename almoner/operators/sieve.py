@@ -9,6 +9,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from almoner.operators.lookup import fits_broadcast
+
 # The filter has 2 ** 14 rows of 64 words. A key's slot names one word, and in its lowest bits three places in that.
 _ROW_BITS, _PLACE_BITS, _PLACES = 14, 6, 3
 _WORD_SHIFT = _PLACES * _PLACE_BITS
@@ -24,6 +26,16 @@ def sieve(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
     return _divide(rows, keys.columns, keys.select(_slot(keys.columns)))
 
 
+def sieve_repeats(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The rows that may share their ``keys`` with another, and those that certainly do not. Null equals null.
+
+    ``rows`` are read three times. A small table is not worth that, and is returned whole as the first part.
+    """
+    if fits_broadcast(rows):
+        return rows, rows.limit(0)
+    return _divide(rows, keys, rows.groupBy(_slot(keys)).count().where("count > 1").select("_slot"))
+
+
 def compare_by_key(new: DataFrame, old: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """Each key of two tables that hold it at most once, with ``in_new``, ``in_old``, and whether it is the ``same``.
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from almoner.functions.numbers import rounded_ratio
 from almoner.functions.text import is_blank
 from almoner.operators.merge import CREATED
-from almoner.operators.newest import LOADED_AT, first_per_key, newest_first, newest_rows
+from almoner.operators.newest import LOADED_AT, first_per_key, newest_first, newest_of_repeats, newest_rows
 from almoner.operators.reshape import unpivot_periods
 from almoner.staging.feeds import DONATIONS, DONORS, EMPLOYEES, STUDENTS, TERM_PREFIXES, Feed
 from almoner.warehouse.model import DROPOUT, OUTCOMES, UNKNOWN_ID, UNKNOWN_NAME
@@ -105,7 +105,7 @@ def current_gifts(staged: DataFrame, *details: str) -> DataFrame:
     Unusable rows go first, so an unreadable correction leaves the older gift standing.
     """
     columns = ["donor_id", "donation_date", "amount", *details]
-    gifts = _read_keeping_source(newest_rows(staged.where(is_gift_row()), ["donation_id"], columns), DONATIONS)
+    gifts = _read_keeping_source(newest_of_repeats(staged.where(is_gift_row()), ["donation_id"], columns), DONATIONS)
     # The filter has already checked how the amount is spelled.
     return gifts.withColumn("amount", F.col("source_amount").try_cast(DONATIONS.types["amount"]))
 

@@ -11,7 +11,7 @@ from almoner.sources.csv_lines import read_lines, record_lines
 from almoner.sources.scratch import materialize
 from almoner.sources.tables import with_declared_columns
 from almoner.staging.feeds import DONATIONS
-from almoner.warehouse import model
+from almoner.warehouse import conform, model
 from tests.compare import tuples
 from tests.effort import measured, plan_of
 
@@ -107,3 +107,10 @@ def test_only_lines_near_a_quoted_line_break_are_shuffled(spark, tmp_path, confi
         lines = record_lines(read_lines(spark, [str(tmp_path / "gifts.csv")]), str(tmp_path / "scratch"))
     assert effort.shuffled_bytes < TEXT_BYTES / 2
     assert [row.line for row in lines.orderBy("block", "place").collect()] == records
+
+
+def test_gifts_that_were_sent_once_are_not_shuffled_to_find_the_newest(spark, wide_gifts):
+    with measured(spark) as effort:
+        gifts = tuples(conform.current_gifts(wide_gifts, "campaign"), "donation_id", "amount", "campaign")
+    assert effort.shuffled_bytes < TEXT_BYTES / 4
+    assert [gift[:2] for gift in gifts] == sorted((f"G{number}", 15 if number < 20 else 10) for number in range(GIFTS))
