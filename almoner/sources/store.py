@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from almoner.sources import followers
 from almoner.sources.files import Files
+from almoner.sources.partitioned import write_partitioned
 from almoner.sources.tables import Columns, ddl, empty_table, with_declared_columns
 
 # The partition in which compacting puts rows that were stored without one. It may hold rows of any.
@@ -100,7 +101,10 @@ class TableStore:
     def write(self, table: str, rows: DataFrame, partition_by: str | None = None) -> str:
         """Write ``rows`` to a new folder that no reader sees yet, and return its relative path."""
         path = f"{table}/{uuid4().hex}"
-        rows.write.parquet(f"{self.folder}/{path}", partitionBy=partition_by)
+        if partition_by:
+            write_partitioned(rows, f"{self.folder}/{path}", partition_by)
+        else:
+            rows.write.parquet(f"{self.folder}/{path}")
         self._unpublished.add(path)
         return path
 

@@ -114,3 +114,11 @@ def test_gifts_that_were_sent_once_are_not_shuffled_to_find_the_newest(spark, wi
         gifts = tuples(conform.current_gifts(wide_gifts, "campaign"), "donation_id", "amount", "campaign")
     assert effort.shuffled_bytes < TEXT_BYTES / 4
     assert [gift[:2] for gift in gifts] == sorted((f"G{number}", 15 if number < 20 else 10) for number in range(GIFTS))
+
+
+def test_rows_are_stored_by_month_without_being_sorted(spark, store):
+    with measured(spark) as effort:
+        path = store.write("things", spark.range(0, 1_200, 1, 1).selectExpr("id", "id % 12 AS month"), "month")
+    assert effort.task_memory == 0
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters", None) is None
+    assert spark.read.parquet(f"{store.folder}/{path}").where("month = id % 12").count() == 1_200
