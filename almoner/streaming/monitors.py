@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from almoner.functions.dates import utc_date
-from almoner.operators.lookup import lookup, unmatched
+from almoner.operators.lookup import join_side, lookup, unmatched
 from almoner.operators.newest import LOADED_AT
+from almoner.operators.sieve import sieve_repeats
 from almoner.settings import OUTLIER_CAP
+from almoner.sources.scratch import materialize, temporary_folder
 from almoner.sources.store import Snapshot, TableStore
 from almoner.staging.feeds import DONATIONS
 from almoner.streaming.batches import add_to_totals, start_publishing
@@ -66,7 +68,9 @@ def start_outlier_alerts(
             "amount",
             F.when(F.col("known"), F.col("donor_name")).otherwise(UNKNOWN_DONOR_NAME).alias("donor_name"),
         )
-        return [_appending_unseen(store, OUTLIER_ALERTS, alerts, ["donation_id", "donor_id", "amount"])]
+        with temporary_folder(store.spark, "alerts") as folder:
+            identity = ["donation_id", "donor_id", "amount"]
+            return [_appending_unseen(store, OUTLIER_ALERTS, materialize(alerts, folder), identity)]
 
     return start_publishing(stream, store, next_state, checkpoint, every)
 
@@ -107,7 +111,8 @@ def _appending_unseen(
     """The table with one row added for each ``identity`` that it lacks, where null equals null.
 
     If the identity includes a ``time`` column, only stored rows from the batch's span of time are compared. Parquet
-    statistics then skip the older files, so the cost of a batch does not grow with the table.
+    statistics then skip the older files, so the cost of a batch does not grow with the table. Rows whose identity
+    occurs only once are appended without being compared.
     """
     stored = store.read(table)
     if time and store.snapshot(table).paths:
@@ -115,4 +120,8 @@ def _appending_unseen(
         (span,) = rows.agg(F.min(time), F.max(time)).toArrow().to_pylist()
         stored = stored.where(F.col(time).between(*span.values()))
     same = F.expr(" AND ".join(f"arrived.{column} <=> stored.{column}" for column in identity))
-    return store.appending(table, rows.distinct().alias("arrived").join(stored.alias("stored"), same, "left_anti"))
+    both = rows.withColumn("_arrived", F.lit(True)).unionByName(stored.withColumn("_arrived", F.lit(False)))
+    repeated, single = sieve_repeats(both, identity)
+    arrived, seen = repeated.where("_arrived").distinct(), join_side(repeated.where("NOT _arrived"))
+    unseen = arrived.alias("arrived").join(seen.alias("stored"), same, "left_anti")
+    return store.appending(table, unseen.union(single.where("_arrived")))

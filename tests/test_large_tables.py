@@ -1,5 +1,7 @@
 """Tables above the broadcast threshold: what is broadcast, sorted and shuffled. All rows are made up for the tests."""
 
+from functools import partial
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -11,6 +13,8 @@ from almoner.sources.csv_lines import read_lines, record_lines
 from almoner.sources.scratch import materialize
 from almoner.sources.tables import with_declared_columns
 from almoner.staging.feeds import DONATIONS
+from almoner.streaming import monitors
+from almoner.streaming.replay import replay
 from almoner.warehouse import conform, model
 from tests.compare import tuples
 from tests.effort import measured, plan_of
@@ -122,3 +126,12 @@ def test_rows_are_stored_by_month_without_being_sorted(spark, store):
     assert effort.task_memory == 0
     assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters", None) is None
     assert spark.read.parquet(f"{store.folder}/{path}").where("month = id % 12").count() == 1_200
+
+
+def test_a_stream_shuffles_only_the_gift_rows_that_have_copies(spark, store, wide_gifts):
+    with measured(spark) as effort:
+        replay(wide_gifts, partial(monitors.start_distinct_gifts, store), arrivals=1)
+    assert effort.shuffled_bytes < TEXT_BYTES / 4
+    replay(wide_gifts, partial(monitors.start_distinct_gifts, store), arrivals=1)
+    distinct = store.read(monitors.DISTINCT_GIFTS)
+    assert tuples(distinct) == tuples(wide_gifts.select(distinct.columns).distinct())
