@@ -104,8 +104,18 @@ def current_gifts(staged: DataFrame, *details: str) -> DataFrame:
 
     Unusable rows go first, so an unreadable correction leaves the older gift standing.
     """
+    return read_gifts(current_gift_rows(staged, *details))
+
+
+def current_gift_rows(staged: DataFrame, *details: str) -> DataFrame:
+    """``current_gifts`` while they are still staged text."""
     columns = ["donor_id", "donation_date", "amount", *details]
-    gifts = _read_keeping_source(newest_of_repeats(staged.where(is_gift_row()), ["donation_id"], columns), DONATIONS)
+    return newest_of_repeats(staged.where(is_gift_row()), ["donation_id"], columns)
+
+
+def read_gifts(rows: DataFrame) -> DataFrame:
+    """Read the values of ``current_gift_rows``, keeping their text beside them."""
+    gifts = _read_keeping_source(rows, DONATIONS)
     # The filter has already checked how the amount is spelled.
     return gifts.withColumn("amount", F.col("source_amount").try_cast(DONATIONS.types["amount"]))
 

@@ -61,13 +61,18 @@ def outcome_rows(warehouse: Warehouse, staged: DataFrame) -> DataFrame:
 
 
 def gift_rows(warehouse: Warehouse, staged: DataFrame) -> DataFrame:
-    return warehouse.with_key(dated_gifts(warehouse, staged), DIM_DONOR, profile=staged)
+    return dated_gifts(warehouse, warehouse.with_key(gift_texts(staged), DIM_DONOR, profile=staged))
 
 
-def dated_gifts(warehouse: Warehouse, staged: DataFrame) -> DataFrame:
-    """The current gifts with their ``donor_id``, and every column of the gift fact but the two surrogate keys."""
+def gift_texts(staged: DataFrame) -> DataFrame:
+    """The staged text of the current gifts. Donors are looked up in this narrow form, as that may take a shuffle."""
     details = ("campaign", "payment_method", "is_recurring", "src_file_name", "load_batch_id")
-    gifts = conform.current_gifts(staged, *details).withColumn("source_donor_id", F.col("donor_id"))
+    return conform.current_gift_rows(staged, *details)
+
+
+def dated_gifts(warehouse: Warehouse, texts: DataFrame) -> DataFrame:
+    """Add to ``gift_texts`` every column of the gift fact but the two surrogate keys."""
+    gifts = conform.read_gifts(texts).withColumn("source_donor_id", F.col("donor_id"))
     return _stamped(_with_date_key(warehouse, gifts, "source_donation_date"))
 
 

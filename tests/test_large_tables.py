@@ -15,7 +15,7 @@ from almoner.sources.tables import with_declared_columns
 from almoner.staging.feeds import DONATIONS
 from almoner.streaming import monitors
 from almoner.streaming.replay import replay
-from almoner.warehouse import conform, model
+from almoner.warehouse import conform, facts, model
 from tests.compare import tuples
 from tests.effort import measured, plan_of
 
@@ -135,3 +135,10 @@ def test_a_stream_shuffles_only_the_gift_rows_that_have_copies(spark, store, wid
     replay(wide_gifts, partial(monitors.start_distinct_gifts, store), arrivals=1)
     distinct = store.read(monitors.DISTINCT_GIFTS)
     assert tuples(distinct) == tuples(wide_gifts.select(distinct.columns).distinct())
+
+
+def test_gifts_meet_their_donors_before_their_values_are_read(warehouse, wide_gifts):
+    gifts = facts.gift_rows(warehouse, wide_gifts)
+    _, below_the_join = plan_of(gifts).split("SortMergeJoin", 1)
+    assert "source_amount" not in below_the_join
+    assert tuples(gifts.groupBy("donor_key", "amount").count()) == [(-1, 10, GIFTS - 20), (-1, 15, 20)]
