@@ -142,3 +142,10 @@ def test_gifts_meet_their_donors_before_their_values_are_read(warehouse, wide_gi
     _, below_the_join = plan_of(gifts).split("SortMergeJoin", 1)
     assert "source_amount" not in below_the_join
     assert tuples(gifts.groupBy("donor_key", "amount").count()) == [(-1, 10, GIFTS - 20), (-1, 15, 20)]
+
+
+def test_loading_the_gift_fact_shuffles_whole_rows_only_once(spark, warehouse, wide_gifts):
+    with measured(spark) as effort:
+        result = facts.merge_gifts(warehouse, wide_gifts)
+    assert effort.shuffled_bytes < 1.5 * TEXT_BYTES
+    assert result.inserted == GIFTS
