@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from almoner.functions.numbers import TOTAL_TYPE
 from almoner.operators.merge import UPDATED, Merge, Table, upsert
-from almoner.operators.newest import LOADED_AT, newest_rows
+from almoner.operators.newest import LOADED_AT, newest_of_repeats
 from almoner.settings import OUTLIER_CAP, WEEKLY_HOURS_RANGE
 from almoner.sources.store import Snapshot, TableStore
 from almoner.staging.feeds import DONATIONS, STAFF_HOURS
@@ -131,7 +131,7 @@ def weekly_hours(store: TableStore) -> DataFrame:
 
 
 def _newest(staged: DataFrame, table: Table) -> DataFrame:
-    return newest_rows(staged, table.grain, table.tie_break).withColumnRenamed(LOADED_AT, UPDATED)
+    return newest_of_repeats(staged, table.grain, table.tie_break).withColumnRenamed(LOADED_AT, UPDATED)
 
 
 def _signed(merge: Merge) -> DataFrame:

@@ -13,7 +13,7 @@ from almoner.sources.csv_lines import read_lines, record_lines
 from almoner.sources.scratch import materialize
 from almoner.sources.tables import with_declared_columns
 from almoner.staging.feeds import DONATIONS
-from almoner.streaming import monitors
+from almoner.streaming import monitors, totals
 from almoner.streaming.replay import replay
 from almoner.warehouse import conform, facts, model
 from tests.compare import tuples
@@ -149,3 +149,11 @@ def test_loading_the_gift_fact_shuffles_whole_rows_only_once(spark, warehouse, w
         result = facts.merge_gifts(warehouse, wide_gifts)
     assert effort.shuffled_bytes < 1.5 * TEXT_BYTES
     assert result.inserted == GIFTS
+
+
+def test_running_totals_shuffle_only_the_gifts_that_repeat(spark, store, warehouse, wide_gifts):
+    start = partial(totals.start_fiscal_totals, store, warehouse.calendar.days(spark))
+    with measured(spark) as effort:
+        replay(wide_gifts.withColumn("donor_id", F.col("campaign")), start, arrivals=1)
+    assert effort.shuffled_bytes < TEXT_BYTES / 4
+    assert tuples(totals.fiscal_totals(store), "gift_count", "total_raised") == [(GIFTS, 10 * GIFTS + 100)]
