@@ -8,6 +8,7 @@ from almoner.functions.text import loose_id
 from almoner.operators.lookup import hot_keys, unmatched
 from almoner.operators.newest import LOADED_AT, newest_first, newest_rows
 from almoner.operators.reshape import union_all
+from almoner.operators.sieve import sieve_repeats
 from almoner.settings import OUTLIER_CAP
 from almoner.sources.store import TableStore
 from almoner.staging.feeds import DONATIONS
@@ -87,10 +88,13 @@ def quarantine_gifts(store: TableStore, staged: DataFrame) -> DataFrame:
 
 def merge_change_counts(staged: DataFrame) -> DataFrame:
     """Per load, how many rows a merge rejects or drops as duplicates, and how many gifts it inserts or changes."""
-    versions = _gift_versions(staged, _VALUES).select("donation_id", LOADED_AT, F.struct(*_VALUES).alias("after"))
+    repeated, single = sieve_repeats(staged.dropna(subset="donation_id"), ["donation_id"])
+    versions = _gift_versions(repeated, _VALUES).select("donation_id", LOADED_AT, F.struct(*_VALUES).alias("after"))
+    # A gift that was sent only once has nothing before it, so it needs no sorting.
+    only_versions = single.where(is_gift_row()).select(LOADED_AT)
     before, after = F.col("before"), F.col("after")
     effects = (
-        versions.withColumn("before", F.lag(after).over(_gift_history()))
+        union_all([versions.withColumn("before", F.lag(after).over(_gift_history())), only_versions])
         .groupBy(LOADED_AT)
         .agg(
             F.count_if(before.isNull()).alias("inserted"),

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from almoner.operators import merge
 from almoner.operators.lookup import lookup
 from almoner.plans.views import publish_views
+from almoner.quality.gift_audits import merge_change_counts
 from almoner.settings import REPORT_DATE
 from almoner.sources.csv_lines import read_lines, record_lines
 from almoner.sources.scratch import materialize
@@ -157,3 +158,10 @@ def test_running_totals_shuffle_only_the_gifts_that_repeat(spark, store, warehou
         replay(wide_gifts.withColumn("donor_id", F.col("campaign")), start, arrivals=1)
     assert effort.shuffled_bytes < TEXT_BYTES / 4
     assert tuples(totals.fiscal_totals(store), "gift_count", "total_raised") == [(GIFTS, 10 * GIFTS + 100)]
+
+
+def test_change_counts_shuffle_only_the_gifts_that_repeat(spark, wide_gifts):
+    with measured(spark) as effort:
+        counts = tuples(merge_change_counts(wide_gifts), "rows_read", "duplicates", "inserted", "changed")
+    assert effort.shuffled_bytes < TEXT_BYTES / 4
+    assert counts == [(40, 20, 0, 20), (GIFTS, 0, GIFTS, 0)]
