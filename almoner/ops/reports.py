@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from almoner.functions.dates import boundaries_between
-from almoner.operators.lookup import lookup
+from almoner.operators.lookup import fits_broadcast, lookup
 from almoner.operators.newest import LOADED_AT, first_per_key
 from almoner.ops.run_log import FAILED, STARTED, SUCCEEDED, WARNING
+from almoner.sources.scratch import materialize
 from almoner.staging.delivery import staging_target
 from almoner.staging.feeds import DONATIONS
 from almoner.warehouse.conform import current_gifts
@@ -53,6 +54,9 @@ def gift_lineage(staged: DataFrame, log: DataFrame) -> DataFrame:
         .select("load_batch_id", "run_log_key", "run_status", "started_at_utc")
         .join(batches, "load_batch_id", "left_semi")
     )
+    if not fits_broadcast(steps):
+        # Written out, the steps are judged by their own size rather than by that of the tables they come from.
+        steps = materialize(steps)
     gifts = current_gifts(staged, "src_file_name", "load_batch_id")
     return lookup(gifts, steps, "load_batch_id", profile=staged).select(
         "donation_id", "src_file_name", "load_batch_id", LOADED_AT, "run_log_key", "run_status", "started_at_utc"

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from almoner.operators import merge
 from almoner.operators.lookup import lookup
+from almoner.ops.reports import gift_lineage
+from almoner.ops.run_log import RUN_LOG_COLUMNS
 from almoner.plans.views import publish_views
 from almoner.quality.gift_audits import merge_change_counts
 from almoner.settings import REPORT_DATE
@@ -165,3 +167,13 @@ def test_change_counts_shuffle_only_the_gifts_that_repeat(spark, wide_gifts):
         counts = tuples(merge_change_counts(wide_gifts), "rows_read", "duplicates", "inserted", "changed")
     assert effort.shuffled_bytes < TEXT_BYTES / 4
     assert counts == [(40, 20, 0, 20), (GIFTS, 0, GIFTS, 0)]
+
+
+def test_lineage_does_not_shuffle_the_gifts_to_meet_a_few_log_steps(spark, configure, wide_gifts):
+    step = spark.range(1).selectExpr("'second' load_batch_id", "'stg.donation_raw' target_object", "7 run_log_key")
+    gifts = materialize(wide_gifts.withColumn("src_file_name", F.col("campaign")))
+    configure({"spark.sql.autoBroadcastJoinThreshold": "50000"})
+    with measured(spark) as effort:
+        lineage = gift_lineage(gifts, with_declared_columns(step, RUN_LOG_COLUMNS)).collect()
+    assert effort.shuffled_bytes < TEXT_BYTES / 4
+    assert (len(lineage), sum(row.run_log_key == 7 for row in lineage)) == (GIFTS, 20)
