@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from almoner.operators.newest import LOADED_AT
 from almoner.sources.files import Files
+from almoner.sources.partitioned import write_partitioned
 from almoner.sources.scratch import temporary_folder
 
 ARRIVALS = 3
@@ -23,7 +24,7 @@ def replay(rows: DataFrame, start_job: Callable[[DataFrame, str], StreamingQuery
     with temporary_folder(spark, "replay") as folder:
         files = Files(spark, folder)
         dealt = rows.withColumn("arrival", F.pmod(F.xxhash64(LOADED_AT, "load_batch_id"), F.lit(arrivals)))
-        dealt.write.parquet(f"{folder}/waiting", partitionBy="arrival")
+        write_partitioned(dealt, f"{folder}/waiting", "arrival")
         files.make_folder(f"{folder}/landing")
         stream = spark.readStream.schema(rows.schema).parquet(f"{folder}/landing", recursiveFileLookup=True)
         for arrival in range(arrivals):

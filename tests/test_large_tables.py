@@ -17,6 +17,7 @@ from almoner.sources.scratch import materialize
 from almoner.sources.tables import with_declared_columns
 from almoner.staging.feeds import DONATIONS
 from almoner.streaming import monitors, totals
+from almoner.streaming.batches import triggered
 from almoner.streaming.replay import replay
 from almoner.warehouse import conform, facts, model
 from tests.compare import tuples
@@ -177,3 +178,13 @@ def test_lineage_does_not_shuffle_the_gifts_to_meet_a_few_log_steps(spark, confi
         lineage = gift_lineage(gifts, with_declared_columns(step, RUN_LOG_COLUMNS)).collect()
     assert effort.shuffled_bytes < TEXT_BYTES / 4
     assert (len(lineage), sum(row.run_log_key == 7 for row in lineage)) == (GIFTS, 20)
+
+
+def test_rows_are_dealt_to_arrivals_without_being_sorted(spark, tmp_path, wide_gifts):
+    def copy(stream, checkpoint):
+        return triggered(stream, checkpoint, None).start(str(tmp_path / "copy"), "parquet")
+
+    with measured(spark) as effort:
+        replay(wide_gifts, copy)
+    assert effort.task_memory == 0
+    assert tuples(spark.read.parquet(str(tmp_path / "copy"))) == tuples(wide_gifts)
