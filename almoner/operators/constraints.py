@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from almoner.operators.lookup import join_side
 from almoner.operators.newest import first_per_key
 from almoner.operators.reshape import union_all
+from almoner.operators.task_size import bounded_tasks
 from almoner.sources.store import TableStore
 
 # The stored record of every key for which a table, load or run was refused.
@@ -147,9 +148,10 @@ def describe(found: DataFrame, per: Sequence[str]) -> DataFrame:
 def require(table: str, rows: DataFrame, rules: Sequence[Rule], key: Sequence[str]) -> None:
     """Raise ``ConstraintError``, with all the offenders, unless ``rows`` meet all the rules."""
     found = offenders(rows, rules, key)
-    if found.count():
-        message = f"{table} breaks {describe(found, per=()).first().message}"
-        raise ConstraintError(message, found.withColumn("refused", F.lit(table)))
+    with bounded_tasks(found):
+        if found.count():
+            message = f"{table} breaks {describe(found, per=()).first().message}"
+            raise ConstraintError(message, found.withColumn("refused", F.lit(table)))
 
 
 def record_offenders(store: TableStore, batch_id: str, found: DataFrame) -> str:

@@ -92,20 +92,28 @@ def unmatched(totals: DataFrame, members: DataFrame, key: str) -> DataFrame:
     return totals.join(known, key, "left").where(F.isnull("_known")).drop("_known")
 
 
-def _threshold(rows: DataFrame) -> int:
-    setting = rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")
+def as_bytes(setting: str) -> int:
+    """A size as Spark's settings spell it, such as ``10MB``."""
     number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting.strip().lower()).groups()
     return int(number) * 1024 ** ("", "k", "m", "g", "t", "p").index(unit)
 
 
-def _input_bytes(rows: DataFrame) -> float:
-    """The size of all inputs, for which Spark has no public call.
+def input_sizes(rows: DataFrame) -> list[float]:
+    """The bytes of each input that ``rows`` are made from, for which Spark has no public call.
 
     Where its planner cannot be asked, the size counts as unbounded. Nothing is then broadcast up front, and adaptive
     execution decides by the sizes that it measures.
     """
     try:
         inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
-        return sum(int(str(inputs.apply(index).stats().sizeInBytes())) for index in range(inputs.size()))
+        return [int(str(inputs.apply(index).stats().sizeInBytes())) for index in range(inputs.size())]
     except (AttributeError, Py4JError):
-        return math.inf
+        return [math.inf]
+
+
+def _threshold(rows: DataFrame) -> int:
+    return as_bytes(rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold"))
+
+
+def _input_bytes(rows: DataFrame) -> float:
+    return sum(input_sizes(rows))

@@ -19,6 +19,7 @@ from almoner.operators.newest import LOADED_AT
 from almoner.operators.numbering import partition_of, without_gaps
 from almoner.operators.reshape import union_all
 from almoner.operators.sieve import compare_by_key, sieve
+from almoner.operators.task_size import bounded_tasks
 from almoner.session import in_parallel
 from almoner.sources.scratch import materialize, temporary_folder
 from almoner.sources.store import Snapshot, TableStore
@@ -145,7 +146,7 @@ def restate(store: TableStore, table: Table, rows: DataFrame, keep_created: bool
     compared = [column for column in table.columns if column not in (*table.grain, *lasting)]
     stored = store.read(table.name).where(F.col(table.key) != UNKNOWN_KEY)
     offered = with_declared_columns(rows, table.columns).withColumn("_offered", F.lit(True))
-    with temporary_folder(store.spark, "restate") as folder:
+    with temporary_folder(store.spark, "restate") as folder, bounded_tasks(offered, stored):
         if not fits_broadcast(stored):
             offered = materialize(offered, f"{folder}/offered", "zstd")
             keys = compare_by_key(offered, stored, table.grain, compared).where("NOT same").select(*table.grain)
@@ -220,7 +221,7 @@ def _merge(
     stored = store.scan(current)
     if fits_broadcast(stored) or fits_broadcast(rows if staged is None else staged):
         return _write(store, table, winners(offered, stored), rules)
-    with temporary_folder(store.spark, "merge") as folder:
+    with temporary_folder(store.spark, "merge") as folder, bounded_tasks(offered, stored):
         offered = materialize(offered, f"{folder}/offered", "zstd")
         keys = compare_by_key(offered, stored, table.grain, compared).where("in_new")
         keys = materialize(keys, f"{folder}/keys", "zstd")
@@ -244,7 +245,8 @@ def _write(
 ) -> Merge:
     """Write new rows, and rows that replace one in their ``_OLD_MONTH``, and put them together with those that stay."""
     current = store.snapshot(table.name)
-    written, inserted, updated, months = _write_changes(store, table, current, changes)
+    with bounded_tasks(changes):
+        written, inserted, updated, months = _write_changes(store, table, current, changes)
     new_rows = store.scan(written)
     leaving, leaving_count = new_rows.where(F.isnotnull(_OLD_MONTH)), updated
     if deleted is not None:

@@ -18,6 +18,7 @@ from almoner.operators.lookup import join_side
 from almoner.operators.merge import UNKNOWN_KEY
 from almoner.operators.newest import LOADED_AT
 from almoner.operators.reshape import side_by_side
+from almoner.operators.task_size import bounded_tasks
 from almoner.settings import AGE_RANGE, FRESH_DAYS, OUTLIER_CAP, WEEKLY_HOURS_RANGE
 from almoner.sources.store import TableStore
 from almoner.sources.tables import read_table
@@ -110,7 +111,8 @@ def record_checks(store: TableStore, figures: DataFrame, checks: Sequence[Check]
     results = figures.select(F.inline(F.array(*rows))).withColumns(
         {"load_batch_id": F.lit(str(uuid4())), "checked_at_utc": F.lit(datetime.now(UTC))}
     )
-    snapshot = store.appending(QUALITY_RESULTS, results, last_key=last_key + len(checks))
+    with bounded_tasks(figures):
+        snapshot = store.appending(QUALITY_RESULTS, results, last_key=last_key + len(checks))
     store.publish(snapshot)
     return store.scan(snapshot.last_added())
 

@@ -1,12 +1,15 @@
 """Merges of staged rows into the facts, after their dimensions. Each returns an unpublished ``Merge``."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from almoner.operators.constraints import ForeignKey, Rule, Unique, not_null, one_of
-from almoner.operators.lookup import join_side
+from almoner.operators.lookup import fits_broadcast, join_side, lookup
 from almoner.operators.merge import CREATED, UNKNOWN_KEY, UPDATED, Merge, Table, upsert
 from almoner.operators.newest import LOADED_AT, newest_rows
+from almoner.operators.shorthand import in_shorthand
 from almoner.staging.feeds import STAFF_HOURS, TERM_PREFIXES
 from almoner.warehouse import conform
 from almoner.warehouse.calendar import with_calendar
@@ -30,6 +33,8 @@ from almoner.warehouse.tables import Warehouse
 _REQUIRED = ("amount", "outcome_status")
 _DOMAINS = {"term_number": tuple(TERM_PREFIXES), "outcome_status": OUTCOMES}
 
+_GIFT_DETAILS = ("campaign", "payment_method", "is_recurring", "src_file_name", "load_batch_id")
+
 
 def merge_student_terms(warehouse: Warehouse, staged: DataFrame) -> Merge:
     """Upsert two term rows for each student's newest row, even when a term is all null."""
@@ -61,13 +66,21 @@ def outcome_rows(warehouse: Warehouse, staged: DataFrame) -> DataFrame:
 
 
 def gift_rows(warehouse: Warehouse, staged: DataFrame) -> DataFrame:
-    return dated_gifts(warehouse, warehouse.with_key(gift_texts(staged), DIM_DONOR, profile=staged))
+    gifts = gifts_with_donors(staged, warehouse.read(DIM_DONOR).select("donor_id", "donor_key"))
+    return dated_gifts(warehouse, gifts.fillna({"donor_key": UNKNOWN_KEY}))
 
 
 def gift_texts(staged: DataFrame) -> DataFrame:
     """The staged text of the current gifts. Donors are looked up in this narrow form, as that may take a shuffle."""
-    details = ("campaign", "payment_method", "is_recurring", "src_file_name", "load_batch_id")
-    return conform.current_gift_rows(staged, *details)
+    return conform.current_gift_rows(staged, *_GIFT_DETAILS)
+
+
+def gifts_with_donors(staged: DataFrame, donors: DataFrame) -> DataFrame:
+    """``gift_texts`` with the columns of ``donors``, which holds each ``donor_id`` at most once; null for a miss."""
+    with_donors = partial(lookup, members=donors, key="donor_id", profile=staged)
+    if fits_broadcast(donors) or fits_broadcast(staged):
+        return with_donors(gift_texts(staged))
+    return in_shorthand(gift_texts(staged), [*_GIFT_DETAILS, LOADED_AT], with_donors, profile=staged)
 
 
 def dated_gifts(warehouse: Warehouse, texts: DataFrame) -> DataFrame:

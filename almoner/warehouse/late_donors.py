@@ -7,7 +7,7 @@ from almoner.operators.constraints import ConstraintError, recording_offenders
 from almoner.operators.lookup import lookup
 from almoner.operators.merge import CREATED, UNKNOWN_KEY, UPDATED, Merge, write_back
 from almoner.ops.run_log import Run
-from almoner.warehouse.facts import dated_gifts, fact_rules, gift_texts, merge_fact
+from almoner.warehouse.facts import dated_gifts, fact_rules, gifts_with_donors, merge_fact
 from almoner.warehouse.model import DIM_DONOR, FACT_DONATION
 from almoner.warehouse.tables import Warehouse
 
@@ -17,7 +17,7 @@ def merge_gifts_as_loaded(warehouse: Warehouse, staged: DataFrame) -> Merge:
 
     This rebuilds the fact as load-by-load merges, donors first, would have left it.
     """
-    gifts = dated_gifts(warehouse, lookup(gift_texts(staged), _arrivals(warehouse), "donor_id", profile=staged))
+    gifts = dated_gifts(warehouse, gifts_with_donors(staged, _arrivals(warehouse)))
     known_then = F.when(F.col("donor_loaded_at") <= F.col(UPDATED), F.col("donor_key")).otherwise(UNKNOWN_KEY)
     return merge_fact(warehouse, FACT_DONATION, gifts.withColumn("donor_key", known_then), staged)
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from almoner.operators.constraints import Unique, offenders
 from almoner.operators.newest import LOADED_AT
+from almoner.operators.task_size import bounded_tasks
 from almoner.sources.store import TableStore
 from almoner.sources.tables import with_declared_columns
 
@@ -28,4 +29,5 @@ def record_repeats(store: TableStore, repeats: DataFrame) -> int:
     """Add the repeats that ``repeated_keys`` does not list yet, and return how many those are."""
     listed = store.read_or_empty(REPEATED_KEYS, REPEATED_KEYS_COLUMNS)
     unlisted = repeats.join(listed, ["table_name", LOADED_AT, "offending_key"], "left_anti")
-    return store.append(REPEATED_KEYS, REPEATED_KEYS_COLUMNS, unlisted)
+    with bounded_tasks(unlisted):
+        return store.append(REPEATED_KEYS, REPEATED_KEYS_COLUMNS, unlisted)

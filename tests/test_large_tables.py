@@ -5,7 +5,7 @@ from functools import partial
 import pytest
 from pyspark.sql import functions as F
 
-from almoner.operators import merge
+from almoner.operators import merge, shorthand, task_size
 from almoner.operators.lookup import lookup
 from almoner.ops.reports import gift_lineage
 from almoner.ops.run_log import RUN_LOG_COLUMNS
@@ -155,6 +155,63 @@ def test_loading_the_gift_fact_shuffles_whole_rows_only_once(spark, warehouse, w
     assert result.inserted == GIFTS
 
 
+def test_what_many_gifts_have_in_common_is_not_shuffled_to_their_donors(spark, warehouse, like_a_cluster):
+    count, text_bytes = 100_000, 256
+    rows = spark.range(0, count, 1, 2).selectExpr(
+        "concat('G', id) AS donation_id",
+        "concat('D', id % 997) AS donor_id",
+        "'10' AS amount",
+        "concat(sha2(string(id % 199), 512), sha2(string(-1 - id % 199), 512)) AS campaign",
+        "timestamp'2025-01-15' AS loaded_at_utc",
+    )
+    staged = materialize(with_declared_columns(rows, DONATIONS.staged_columns))
+    with measured(spark) as effort:
+        gifts = materialize(facts.gift_rows(warehouse, staged))
+    assert effort.shuffled_bytes < count * text_bytes / 4
+    columns = [column for column in staged.columns if column not in DONATIONS.typed_columns]
+    assert gifts.count() == count and staged.select(columns).exceptAll(gifts.select(columns)).isEmpty()
+
+
+@pytest.mark.parametrize("codes", [0, 2, 100])
+def test_shorthand_gives_back_common_rare_and_null_values(spark, like_a_cluster, monkeypatch, codes):
+    monkeypatch.setattr(shorthand, "MAX_CODES", codes)
+    rows = spark.range(0, 6_000, 1, 2).selectExpr(
+        "id",
+        "CASE id % 4 WHEN 0 THEN '' WHEN 1 THEN 'common' WHEN 2 THEN string(id) END AS text",
+        "if(id % 3 = 0, NULL, timestamp_seconds(1762056000 + id % 3 DIV 2 * 3600)) AS time",
+    )
+    moved = shorthand.in_shorthand(rows, ["text", "time"], lambda short: short.repartition("id"), rows)
+    exact = "id", "text", "unix_micros(time)"
+    assert moved.dtypes == rows.dtypes
+    assert tuples(moved.selectExpr(*exact)) == tuples(rows.selectExpr(*exact))
+
+
+def test_a_larger_merge_takes_more_tasks_instead_of_larger_ones(spark, store, configure, monkeypatch):
+    monkeypatch.setattr(task_size, "TASK_BYTES", 100_000)
+    configure({"spark.sql.shuffle.partitions": "2", "spark.sql.adaptive.coalescePartitions.minPartitionSize": "200k"})
+    store.create({NOTES.name: NOTES.columns})
+
+    def most_rows_of_a_task(count: int) -> int:
+        rows = materialize(spark.range(0, count, 1, 4).selectExpr("sha2(string(id), 256) AS id"))
+        result = merge.insert_missing(store, NOTES, rows.distinct())
+        assert result.inserted == count
+        return max(size for _, size in result.written.groupBy(F.shiftright(F.col("key") - 1, 33)).count().collect())
+
+    assert most_rows_of_a_task(80_000) < 2 * most_rows_of_a_task(20_000)
+
+
+def test_task_sizes_hold_until_the_last_block_ends_and_finer_ones_stay(spark, configure):
+    split, partitions = "spark.sql.files.maxPartitionBytes", "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+    configure({split: "1k"})
+    before, rows_per_task = spark.conf.getAll, task_size.TASK_BYTES // 8
+    with pytest.raises(InterruptedError), task_size.bounded_tasks(spark.range(20 * rows_per_task)):
+        with task_size.bounded_tasks(spark.range(50 * rows_per_task)):
+            pass
+        assert (spark.conf.get(split), spark.conf.get(partitions)) == ("1024", "50")
+        raise InterruptedError
+    assert spark.conf.getAll == before
+
+
 def test_running_totals_shuffle_only_the_gifts_that_repeat(spark, store, warehouse, wide_gifts):
     start = partial(totals.start_fiscal_totals, store, warehouse.calendar.days(spark))
     with measured(spark) as effort:
