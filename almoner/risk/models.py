@@ -17,7 +17,7 @@ from almoner.risk.holdout import SEED, TEST, TRAIN
 from almoner.risk.metrics import PROBABILITY, classification_metrics, roc_auc
 from almoner.risk.scaling import Scaling
 from almoner.session import in_parallel
-from almoner.sources.scratch import shared_folder
+from almoner.sources.scratch import materialize, shared_folder, temporary_folder
 from almoner.sources.tables import literal_table
 
 LOGISTIC_REGRESSION, GRADIENT_BOOSTING = "logistic_regression", "gradient_boosting"
@@ -35,6 +35,9 @@ _SCALED = "_scaled_"
 _ALGORITHM = "model_algorithm"
 _COMPARISON = (_ALGORITHM, "auc", "accuracy", "precision", "recall", "f1", "tn", "fp", "fn", "tp")
 
+# Training rows as ``_laid_out`` gives them, and their number.
+_Layout = tuple[DataFrame, int]
+
 
 class TrainingError(ValueError):
     """The students do not allow a model to be fitted."""
@@ -86,12 +89,12 @@ class Selection:
     comparison: DataFrame
 
 
-def fit_logistic(training: DataFrame) -> RiskModel:
+def fit_logistic(training: DataFrame, layout: _Layout | None = None) -> RiskModel:
     """Logistic regression on standard scores, minimising the summed log loss plus half the squared coefficients.
 
     MLlib minimises the mean loss, so the same optimum needs a penalty of one over the number of rows.
     """
-    preparations = [partial(_laid_out, training), partial(Scaling.fit, training)]
+    preparations = [lambda: layout or _laid_out(training), partial(Scaling.fit, training)]
     (rows, size), scaling = in_parallel(training.sparkSession, preparations)
     names = feature_names(training)
     scores = ", ".join(f"{scaling.sql(name)} AS `{_SCALED}{name}`" for name in names)
@@ -109,9 +112,9 @@ def fit_logistic(training: DataFrame) -> RiskModel:
     return RiskModel(PipelineModel([scaler, assembler, fitted]))
 
 
-def fit_boosted_trees(training: DataFrame, trees: int = TREES) -> RiskModel:
+def fit_boosted_trees(training: DataFrame, trees: int = TREES, layout: _Layout | None = None) -> RiskModel:
     """Gradient-boosted trees for log loss, on the unscaled features."""
-    rows, _ = _laid_out(training)
+    rows, _ = layout or _laid_out(training)
     assembler = VectorAssembler(inputCols=feature_names(training), outputCol="features")
     classifier = GBTClassifier(labelCol=LABEL, maxIter=trees, maxDepth=TREE_DEPTH, stepSize=LEARNING_RATE, seed=SEED)
     # Every level of every tree is a job that ships the lineage, so it is cut here, and by MLlib as trees are added.
@@ -127,11 +130,19 @@ def select_model(split: DataFrame, trees: int = TREES) -> Selection:
     """
     spark = split.sparkSession
     train, test = (split.where(F.col(SPLIT) == name) for name in (TRAIN, TEST))
-    models = in_parallel(spark, [partial(fit_logistic, train), partial(fit_boosted_trees, train, trees)])
+    # The rows are counted, shuffled and sorted once for both fits. A checkpoint keeps their partitions and order.
+    rows, size = _laid_out(train)
+    shared_folder(spark)
+    numbers = [F.col(f"`{name}`").cast("double").alias(name) for name in feature_names(train)]
+    layout = rows.select(*numbers, LABEL).checkpoint(), size
+    fits = [partial(fit_logistic, train, layout), partial(fit_boosted_trees, train, trees, layout)]
+    models = in_parallel(spark, fits)
     scored = union_all(model.predict(test).withColumn(_ALGORITHM, F.lit(model.algorithm)) for model in models)
-    metrics = classification_metrics(scored, _ALGORITHM).join(roc_auc(scored, _ALGORITHM), _ALGORITHM)
-    metrics = metrics.select(*_COMPARISON)
-    measured = {row[_ALGORITHM]: row for row in metrics.collect()}
+    with temporary_folder(spark, "holdout") as folder:
+        scored = materialize(scored.select(_ALGORITHM, LABEL, PROBABILITY), folder)
+        metrics = classification_metrics(scored, _ALGORITHM).join(roc_auc(scored, _ALGORITHM), _ALGORITHM)
+        metrics = metrics.select(*_COMPARISON)
+        measured = {row[_ALGORITHM]: row for row in metrics.collect()}
     aucs = {algorithm: row.auc for algorithm, row in measured.items()}
     winner = max(models, key=lambda model: aucs.get(model.algorithm) or 0.0)
     rows = [(*row, algorithm == winner.algorithm) for algorithm, row in measured.items()]

@@ -22,6 +22,7 @@ from almoner.warehouse import model
 from almoner.warehouse.load import load_tables
 from almoner.warehouse.star import StoredStar
 from tests.compare import sql_rows, tuples
+from tests.effort import measured
 from tests.made_up import utc
 
 STUDENT_TABLES = [model.DIM_STUDENT, model.FACT_STUDENT_TERM, model.FACT_STUDENT_OUTCOME]
@@ -125,6 +126,21 @@ def test_trees_are_selected_when_only_they_can_see_the_pattern(spark, tables, tm
     assert tuples(saved.predict(split)) == tuples(selection.model.predict(split))
 
 
+def test_choosing_a_model_shuffles_the_students_once_and_fits_the_same_trees(spark):
+    # Made-up students, whose long ids hardly compress and so outweigh everything else that is shuffled.
+    count, id_bytes = 16_000, 1_024
+    long_id = F.concat(*(F.sha2(F.concat(F.col("id").cast("string"), F.lit(f"/{part}")), 512) for part in range(8)))
+    label = f"int(id BETWEEN 5000 AND 11000) AS {LABEL}"
+    columns = ["id / 7 AS gdp", label, "if(id % 4 = 0, 'test', 'train') AS split"]
+    split = materialize(spark.range(0, count, 1, 2).select(long_id.alias("student_id"), *map(F.expr, columns)))
+    with measured(spark) as effort:
+        chosen = models.select_model(split, trees=3).model
+    assert effort.shuffled_bytes < count * id_bytes
+    alone = models.fit_boosted_trees(split.where("split = 'train'"), trees=3)
+    expected = dict(tuples(alone.predict(split), "gdp", "probability"))
+    assert dict(tuples(chosen.predict(split), "gdp", "probability")) == pytest.approx(expected, abs=1e-12)
+
+
 def test_the_trees_do_not_depend_on_the_cluster_or_the_input_order(spark, medium_dir, monkeypatch):
     monkeypatch.setattr(models, "ROWS_PER_PARTITION", 5_000)
     # Enough rows that MLlib bins the features from a sample.
